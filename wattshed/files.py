@@ -1,5 +1,7 @@
 """The few folder operations that DataFrames lack, on any file system that Spark can reach."""
 
+import copy
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -9,25 +11,30 @@ class Folder:
     """A location resolved through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+        self._jvm = spark._jvm
+        path = self._class("org.apache.hadoop.fs.Path")(str(location))
         self._store = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._store.makeQualified(path)
         self.location: str = self._path.toString()
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self._spark, f"{self.location}/{name}")
+        child = copy.copy(self)
+        child._path, child.location = self._path.suffix(f"/{name}"), f"{self.location}/{name}"
+        return child
 
     def has(self, name: str) -> bool:
         """Whether a file or folder exists at a path relative to this folder."""
         return self._store.exists(self._path.suffix(f"/{name}"))
 
-    def subfolders(self) -> list[str]:
-        """Sorted names of the folders directly inside; none if this folder is missing."""
+    def partitions(self) -> list[str]:
+        """Sorted names of the ``column=value`` folders directly inside, if this folder exists."""
         if not self._store.exists(self._path):
             return []
+        # Fetched as one text, since a call from Python per entry costs more than the listing.
         entries = self._store.listStatus(self._path)
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._class("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(re.findall(r"/(\w+=[\w-]+)(?=,\w+:|}$)", listing))
 
     def mark(self, name: str) -> None:
         """Create an empty file, which is a single atomic step on every store."""
@@ -37,6 +44,9 @@ class Folder:
         """The total size of the files below this folder."""
         return self._store.getContentSummary(self._path).getLength()
 
+    def _class(self, name: str):
+        return getattr(self._jvm, name)
+
 
 class ScratchFolder(Folder):
     """A new, uniquely named folder that goes away with the application that made it."""

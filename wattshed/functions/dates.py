@@ -38,11 +38,6 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
-def date_text(day: Column | str) -> Column:
-    """A date as ``yyyy-MM-dd``, comparable with the prefix of a month text."""
-    return F.date_format(day, "yyyy-MM-dd")
-
-
 def utc_date(instant: Column | str) -> Column:
     """The UTC calendar day of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

@@ -76,15 +76,20 @@ def last_listing_per_code(listings: DataFrame, source: str) -> DataFrame:
     return last_per_key(with_code, ["municipality_code"], [source, "row_no"])
 
 
+def export_seed(warehouse: Warehouse, mapping: DataFrame) -> Seed:
+    """Write a mapping as a new seed inside the warehouse, and read it back."""
+    location = f"{warehouse.folder.location}/_seeds/{uuid.uuid4().hex}"
+    write_seed(mapping, location)
+    logger.info("Wrote the seed to %s", location)
+    return Seed(location, read_seed(warehouse.spark, location))
+
+
 def scrape_seed(warehouse: Warehouse, pages: DataFrame, regions: DataFrame) -> Seed:
     """Write the municipalities that the pages list as a new seed; store the pages skipped."""
-    location = f"{warehouse.folder.location}/_seeds/{uuid.uuid4().hex}"
     with staged(page_grids(pages)) as grids:
         warehouse.store(SKIPPED_PAGES, skipped_pages(grids))
         listed = last_listing_per_code(listed_municipalities(grids), "page_id")
-        write_seed(lookup_join(listed, regions, ["region_name"]), location)
-    logger.info("Wrote the seed to %s", location)
-    return Seed(location, read_seed(warehouse.spark, location))
+        return export_seed(warehouse, lookup_join(listed, regions, ["region_name"]))
 
 
 def load_seed(warehouse: Warehouse, files: DataFrame) -> DataFrame:
@@ -140,6 +145,16 @@ def build_municipality_dimension(spark: SparkSession, data_dir: str) -> DataFram
     return scrape_seed(Warehouse.scratch(spark), pages, regions).rows
 
 
+def page_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every municipality row on the web pages, including those that a later row overrides."""
+    return listed_municipalities(page_grids(read_input(spark, data_dir, PAGES)))
+
+
+def exported_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored mapping as seed CSV files, for editing by hand, and read them back."""
+    return export_seed(Warehouse.scratch(spark), read_input(spark, data_dir, MAPPING)).rows
+
+
 def source_csv_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the seed files, and return every record with its origin, malformed ones marked."""
     return load_seed(Warehouse.scratch(spark), read_input(spark, data_dir, SEED_FILES))

@@ -7,14 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.jobs.extract import extracted, set_aside_unusable
-from wattshed.operators.frames import with_month_date
+from wattshed.operators.frames import keyed, with_month_date
 from wattshed.operators.joins import lookup_join
+from wattshed.operators.staging import staged
+from wattshed.operators.winners import last_per_key
+from wattshed.plans.cursors import read_cursor
 from wattshed.schemas import FACT_COLUMNS, FACT_KEY, FACTS, RESPONSES, RUN_LOG
 from wattshed.settings import DEFAULT_RUN_DATE
 from wattshed.sinks.facts import adopt_facts, as_stored_facts, fact_table
 from wattshed.sinks.run_log import RunLog
+from wattshed.sinks.upsert import touched_partitions
 from wattshed.sinks.warehouse import Table, Warehouse
 from wattshed.sources.inputs import read_input, read_input_or_empty
+from wattshed.sources.responses import typed_records
 
 QUARANTINED_RECORDS = "quarantined_records"
 
@@ -54,6 +59,21 @@ def load_increment(
     return appended
 
 
+def load_stragglers(warehouse: Warehouse, responses: DataFrame, run_date: date) -> DataFrame:
+    """Append, and return, the last record of each absent key that the cursor has passed.
+
+    The cursor stays where it is. A second run finds those keys stored and appends nothing.
+    """
+    table = fact_table(warehouse)
+    cursor = RunLog(warehouse).cursor(run_date)
+    passed = keyed(typed_records(responses)).where(F.col("month_date") <= cursor.date)
+    last_said = last_per_key(passed, FACT_KEY, ["fetched_at", "response_id", "position"])
+    with staged(as_stored_facts(last_said)) as delivered:
+        held = keyed(table.read_partitions(touched_partitions(table, delivered)))
+        absent = keyed(delivered).join(held.select(*FACT_KEY).distinct(), [*FACT_KEY], "left_anti")
+        return table.append(as_stored_facts(absent))
+
+
 def adopt_load_state(warehouse: Warehouse, data_dir: str) -> None:
     """Give a new warehouse its own copy of the input's fact table and run log, if any."""
     adopt_facts(warehouse, read_input_or_empty(warehouse.spark, data_dir, FACTS))
@@ -68,3 +88,37 @@ def incremental_load(
     adopt_load_state(warehouse, data_dir)
     load_increment(warehouse, read_input(spark, data_dir, RESPONSES), run_date)
     return fact_table(warehouse).read().select(*FACT_COLUMNS)
+
+
+def load_missed_rows(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Add the late records that the cursor skipped to a copy of the fact table; return them."""
+    warehouse = Warehouse.scratch(spark)
+    adopt_load_state(warehouse, data_dir)
+    responses = read_input(spark, data_dir, RESPONSES)
+    return load_stragglers(warehouse, responses, run_date).select(*FACT_COLUMNS)
+
+
+def records_after_cursor(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """A dry run: the landed records that the next load will count as new."""
+    cursor = read_cursor(read_input_or_empty(spark, data_dir, RUN_LOG), run_date)
+    records = with_month_date(typed_records(read_input(spark, data_dir, RESPONSES)))
+    return records.where(F.col("month_date") > cursor.date).select(*FACT_COLUMNS)
+
+
+def increment_size(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """A dry run in one row: how many landed records are new, and where the cursor will go."""
+    cursor = read_cursor(read_input_or_empty(spark, data_dir, RUN_LOG), run_date)
+    records = with_month_date(typed_records(read_input(spark, data_dir, RESPONSES), ["Month"]))
+    new_date = F.when(F.col("month_date") > cursor.date, F.col("month_date"))
+    return records.agg(
+        F.lit(cursor.date).alias("cursor_date"),
+        F.count("*").alias("record_count"),
+        F.count(new_date).alias("new_records"),
+        F.max(new_date).alias("next_cursor"),
+    )

@@ -17,7 +17,7 @@ from wattshed.schemas import MAPPING, RESPONSES
 from wattshed.settings import DEFAULT_RUN_DATE
 from wattshed.sinks.facts import fact_table
 from wattshed.sinks.warehouse import Warehouse
-from wattshed.sources.inputs import read_input
+from wattshed.sources.inputs import read_input, read_stored_or_input
 
 NOTICES = "run_notices"
 
@@ -91,7 +91,7 @@ def _load_and_test(data_dir: str, warehouse: Warehouse, run_date: date, strict:
     if latest_date is not None:
         share = national_percentage(facts.where(F.col("month_start") == latest_date.replace(day=1)))
 
-    enriched = enrich(facts, read_input(spark, data_dir, MAPPING))
+    enriched = enrich(facts, read_stored_or_input(warehouse, data_dir, MAPPING))
     gate = publish_if_clean(warehouse, ENRICHED, enriched, read_enriched_rules(spark, data_dir))
     outcome = "failed" if gate.rules_failed else "succeeded"
     return RunSummary(

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from wattshed.jobs.extract import extracted, judge_responses, require_records, set_aside_unusable
 from wattshed.operators.frames import literal_rows
 from wattshed.plans.models import TOTALS, rebuild_models
-from wattshed.schemas import CODE, FACT_COLUMNS, FACTS, MAPPING, RESPONSES
+from wattshed.schemas import CODE, FACT_COLUMNS, FACTS, KEY_FIELDS, MAPPING, RESPONSES
 from wattshed.sinks.facts import adopt_facts, as_stored_facts, fact_table
 from wattshed.sinks.run_log import RunLog
 from wattshed.sinks.warehouse import Table, Warehouse
 from wattshed.sources.fields import inferred_table, open_records
 from wattshed.sources.inputs import attach_inputs, read_input
+from wattshed.sources.responses import typed_records
 
 RAW_TABLE = "raw_capacity"
 PREVIEW_ROWS = 3
@@ -116,6 +117,11 @@ def months_before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def landed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run in one row: the size, month range and codes that a full load would store."""
+    return profile(typed_records(read_input(spark, data_dir, RESPONSES), KEY_FIELDS))
+
+
 def recreate_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the fact table anew from the landed records, dirty numbers coerced, and return it."""
     warehouse = Warehouse.scratch(spark)

@@ -37,8 +37,9 @@ _STARTS = np.array(
         for midpoint in np.arange(_LOWER[1], _UPPER[1] + 1, 4.0)
     ]
 )
-_DIFFERENCE_STEPS = np.array([1e-7, 1e-5])
-_REFINEMENTS = 25
+_NUDGES = np.array([1e-7, 1e-5])
+_MAX_STEPS = 200
+_SETTLED_GAIN = 1e-8
 _SERIES_PER_FIT = 512
 
 _CURVE_SCHEMA = (
@@ -119,32 +120,46 @@ def _best_starts(months: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _refine(shapes: np.ndarray, months: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Levenberg-Marquardt steps within the limits; a series takes only those that help it."""
-
-    def residuals_at(trial: np.ndarray) -> np.ndarray:
-        return _best_saturation(trial, months, counts)[1]
-
-    residuals = residuals_at(shapes)
-    damping = np.full(len(shapes), 1e-3)
-    for _ in range(_REFINEMENTS):
-        nudged = [residuals_at(shapes + nudge) for nudge in np.diag(_DIFFERENCE_STEPS)]
-        slopes = (np.stack(nudged, axis=1) - residuals[:, None]) / _DIFFERENCE_STEPS[:, None]
-        downhill = -(slopes @ residuals[:, :, None])[:, :, 0]
-        is_free = np.where(downhill > 0, shapes < _UPPER, shapes > _LOWER)
-        slopes *= is_free[:, :, None]
-        curvature = slopes @ slopes.transpose(0, 2, 1)
-        curvature += np.eye(2) * (curvature * damping[:, None, None] + 1e-18)
-        step = np.linalg.solve(curvature, (downhill * is_free)[:, :, None])[:, :, 0]
-
-        trial = np.clip(shapes + step, _LOWER, _UPPER)
-        trial_residuals = residuals_at(trial)
-        helps = (trial_residuals**2).sum(axis=1) < (residuals**2).sum(axis=1)
-        shapes = np.where(helps[:, None], trial, shapes)
-        residuals = np.where(helps[:, None], trial_residuals, residuals)
-        damping = np.clip(np.where(helps, damping / 5, damping * 8), 1e-9, 1e9)
+    """Levenberg-Marquardt: each series takes the steps that help it, until they no longer do."""
+    residuals = _best_saturation(shapes, months, counts)[1]
+    damping = np.full(len(shapes), 1e-4)
+    busy = np.arange(len(shapes))
+    for _ in range(_MAX_STEPS):
+        trial = _step(shapes[busy], months, counts[busy], residuals[busy], damping[busy])
+        trial_residuals = _best_saturation(trial, months, counts[busy])[1]
+        error = (residuals[busy] ** 2).sum(axis=1)
+        gain = error - (trial_residuals**2).sum(axis=1)
+        helps = gain > 0
+        shapes[busy[helps]], residuals[busy[helps]] = trial[helps], trial_residuals[helps]
+        damping[busy] = np.maximum(damping[busy] * np.where(helps, 0.2, 8.0), 1e-9)
+        busy = busy[(np.abs(gain) > _SETTLED_GAIN * error) & (damping[busy] < 1e9)]
+        if not busy.size:
+            break
     return shapes
 
 
+def _step(
+    shapes: np.ndarray,
+    months: np.ndarray,
+    counts: np.ndarray,
+    residuals: np.ndarray,
+    damping: np.ndarray,
+) -> np.ndarray:
+    """The shapes after one damped Gauss-Newton step. A value pressed against its limit stays."""
+    nudged = [_best_saturation(shapes + nudge, months, counts)[1] for nudge in np.diag(_NUDGES)]
+    slopes = (np.stack(nudged, axis=1) - residuals[:, None]) / _NUDGES[:, None]
+    downhill = -(slopes @ residuals[:, :, None])[:, :, 0]
+    is_free = np.where(downhill > 0, shapes < _UPPER, shapes > _LOWER)
+    slopes *= is_free[:, :, None]
+    curvature = slopes @ slopes.transpose(0, 2, 1)
+    curvature += np.eye(2) * (curvature * damping[:, None, None] + 1e-18)
+    step = np.linalg.solve(curvature, (downhill * is_free)[:, :, None])[:, :, 0]
+    # Good fits lie along straight lines in rate and rate * midpoint, so the step follows those.
+    rate = np.clip(shapes[:, 0] + step[:, 0], 1e-9, _UPPER[0])
+    step[:, 1] *= shapes[:, 0] / rate
+    return np.clip(shapes + step, _LOWER, _UPPER)
+
+
 def share_projections(
     observations: DataFrame, target: date = TARGET_MONTH, least_months: int = 12
 ) -> DataFrame:

@@ -140,6 +140,13 @@ def read_load_cursors(
     return load_cursors(read_input_or_empty(spark, data_dir, RUN_LOG), run_date)
 
 
+def latest_capacity_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The capacity load's newest log row, from which its cursor is read."""
+    entries = job_entries(read_input_or_empty(spark, data_dir, RUN_LOG))
+    order = ("updated_at", "last_processed_date", "last_run_timestamp", "rows_loaded")
+    return entries.orderBy(*map(F.desc_nulls_last, order)).limit(1)
+
+
 def run_log_health(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:

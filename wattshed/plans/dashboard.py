@@ -64,21 +64,25 @@ def regional_leaderboard(regional_observations: DataFrame) -> DataFrame:
 def municipality_drilldown(
     observations: DataFrame,
     mapping: DataFrame,
-    region: str | None = None,
-    municipality: str | None = None,
+    *,
+    region_name: str | None = None,
+    municipalityno: str | None = None,
+    municipality_name: str | None = None,
 ) -> DataFrame:
     """Each observation's mix and share beside its region's share.
 
-    ``region`` (a name) and ``municipality`` (a code or name) narrow the rows, not their values.
+    Choosing a region, or a municipality by code or name, narrows the rows but not their values.
     """
     labels = code_labels(mapping, "municipality_name", "region_name")
     rows = observations.join(labels, CODE, "left")
-    if region is not None:
-        rows = rows.where(F.col("region_name") == region)
+    if region_name is not None:
+        rows = rows.where(F.col("region_name") == region_name)
     # A join rather than a window, which would put a whole region's month in one task.
     regions = rows.groupBy(*_REGION_MONTH).agg(_summed_share().alias("region_percentage"))
-    if municipality is not None:
-        rows = rows.where(F.lit(municipality).isin(F.col(CODE), F.col("municipality_name")))
+    if municipalityno is not None:
+        rows = rows.where(F.col(CODE) == municipalityno)
+    if municipality_name is not None:
+        rows = rows.where(F.col("municipality_name") == municipality_name)
     return equi_join(rows, regions, _REGION_MONTH, nulls_match=True).select(
         CODE,
         "month_start",
@@ -163,12 +167,10 @@ def report_regional_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame
     return regional_leaderboard(read_regional_observations(spark, data_dir))
 
 
-def report_municipality_drilldown(
-    spark: SparkSession, data_dir: str, region: str | None = None, municipality: str | None = None
-) -> DataFrame:
-    """The drill-down of the input tables, for all municipalities unless narrowed."""
+def report_municipality_drilldown(spark: SparkSession, data_dir: str, **chosen: str) -> DataFrame:
+    """The drill-down of the input tables; see :func:`municipality_drilldown` for ``chosen``."""
     mapping = read_input(spark, data_dir, MAPPING)
-    return municipality_drilldown(read_observations(spark, data_dir), mapping, region, municipality)
+    return municipality_drilldown(read_observations(spark, data_dir), mapping, **chosen)
 
 
 def capacity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattshed.functions.capacity import total_mw
+from wattshed.functions.capacity import percentage, renewable_mw, thermal_mw, total_mw
 from wattshed.functions.dates import minute_number
 from wattshed.operators.components import connected_components
 from wattshed.operators.frames import keyed, with_month_date
 from wattshed.operators.joins import lookup_join
 from wattshed.operators.ordering import Running, with_running
 from wattshed.operators.staging import materialize
-from wattshed.operators.winners import least_row_per_key
+from wattshed.operators.winners import last_per_key, least_row_per_key
 from wattshed.plans.models import with_totals
+from wattshed.plans.observations import read_observations
 from wattshed.schemas import (
     CODE,
     EDITIONS,
@@ -149,6 +150,26 @@ def code_lineages(editions: DataFrame, facts: DataFrame) -> DataFrame:
     return lookup_join(members.drop("fact_rows"), lineages, ["lineage_code"])
 
 
+def lineage_series(observations: DataFrame, lineages: DataFrame) -> DataFrame:
+    """One monthly series per lineage, across its changes of code.
+
+    Where an old and a new code overlap in a month they describe the same plants, so only the
+    code that started reporting later counts. A code without a lineage is its own.
+    """
+    since = F.min("month_start").over(Window.partitionBy(CODE)).alias("since")
+    roots = lineages.select(F.col("municipality_code").alias(CODE), "lineage_code")
+    reports = observations.join(roots, CODE, "left").select(
+        F.coalesce("lineage_code", CODE).alias("lineage_code"),
+        "month_start",
+        CODE,
+        renewable_mw().alias("renewable_mw"),
+        thermal_mw().alias("thermal_mw"),
+        percentage(renewable_mw(), total_mw()).alias("renewable_percentage"),
+        since,
+    )
+    return last_per_key(reports, ["lineage_code", "month_start"], ["since", CODE]).drop("since")
+
+
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revision feed as a history that shows which figures were in force at any time."""
     return revision_versions(read_input(spark, data_dir, REVISIONS))
@@ -168,3 +189,9 @@ def enrich_as_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_renumbered_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that one municipality has had, so that its history can be read as one."""
     return code_lineages(read_input(spark, data_dir, EDITIONS), read_input(spark, data_dir, FACTS))
+
+
+def lineage_capacity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each municipality's monthly capacity and share, unbroken by its renumberings."""
+    lineages = link_renumbered_codes(spark, data_dir)
+    return lineage_series(read_observations(spark, data_dir), lineages)

@@ -50,45 +50,63 @@ def fetch_profiles(responses: DataFrame, run_log: DataFrame) -> DataFrame:
     )
 
 
-def fetch_completeness(responses: DataFrame) -> DataFrame:
-    """Per fetch: how many of the records that the source announced no page has covered."""
+def page_outcomes(responses: DataFrame) -> DataFrame:
+    """Per page: its attempts, and the record count and total of the first usable one."""
     turn = F.when(is_usable(), F.struct("fetched_at", "response_id"))
-    pages = materialize(
+    return materialize(
         parse_responses(responses)
         .groupBy("fetch_id", "page_offset")
         .agg(
             F.count("*").alias("attempts"),
             F.min_by("record_count", turn).alias("record_count"),
-            F.min_by("announced_total", turn).alias("page_total"),
+            F.min_by("announced_total", turn).alias("announced_total"),
         )
     )
+
+
+def uncovered_ranges(pages: DataFrame) -> DataFrame:
+    """The runs of positions below each fetch's announced total that none of its pages covers."""
+    totals = pages.groupBy("fetch_id").agg(F.max("announced_total").alias("total"))
+    totals = totals.where("total IS NOT NULL")
+    read = pages.where("record_count > 0").selectExpr(
+        "fetch_id", "page_offset AS start", "page_offset + record_count AS end"
+    )
+    # An empty span at the total makes a missing tail one more gap before a span.
+    spans = (
+        lookup_join(read, totals, ["fetch_id"], "inner")
+        .where("start < total")
+        .drop("total")
+        .union(totals.select("fetch_id", "total", "total"))
+    )
+    in_order = with_running(
+        spans,
+        keys=["fetch_id"],
+        order=["start"],
+        block=F.floor(F.col("start") / _POSITIONS_PER_BLOCK),
+        covered_to=Running("max", F.col("end")),
+    )
+    return (
+        in_order.withColumn("first_position", F.expr("greatest(covered_to, 0)"))
+        .selectExpr("fetch_id", "first_position", "start - first_position AS missing_records")
+        .where("missing_records > 0")
+    )
+
+
+def fetch_completeness(pages: DataFrame) -> DataFrame:
+    """Per fetch: its attempts and pages, and how many announced records it has not brought."""
     fetches = pages.groupBy("fetch_id").agg(
         F.sum("attempts").alias("attempts"),
         F.count("*").alias("pages_requested"),
         F.count_if(F.isnull("record_count")).alias("pages_failed"),
         F.expr("coalesce(sum(record_count), 0) AS records_read"),
-        F.max("page_total").alias("announced_total"),
-    )
-    # A page adds the positions beyond the furthest end of the pages that start before it.
-    spans = with_running(
-        pages.where("record_count > 0").withColumn("end", F.expr("page_offset + record_count")),
-        keys=["fetch_id"],
-        order=["page_offset"],
-        block=F.floor(F.col("page_offset") / _POSITIONS_PER_BLOCK),
-        covered_to=Running("max", F.col("end")),
+        F.max("announced_total").alias("announced_total"),
     )
-    added = "greatest(least(end, announced_total) - greatest(page_offset, covered_to, 0), 0)"
-    covered = (
-        lookup_join(spans, fetches.select("fetch_id", "announced_total"), ["fetch_id"])
-        .groupBy("fetch_id")
-        .agg(F.expr(f"sum({added}) AS covered"))
-    )
-    missing = "IF(announced_total < 0, 0, announced_total - coalesce(covered, 0))"
+    gaps = uncovered_ranges(pages).groupBy("fetch_id").agg(F.sum("missing_records").alias("gaps"))
     return (
-        fetches.join(covered, "fetch_id", "left")
-        .withColumn("missing_records", F.expr(missing))
+        fetches.join(gaps, "fetch_id", "left")
+        .withColumn("missing_records", F.expr("nvl2(announced_total, coalesce(gaps, 0), NULL)"))
         .withColumn("is_complete", F.expr("missing_records <=> 0"))
-        .drop("covered")
+        .drop("gaps")
     )
 
 
@@ -122,7 +140,12 @@ def extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_fetch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which landed fetches were silently cut short."""
-    return fetch_completeness(read_input(spark, data_dir, RESPONSES))
+    return fetch_completeness(page_outcomes(read_input(spark, data_dir, RESPONSES)))
+
+
+def missing_record_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offset and limit of each request that would complete a fetch that was cut short."""
+    return uncovered_ranges(page_outcomes(read_input(spark, data_dir, RESPONSES)))
 
 
 def coercion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:

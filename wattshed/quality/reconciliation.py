@@ -1,7 +1,6 @@
 """Where the source, the fact table and the code lists disagree.
 
-Each comparison stacks its sides and aggregates them instead of joining, so that hot keys shrink
-before the shuffle.
+Each comparison aggregates its sides before they meet, so that hot keys shrink ahead of the shuffle.
 """
 
 from datetime import date
@@ -56,6 +55,25 @@ def code_disagreements(facts: DataFrame, mapping: DataFrame, accepted: DataFrame
     )
 
 
+def code_corrections(facts: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Unmapped fact codes that equal exactly one mapped code but for padding or leading zeros."""
+    digits = F.nullif(F.regexp_extract(CODE, r"^\s*0*([0-9]+)\s*\z", 1), F.lit("")).alias("digits")
+    mapped = mapping.select(F.col("municipality_code").alias(CODE))
+    unambiguous = (
+        mapped.groupBy(digits)
+        .agg(F.min(CODE).alias("suggested_code"), F.max(CODE).alias("other_code"))
+        .where("suggested_code = other_code")
+    )
+    return (
+        facts.groupBy(CODE)
+        .agg(F.count("*").alias("fact_rows"))
+        .join(mapped.distinct(), CODE, "left_anti")
+        .withColumn("digits", digits)
+        .join(unambiguous, "digits")
+        .select(CODE, "suggested_code", "fact_rows")
+    )
+
+
 def source_against_table(responses: DataFrame, facts: DataFrame) -> DataFrame:
     """Per date: the keys whose last record from the source is stored, differs, or is absent."""
     figures = (*FACT_KEY, *CAPACITIES)
@@ -103,6 +121,12 @@ def reconcile_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def suggest_code_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mapped code that each padded or zero-prefixed fact code was probably meant to be."""
+    facts, mapping = read_input(spark, data_dir, FACTS), read_input(spark, data_dir, MAPPING)
+    return code_corrections(facts, mapping)
+
+
 def reconcile_source_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the source last said against what the fact table holds, date by date."""
     responses, facts = read_input(spark, data_dir, RESPONSES), read_input(spark, data_dir, FACTS)

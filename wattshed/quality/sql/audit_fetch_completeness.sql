@@ -1,29 +1,19 @@
-WITH pages AS (
-    SELECT fetch_id, page_offset, record_count,
-           CASE WHEN json_type(answer, '$.total') IN ('BIGINT', 'UBIGINT')
-                THEN try_cast(answer ->> 'total' AS BIGINT) END AS total
-    FROM ${first_usable_attempts}
-), pages_read AS (
-    SELECT fetch_id, count(*) AS n, sum(record_count) AS records, max(total) AS announced_total
-    FROM pages
-    GROUP BY fetch_id
-), covered AS (
-    SELECT fetch_id, count(DISTINCT position) AS positions
-    FROM (
-        SELECT fetch_id, unnest(range(page_offset, page_offset + record_count)) AS position
-        FROM pages
-    )
-    JOIN pages_read USING (fetch_id)
-    WHERE position >= 0 AND position < announced_total
-    GROUP BY fetch_id
-), requested AS (
+WITH requested AS (
     SELECT fetch_id, count(*) AS attempts, count(DISTINCT page_offset) AS pages_requested
     FROM api_responses
     GROUP BY fetch_id
+), received AS (
+    SELECT fetch_id, count(*) AS pages, sum(record_count) AS records
+    FROM ${first_usable_attempts}
+    GROUP BY fetch_id
+), missing AS (
+    SELECT fetch_id, count(*) AS positions FROM ${missing_positions} GROUP BY fetch_id
 )
-SELECT fetch_id, attempts, pages_requested, pages_requested - coalesce(n, 0) AS pages_failed,
+SELECT fetch_id, attempts, pages_requested, pages_requested - coalesce(pages, 0) AS pages_failed,
        CAST(coalesce(records, 0) AS BIGINT) AS records_read, announced_total,
-       CASE WHEN announced_total < 0 THEN 0
-            ELSE announced_total - coalesce(positions, 0) END AS missing_records,
+       CASE WHEN announced_total IS NOT NULL THEN coalesce(positions, 0) END AS missing_records,
        coalesce(missing_records = 0, false) AS is_complete
-FROM requested LEFT JOIN pages_read USING (fetch_id) LEFT JOIN covered USING (fetch_id)
+FROM requested
+LEFT JOIN received USING (fetch_id)
+LEFT JOIN ${announced_totals} USING (fetch_id)
+LEFT JOIN missing USING (fetch_id)

@@ -160,7 +160,7 @@ class Table:
 
     def draft(self, rows: DataFrame, mode: Mode = "replace", label: str = "") -> Draft:
         """Write rows without changing what readers see."""
-        numbers = [Load.from_folder(name).number for name in self._folder.subfolders()]
+        numbers = [Load.from_folder(name).number for name in self._folder.partitions()]
         load = Load(max(numbers, default=0) + 1, mode, label)
         writer = rows.write
         if self.partition_by:
@@ -175,10 +175,14 @@ class Table:
         self._register(draft.rows.schema)
         return draft.rows
 
+    def register(self) -> None:
+        """Enter the table into a catalog that does not know it, such as a new session's own."""
+        self._register(self.read().schema)
+
     def _current_loads(self) -> list[Load]:
         """The published loads from the last full replacement on, oldest first."""
         loads = []
-        for name in reversed(self._folder.subfolders()):
+        for name in reversed(self._folder.partitions()):
             if self._folder.has(f"{name}/{_PUBLISHED}"):
                 loads.append(Load.from_folder(name))
                 if loads[-1].mode == "replace":
@@ -191,7 +195,7 @@ class Table:
             return [load.folder for load in self._current_loads()]
         by_partition: dict[str, list[str]] = {}
         for load in self._current_loads():
-            for partition in (self._folder / load.folder).subfolders():
+            for partition in (self._folder / load.folder).partitions():
                 earlier = by_partition.get(partition, []) if load.mode == "append" else []
                 by_partition[partition] = [*earlier, f"{load.folder}/{partition}"]
         return [folder for folders in by_partition.values() for folder in folders]

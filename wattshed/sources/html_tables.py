@@ -152,6 +152,11 @@ def table_rows(grids: DataFrame) -> DataFrame:
     )
 
 
+def page_table_rows(spark: SparkSession, data_dir: str, css_class: str = LIST_CLASS) -> DataFrame:
+    """Every row of each page's first table of a class, with that table's header."""
+    return table_rows(page_grids(read_input(spark, data_dir, PAGES), css_class))
+
+
 def html_table_cells(spark: SparkSession, data_dir: str, css_class: str = LIST_CLASS) -> DataFrame:
     """Every cell of each page's first table of a class, named by its column's header."""
     rows = table_rows(page_grids(read_input(spark, data_dir, PAGES), css_class))

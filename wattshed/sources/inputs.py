@@ -20,6 +20,12 @@ def read_input_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFr
     return literal_rows(spark, [], SCHEMAS[name])
 
 
+def read_stored_or_input(warehouse: Warehouse, data_dir: str, name: str) -> DataFrame:
+    """The warehouse's own version of an unpartitioned table once it has one, else the input's."""
+    table = warehouse.table(name, SCHEMAS[name])
+    return table.read() if table.exists() else read_input(warehouse.spark, data_dir, name)
+
+
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

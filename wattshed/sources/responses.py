@@ -5,13 +5,14 @@ A good body is ``{"total": ..., "records": [{...}, ...]}``. All parsing stays in
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.numbers import lenient_count, lenient_double
 from wattshed.operators.frames import evaluate_once, lowercase_names
 from wattshed.operators.sizing import spread
-from wattshed.schemas import CAPACITIES, COUNTS, RECORD_FIELDS
+from wattshed.schemas import CAPACITIES, COUNTS, RECORD_FIELDS, RESPONSES
+from wattshed.sources.inputs import read_input
 
 HTTP_OK = 200
 USABLE_VERDICTS = ("ok", "empty")
@@ -111,3 +112,8 @@ def coerce_numbers(records: DataFrame) -> DataFrame:
 def typed_records(responses: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """:func:`text_records` under the fact table's names and types."""
     return coerce_numbers(text_records(responses, fields))
+
+
+def landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed record, typed, with the response and the position that it came from."""
+    return typed_records(read_input(spark, data_dir, RESPONSES))
