@@ -145,7 +145,9 @@ def _municipality(chance: random.Random) -> tuple:
 def _editions(chance: random.Random) -> list[tuple]:
     usual = [_municipality(chance) for _ in range(10)]
     days = [date(2023, 6, 15), date(2024, 1, 1), date(2024, 7, 2), date(2026, 1, 1)]
-    return [(day, *row) for day in days for row in [*chance.sample(usual, 8), _municipality(chance)]]
+    return [
+        (day, *row) for day in days for row in [*chance.sample(usual, 8), _municipality(chance)]
+    ]
 
 
 def _seed_file(chance: random.Random) -> str:

@@ -99,9 +99,10 @@ def test_merging_a_seed_again_changes_nothing(spark, warehouse):
         ("<tr><td>a <table><tr><td>b</td></tr></table> c<td>d", [["a b c", "d"]]),
         (
             "<tr><th colspan=2>A<th>B<tr><td>1<td rowspan=3 colspan=2>2<tr><td>3<tr><tr><td>4",
-            [["A", "A", "B"], ["1", "2", "2"], ["3", "2", "2"], [None, "2", "2"], ["4", None, None]],
+            [list("AAB"), list("122"), list("322"), [None, "2", "2"], ["4", None, None]],
         ),
         ("<tr><td rowspan=0>a<td colspan=x>b<tr><td rowspan=9>c", [["a", "b"], ["a", "c"]]),
+        ("<caption><table><td>x</table></caption><tr><td>a</td><table><tr><td>next", [["a"]]),
         ("", []),
     ],
 )

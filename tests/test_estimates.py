@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import bag
 from tests.comparison import run_sql
@@ -49,7 +48,7 @@ def test_quantiles_are_within_one_percent_in_rank(spark, larger_sample_dir):
             GROUP BY ALL""",
         larger_sample_dir,
     )
-    exact = {(region, year): shares for region, year, shares in map(dict.values, groups.to_pylist())}
+    exact = {tuple(group): shares for *group, shares in map(dict.values, groups.to_pylist())}
     found = estimates.approx_share_quantiles(spark, larger_sample_dir).collect()
     assert {row[:2]: row.row_count for row in found} == {k: len(v) for k, v in exact.items()}
     for row in found:

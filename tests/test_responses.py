@@ -93,6 +93,11 @@ def test_a_type_must_hold_every_value(spark):
     }
 
 
+def test_a_field_given_twice_counts_once_with_its_last_value(spark):
+    records = open_records(landed(spark, '{"records": [{"a": "x", "a": 1}, 5, null]}'))
+    assert bag(count_value_types(records)) == {("a", "bigint", 1): 1}
+
+
 def test_the_inferred_table_merges_names_that_differ_in_case(spark):
     records = [{"Code": 1, "Size": 1, "A.b c": {"x": 1}}, {"Code": 2, "SIZE": 2.5, "Size": None}]
     table = inferred_table(open_records(landed(spark, body(*records))), text_columns=["code"])

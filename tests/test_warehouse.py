@@ -50,6 +50,8 @@ def test_a_table_can_be_rewritten_from_its_own_rows(spark, warehouse):
     warehouse.store("numbers", before.selectExpr("value + 10 AS value"))
     assert values(warehouse.read("numbers")) == [10, 11]
     assert values(before) == [0, 1]
+    (obsolete,) = warehouse.table("numbers").obsolete_folders()
+    assert values(spark.read.parquet(obsolete)) == [0, 1]
 
 
 def test_a_labelled_append_happens_once(spark, warehouse):
@@ -73,6 +75,14 @@ def test_tables_outlive_the_catalog(spark, warehouse):
     assert values(reopened.read("numbers")) == [0, 1]
 
 
+def test_a_name_follows_its_table_to_another_location(spark, warehouse):
+    moved = Warehouse(spark, f"{warehouse.folder.location}-moved", warehouse.namespace)
+    for value, place in enumerate([warehouse, moved]):
+        rows = literal_rows(spark, [(value, JANUARY)], SCHEMA)
+        place.table("numbers", SCHEMA, partition_by="day").append(rows)
+        assert values(place.read("numbers")) == [value]
+
+
 def test_a_location_may_hold_awkward_characters(spark, tmp_path, warehouse):
     odd = Warehouse(spark, str(tmp_path / "it's here, år=2026"), warehouse.namespace)
     table = odd.table("numbers", SCHEMA, partition_by="day")

@@ -17,7 +17,8 @@ def lenient_double(column: str) -> Column:
     """The finite decimal number in a text column, else null."""
     number = f"try_cast(`{column}` AS double)"
     return F.expr(
-        f"""CASE WHEN `{column}` RLIKE r'{_DECIMAL_NUMBER}' AND abs({number}) <= {sys.float_info.max}
+        f"""CASE WHEN `{column}` RLIKE r'{_DECIMAL_NUMBER}'
+                  AND abs({number}) <= {sys.float_info.max}
                  THEN {number} END"""
     )
 

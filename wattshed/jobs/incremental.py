@@ -31,7 +31,8 @@ def not_yet_stored(records: DataFrame, table: Table, cursor_date: date) -> DataF
 
     Only the partitions from the cursor's month on are read. Null codes match each other.
     """
-    recent = table.read().where(F.col("month_start") >= cursor_date.replace(day=1))
+    first_month = cursor_date.replace(day=1)
+    recent = table.read_partitions(day for day in table.partitions() if day >= first_month)
     held = with_month_date(recent).where(F.col("month_date") > cursor_date).select(*FACT_KEY)
     return lookup_join(records, held.distinct(), FACT_KEY, "left_anti", nulls_match=True)
 
@@ -56,7 +57,7 @@ def load_increment(
             return table.no_rows()
         appended = table.append(as_stored_facts(not_yet_stored(new, table, cursor.date)))
     run_log.advance(cursor, newest_date, new_records)
-    return appended
+    return appended.rows
 
 
 def load_stragglers(warehouse: Warehouse, responses: DataFrame, run_date: date) -> DataFrame:
@@ -71,7 +72,7 @@ def load_stragglers(warehouse: Warehouse, responses: DataFrame, run_date: date)
     with staged(as_stored_facts(last_said)) as delivered:
         held = keyed(table.read_partitions(touched_partitions(table, delivered)))
         absent = keyed(delivered).join(held.select(*FACT_KEY).distinct(), [*FACT_KEY], "left_anti")
-        return table.append(as_stored_facts(absent))
+        return table.append(as_stored_facts(absent)).rows
 
 
 def adopt_load_state(warehouse: Warehouse, data_dir: str) -> None:

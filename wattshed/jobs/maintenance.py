@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattshed.functions.capacity import renewable_mw
 from wattshed.operators.frames import has_key, with_month_date
 from wattshed.operators.joins import equi_join, lookup_join
-from wattshed.operators.staging import materialize
+from wattshed.operators.staging import materialize, staged
 from wattshed.schemas import CAPACITIES, CODE, COUNTS, FACT_COLUMNS, FACT_KEY, FACTS
 from wattshed.sinks.facts import as_stored_facts, fact_table
 from wattshed.sinks.warehouse import Warehouse
@@ -28,7 +28,7 @@ def store_by_month(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
 
     Given the table's own rows, this also compacts the small files that appends leave.
     """
-    return fact_table(warehouse).replace(as_stored_facts(facts))
+    return fact_table(warehouse).replace(as_stored_facts(facts)).rows
 
 
 def describe_partitions(stored: DataFrame) -> DataFrame:
@@ -47,29 +47,38 @@ def describe_partitions(stored: DataFrame) -> DataFrame:
 def repair_facts(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     """Replace the fact table with one row of ``facts`` per key, and quarantine the others.
 
-    ``facts`` must come straight from Parquet files, whose positions tell identical rows apart.
-    Nothing is published unless both parts add up to the input. Returns the kept rows with
-    their numbers of ``copies`` and ``variants``.
+    Keys are counted first, so that only the rows of repeated keys have to be compared. Nothing
+    is published unless both parts add up to the input. Returns the kept rows with their
+    numbers of ``copies`` and ``variants``.
     """
-    rows = with_month_date(
-        facts.select(
-            *FACT_COLUMNS, F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row_id")
-        )
-    )
-    kept = materialize(_best_rows(rows.where(has_key())))
     table, quarantine = fact_table(warehouse), warehouse.table(REMOVED_FACTS)
-    repaired = table.draft(as_stored_facts(kept))
     # Named after the files read, so that a repair which is run again adds its rows only once.
     label = hashlib.sha256("\n".join(sorted(facts.inputFiles())).encode()).hexdigest()[:16]
-    removed = quarantine.draft(_removed_rows(rows, kept), "append", label)
 
-    read, accounted_for = facts.count(), repaired.rows.count() + removed.rows.count()
+    rows = with_month_date(facts.select(*FACT_COLUMNS))
+    counts = rows.where(has_key()).groupBy(*FACT_KEY).count()
+    with staged(counts.where("count > 1")) as repeated:
+        counted = lookup_join(rows, repeated, FACT_KEY)
+        is_sound = has_key() & F.isnull("count")
+        # Staging fixes the ids, which tell identical rows apart.
+        numbered = counted.where(~is_sound).withColumn("row_id", F.monotonically_increasing_id())
+        with staged(numbered) as doubtful:
+            best = materialize(_best_rows(doubtful.where(has_key())))
+            sound = as_stored_facts(counted.where(is_sound))
+            kept = table.draft(sound.union(as_stored_facts(best)))
+            removed = quarantine.draft(_removed_rows(doubtful, best), "append", label)
+
+    read, accounted_for = facts.count(), kept.rows.count() + removed.rows.count()
     if read != accounted_for:
         raise RowsLostError(f"Read {read} rows, but kept and removed {accounted_for}.")
     if label not in quarantine.labels():
         quarantine.publish(removed)
-    table.publish(repaired)
-    return kept.select("month_date", *FACT_COLUMNS, "copies", "variants")
+    return (
+        with_month_date(table.publish(kept).rows)
+        .join(best.select(*FACT_KEY, "copies", "variants"), list(FACT_KEY), "left")
+        .fillna(1, ["copies", "variants"])
+        .select("month_date", *FACT_COLUMNS, "copies", "variants")
+    )
 
 
 def _best_rows(rows: DataFrame) -> DataFrame:
@@ -90,20 +99,18 @@ def _best_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def _removed_rows(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """Every row but the kept ones, with the ``reason`` for its removal."""
+def _removed_rows(rows: DataFrame, best: DataFrame) -> DataFrame:
+    """Every row but the ``best`` ones, with the ``reason`` for its removal."""
     values = F.struct("month", *_NUMBERS)
-    contested = kept.where("copies > 1").select(
-        *FACT_KEY, F.col("row_id").alias("kept_id"), values.alias("kept_values")
-    )
+    kept = best.select(*FACT_KEY, F.col("row_id").alias("kept_id"), values.alias("kept_values"))
     reason = (
         F.when(~has_key(), "no_key")
         .when(values == F.col("kept_values"), "exact_copy")
         .otherwise("other_values")
     )
     return (
-        lookup_join(rows, materialize(contested), FACT_KEY)
-        .where(~has_key() | (F.col("row_id") != F.col("kept_id")))
+        lookup_join(rows, kept, FACT_KEY)
+        .where("NOT row_id <=> kept_id")
         .select(*FACT_COLUMNS, reason.alias("reason"))
     )
 

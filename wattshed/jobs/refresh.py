@@ -69,7 +69,7 @@ def replace_facts(
     with extracted(responses) as extract:
         records = require_records(extract.records)
         set_aside_unusable(warehouse, extract.responses, strict)
-        stored = table.replace(as_stored_facts(records))
+        stored = table.replace(as_stored_facts(records)).rows
         newest_date: date | None = records.agg(F.max("month_date")).first()[0]
     report = _report(table, stored.select(*FACT_COLUMNS), started)
     if newest_date is not None:
@@ -87,7 +87,7 @@ def replace_raw_table(
     rows = inferred_table(records, text_columns=("month", CODE))
     set_aside_unusable(warehouse, judge_responses(responses), strict)
     table = warehouse.table(RAW_TABLE)
-    return _report(table, table.replace(rows), started)
+    return _report(table, table.replace(rows).rows, started)
 
 
 def _report(table: Table, stored: DataFrame, started: float) -> LoadReport:

@@ -73,14 +73,14 @@ def refresh_totals(warehouse: Warehouse, facts: DataFrame, revisions: DataFrame)
 
     figures = (*FACT_KEY, "month", *CAPACITIES)
     with staged(newest_per_key(keyed(revisions).select(*figures, *REVISION_ORDER))) as winners:
-        revised_codes = winners.groupBy(CODE).agg(F.count("*").alias("revised_keys"))
-        their_rows = lookup_join(facts, revised_codes.select(CODE), [CODE], "left_semi")
-        standing = lookup_join(
-            with_month_date(their_rows), winners.select(*FACT_KEY), FACT_KEY, "left_anti"
-        )
+        # The calendar bounds each code's list of dates, which saves a second join by key.
+        dates = winners.groupBy(CODE).agg(F.collect_list("month_date").alias("revised_dates"))
+        their_rows = with_month_date(lookup_join(facts, dates, [CODE], "inner"))
+        standing = their_rows.where("array_contains(revised_dates, month_date) IS NOT TRUE")
         recomputed = municipality_totals(standing.select(*figures).union(winners.select(*figures)))
+        revised_codes = dates.selectExpr(CODE, "bigint(size(revised_dates)) AS revised_keys")
         others = model.read().join(revised_codes, CODE, "left_anti")
-        return model.replace(others.unionByName(recomputed.join(revised_codes, CODE)))
+        return model.replace(others.unionByName(recomputed.join(revised_codes, CODE))).rows
 
 
 def merge_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:

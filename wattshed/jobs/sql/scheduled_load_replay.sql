@@ -29,7 +29,8 @@ WITH RECURSIVE records AS (
     GROUP BY run_date, failed, cursor_date
 )
 SELECT run_date,
-       CASE WHEN failed THEN 'failed' WHEN rows_loaded > 0 THEN 'loaded' ELSE 'empty' END AS outcome,
+       CASE WHEN failed THEN 'failed' WHEN rows_loaded > 0 THEN 'loaded' ELSE 'empty' END
+           AS outcome,
        cursor_date, records_seen, rows_loaded, logged_date,
        CAST(sum(rows_loaded) OVER (ORDER BY run_date) AS BIGINT) AS table_rows
 FROM runs

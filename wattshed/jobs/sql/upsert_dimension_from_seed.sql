@@ -1,7 +1,9 @@
 WITH seeded AS (
     SELECT municipality_code, struct_pack(*COLUMNS('_name|^region_code')) AS seed_row
     FROM ${source_csv_seed}
-    QUALIFY row_number() OVER (PARTITION BY municipality_code ORDER BY file_id DESC, row_no DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY municipality_code ORDER BY file_id DESC, row_no DESC
+    ) = 1
 ), held AS (
     SELECT municipality_code, struct_pack(*COLUMNS('_name|^region_code')) AS held_row
     FROM municipality_region_mapping

@@ -1,4 +1,4 @@
-"""Estimates for missing capacities, from the unit count and the same units' size in other months."""
+"""Estimates for missing capacities, from the unit count and the units' size in other months."""
 
 from datetime import date
 
@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.numbers import median_of
 from wattshed.learning.evaluation import DEFAULT_ORIGIN, error_report, store_report
+from wattshed.operators.frames import stacked
 from wattshed.plans.trends import fleets_by_source, monthly_fleets
-from wattshed.schemas import CODE, FACTS
+from wattshed.schemas import CAPACITIES, CODE, COUNTS, FACTS
 from wattshed.sinks.warehouse import Warehouse
 from wattshed.sources.inputs import read_input
 
 ESTIMATES = "capacity_estimates"
 
-_SERIES = f"(PARTITION BY {CODE}, capacity_name ORDER BY month_start)"
+# The last two of the ``earlier`` known cells and the two after them, each with its MW per unit.
+_NEAREST_KNOWN = """transform(
+    slice(known, greatest(earlier - 1, 1), least(earlier, 2) + 2),
+    it -> struct(it.unit_count AS unit_count, it.reported_mw / it.unit_count AS size))"""
 
 
 def estimate_capacities(facts: DataFrame, held_out: date) -> DataFrame:
@@ -25,28 +29,14 @@ def estimate_capacities(facts: DataFrame, held_out: date) -> DataFrame:
     most likely hold the very same units. A series without known months gets the national size
     per unit, which is also the ``baseline_mw``. No capacity of ``held_out`` is ever used.
     """
-    cells = (
-        fleets_by_source(monthly_fleets(facts))
-        .where("unit_count > 0")
-        .withColumn("is_wanted", F.isnull("reported_mw") | (F.col("month_start") == held_out))
-    )
-    national_sizes = (
-        cells.where("NOT is_wanted")
-        .groupBy("capacity_name")
-        .agg(F.expr("sum(reported_mw) / sum(double(unit_count)) AS national_size"))
-    )
-    known = "IF(is_wanted OR reported_mw <= 0, NULL, struct(unit_count, reported_mw / unit_count AS size))"
-    nearest_known = [
-        F.expr(f"{direction}(known, {steps}) IGNORE NULLS OVER {_SERIES}")
-        for direction in ("lag", "lead")
-        for steps in (1, 2)
-    ]
+    fleets = monthly_fleets(facts)
     wanted = (
-        cells.withColumn("known", F.expr(known))
-        .withColumn("nearest", F.array(*nearest_known))
-        .where("is_wanted")
-        .withColumn("alike", F.expr("filter(nearest, other -> other.unit_count = unit_count)"))
-        .join(F.broadcast(national_sizes), "capacity_name", "left")
+        _split_series(fleets, held_out)
+        .select(CODE, "capacity_name", "known", F.inline("wanted"))
+        .withColumn("earlier", F.expr("size(filter(known, it -> it.month_start < month_start))"))
+        .withColumn("nearest", F.expr(_NEAREST_KNOWN))
+        .withColumn("alike", F.expr("filter(nearest, it -> it.unit_count = unit_count)"))
+        .join(F.broadcast(_national_sizes(fleets, held_out)), "capacity_name", "left")
     )
     size = F.coalesce(median_of("alike.size"), median_of("nearest.size"), "national_size")
     return wanted.select(
@@ -60,6 +50,50 @@ def estimate_capacities(facts: DataFrame, held_out: date) -> DataFrame:
     )
 
 
+def _split_series(fleets: DataFrame, held_out: date) -> DataFrame:
+    """Per code and capacity, its ``wanted`` and its ``known`` cells as arrays in month order.
+
+    Few cells are wanted, so this is much cheaper than a window over all of them. The calendar
+    bounds each array.
+    """
+    months = F.sort_array(F.collect_list(F.struct("month_start", *CAPACITIES, *COUNTS)))
+    series = {
+        capacity: {
+            "cells": F.arrays_zip(
+                F.col("months.month_start").alias("month_start"),
+                F.col(f"months.{count}").alias("unit_count"),
+                F.col(f"months.{capacity}").alias("reported_mw"),
+            )
+        }
+        for capacity, count in zip(CAPACITIES, COUNTS)
+    }
+    is_wanted = f"(it.reported_mw IS NULL OR it.month_start = DATE '{held_out}')"
+    is_known = f"NOT {is_wanted} AND it.reported_mw > 0"
+    return (
+        fleets.groupBy(CODE)
+        .agg(months.alias("months"))
+        .select(CODE, stacked("capacity_name", series))
+        .selectExpr(
+            CODE,
+            "capacity_name",
+            f"filter(cells, it -> it.unit_count > 0 AND {is_wanted}) AS wanted",
+            f"filter(cells, it -> it.unit_count > 0 AND {is_known}) AS known",
+        )
+    )
+
+
+def _national_sizes(fleets: DataFrame, held_out: date) -> DataFrame:
+    """One row per capacity with its MW per unit over the whole country."""
+    # Filtering the rows by month would reach the scan, and so cost a second one.
+    known = f"FILTER (WHERE month_start != DATE '{held_out}')"
+    return (
+        fleets_by_source(fleets)
+        .where("unit_count > 0 AND reported_mw IS NOT NULL")
+        .groupBy("capacity_name")
+        .agg(F.expr(f"sum(reported_mw) {known} / sum(double(unit_count)) {known} AS national_size"))
+    )
+
+
 def impute_capacities(warehouse: Warehouse, facts: DataFrame, held_out: date) -> DataFrame:
     """Store the estimates apart from the fact table, with their held-out error; return them."""
     estimates = warehouse.store(ESTIMATES, estimate_capacities(facts, held_out))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattshed.operators.frames import named
 from wattshed.operators.joins import lookup_join
-from wattshed.operators.sizing import is_small
+from wattshed.operators.sizing import is_small, is_tiny
 from wattshed.operators.staging import materialize
 
 # A slice that ends within so many rows is taken as a top-k, without sorting the table.
@@ -62,7 +62,7 @@ def with_running(
     timestamp. Rows are aggregated within their block, and what the other blocks contribute is
     worked out from one total per block. Keys and blocks must not be null.
     """
-    if is_small(rows):
+    if is_tiny(rows):
         return rows.withColumns(
             {name: each.over(each.value, keys, order) for name, each in aggregates.items()}
         )

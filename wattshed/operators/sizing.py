@@ -12,9 +12,17 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether one task may hold all of ``rows``, by ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    """Whether ``rows`` may be broadcast, by ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
+
+
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether one task sorts all of ``rows`` sooner than a further stage could start."""
+    return estimated_bytes(rows) <= _broadcast_limit(rows) / 10
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def spread(documents: DataFrame) -> DataFrame:

@@ -13,8 +13,9 @@ WITH source AS (
            count(said) > 0 AS in_source, count(held) > 0 AS in_table,
            bool_or(said IS NOT DISTINCT FROM held) AS agrees
     FROM (SELECT municipalityno, month_date, [*COLUMNS('capacity')] AS said FROM source)
-    FULL JOIN (SELECT municipalityno, month_date, [*COLUMNS('capacity')] AS held FROM ${keyed_facts})
-        USING (municipalityno, month_date)
+    FULL JOIN (
+        SELECT municipalityno, month_date, [*COLUMNS('capacity')] AS held FROM ${keyed_facts}
+    ) USING (municipalityno, month_date)
     GROUP BY ALL
 )
 SELECT month_date,

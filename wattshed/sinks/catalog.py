@@ -46,17 +46,20 @@ def _create_unless_current(
     location: str,
     partition_columns: Sequence[str],
 ) -> bool:
-    """Create the entry, replacing one with other columns; False if a fitting one exists."""
+    """Create the entry, replacing one of another layout; False if a fitting one exists."""
+    layout = f"Partitions of {location}" if partition_columns else "One folder of Parquet files"
     if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        entry = spark.catalog.getTable(name)
+        if entry.tableType != "EXTERNAL":
             raise ValueError(f"{name} is not an external table; replacing it would delete data.")
-        if spark.table(name).schema.simpleString() == schema.simpleString():
+        has_same_columns = spark.table(name).schema.simpleString() == schema.simpleString()
+        if has_same_columns and entry.description == layout:
             return False
         spark.sql(f"DROP TABLE {name}")
     partitioning = f"PARTITIONED BY ({', '.join(partition_columns)})" if partition_columns else ""
     spark.sql(
         f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
-        f"{partitioning} LOCATION {_quoted(location)}"
+        f"{partitioning} COMMENT {_quoted(layout)} LOCATION {_quoted(location)}"
     )
     return True
 

@@ -1,18 +1,19 @@
 """Merging rows into a partitioned table by rewriting only the partitions that they touch."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from wattshed.sinks.warehouse import Table
 
 
-def touched_partitions(table: Table, rows: DataFrame) -> list:
-    """The partitions of ``table`` that ``rows`` fall into."""
+def touched_partitions(table: Table, rows: DataFrame) -> list[date]:
+    """The partitions of ``table`` that ``rows`` fall into. The calendar bounds their number."""
     return [value for (value,) in rows.select(table.partition_by).distinct().collect()]
 
 
-def upsert(table: Table, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> list:
+def upsert(table: Table, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> list[date]:
     """Merge ``rows`` into ``table`` in one step, and return the partitions that were rewritten.
 
     ``resolve`` picks one row per key from the stored and the new rows together. If its choice

@@ -7,12 +7,13 @@ writer at a time.
 """
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
+from functools import cached_property, partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wattshed.files import Folder
@@ -24,6 +25,7 @@ DEFAULT_NAMESPACE = "energy"
 
 _LOAD_COLUMN = "load_id"
 _PUBLISHED = "_PUBLISHED"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Mode = Literal["replace", "append", "partitions"]
 
@@ -48,12 +50,18 @@ class Load:
         return f"{_LOAD_COLUMN}={self.number:08d}-{self.mode}-{self.label}".removesuffix("-")
 
 
-@dataclass(frozen=True)
-class Draft:
-    """Rows that are written and can be inspected, but are not yet part of their table."""
+@dataclass
+class Written:
+    """A load whose files are complete, be it published yet or not."""
 
     load: Load
-    rows: DataFrame
+    schema: StructType
+    read: Callable[[], DataFrame]
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The stored rows. Their files are listed only if this is asked for."""
+        return self.read()
 
 
 class Warehouse:
@@ -82,7 +90,7 @@ class Warehouse:
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace or create a table, and return its stored rows."""
-        return self.table(name).replace(rows)
+        return self.table(name).replace(rows).rows
 
     def attach(self, name: str, schema: str, location: str) -> None:
         """Make Parquet data that lies elsewhere readable under the namespace, without a copy."""
@@ -100,7 +108,7 @@ class Warehouse:
 
 
 class Table:
-    """One table of a warehouse. Writes return the rows that they stored."""
+    """One table of a warehouse."""
 
     def __init__(
         self, warehouse: Warehouse, name: str, schema: str | None, partition_by: str | None
@@ -126,79 +134,100 @@ class Table:
             raise FileNotFoundError(f"{self.qualified_name} has not been written yet.")
         return literal_rows(self._spark, [], self._schema)
 
-    def read_partitions(self, values: Collection) -> DataFrame:
-        """The rows of some partitions; no other files are opened."""
-        return self.read().where(F.col(self.partition_by).isin(list(values)))
+    def partitions(self) -> list[date]:
+        """The dates that have a partition."""
+        return [day for day in self._folders_by_partition() if day is not None]
 
-    def read_labelled(self, prefix: str) -> DataFrame:
-        """The rows of the loads whose label starts with ``prefix``, as they were written."""
-        loads = [load for load in self._current_loads() if load.label.startswith(prefix)]
-        return self._read([load.folder for load in loads], self._schema)
+    def read_partitions(self, days: Iterable[date | None]) -> DataFrame:
+        """The rows of some partitions; the files of the others are not even listed."""
+        stored = self._folders_by_partition()
+        return self._read([folder for day in days for folder in stored.get(day, [])], self._schema)
 
     def labels(self) -> list[str]:
         """The labels of the loads since the table was last replaced, oldest first."""
         return [load.label for load in self._current_loads() if load.label]
 
+    def read_labelled(self, prefix: str) -> DataFrame:
+        """The rows of the loads whose label starts with ``prefix``, as they were written."""
+        loads = [load for load in self._current_loads() if load.label.startswith(prefix)]
+        return self._read([load.folder for load in loads], self._schema)
+
     def size_bytes(self) -> int:
-        """The size of the files that hold the current rows."""
-        return sum((self._folder / folder).size_bytes() for folder in self._current_folders())
+        """The size of the files written since the table was last replaced."""
+        return sum((self._folder / load.folder).size_bytes() for load in self._current_loads())
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def obsolete_folders(self) -> list[str]:
+        """The loads from before the last full replacement, for a retention policy to expire."""
+        first_needed = min((load.number for load in self._current_loads()), default=0)
+        earlier = (load for load in self._all_loads() if load.number < first_needed)
+        return [f"{self._folder.location}/{load.folder}" for load in earlier]
+
+    def replace(self, rows: DataFrame) -> Written:
         """Replace all rows, whatever columns they had."""
         return self.publish(self.draft(rows))
 
-    def replace_partitions(self, rows: DataFrame) -> DataFrame:
+    def replace_partitions(self, rows: DataFrame) -> Written:
         """Replace the partitions that ``rows`` fall into and leave the others alone."""
         return self.publish(self.draft(rows, "partitions"))
 
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def append(self, rows: DataFrame, label: str = "") -> Written:
         """Add rows. A label that is already stored adds nothing, which makes retries safe."""
         for load in self._current_loads() if label else ():
             if load.label == label:
-                return self._read([load.folder], rows.schema)
+                return self._written(load, rows.schema)
         return self.publish(self.draft(rows, "append", label))
 
-    def draft(self, rows: DataFrame, mode: Mode = "replace", label: str = "") -> Draft:
+    def draft(self, rows: DataFrame, mode: Mode = "replace", label: str = "") -> Written:
         """Write rows without changing what readers see."""
-        numbers = [Load.from_folder(name).number for name in self._folder.partitions()]
-        load = Load(max(numbers, default=0) + 1, mode, label)
+        load = Load(max((load.number for load in self._all_loads()), default=0) + 1, mode, label)
         writer = rows.write
         if self.partition_by:
             # Rebalancing gives a small partition one file and splits a large one among tasks.
             writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
         writer.parquet(f"{self._folder.location}/{load.folder}")
-        return Draft(load, self._read([load.folder], rows.schema))
+        return self._written(load, rows.schema)
 
-    def publish(self, draft: Draft) -> DataFrame:
+    def publish(self, draft: Written) -> Written:
         """Make a draft part of the table."""
         self._folder.mark(f"{draft.load.folder}/{_PUBLISHED}")
-        self._register(draft.rows.schema)
-        return draft.rows
+        self._register(draft.schema)
+        return draft
 
     def register(self) -> None:
         """Enter the table into a catalog that does not know it, such as a new session's own."""
         self._register(self.read().schema)
 
+    def _written(self, load: Load, schema: StructType) -> Written:
+        return Written(load, schema, partial(self._read, [load.folder], schema))
+
+    def _all_loads(self) -> list[Load]:
+        return [Load.from_folder(name) for name in self._folder.partitions()]
+
     def _current_loads(self) -> list[Load]:
         """The published loads from the last full replacement on, oldest first."""
         loads = []
-        for name in reversed(self._folder.partitions()):
-            if self._folder.has(f"{name}/{_PUBLISHED}"):
-                loads.append(Load.from_folder(name))
-                if loads[-1].mode == "replace":
+        for load in reversed(self._all_loads()):
+            if self._folder.has(f"{load.folder}/{_PUBLISHED}"):
+                loads.append(load)
+                if load.mode == "replace":
                     break
         return loads[::-1]
 
+    def _folders_by_partition(self) -> dict[date | None, list[str]]:
+        folders: dict[date | None, list[str]] = {}
+        for load in self._current_loads():
+            for name in (self._folder / load.folder).partitions():
+                value = name.partition("=")[2]
+                day = None if value == _NULL_PARTITION else date.fromisoformat(value)
+                earlier = folders.get(day, []) if load.mode == "append" else []
+                folders[day] = [*earlier, f"{load.folder}/{name}"]
+        return folders
+
     def _current_folders(self) -> list[str]:
         """The innermost folders that hold the current rows, relative to the table."""
         if not self.partition_by:
             return [load.folder for load in self._current_loads()]
-        by_partition: dict[str, list[str]] = {}
-        for load in self._current_loads():
-            for partition in (self._folder / load.folder).partitions():
-                earlier = by_partition.get(partition, []) if load.mode == "append" else []
-                by_partition[partition] = [*earlier, f"{load.folder}/{partition}"]
-        return [folder for folders in by_partition.values() for folder in folders]
+        return [folder for folders in self._folders_by_partition().values() for folder in folders]
 
     def _read(self, folders: Sequence[str], schema: StructType | str | None) -> DataFrame:
         if not folders:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattshed.functions.dates import utc_date
+from wattshed.operators.frames import evaluate_once
 from wattshed.operators.staging import materialize
 from wattshed.schemas import RESPONSES
 from wattshed.sources.inputs import read_input
@@ -38,8 +39,9 @@ _JSON_KINDS = {"bigint": "number", "double": "number", "struct": "object"}
 
 def open_records(responses: DataFrame) -> DataFrame:
     """Every record as a map from field name to JSON value, with its fetch and time."""
-    parsed = parse_responses(responses, "map<string, variant>")
-    return explode_records(parsed, "fetch_id", "fetched_at")
+    elements = explode_records(parse_responses(responses, "variant"), "fetch_id", "fetched_at")
+    as_object = F.col("record").try_cast("map<string, variant>")
+    return evaluate_once(elements, "record", as_object).where("record IS NOT NULL")
 
 
 def count_value_types(records: DataFrame, *groups: str) -> DataFrame:

@@ -50,7 +50,8 @@ class _TableParser(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag == "table":
             if self._depth:
-                self._depth += 1
+                # Inside a cell a table is nested; anywhere else it implies the end of this one.
+                self._depth = self._depth + 1 if self._cell else 0
             elif self.rows is None and self._css_class in _attribute(attrs, "class").split():
                 self.rows, self._depth = [], 1
         elif self._depth == 1:
@@ -64,6 +65,8 @@ class _TableParser(HTMLParser):
                 rows = min(_span(attrs, "rowspan"), _MAX_ROWSPAN) or sys.maxsize
                 self._cell = _Cell(columns, rows)
                 self._row.append(self._cell)
+            elif tag == "caption":
+                self._cell = _Cell(columns=0, rows=0)
 
     def handle_endtag(self, tag):
         if self._depth == 1:

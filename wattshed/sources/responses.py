@@ -34,7 +34,7 @@ def parse_responses(responses: DataFrame, record_type: str = text_fields(["Month
 
     The verdict is the first that applies of ``no_response``, ``http_error``, ``malformed_json``,
     ``missing_records``, ``empty`` and ``ok``. ``records`` and their count are null unless it is
-    one of the last two. An array element that is no object is null in ``records``.
+    one of the last two. An array element that does not fit ``record_type`` is null.
     """
     parsed = _with_json_parts(spread(responses), record_type)
     is_whole = "size(_parts) = 2 AND get(_parts, 1).end_of_body"

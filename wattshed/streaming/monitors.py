@@ -61,7 +61,7 @@ def watch_fetch_failures(
     windows = warehouse.table(FETCH_WINDOWS, _WINDOW_SCHEMA)
 
     def store_windows(counts: DataFrame, _batch_id: int) -> None:
-        warehouse.store(FETCH_ALERTS, windows.replace(counts).where("is_alert"))
+        warehouse.store(FETCH_ALERTS, windows.replace(counts).rows.where("is_alert"))
 
     counts = attempts_per_window(responses, window_length, alert_share)
     drain(counts, warehouse, FETCH_WINDOWS, store_windows, output_mode="complete")

@@ -72,7 +72,7 @@ def follow_regional_totals(
     if not totals.exists():
         complete = keyed(facts.where(has_all_capacities()))
         stored = baseline.replace(_figures(complete.groupBy(*FACT_KEY).agg(*maxima(*CAPACITIES))))
-        totals.replace(_sum_by_region(stored, revised.no_rows(), mapping))
+        totals.replace(_sum_by_region(stored.rows, revised.no_rows(), mapping))
 
     def update_totals(batch: DataFrame, _batch_id: int) -> None:
         arrived = _figures(keyed(batch.where(has_all_capacities())), *REVISION_ORDER)
