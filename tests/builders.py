@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wattshed.operators import joins
 from wattshed.operators.frames import literal_rows
 from wattshed.schemas import RECORD_FIELDS, SCHEMAS
 from wattshed.settings import CAPACITY_JOB
@@ -89,9 +90,11 @@ def plan_of(rows: DataFrame, capsys) -> str:
 
 @contextmanager
 def nothing_is_small(spark):
+    """No table may be broadcast, and a key of more than ten rows is hot."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        yield
+        with mock.patch.object(joins, "ROWS_PER_SALT", 10):
+            yield
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 

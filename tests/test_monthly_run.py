@@ -106,6 +106,20 @@ def test_a_crashed_run_leaves_a_notice_and_is_not_loaded_twice(warehouse, data_d
     assert events(warehouse) == ["started", "crashed", "started", "succeeded"]
 
 
+def test_a_fetch_lands_what_the_next_load_reads(warehouse, tmp_path, command, monkeypatch):
+    # Made-up answers in place of the network; the second announces more than it brings.
+    answers = {
+        "whole": body(record(FEBRUARY, "1")),
+        "short": body(record(MARCH, "1"), total=2),
+    }
+    monkeypatch.setattr(cli, "HttpRequest", lambda url: lambda *_: (200, answers[url]))
+    landing = str(tmp_path / "landing")
+    assert command(landing, "fetch", "--url", "whole", "--fetch-id", "1") == 0
+    assert command(landing, "fetch", "--url", "short", "--fetch-id", "2") == 1
+    assert command(landing, "load") == 0
+    assert bag(warehouse.read(schemas.FACTS).select("month")) == {(FEBRUARY,): 1, (MARCH,): 1}
+
+
 def test_commands_build_on_each_other_and_signal_failure(warehouse, awkward_dir, command):
     assert command(awkward_dir, "backfill", "--strict") == 1
     for name in ("backfill", "merge", "repair", "merge-seed"):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import bag, nothing_is_small, plan_of
 from wattshed.operators.components import connected_components
 from wattshed.operators.frames import literal_rows
-from wattshed.operators.joins import lookup_join
+from wattshed.operators.joins import lookup_join, many_to_many_left_join
 from wattshed.operators.neighbours import nearest_neighbours
 from wattshed.operators.ordering import Running, slice_rows, with_descending_rank, with_running
 from wattshed.operators.winners import last_per_key, least_row_per_key
@@ -43,17 +43,24 @@ def test_salted_join_equals_nested_loops(spark, large_plans, how, nulls_match):
         ["key"],
         how,
         nulls_match=nulls_match,
-        rows_per_salt=10,
     )
     assert bag(joined) == +expected
 
 
+def test_a_join_that_is_hot_on_both_sides_equals_a_plain_one(spark, large_plans):
+    keys = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 5 = 0 THEN NULL WHEN id > 60 THEN {} ELSE id END"
+    rows = spark.range(0, 120, numPartitions=6).selectExpr(f"{keys.format(-2)} AS key", "id")
+    lookup = spark.range(40, 200, numPartitions=2).selectExpr(f"{keys.format(1)} AS key", "-id")
+    joined = many_to_many_left_join(rows, lookup, ["key"])
+    assert bag(joined) == bag(rows.join(lookup, "key", "left"))
+
+
 def test_identical_rows_of_a_hot_key_are_joined_in_several_tasks(spark, large_plans):
     rows = spark.range(0, 4000, numPartitions=16).selectExpr("IF(id % 4 = 0, id, -1) AS key")
     lookup = spark.range(-1, 4000).selectExpr("id AS key", "id AS label")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        joined = lookup_join(rows, lookup, ["key"], rows_per_salt=100)
+        joined = lookup_join(rows, lookup, ["key"])
         rows_per_task = bag(joined.select(F.spark_partition_id()))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
@@ -148,7 +155,7 @@ def _simplex_points(count: int) -> np.ndarray:
 
 
 @pytest.mark.parametrize("size", [1, 4, 601])
-def test_neighbours_are_within_the_tolerance_of_the_nearest(spark, size):
+def test_neighbours_are_within_the_tolerance_of_the_nearest(spark, either_plan, size):
     points = _simplex_points(200)[:size]
     table = literal_rows(spark, enumerate(points.tolist()), "id int, vector array<double>")
     found = nearest_neighbours(table, dimensions=5, count=5, tolerance=0.02).collect()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from wattshed.jobs import dimension, incremental, maintenance, monthly, refresh, replay, revisions
 from wattshed.jobs.extract import EmptyExtractError, UnusableResponseError
 from wattshed.plans.models import ENRICHED, MODELS, enrich, rebuild_models
+from wattshed.quality.fetches import fetch_completeness, page_outcomes
 from wattshed.quality.gate import publish_if_clean, read_enriched_rules
 from wattshed.schemas import (
     ACCEPTED_CODES,
@@ -25,7 +26,7 @@ from wattshed.session import build_session
 from wattshed.sinks.facts import fact_table
 from wattshed.sinks.warehouse import DEFAULT_NAMESPACE, Warehouse
 from wattshed.sources.inputs import attach_inputs, read_input, read_stored_or_input, stream_input
-from wattshed.sources.paged import HttpRequest, LiveTransport
+from wattshed.sources.paged import HttpRequest, LiveTransport, land_responses
 from wattshed.streaming.loading import load_stream
 from wattshed.streaming.monitors import watch_fetch_failures, watch_month_readiness
 from wattshed.streaming.revisions import follow_figures, follow_regional_totals, watch_restatements
@@ -58,7 +59,11 @@ class Commands:
         """Request all pages of the source and add the responses to the input's landing zone."""
         options = self._options
         transport = LiveTransport(self._spark, HttpRequest(options.url), options.fetch_id)
-        transport.attempts().write.mode("append").parquet(f"{self._data_dir}/{RESPONSES}.parquet")
+        responses = transport.attempts()
+        land_responses(responses, self._data_dir)
+        audit = fetch_completeness(page_outcomes(responses)).first()
+        if not audit.is_complete:
+            raise CommandFailedError(f"The fetch has landed but is incomplete: {audit.asDict()}")
 
     def load(self) -> None:
         """Append the records after the cursor, and advance it."""
@@ -205,7 +210,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the extract or a data test failed."""
+    """Run one command. The exit status is 1 if the fetch, the extract or a data test failed."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wattshed").setLevel(logging.INFO)

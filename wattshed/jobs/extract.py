@@ -43,7 +43,8 @@ def extracted(responses: DataFrame, after: date | None = None) -> Iterator[Extra
     """Stage the extract for the length of a ``with`` block.
 
     Every later step then reads the same typed columns, instead of parsing the JSON again.
-    Records dated on or before ``after`` are left out; those without a date are kept.
+    Records dated on or before ``after`` are left out, unless they lack a code and so may have
+    to be quarantined.
     """
     judged = _without_usable_bodies(parse_responses(responses, text_fields(RECORD_FIELDS)))
     rows = judged.select(
@@ -52,7 +53,8 @@ def extracted(responses: DataFrame, after: date | None = None) -> Iterator[Extra
     rows = evaluate_once(rows, "month_date", month_date("record.Month"))
     is_wanted = F.isnotnull("record")
     if after is not None:
-        is_wanted &= F.isnull("month_date") | (F.col("month_date") > after)
+        lacks_key = F.expr("month_date IS NULL OR record.MunicipalityNo IS NULL")
+        is_wanted &= lacks_key | (F.col("month_date") > after)
     is_first_row = F.expr("coalesce(position, 0) = 0")
     flat = rows.where(is_wanted | is_first_row).select(
         *_JUDGED_RESPONSE, "position", is_wanted.alias("is_wanted"), "month_date", "record.*"

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.jobs.extract import extracted, set_aside_unusable
-from wattshed.operators.frames import keyed, with_month_date
 from wattshed.operators.joins import lookup_join
+from wattshed.operators.keys import keyed, with_month_date
 from wattshed.operators.staging import staged
 from wattshed.operators.winners import last_per_key
 from wattshed.plans.cursors import read_cursor
@@ -50,7 +50,7 @@ def load_increment(
     with extracted(responses, after=cursor.date) as extract:
         set_aside_unusable(warehouse, extract.responses, strict)
         warehouse.store(QUARANTINED_RECORDS, extract.records.where("month_date IS NULL"))
-        new = extract.records.where("month_date IS NOT NULL")
+        new = extract.records.where(F.col("month_date") > cursor.date)
         new_records, newest_date = new.agg(F.count("*"), F.max("month_date")).first()
         logger.info("%d records are newer than the cursor %s", new_records, cursor.date)
         if not new_records:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.capacity import renewable_mw
-from wattshed.operators.frames import has_key, with_month_date
 from wattshed.operators.joins import equi_join, lookup_join
+from wattshed.operators.keys import has_key, with_month_date
 from wattshed.operators.staging import materialize, staged
 from wattshed.schemas import CAPACITIES, CODE, COUNTS, FACT_COLUMNS, FACT_KEY, FACTS
 from wattshed.sinks.facts import as_stored_facts, fact_table

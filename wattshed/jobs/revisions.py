@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.dates import month_start
-from wattshed.operators.frames import has_key, keyed, with_month_date
 from wattshed.operators.joins import lookup_join
+from wattshed.operators.keys import has_key, keyed, with_month_date
 from wattshed.operators.staging import staged
 from wattshed.operators.winners import last_per_key
 from wattshed.plans.models import municipality_totals

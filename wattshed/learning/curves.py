@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.capacity import is_plausible_mix, two_decimals
 from wattshed.functions.dates import month_number
-from wattshed.operators.frames import keyed_by_month
+from wattshed.operators.keys import keyed_by_month
 from wattshed.operators.sizing import spread
 from wattshed.plans.observations import monthly_shares, read_observations
 from wattshed.schemas import CODE, FACTS

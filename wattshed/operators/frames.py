@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wattshed.functions.dates import month_date, month_start
-from wattshed.schemas import CODE
-
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters read instead of computing it again.
@@ -21,26 +18,6 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def with_month_date(rows: DataFrame) -> DataFrame:
-    """Add ``month_date``: the date that ``month`` starts with, or null."""
-    return evaluate_once(rows, "month_date", month_date("month"))
-
-
-def has_key() -> Column:
-    """Whether a row has both a code and a ``month_date``."""
-    return F.expr(f"{CODE} IS NOT NULL AND month_date IS NOT NULL")
-
-
-def keyed(rows: DataFrame) -> DataFrame:
-    """The rows with a code and a valid date, with ``month_date`` added."""
-    return with_month_date(rows).where(has_key())
-
-
-def keyed_by_month(rows: DataFrame) -> DataFrame:
-    """The rows with a code and a valid date, with ``month_start`` added."""
-    return keyed(rows).withColumn("month_start", month_start()).drop("month_date")
-
-
 def stacked(label: str, variants: Mapping[object, Mapping[str, Column]]) -> Column:
     """A generator of one row per variant: its key as ``label``, then its named columns."""
     return F.inline(

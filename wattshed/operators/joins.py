@@ -1,6 +1,7 @@
 """Joins of a large table, in which one key may hold most rows, to a lookup of any size."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +20,8 @@ def lookup_join(
     how: str = "left",
     *,
     nulls_match: bool = False,
-    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Join ``rows`` to ``lookup`` without sending a hot key of ``rows`` to one task.
+    """Join ``rows`` to a ``lookup`` with few rows per key, without sending a hot key to one task.
 
     A lookup that passes the size check is broadcast. Otherwise both sides are shuffled and
     the hot keys, null included, are salted. Finding them scans the key columns of ``rows``
@@ -30,24 +30,25 @@ def lookup_join(
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     if is_small(lookup):
-        return equi_join(rows, F.broadcast(lookup), on, how, nulls_match=nulls_match)
+        lookup = F.broadcast(lookup)
+    elif hot := _find_hot_keys(rows, on):
+        rows, lookup, on = hot.split(rows, "_salt"), hot.repeat(lookup, "_salt"), [*on, "_salt"]
+    return equi_join(rows, lookup, on, how, nulls_match=nulls_match).drop("_salt")
 
-    hot_keys = F.broadcast(_hot_keys(rows, on, rows_per_salt))
-    salts = F.coalesce("_salts", F.lit(1))
-    # The input split spreads even identical rows, and a task that is run again repeats it.
-    salted_rows = equi_join(rows, hot_keys, on, "left", nulls_match=True).withColumn(
-        "_salt", F.pmod(F.spark_partition_id(), salts)
-    )
-    repeated_lookup = equi_join(lookup, hot_keys, on, "left", nulls_match=nulls_match).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return equi_join(
-        salted_rows.drop("_salts"),
-        repeated_lookup.drop("_salts"),
-        [*on, "_salt"],
-        how,
-        nulls_match=nulls_match,
-    ).drop("_salt")
+
+def many_to_many_left_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left :func:`lookup_join` to a lookup that may have hot keys of its own.
+
+    Those are cut into pieces, and each row with such a key visits every piece.
+    """
+    hot = None if is_small(lookup) else _find_hot_keys(lookup.dropna(subset=on), on)
+    if hot is None:
+        return lookup_join(rows, lookup, on)
+    pieces = hot.split(lookup, "_piece").withColumn("_matched", F.lit(True))
+    visits = hot.repeat(rows, "_piece")
+    joined = lookup_join(visits, pieces, [*on, "_piece"])
+    # A hot key is known to have matches, so a visit to an empty piece is no unmatched row.
+    return joined.where("_matched OR _piece = 0").drop("_matched", "_piece")
 
 
 def equi_join(
@@ -66,8 +67,29 @@ def equi_join(
     return joined.drop(*right_names.values())
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame:
-    """The keys worth splitting, each with its number of ``_salts``.
+@dataclass(frozen=True)
+class _HotKeys:
+    """A few keys, each with its number of ``_salts``. Those count from 1; other keys get 0."""
+
+    keys: DataFrame
+    on: Sequence[str]
+
+    def split(self, rows: DataFrame, name: str) -> DataFrame:
+        """Give each row one salt of its key."""
+        # The input split spreads even identical rows, and a task that is run again repeats it.
+        return self._with_salt(rows, name, "coalesce(spark_partition_id() % _salts + 1, 0)")
+
+    def repeat(self, rows: DataFrame, name: str) -> DataFrame:
+        """Repeat each row under every salt of its key."""
+        return self._with_salt(rows, name, "explode(coalesce(sequence(1, _salts), array(0)))")
+
+    def _with_salt(self, rows: DataFrame, name: str, salt: str) -> DataFrame:
+        counted = equi_join(rows, F.broadcast(self.keys), self.on, "left", nulls_match=True)
+        return counted.withColumn(name, F.expr(salt)).drop("_salts")
+
+
+def _find_hot_keys(rows: DataFrame, on: Sequence[str]) -> _HotKeys | None:
+    """The keys worth splitting, if there are any.
 
     The sample only steers where rows are joined, never which. At most one key per shuffle
     partition is taken, as any further key holds less than an average partition. The answer is
@@ -75,8 +97,8 @@ def _hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFra
     """
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
-    salts = F.least(F.ceil(F.count("*") / (fraction * rows_per_salt)), F.lit(4 * partitions))
+    fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
+    salts = F.least(F.ceil(F.count("*") / (fraction * ROWS_PER_SALT)), F.lit(4 * partitions))
     hottest = (
         rows.select(*on)
         .sample(fraction, seed=0)
@@ -86,4 +108,5 @@ def _hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFra
         .orderBy(F.desc("_salts"))
         .limit(partitions)
     )
-    return spark.createDataFrame(hottest.toArrow(), hottest.schema)
+    found = hottest.toArrow()
+    return _HotKeys(spark.createDataFrame(found, hottest.schema), on) if found.num_rows else None

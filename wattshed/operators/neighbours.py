@@ -18,10 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshed.operators.joins import lookup_join
-from wattshed.operators.sizing import spread
+from wattshed.operators.sizing import is_tiny, spread
 from wattshed.operators.staging import materialize
 
-_FIRST_REACH = 3
 _REACH_GROWTH = 4
 
 
@@ -48,7 +47,7 @@ def nearest_neighbours(
     )
 
     settled = []
-    for reach in _reaches(cells_per_axis):
+    for reach in _reaches(cells_per_axis, few_points=is_tiny(pending)):
         sees_everything = reach >= cells_per_axis
         pairs = _pairs_within_reach(pending, candidates, axes, reach)
         if not sees_everything:
@@ -62,10 +61,11 @@ def nearest_neighbours(
     return reduce(DataFrame.union, settled).select("id", "place", "neighbour_id", "distance")
 
 
-def _reaches(cells_per_axis: int) -> Iterator[int]:
-    """How many cells to look in each direction: none at first, and all in the end."""
-    yield 0
-    reach = _FIRST_REACH
+def _reaches(cells_per_axis: int, few_points: bool) -> Iterator[int]:
+    """How many cells to look in each direction. The narrowest searches pay only in a crowd."""
+    if not few_points:
+        yield from (0, 1)
+    reach = _REACH_GROWTH
     while reach < cells_per_axis:
         yield reach
         reach *= _REACH_GROWTH

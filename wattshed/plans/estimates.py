@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.capacity import exact_percentage, renewable_mw, total_mw
-from wattshed.operators.frames import keyed_by_month, stacked, with_month_date
+from wattshed.operators.frames import stacked
 from wattshed.operators.joins import lookup_join
+from wattshed.operators.keys import keyed_by_month, with_month_date
 from wattshed.plans.observations import code_labels
 from wattshed.schemas import CODE, FACTS, MAPPING
 from wattshed.sinks.warehouse import Warehouse

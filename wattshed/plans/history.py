@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from wattshed.functions.capacity import percentage, renewable_mw, thermal_mw, total_mw
 from wattshed.functions.dates import minute_number
 from wattshed.operators.components import connected_components
-from wattshed.operators.frames import keyed, with_month_date
 from wattshed.operators.joins import lookup_join
+from wattshed.operators.keys import keyed, with_month_date
 from wattshed.operators.ordering import Running, with_running
 from wattshed.operators.staging import materialize
 from wattshed.operators.winners import last_per_key, least_row_per_key

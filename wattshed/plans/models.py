@@ -11,7 +11,7 @@ from wattshed.functions.capacity import (
     thermal_mw,
     two_decimals,
 )
-from wattshed.operators.joins import lookup_join
+from wattshed.operators.joins import many_to_many_left_join
 from wattshed.operators.ordering import sort_evenly
 from wattshed.schemas import CAPACITIES, CODE, COUNTS, FACTS, MAPPING, RENEWABLE, THERMAL
 from wattshed.sinks.warehouse import Warehouse
@@ -31,7 +31,7 @@ NAME_COLUMNS = (
 def with_names(facts: DataFrame, mapping: DataFrame) -> DataFrame:
     """Add the mapping's names. Unmatched rows stay; a code mapped twice doubles its rows."""
     names = mapping.select(F.col("municipality_code").alias(CODE), *NAME_COLUMNS)
-    return lookup_join(facts, names, [CODE])
+    return many_to_many_left_join(facts, names, [CODE])
 
 
 def with_totals(facts: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from wattshed.functions.capacity import (
     renewable_mw,
     total_mw,
 )
-from wattshed.operators.frames import keyed_by_month
+from wattshed.operators.keys import keyed_by_month
 from wattshed.operators.winners import last_per_key
 from wattshed.schemas import CAPACITIES, CODE, FACTS, MAPPING
 from wattshed.sources.inputs import read_input

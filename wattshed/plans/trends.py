@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.capacity import renewable_mw, thermal_mw
 from wattshed.functions.dates import month_number
-from wattshed.operators.frames import keyed_by_month, named, stacked
+from wattshed.operators.frames import named, stacked
+from wattshed.operators.keys import keyed_by_month
 from wattshed.plans.observations import (
     code_history,
     latest_month,

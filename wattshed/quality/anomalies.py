@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.dates import month_number
 from wattshed.functions.numbers import median_of
-from wattshed.operators.frames import keyed_by_month, stacked
+from wattshed.operators.frames import stacked
+from wattshed.operators.keys import keyed_by_month
 from wattshed.plans.observations import code_history, latest_month, read_observations
 from wattshed.schemas import CAPACITIES, CODE, FACTS
 from wattshed.sources.inputs import read_input

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.dates import has_date_shape, month_date
 from wattshed.operators.frames import stacked
-from wattshed.plans.models import read_enriched
+from wattshed.operators.staging import materialize
+from wattshed.plans.models import read_enriched, with_names
 from wattshed.quality.gate import ENRICHED_KEY, REQUIRED_COLUMNS, SHARE_RANGE, read_list_rules
 from wattshed.quality.rules import AcceptedRange, AcceptedValues, NotNull
 from wattshed.schemas import CODE, FACTS, MAPPING
@@ -28,10 +29,10 @@ def unlisted_values(
 
     Fact rows are counted per code first, so that only one row per code is joined.
     """
-    per_code = facts.groupBy(CODE).agg(F.count("*").alias("fact_rows"))
-    enriched = per_code.join(mapping.withColumnRenamed("municipality_code", CODE), CODE, "left")
+    per_code = materialize(facts.groupBy(CODE).agg(F.count("*").alias("fact_rows")))
+    enriched = with_names(per_code, mapping)
     found = (
-        rule.violations(enriched.where(F.isnotnull(CODE)), weight="fact_rows").select(
+        rule.violations(enriched, weight="fact_rows").select(
             F.lit(rule.column).alias("column_name"),
             F.col(rule.column).alias("bad_value"),
             "row_count",

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.numbers import lenient_double
-from wattshed.operators.frames import stacked, with_month_date
+from wattshed.operators.frames import stacked
 from wattshed.operators.joins import lookup_join
+from wattshed.operators.keys import with_month_date
 from wattshed.operators.ordering import Running, with_running
 from wattshed.operators.staging import materialize
 from wattshed.plans.cursors import cursors_at

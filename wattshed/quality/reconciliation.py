@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.dates import month_date, utc_date
-from wattshed.operators.frames import keyed
+from wattshed.operators.keys import keyed
 from wattshed.operators.winners import last_per_key
 from wattshed.plans.cursors import read_cursor
 from wattshed.schemas import (

@@ -68,8 +68,9 @@ class AcceptedValues(Rule):
 
     def violations(self, rows: DataFrame, weight: str | None = None) -> DataFrame:
         """Each offending value with its ``row_count``. A row stands for ``weight`` rows."""
-        values = _count_by(rows.where(F.isnotnull(self.column)), [self.column], weight)
-        return values.join(self.accepted.toDF(self.column), self.column, "left_anti")
+        count = (F.sum(weight) if weight else F.count("*")).alias("row_count")
+        values = rows.where(F.isnotnull(self.column)).groupBy(self.column).agg(count)
+        return values.join(self.accepted.toDF(self.column).distinct(), self.column, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -83,14 +84,10 @@ class UniqueCombination(Rule):
     def column(self) -> str:
         return ",".join(self.columns)
 
-    def violations(self, rows: DataFrame, weight: str | None = None) -> DataFrame:
-        """Each repeated key with its ``row_count``. A row stands for ``weight`` rows."""
-        return _count_by(rows, self.columns, weight).where("row_count > 1")
-
-
-def _count_by(rows: DataFrame, columns: Sequence[str], weight: str | None) -> DataFrame:
-    count = F.sum(weight) if weight else F.count("*")
-    return rows.groupBy(*columns).agg(count.alias("row_count"))
+    def violations(self, rows: DataFrame) -> DataFrame:
+        """Each repeated key with its ``row_count``."""
+        keys = rows.groupBy(*self.columns).agg(F.count("*").alias("row_count"))
+        return keys.where("row_count > 1")
 
 
 def count_failures(rows: DataFrame, rules: Sequence[Rule]) -> list[int]:

@@ -44,6 +44,7 @@ PageRequest = Callable[[int, int], tuple[int | None, str | None]]
 
 _ATTEMPT_SCHEMA = "page bigint, attempt int, fetched_at timestamp, http_status int, body string"
 _RESPONSE_IDS_PER_FETCH = 10**10
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 1024 * 1024, "parquet.page.size.row.check.min": 1}
 
 
 class Transport(Protocol):
@@ -183,6 +184,12 @@ def scan_pages(transport: Transport) -> PagedScan:
     return PagedScan(coerce_numbers(records), pages.where("records IS NULL").drop("records"))
 
 
+def land_responses(responses: DataFrame, data_dir: str) -> None:
+    """Add responses to the landing zone, in row groups that a task can hold decompressed."""
+    writer = responses.write.mode("append").options(**_SMALL_ROW_GROUPS)
+    writer.parquet(f"{data_dir}/{RESPONSES}.parquet")
+
+
 def source_paged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every landed page, once each. Pages that never succeeded are stored."""
     scan = scan_pages(RecordedTransport(read_input(spark, data_dir, RESPONSES)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattshed.jobs.extract import extracted, unusable_responses
 from wattshed.jobs.incremental import adopt_load_state, not_yet_stored
-from wattshed.operators.frames import has_key, with_month_date
+from wattshed.operators.keys import has_key, with_month_date
 from wattshed.operators.winners import first_per_key
 from wattshed.plans.cursors import Cursor
 from wattshed.schemas import FACT_COLUMNS, FACT_KEY, RESPONSES
@@ -34,7 +34,7 @@ def load_stream(warehouse: Warehouse, responses: DataFrame, run_date: date) -> D
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         label = f"{run_label}{batch_id}"
-        with extracted(batch) as extract:
+        with extracted(batch, after=cursor.date) as extract:
             unusable = unusable_responses(extract.responses)
             warehouse.table(QUARANTINED_RESPONSES).append(unusable, label)
             warehouse.table(QUARANTINED_RECORDS).append(extract.records.where(~has_key()), label)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.dates import minute_number
-from wattshed.operators.frames import keyed_by_month
+from wattshed.operators.keys import keyed_by_month
 from wattshed.operators.ordering import Running, with_running
 from wattshed.operators.staging import staged
 from wattshed.schemas import ACCEPTED_CODES, CODE, KEY_FIELDS, RESPONSES

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from wattshed.functions.capacity import has_all_capacities, renewable_mw, thermal_mw, total_mw
 from wattshed.functions.dates import minute_number, month_start
 from wattshed.jobs.revisions import REVISION_MARK_SCHEMA, REVISION_ORDER, keyless, newest_per_key
-from wattshed.operators.frames import keyed
 from wattshed.operators.joins import lookup_join
+from wattshed.operators.keys import keyed
 from wattshed.operators.ordering import Running, with_running
 from wattshed.operators.staging import staged
 from wattshed.plans.observations import maxima, with_region
@@ -61,8 +61,9 @@ def follow_regional_totals(
 ) -> DataFrame:
     """Keep, and return, the totals per region and date as revisions replace stored figures.
 
-    The months that a batch touches are summed again rather than adjusted by differences, so
-    a batch that is handled twice does no harm and float errors do not build up.
+    ``facts`` are read on the first call only. The months that a batch touches are summed again
+    rather than adjusted by differences, so a batch that is handled twice does no harm and float
+    errors do not build up.
     """
     baseline = monthly_table(warehouse, f"{REGIONAL_TOTALS}_baseline", _FIGURES_SCHEMA)
     revised = monthly_table(
