@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import bag, frame, municipality
+from tests.builders import bag, frame, municipality, plan_of
 from wattshed.jobs import dimension
 from wattshed.schemas import ACCEPTED_REGIONS, MAPPING, MAPPING_COLUMNS, PAGES, SEED_FILES
 from wattshed.sources.html_tables import html_table_cells, register_html_function, table_grid
@@ -125,6 +125,11 @@ def test_tables_can_be_read_from_sql_by_any_class(spark):
     assert [tuple(row) for row in rows.collect()] == [(0, ["A"]), (1, ["1"])]
 
 
+def test_each_page_is_parsed_once_even_under_a_filter(spark, sample_dir, capsys):
+    plan = plan_of(dimension.page_listings(spark, sample_dir), capsys)
+    assert plan.count("html_table_rows(") == 1
+
+
 def test_scraping_keeps_the_last_listing_and_reports_unusable_pages(spark, warehouse):
     texts = [
         list_page([LIST_HEADER, ["1", "Old", "Gammel", "North"], ["02", "A & <B>", "Æ", "north"]]),

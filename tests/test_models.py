@@ -5,6 +5,9 @@ import re
 import pytest
 
 from tests.builders import bag, fact, frame, month, municipality, plan_of
+from tests.comparison import assert_same_rows, run_sql
+from wattshed.jobs.reporting import rebuild_reports
+from wattshed.plain_sql import statement
 from wattshed.plans import dashboard
 from wattshed.plans.models import (
     enrich,
@@ -14,6 +17,7 @@ from wattshed.plans.models import (
     read_enriched,
 )
 from wattshed.schemas import FACTS, MAPPING
+from wattshed.sources.inputs import read_input
 
 JANUARY, FEBRUARY = month("2024-01"), month("2024-02")
 ROWS = [
@@ -78,3 +82,9 @@ def test_reports_read_no_unit_counts_and_push_their_filters(spark, sample_dir, c
 def test_leaders_are_cut_to_size_before_the_shuffle(spark, sample_dir, capsys):
     plan = plan_of(dashboard.top_municipalities_per_region(spark, sample_dir), capsys)
     assert "row_number(), 5, Partial" in plan
+
+
+def test_reports_built_together_equal_those_built_alone(spark, warehouse, awkward_dir):
+    facts, mapping = (read_input(spark, awkward_dir, name) for name in (FACTS, MAPPING))
+    for name in rebuild_reports(warehouse, facts, mapping):
+        assert_same_rows(warehouse.read(name), run_sql(statement(name), awkward_dir))

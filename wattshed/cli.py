@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame
 
 from wattshed.jobs import dimension, incremental, maintenance, monthly, refresh, replay, revisions
 from wattshed.jobs.extract import EmptyExtractError, UnusableResponseError
+from wattshed.jobs.reporting import rebuild_reports
+from wattshed.learning.forecasts import forecast_renewables, predict_retirements
 from wattshed.plans.models import ENRICHED, MODELS, enrich, rebuild_models
+from wattshed.plans.observations import monthly_observations
 from wattshed.quality.fetches import fetch_completeness, page_outcomes
 from wattshed.quality.gate import publish_if_clean, read_enriched_rules
 from wattshed.schemas import (
@@ -137,6 +140,17 @@ class Commands:
         if result.rules_failed:
             raise CommandFailedError(f"{result.rules_failed} of {len(rules)} data tests failed.")
 
+    def reports(self) -> None:
+        """Rebuild the dashboard, trend and transition tables from the fact table."""
+        names = rebuild_reports(self._warehouse, self._facts(), self._mapping())
+        logger.info("Rebuilt %s", ", ".join(names))
+
+    def forecast(self) -> None:
+        """Forecast renewable capacity and thermal retirements a year ahead of the origin."""
+        observations, origin = monthly_observations(self._facts()), self._options.origin
+        forecast_renewables(self._warehouse, observations, origin)
+        predict_retirements(self._warehouse, observations, origin)
+
     def stream_load(self) -> None:
         """Stream newly landed responses into the fact table."""
         load_stream(self._loaded_warehouse(), self._stream(RESPONSES), self._options.run_date)
@@ -203,6 +217,9 @@ def _parser() -> argparse.ArgumentParser:
             commands[name] = command
     commands["fetch"].add_argument("--url", required=True, help="address of the paged source")
     commands["fetch"].add_argument("--fetch-id", type=int, required=True, help="a new, greater id")
+    commands["forecast"].add_argument(
+        "--origin", type=date.fromisoformat, required=True, help="a day in the last month to use"
+    )
     commands["query"].add_argument("name", help="such as plans.transition.transition_ranking")
     for name in ("models", "refresh"):
         commands[name].add_argument("--select", nargs="+", choices=MODELS, default=list(MODELS))

@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattshed.operators.frames import evaluate_once
 from wattshed.operators.sizing import spread
 from wattshed.schemas import PAGES
 from wattshed.sources.inputs import read_input
@@ -143,14 +144,14 @@ def page_grids(pages: DataFrame, css_class: str = LIST_CLASS) -> DataFrame:
     """Each page's ``grid`` of cell texts, null if it has no table of the class."""
     register_html_function(pages.sparkSession)
     grid = F.call_function(SQL_FUNCTION, F.col("html"), F.lit(css_class))
-    return spread(pages).select("page_id", "url", grid.alias("grid"))
+    return evaluate_once(spread(pages), "grid", grid).select("page_id", "url", "grid")
 
 
 def table_rows(grids: DataFrame) -> DataFrame:
     """One row per table row below the ``header``: ``row_no``, from 1, and its ``cells``."""
     return (
         grids.select("page_id", F.get("grid", 0).alias("header"), "grid")
-        .select("page_id", "header", F.posexplode_outer("grid").alias("row_no", "cells"))
+        .select("page_id", "header", F.posexplode("grid").alias("row_no", "cells"))
         .where("row_no > 0")
     )
 
