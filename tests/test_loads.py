@@ -112,6 +112,13 @@ def test_the_cursor_advances_past_an_entry_from_a_clock_that_is_ahead(spark, war
     assert run_log.cursor(RUN_DATE).date == date(2023, 1, 1)
 
 
+def test_a_cursor_set_back_to_the_year_one_loads_all_that_is_missing(spark, warehouse):
+    RunLog(warehouse).adopt(frame(spark, RUN_LOG, [log_entry("2024-03-05", "0001-01-01")]))
+    adopt_facts(warehouse, frame(spark, FACTS, [fact("2024-02-01", "1"), fact(FEBRUARY, None)]))
+    appended = load_increment(warehouse, frame(spark, RESPONSES, [GOOD]), RUN_DATE)
+    assert bag(appended.select("month", "municipalityno")) == {(JANUARY, "1"): 1}
+
+
 def test_stragglers_are_loaded_once_and_leave_the_cursor(spark, warehouse):
     for appended in (1, 0):
         loaded = load_stragglers(warehouse, frame(spark, RESPONSES, [GOOD]), RUN_DATE)

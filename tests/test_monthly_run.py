@@ -116,7 +116,9 @@ def test_a_fetch_lands_what_the_next_load_reads(warehouse, tmp_path, command, mo
     landing = str(tmp_path / "landing")
     assert command(landing, "fetch", "--url", "whole", "--fetch-id", "1") == 0
     assert command(landing, "fetch", "--url", "short", "--fetch-id", "2") == 1
-    assert command(landing, "load") == 0
+    assert command(landing, "load", "--fetched-since", "2999-01-01") == 0
+    assert warehouse.read(schemas.FACTS).isEmpty()
+    assert command(landing, "load", "--fetched-since", "2000-01-01") == 0
     assert bag(warehouse.read(schemas.FACTS).select("month")) == {(FEBRUARY,): 1, (MARCH,): 1}
 
 

@@ -1,9 +1,11 @@
 """Each stream, cut into several batches and stopped inside one, ends as its SQL says."""
 
+from datetime import date
+
 import pytest
 
 from tests.awkward_tables import DELIVERIES
-from tests.builders import bag, stopping_before
+from tests.builders import bag, fact, revision, stopping_before, write_inputs
 from tests.comparison import assert_same_rows, run_sql
 from wattshed import schemas
 from wattshed.jobs.extract import judge_responses, unusable_responses
@@ -120,3 +122,15 @@ def test_month_readiness(warehouse, table, responses, resumed):
         "stream_month_readiness",
     )
     assert {row.ready_at is None for row in months.collect()} == {True, False}
+
+
+def test_a_placeholder_date_is_a_month_like_any_other(spark, warehouse, table, tmp_path):
+    ancient = revision(1, "2024-01-01", fact("0001-01-01", "1"))
+    data_dir = write_inputs(tmp_path / "inputs", {schemas.REVISIONS: [ancient]})
+    totals = revisions.follow_regional_totals(
+        warehouse,
+        table(schemas.FACTS).limit(0),
+        table(schemas.MAPPING),
+        stream_input(spark, data_dir, schemas.REVISIONS),
+    )
+    assert bag(totals) == {(None, date.min, 1, 1, 30, 10): 1}

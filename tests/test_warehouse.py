@@ -59,6 +59,8 @@ def test_a_labelled_append_happens_once(spark, warehouse):
     for label in ("batch-1", "batch-1", "batch-10"):
         table.append(spark.range(1).toDF("value"), label)
     assert values(table.read()) == values(warehouse.read("numbers")) == [0, 0]
+    with pytest.raises(ValueError, match="label"):
+        table.append(spark.range(1).toDF("value"), "../elsewhere")
 
 
 def test_replacing_may_change_the_columns(spark, warehouse):

@@ -28,7 +28,13 @@ from wattshed.schemas import (
 from wattshed.session import build_session
 from wattshed.sinks.facts import fact_table
 from wattshed.sinks.warehouse import DEFAULT_NAMESPACE, Warehouse
-from wattshed.sources.inputs import attach_inputs, read_input, read_stored_or_input, stream_input
+from wattshed.sources.inputs import (
+    attach_inputs,
+    read_input,
+    read_responses,
+    read_stored_or_input,
+    stream_input,
+)
 from wattshed.sources.paged import HttpRequest, LiveTransport, land_responses
 from wattshed.streaming.loading import load_stream
 from wattshed.streaming.monitors import watch_fetch_failures, watch_month_readiness
@@ -55,7 +61,11 @@ class Commands:
         """Load what is new, rebuild and test the enriched model, and leave notices."""
         options = self._options
         monthly.run_monthly(
-            self._data_dir, self._warehouse, options.run_date, strict=options.strict
+            self._data_dir,
+            self._warehouse,
+            options.run_date,
+            strict=options.strict,
+            fetched_since=options.fetched_since,
         )
 
     def fetch(self) -> None:
@@ -72,7 +82,7 @@ class Commands:
         """Append the records after the cursor, and advance it."""
         incremental.load_increment(
             self._loaded_warehouse(),
-            self._input(RESPONSES),
+            read_responses(self._spark, self._data_dir, self._options.fetched_since),
             self._options.run_date,
             strict=self._options.strict,
         )
@@ -221,6 +231,10 @@ def _parser() -> argparse.ArgumentParser:
         "--origin", type=date.fromisoformat, required=True, help="a day in the last month to use"
     )
     commands["query"].add_argument("name", help="such as plans.transition.transition_ranking")
+    for name in ("monthly", "load"):
+        commands[name].add_argument(
+            "--fetched-since", type=date.fromisoformat, help="skip responses from before this day"
+        )
     for name in ("models", "refresh"):
         commands[name].add_argument("--select", nargs="+", choices=MODELS, default=list(MODELS))
     return parser

@@ -1,5 +1,7 @@
 """Dates and months. Nothing here depends on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +40,11 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def date_literal(day: date) -> Column:
+    """A date that came from the data. PySpark's own conversion fails before the year 1000."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC calendar day of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

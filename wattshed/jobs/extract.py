@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.dates import month_date
 from wattshed.operators.frames import evaluate_once
+from wattshed.operators.keys import is_dated_after
 from wattshed.operators.staging import materialize, staged
 from wattshed.schemas import FACT_COLUMNS, RECORD_FIELDS, RESPONSES
 from wattshed.sinks.warehouse import Warehouse
@@ -54,7 +55,7 @@ def extracted(responses: DataFrame, after: date | None = None) -> Iterator[Extra
     is_wanted = F.isnotnull("record")
     if after is not None:
         lacks_key = F.expr("month_date IS NULL OR record.MunicipalityNo IS NULL")
-        is_wanted &= lacks_key | (F.col("month_date") > after)
+        is_wanted &= lacks_key | is_dated_after(after)
     is_first_row = F.expr("coalesce(position, 0) = 0")
     flat = rows.where(is_wanted | is_first_row).select(
         *_JUDGED_RESPONSE, "position", is_wanted.alias("is_wanted"), "month_date", "record.*"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wattshed.jobs.extract import extracted, set_aside_unusable
 from wattshed.operators.joins import lookup_join
-from wattshed.operators.keys import keyed, with_month_date
+from wattshed.operators.keys import is_dated_after, keyed, with_month_date
 from wattshed.operators.staging import staged
 from wattshed.operators.winners import last_per_key
 from wattshed.plans.cursors import read_cursor
@@ -33,7 +33,7 @@ def not_yet_stored(records: DataFrame, table: Table, cursor_date: date) -> DataF
     """
     first_month = cursor_date.replace(day=1)
     recent = table.read_partitions(day for day in table.partitions() if day >= first_month)
-    held = with_month_date(recent).where(F.col("month_date") > cursor_date).select(*FACT_KEY)
+    held = with_month_date(recent).where(is_dated_after(cursor_date)).select(*FACT_KEY)
     return lookup_join(records, held.distinct(), FACT_KEY, "left_anti", nulls_match=True)
 
 
@@ -50,7 +50,7 @@ def load_increment(
     with extracted(responses, after=cursor.date) as extract:
         set_aside_unusable(warehouse, extract.responses, strict)
         warehouse.store(QUARANTINED_RECORDS, extract.records.where("month_date IS NULL"))
-        new = extract.records.where(F.col("month_date") > cursor.date)
+        new = extract.records.where(is_dated_after(cursor.date))
         new_records, newest_date = new.agg(F.count("*"), F.max("month_date")).first()
         logger.info("%d records are newer than the cursor %s", new_records, cursor.date)
         if not new_records:
@@ -67,7 +67,7 @@ def load_stragglers(warehouse: Warehouse, responses: DataFrame, run_date: date)
     """
     table = fact_table(warehouse)
     cursor = RunLog(warehouse).cursor(run_date)
-    passed = keyed(typed_records(responses)).where(F.col("month_date") <= cursor.date)
+    passed = keyed(typed_records(responses)).where(~is_dated_after(cursor.date))
     last_said = last_per_key(passed, FACT_KEY, ["fetched_at", "response_id", "position"])
     with staged(as_stored_facts(last_said)) as delivered:
         held = keyed(table.read_partitions(touched_partitions(table, delivered)))
@@ -107,7 +107,7 @@ def records_after_cursor(
     """A dry run: the landed records that the next load will count as new."""
     cursor = read_cursor(read_input_or_empty(spark, data_dir, RUN_LOG), run_date)
     records = with_month_date(typed_records(read_input(spark, data_dir, RESPONSES)))
-    return records.where(F.col("month_date") > cursor.date).select(*FACT_COLUMNS)
+    return records.where(is_dated_after(cursor.date)).select(*FACT_COLUMNS)
 
 
 def increment_size(
@@ -116,7 +116,7 @@ def increment_size(
     """A dry run in one row: how many landed records are new, and where the cursor will go."""
     cursor = read_cursor(read_input_or_empty(spark, data_dir, RUN_LOG), run_date)
     records = with_month_date(typed_records(read_input(spark, data_dir, RESPONSES), ["Month"]))
-    new_date = F.when(F.col("month_date") > cursor.date, F.col("month_date"))
+    new_date = F.when(is_dated_after(cursor.date), F.col("month_date"))
     return records.agg(
         F.lit(cursor.date).alias("cursor_date"),
         F.count("*").alias("record_count"),

@@ -13,11 +13,11 @@ from wattshed.jobs.incremental import adopt_load_state, load_increment
 from wattshed.operators.frames import literal_rows
 from wattshed.plans.models import ENRICHED, enrich
 from wattshed.quality.gate import publish_if_clean, read_enriched_rules
-from wattshed.schemas import MAPPING, RESPONSES
+from wattshed.schemas import MAPPING
 from wattshed.settings import DEFAULT_RUN_DATE
 from wattshed.sinks.facts import fact_table
 from wattshed.sinks.warehouse import Warehouse
-from wattshed.sources.inputs import read_input, read_stored_or_input
+from wattshed.sources.inputs import read_responses, read_stored_or_input
 
 NOTICES = "run_notices"
 
@@ -53,7 +53,12 @@ class DataTestsFailedError(RuntimeError):
 
 
 def run_monthly(
-    data_dir: str, warehouse: Warehouse, run_date: date, *, strict: bool = False
+    data_dir: str,
+    warehouse: Warehouse,
+    run_date: date,
+    *,
+    strict: bool = False,
+    fetched_since: date | None = None,
 ) -> RunSummary:
     """Make the run of ``run_date`` from the inputs in ``data_dir`` into ``warehouse``.
 
@@ -63,7 +68,10 @@ def run_monthly(
     """
     _leave_notice(warehouse, run_date, "started", f"Reading {data_dir}")
     try:
-        summary = _load_and_test(data_dir, warehouse, run_date, strict)
+        adopt_load_state(warehouse, data_dir)
+        responses = read_responses(warehouse.spark, data_dir, fetched_since)
+        appended = load_increment(warehouse, responses, run_date, strict=strict)
+        summary = _test_and_summarise(data_dir, warehouse, appended)
     except Exception as error:
         _leave_notice(warehouse, run_date, "crashed", f"{type(error).__name__}: {error}")
         raise
@@ -79,19 +87,16 @@ def national_percentage(facts: DataFrame) -> float | None:
     return facts.where(has_all_capacities()).agg(share).first()[0]
 
 
-def _load_and_test(data_dir: str, warehouse: Warehouse, run_date: date, strict: bool) -> RunSummary:
+def _test_and_summarise(data_dir: str, warehouse: Warehouse, appended: DataFrame) -> RunSummary:
     spark = warehouse.spark
-    adopt_load_state(warehouse, data_dir)
-    responses = read_input(spark, data_dir, RESPONSES)
-    appended = load_increment(warehouse, responses, run_date, strict=strict)
     rows_loaded, latest_date = appended.agg(F.count("*"), F.max(month_date())).first()
 
-    facts = fact_table(warehouse).read()
+    facts = fact_table(warehouse)
     share = None
     if latest_date is not None:
-        share = national_percentage(facts.where(F.col("month_start") == latest_date.replace(day=1)))
+        share = national_percentage(facts.read_partitions([latest_date.replace(day=1)]))
 
-    enriched = enrich(facts, read_stored_or_input(warehouse, data_dir, MAPPING))
+    enriched = enrich(facts.read(), read_stored_or_input(warehouse, data_dir, MAPPING))
     gate = publish_if_clean(warehouse, ENRICHED, enriched, read_enriched_rules(spark, data_dir))
     outcome = "failed" if gate.rules_failed else "succeeded"
     return RunSummary(

@@ -1,9 +1,11 @@
 """A row's key: its exact code, and the date that its month text starts with."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.dates import month_date, month_start
+from wattshed.functions.dates import date_literal, month_date, month_start
 from wattshed.operators.frames import evaluate_once
 from wattshed.schemas import CODE
 
@@ -18,6 +20,11 @@ def has_key() -> Column:
     return F.expr(f"{CODE} IS NOT NULL AND month_date IS NOT NULL")
 
 
+def is_dated_after(day: date) -> Column:
+    """Whether a row's ``month_date`` is strictly after ``day``; null if it has none."""
+    return F.col("month_date") > date_literal(day)
+
+
 def keyed(rows: DataFrame) -> DataFrame:
     """The rows with a code and a valid date, with ``month_date`` added."""
     return with_month_date(rows).where(has_key())

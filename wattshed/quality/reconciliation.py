@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.dates import month_date, utc_date
-from wattshed.operators.keys import keyed
+from wattshed.operators.keys import is_dated_after, keyed
 from wattshed.operators.winners import last_per_key
 from wattshed.plans.cursors import read_cursor
 from wattshed.schemas import (
@@ -101,7 +101,7 @@ def source_against_table(responses: DataFrame, facts: DataFrame) -> DataFrame:
 
 def missed_keys(responses: DataFrame, facts: DataFrame, cursor_date: date) -> DataFrame:
     """Keys that were delivered but are not stored, and that the cursor has already passed."""
-    passed = F.col("month_date") <= cursor_date
+    passed = ~is_dated_after(cursor_date)
     delivered = (
         keyed(typed_records(responses, KEY_FIELDS))
         .where(passed)

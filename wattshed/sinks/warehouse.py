@@ -6,6 +6,7 @@ table that it is reading, and tasks that are run again find the same files. Each
 writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -38,6 +39,10 @@ class Load:
     mode: Mode
     label: str
 
+    def __post_init__(self):
+        if not re.fullmatch(r"[\w-]*", self.label, re.ASCII):
+            raise ValueError(f"A label is part of a folder name, so it cannot be {self.label!r}.")
+
     @classmethod
     def from_folder(cls, folder: str) -> "Load":
         """The load that a folder name stands for."""
@@ -47,7 +52,8 @@ class Load:
     @property
     def folder(self) -> str:
         """The name of the load's folder."""
-        return f"{_LOAD_COLUMN}={self.number:08d}-{self.mode}-{self.label}".removesuffix("-")
+        name = f"{_LOAD_COLUMN}={self.number:08d}-{self.mode}"
+        return f"{name}-{self.label}" if self.label else name
 
 
 @dataclass

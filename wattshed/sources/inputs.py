@@ -1,10 +1,12 @@
 """The input tables: one Parquet file or folder each, ``<data_dir>/<name>.parquet``."""
 
+from datetime import date, datetime, time, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.files import Folder
 from wattshed.operators.frames import literal_rows
-from wattshed.schemas import SCHEMAS
+from wattshed.schemas import RESPONSES, SCHEMAS
 from wattshed.sinks.warehouse import Warehouse
 
 
@@ -13,6 +15,17 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_responses(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
+    """The landed responses, or those fetched from the UTC day ``since`` on.
+
+    The filter reaches Parquet, so a routine load need not open years of older bodies.
+    """
+    responses = read_input(spark, data_dir, RESPONSES)
+    if since is None:
+        return responses
+    return responses.where(responses.fetched_at >= datetime.combine(since, time(), timezone.utc))
+
+
 def read_input_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table that does not exist before the first load, such as the run log."""
     if Folder(spark, data_dir).has(f"{name}.parquet"):

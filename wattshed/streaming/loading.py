@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattshed.jobs.extract import extracted, unusable_responses
 from wattshed.jobs.incremental import adopt_load_state, not_yet_stored
-from wattshed.operators.keys import has_key, with_month_date
+from wattshed.operators.keys import has_key, is_dated_after, with_month_date
 from wattshed.operators.winners import first_per_key
 from wattshed.plans.cursors import Cursor
 from wattshed.schemas import FACT_COLUMNS, FACT_KEY, RESPONSES
@@ -38,7 +38,7 @@ def load_stream(warehouse: Warehouse, responses: DataFrame, run_date: date) -> D
             unusable = unusable_responses(extract.responses)
             warehouse.table(QUARANTINED_RESPONSES).append(unusable, label)
             warehouse.table(QUARANTINED_RECORDS).append(extract.records.where(~has_key()), label)
-            new = extract.records.where(has_key() & (F.col("month_date") > cursor.date))
+            new = extract.records.where(has_key() & is_dated_after(cursor.date))
             missing = not_yet_stored(new, table, cursor.date)
             firsts = first_per_key(missing, FACT_KEY, ["response_id", "position"])
             table.append(as_stored_facts(firsts), label)

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.functions.dates import minute_number
+from wattshed.functions.dates import date_literal, minute_number
 from wattshed.operators.keys import keyed_by_month
 from wattshed.operators.ordering import Running, with_running
 from wattshed.operators.staging import staged
@@ -106,7 +106,7 @@ def watch_month_readiness(
             touched = upsert(first_reports, counted, _earliest_reports)
         if touched:
             fresh = readiness(first_reports.read_partitions(touched), codes_needed)
-            others = months.read().where(~F.col("month_start").isin(touched))
+            others = months.read().where(~F.col("month_start").isin(*map(date_literal, touched)))
             months.replace(others.unionByName(fresh))
 
     drain(responses, warehouse, MONTH_READINESS, update_months)

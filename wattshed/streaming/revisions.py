@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.capacity import has_all_capacities, renewable_mw, thermal_mw, total_mw
-from wattshed.functions.dates import minute_number, month_start
+from wattshed.functions.dates import date_literal, minute_number, month_start
 from wattshed.jobs.revisions import REVISION_MARK_SCHEMA, REVISION_ORDER, keyless, newest_per_key
 from wattshed.operators.joins import lookup_join
 from wattshed.operators.keys import keyed
@@ -81,7 +81,8 @@ def follow_regional_totals(
             fresh = _sum_by_region(
                 baseline.read_partitions(months), revised.read_partitions(months), mapping
             )
-            totals.replace(totals.read().where(~month_start().isin(months)).unionByName(fresh))
+            others = totals.read().where(~month_start().isin(*map(date_literal, months)))
+            totals.replace(others.unionByName(fresh))
 
     drain(revisions, warehouse, REGIONAL_TOTALS, update_totals)
     return totals.read()
