@@ -40,6 +40,11 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def date_text(day: Column | str) -> Column:
+    """A date as the ``yyyy-MM-dd`` that a month text starts with."""
+    return F.date_format(day, "yyyy-MM-dd")
+
+
 def date_literal(day: date) -> Column:
     """A date that came from the data. PySpark's own conversion fails before the year 1000."""
     return F.expr(f"DATE '{day.isoformat()}'")

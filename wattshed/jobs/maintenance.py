@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.capacity import renewable_mw
-from wattshed.operators.joins import equi_join, lookup_join
-from wattshed.operators.keys import has_key, with_month_date
+from wattshed.operators.joins import lookup_join
+from wattshed.operators.keys import (
+    by_month_text_and_by_code,
+    has_key,
+    per_month_text,
+    with_month_date,
+)
 from wattshed.operators.staging import materialize, staged
 from wattshed.schemas import CAPACITIES, CODE, COUNTS, FACT_COLUMNS, FACT_KEY, FACTS
 from wattshed.sinks.facts import as_stored_facts, fact_table
@@ -33,14 +38,15 @@ def store_by_month(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
 
 def describe_partitions(stored: DataFrame) -> DataFrame:
     """Per month partition: its rows, codes, distinct month texts and renewable MW."""
-    codes = stored.groupBy("month_start").agg(F.count_distinct(CODE).alias("municipalities"))
-    figures = stored.groupBy("month_start").agg(
-        F.count("*").alias("row_count"),
-        F.sort_array(F.collect_set("month")).alias("month_texts"),
-        F.sum(renewable_mw()).alias("renewable_mw"),
+    tallies = by_month_text_and_by_code(stored, "month_start").agg(
+        per_month_text(F.count("*")).alias("rows"),
+        per_month_text(F.sum(renewable_mw())).alias("renewable_mw"),
     )
-    return equi_join(figures, codes, ["month_start"], nulls_match=True).select(
-        "month_start", "row_count", "municipalities", "month_texts", "renewable_mw"
+    return tallies.groupBy("month_start").agg(
+        F.sum("rows").alias("row_count"),
+        F.count(CODE).alias("municipalities"),
+        F.sort_array(F.collect_list("month")).alias("month_texts"),
+        F.sum("renewable_mw").alias("renewable_mw"),
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wattshed.jobs.extract import extracted, judge_responses, require_records, set_aside_unusable
 from wattshed.operators.frames import literal_rows
+from wattshed.operators.keys import by_month_text_and_by_code, per_month_text
 from wattshed.plans.models import TOTALS, rebuild_models
 from wattshed.schemas import CODE, FACT_COLUMNS, FACTS, KEY_FIELDS, MAPPING, RESPONSES
 from wattshed.sinks.facts import adopt_facts, as_stored_facts, fact_table
@@ -48,11 +49,12 @@ class LoadReport:
 
 def profile(rows: DataFrame) -> DataFrame:
     """One row with the row count, the least and greatest month text, and the number of codes."""
-    return rows.agg(
-        F.count("*").alias("rows_loaded"),
+    tallies = by_month_text_and_by_code(rows).agg(per_month_text(F.count("*")).alias("rows"))
+    return tallies.agg(
+        F.expr("coalesce(sum(rows), 0) AS rows_loaded"),
         F.min("month").alias("first_month"),
         F.max("month").alias("last_month"),
-        F.count_distinct(CODE).alias("municipalities"),
+        F.count(CODE).alias("municipalities"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wattshed.functions.dates import date_literal, month_date, month_start
@@ -33,3 +33,17 @@ def keyed(rows: DataFrame) -> DataFrame:
 def keyed_by_month(rows: DataFrame) -> DataFrame:
     """The rows with a code and a valid date, with ``month_start`` added."""
     return keyed(rows).withColumn("month_start", month_start()).drop("month_date")
+
+
+def by_month_text_and_by_code(rows: DataFrame, *groups: str) -> GroupedData:
+    """Group rows once by ``month`` and once by code, with the other column null.
+
+    One pass then gives both the distinct months and the distinct codes of each group. A
+    distinct count beside a maximum of text would instead make Spark sort all rows.
+    """
+    return rows.groupingSets([[*groups, "month"], [*groups, CODE]], *groups, "month", CODE)
+
+
+def per_month_text(aggregate: Column) -> Column:
+    """An aggregate of :func:`by_month_text_and_by_code` that counts every row only once."""
+    return F.when(F.grouping(CODE) == 1, aggregate)

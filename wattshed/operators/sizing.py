@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame
 # Spark does not split a scan into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
+# Fewer compressed bytes than this are parsed sooner than another task starts.
+_WORTH_A_TASK_BYTES = 32 * 1024
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of a frame's size. It starts from file sizes and runs no job."""
@@ -30,7 +33,9 @@ def spread(documents: DataFrame) -> DataFrame:
 
     A large table already has enough splits, so it is never shuffled.
     """
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    if documents.isStreaming or estimated_bytes(documents) >= cores * _SMALLEST_SPLIT_BYTES:
+    if documents.isStreaming:
         return documents
-    return documents.repartition(cores)
+    size = estimated_bytes(documents)
+    tasks = min(size // _WORTH_A_TASK_BYTES, documents.sparkSession.sparkContext.defaultParallelism)
+    splits = size // _SMALLEST_SPLIT_BYTES + 1
+    return documents.repartition(tasks) if tasks > splits else documents

@@ -9,10 +9,10 @@ from wattshed.operators.frames import stacked
 from wattshed.operators.joins import equi_join
 from wattshed.operators.ordering import with_descending_rank
 from wattshed.operators.staging import materialize
-from wattshed.operators.winners import last_per_key
 from wattshed.plans.observations import (
     code_labels,
     latest_month,
+    latest_observations,
     read_observations,
     read_regional_observations,
     with_region,
@@ -119,7 +119,7 @@ def area_rollup(regional_observations: DataFrame) -> DataFrame:
 
 def latest_snapshot(observations: DataFrame, mapping: DataFrame) -> DataFrame:
     """Each code's latest observation, how old it is, and its national rank by share."""
-    latest = with_region(last_per_key(observations, [CODE], ["month_start"]), mapping).select(
+    latest = with_region(latest_observations(observations), mapping).select(
         CODE,
         "month_start",
         "region_name",

@@ -11,7 +11,9 @@ from wattshed.functions.capacity import (
     thermal_mw,
     two_decimals,
 )
+from wattshed.functions.dates import date_text
 from wattshed.operators.joins import many_to_many_left_join
+from wattshed.operators.keys import with_month_date
 from wattshed.operators.ordering import sort_evenly
 from wattshed.schemas import CAPACITIES, CODE, COUNTS, FACTS, MAPPING, RENEWABLE, THERMAL
 from wattshed.sinks.warehouse import Warehouse
@@ -53,13 +55,26 @@ def municipality_totals(facts: DataFrame) -> DataFrame:
     The sums are MW-months. A row with a null thermal value counts as renewable capacity but
     not toward the divisor, so the share can exceed 100.
     """
-    renewable = F.sum(renewable_mw())
-    everything = F.sum(F.expr(" + ".join(RENEWABLE + THERMAL)))
-    return facts.groupBy(CODE).agg(
-        F.max("month").alias("latest_month"),
-        renewable.alias("total_renewable_mw"),
-        F.sum(thermal_mw()).alias("total_thermal_mw"),
-        two_decimals(F.try_divide(renewable, everything) * 100).alias("renewable_percentage"),
+    # A maximum of text would make Spark sort every row. Among texts that differ only in their
+    # date, the greatest date marks the greatest text, and that leaves a few rows per code.
+    rest_of_text = F.expr("nvl2(month_date, substring(month, 11), month) AS rest_of_text")
+    parts = (
+        with_month_date(facts)
+        .groupBy(CODE, F.isnull("month_date"), rest_of_text)
+        .agg(
+            F.max("month_date").alias("month_date"),
+            F.sum(renewable_mw()).alias("renewable"),
+            F.sum(thermal_mw()).alias("thermal"),
+            F.sum(F.expr(" + ".join(RENEWABLE + THERMAL))).alias("total"),
+        )
+    )
+    month = F.concat(F.coalesce(date_text("month_date"), F.lit("")), "rest_of_text")
+    share = F.try_divide(F.sum("renewable"), F.sum("total")) * 100
+    return parts.groupBy(CODE).agg(
+        F.max(month).alias("latest_month"),
+        F.sum("renewable").alias("total_renewable_mw"),
+        F.sum("thermal").alias("total_thermal_mw"),
+        two_decimals(share).alias("renewable_percentage"),
     )
 
 

@@ -17,7 +17,6 @@ from wattshed.functions.capacity import (
     total_mw,
 )
 from wattshed.operators.keys import keyed_by_month
-from wattshed.operators.winners import last_per_key
 from wattshed.schemas import CAPACITIES, CODE, FACTS, MAPPING
 from wattshed.sources.inputs import read_input
 
@@ -52,9 +51,15 @@ def monthly_shares(observations: DataFrame) -> DataFrame:
     return observations.where(total_mw() > 0).select(CODE, "month_start", share)
 
 
+def latest_observations(observations: DataFrame) -> DataFrame:
+    """Each code's last observation. Taking each column by itself spares Spark a sort."""
+    latest = (F.max_by(name, "month_start").alias(name) for name in CAPACITIES)
+    return observations.groupBy(CODE).agg(*maxima("month_start"), *latest)
+
+
 def latest_mixes(observations: DataFrame) -> DataFrame:
     """Each code's ``mix``: its five capacities as fractions, at its last plausible observation."""
-    latest = last_per_key(observations.where(is_plausible_mix()), [CODE], ["month_start"])
+    latest = latest_observations(observations.where(is_plausible_mix()))
     total = total_mw()
     return latest.select(CODE, F.array(*(F.col(name) / total for name in CAPACITIES)).alias("mix"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattshed.functions.numbers import lenient_double
 from wattshed.operators.frames import stacked
 from wattshed.operators.joins import lookup_join
-from wattshed.operators.keys import with_month_date
+from wattshed.operators.keys import by_month_text_and_by_code, per_month_text, with_month_date
 from wattshed.operators.ordering import Running, with_running
 from wattshed.operators.staging import materialize
 from wattshed.plans.cursors import cursors_at
@@ -21,18 +21,23 @@ def fetch_profiles(responses: DataFrame, run_log: DataFrame) -> DataFrame:
     """Per fetch: size, month range, codes, and what was new under the cursor of its time."""
     starts = responses.groupBy("fetch_id").agg(F.min("fetched_at").alias("started_at"))
     cursors = materialize(starts.join(cursors_at(run_log, starts), "started_at").drop("started_at"))
-    records = materialize(typed_records(responses, KEY_FIELDS).select("fetch_id", "month", CODE))
-    new_date = F.expr("IF(month_date > cursor_date, month_date, NULL)")
+    tallies = materialize(
+        by_month_text_and_by_code(typed_records(responses, KEY_FIELDS), "fetch_id")
+        .agg(per_month_text(F.count("*")).alias("records"))
+        .groupBy("fetch_id", "month")
+        .agg(F.sum("records").alias("records"), F.count(CODE).alias("codes"))
+    )
+    is_new = F.col("month_date") > F.col("cursor_date")
     profiles = (
-        lookup_join(with_month_date(records), cursors, ["fetch_id"])
+        lookup_join(with_month_date(tallies), cursors, ["fetch_id"])
         .groupBy("fetch_id")
         .agg(
-            F.count("*").alias("record_count"),
-            F.count_distinct(CODE).alias("municipalities"),
+            F.sum("records").alias("record_count"),
+            F.sum("codes").alias("municipalities"),
             F.min("month").alias("first_month"),
             F.max("month").alias("last_month"),
-            F.count(new_date).alias("new_records"),
-            F.max(new_date).alias("next_cursor"),
+            F.sum(F.when(is_new, F.col("records"))).alias("new_records"),
+            F.max(F.when(is_new, F.col("month_date"))).alias("next_cursor"),
         )
     )
     return (

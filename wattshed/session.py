@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets a join skip sorting its large side once the other side's partitions prove this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A task that writes a few month partitions need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
