@@ -14,7 +14,7 @@ from wattshed.jobs import dimension
 from wattshed.schemas import ACCEPTED_REGIONS, MAPPING, MAPPING_COLUMNS, PAGES, SEED_FILES
 from wattshed.sources.html_tables import html_table_cells, register_html_function, table_grid
 from wattshed.sources.inputs import read_input
-from wattshed.sources.seed_csv import seed_records
+from wattshed.sources.seed_csv import seed_files_at, seed_records
 
 HEADER = ",".join(MAPPING_COLUMNS)
 LIST_HEADER = ["Code", "Municipality", "Danish name", "Region"]
@@ -58,6 +58,8 @@ def test_a_seed_survives_the_round_trip(spark, warehouse):
     ]
     seed = dimension.export_seed(warehouse, frame(spark, MAPPING, rows).coalesce(1))
     assert bag(seed.rows) == Counter(rows)
+    dimension.load_seed(warehouse, seed_files_at(spark, seed.location))
+    assert bag(warehouse.read(MAPPING)) == Counter(rows)
     (file,) = Path(seed.location.removeprefix("file:")).glob("*.csv")
     assert file.read_text(encoding="utf-8").startswith(f"{HEADER}\n007,")
 

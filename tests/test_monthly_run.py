@@ -122,6 +122,15 @@ def test_a_fetch_lands_what_the_next_load_reads(warehouse, tmp_path, command, mo
     assert bag(warehouse.read(schemas.FACTS).select("month")) == {(FEBRUARY,): 1, (MARCH,): 1}
 
 
+def test_a_seed_file_on_disk_replaces_the_mapping_of_later_runs(
+    warehouse, data_dir, tmp_path, command
+):
+    seed = tmp_path / "seed.csv"
+    seed.write_text(f"{','.join(schemas.MAPPING_COLUMNS)}\n1,Renamed,Ny,R1,North,Nord\n")
+    assert command(data_dir, "seed", "--csv", str(seed)) == command(data_dir, "monthly") == 0
+    assert warehouse.read(ENRICHED).first().municipality_name == "Renamed"
+
+
 def test_commands_build_on_each_other_and_signal_failure(warehouse, awkward_dir, command):
     assert command(awkward_dir, "backfill", "--strict") == 1
     for name in ("backfill", "merge", "repair", "merge-seed"):

@@ -3,12 +3,14 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
 from tests.builders import bag
 from wattshed.operators.frames import literal_rows
 from wattshed.operators.staging import shared_folder, staged
+from wattshed.sinks import catalog
 from wattshed.sinks.warehouse import Warehouse
 
 SCHEMA = "value int, day date"
@@ -63,6 +65,15 @@ def test_a_labelled_append_happens_once(spark, warehouse):
         table.append(spark.range(1).toDF("value"), "../elsewhere")
 
 
+def test_a_retry_brings_the_catalog_up_to_date(spark, warehouse):
+    table, rows = warehouse.table("numbers"), spark.range(1).toDF("value")
+    with mock.patch.object(catalog, "register_folder", side_effect=ConnectionError):
+        with pytest.raises(ConnectionError):
+            table.append(rows, "batch-1")
+    table.append(rows, "batch-1")
+    assert values(warehouse.read("numbers")) == [0]
+
+
 def test_replacing_may_change_the_columns(spark, warehouse):
     warehouse.store("things", spark.range(1))
     warehouse.store("things", literal_rows(spark, [("x",)], "`odd name.1` string"))

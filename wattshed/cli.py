@@ -36,6 +36,7 @@ from wattshed.sources.inputs import (
     stream_input,
 )
 from wattshed.sources.paged import HttpRequest, LiveTransport, land_responses
+from wattshed.sources.seed_csv import seed_files_at
 from wattshed.streaming.loading import load_stream
 from wattshed.streaming.monitors import watch_fetch_failures, watch_month_readiness
 from wattshed.streaming.revisions import follow_figures, follow_regional_totals, watch_restatements
@@ -124,13 +125,13 @@ class Commands:
 
     def seed(self) -> None:
         """Replace the mapping with the seed files."""
-        dimension.load_seed(self._warehouse, self._input(SEED_FILES))
+        dimension.load_seed(self._warehouse, self._seed_files())
 
     def merge_seed(self) -> None:
         """Merge the seed files into the mapping."""
         if not self._warehouse.table(MAPPING).exists():
             self._warehouse.store(MAPPING, self._input(MAPPING))
-        dimension.merge_seed(self._warehouse, self._input(SEED_FILES))
+        dimension.merge_seed(self._warehouse, self._seed_files())
 
     def models(self) -> None:
         """Rebuild the models, or the selected ones, without testing them."""
@@ -187,6 +188,10 @@ class Commands:
     def _input(self, name: str) -> DataFrame:
         return read_input(self._spark, self._data_dir, name)
 
+    def _seed_files(self) -> DataFrame:
+        location = self._options.csv
+        return seed_files_at(self._spark, location) if location else self._input(SEED_FILES)
+
     def _stream(self, name: str) -> DataFrame:
         return stream_input(self._spark, self._data_dir, name, self._options.files_per_batch)
 
@@ -235,6 +240,8 @@ def _parser() -> argparse.ArgumentParser:
         commands[name].add_argument(
             "--fetched-since", type=date.fromisoformat, help="skip responses from before this day"
         )
+    for name in ("seed", "merge_seed"):
+        commands[name].add_argument("--csv", help="a CSV file or folder to use instead")
     for name in ("models", "refresh"):
         commands[name].add_argument("--select", nargs="+", choices=MODELS, default=list(MODELS))
     return parser

@@ -180,6 +180,8 @@ class Table:
         """Add rows. A label that is already stored adds nothing, which makes retries safe."""
         for load in self._current_loads() if label else ():
             if load.label == label:
+                # The first attempt may have stopped before it reached the catalog.
+                self._register(rows.schema)
                 return self._written(load, rows.schema)
         return self.publish(self.draft(rows, "append", label))
 

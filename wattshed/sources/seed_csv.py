@@ -22,6 +22,12 @@ _CSV_OPTIONS = {
 }
 
 
+def seed_files_at(spark: SparkSession, location: str) -> DataFrame:
+    """CSV files on storage as one row each. Their paths serve as ids, and so give their order."""
+    files = spark.read.text(location, wholetext=True)
+    return files.selectExpr("_metadata.file_path AS file_id", "value AS csv_text")
+
+
 def seed_records(files: DataFrame) -> DataFrame:
     """One row per data record of each ``csv_text``, with its origin and its raw ``record``.
 
