@@ -4,11 +4,13 @@ After Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
 grows with the logarithm of a chain's length, and the number of edges never grows.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.operators.joins import lookup_join
-from wattshed.operators.staging import materialize
+from wattshed.operators.staging import materialize, staged
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,9 +24,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         .select(F.greatest(one, other).alias("child"), F.least(one, other).alias("parent"))
         .distinct()
     )
-    while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges.toDF("node", "root")
+    return (edges if _are_stars(edges) else _contracted(edges)).toDF("node", "root")
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
+    """Step until only stars are left. Each step's copy goes as soon as the next one is written."""
+    with ExitStack() as latest:
+        while True:
+            with latest.pop_all(), staged(_large_star(edges)) as lifted:
+                edges = latest.enter_context(staged(_small_star(lifted)))
+            if _are_stars(edges):
+                return materialize(edges)
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Small reshaping steps that need no shuffle."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
@@ -45,3 +46,8 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def literal_value(value: object, data_type: str) -> Column:
+    """Nested lists and dictionaries as one constant, however many elements they have."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

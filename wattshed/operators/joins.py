@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.operators.sizing import is_small
+from wattshed.operators.staging import materialize
 
 # A key is split into one piece for every so many of its rows.
 ROWS_PER_SALT = 100_000
@@ -95,11 +96,10 @@ def _find_hot_keys(rows: DataFrame, on: Sequence[str]) -> _HotKeys | None:
     partition is taken, as any further key holds less than an average partition. The answer is
     fixed here because both sides of the join must see the same one.
     """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
     salts = F.least(F.ceil(F.count("*") / (fraction * ROWS_PER_SALT)), F.lit(4 * partitions))
-    hottest = (
+    hottest = materialize(
         rows.select(*on)
         .sample(fraction, seed=0)
         .groupBy(*on)
@@ -108,5 +108,4 @@ def _find_hot_keys(rows: DataFrame, on: Sequence[str]) -> _HotKeys | None:
         .orderBy(F.desc("_salts"))
         .limit(partitions)
     )
-    found = hottest.toArrow()
-    return _HotKeys(spark.createDataFrame(found, hottest.schema), on) if found.num_rows else None
+    return None if hottest.isEmpty() else _HotKeys(hottest, on)

@@ -3,14 +3,15 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.files import ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,10 +51,24 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         folder.discard()
 
 
+@contextmanager
+def staging_area() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`materialize` whose copies all go when the ``with`` block ends."""
+    with ExitStack() as copies:
+        yield lambda rows: copies.enter_context(staged(rows))
+
+
 def _new_scratch_folder(spark: SparkSession) -> ScratchFolder:
     return ScratchFolder(spark, shared_folder(spark))
 
 
 def _write_and_read(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.location)
+    spark = rows.sparkSession
+    # Once the rows are in the shared folder, the shuffle files that led to them only fill disks.
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        rows.write.mode("append").parquet(folder.location)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+    return spark.read.schema(rows.schema).parquet(folder.location)
