@@ -65,6 +65,12 @@ def test_any_text_is_encoded_like_the_library(encoder, expected_ids, text):
     assert encoder.encode(text).tolist() == expected_ids(text)
 
 
+def test_characters_of_every_unicode_block_are_split_like_the_library(encoder, expected_ids):
+    characters = (chr(point) for point in range(0, 0x40000, 7) if not 0xD800 <= point < 0xE000)
+    text = "".join(f"a{each}'s 1{each} {each}" for each in characters)
+    assert encoder.encode(text).tolist() == expected_ids(text)
+
+
 def test_the_table_holds_the_encoding_of_every_prefix(encoder, expected_ids):
     word = "antidisestablishmentarianismmmmm"
     table = encoder.extend([], word.encode())

@@ -12,7 +12,7 @@ import base64
 import hashlib
 import math
 from array import array
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from os.path import commonprefix
@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
 from wattshed.llm.documents import read_documents, whole_text
 from wattshed.llm.workers import WordMemo, WorkerCopy, column_function, tokenizer_file
@@ -54,6 +55,25 @@ class Vocabulary:
         return cls([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pattern)
 
 
+def _splitter(pattern: str) -> Callable[[str], list[str]]:
+    """Cuts texts into the matches of ``pattern``, by the Unicode of the tokenizer libraries.
+
+    ``regex`` may know a later one. Its further letters and digits are cut as if unassigned.
+    """
+    pieces, alphanumeric = regex.compile(pattern), r"[\p{L}\p{N}]+"
+    everything = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    ours = "".join(regex.findall(alphanumeric, everything))
+    too_new = frozenset(normalizers.Replace(Regex(alphanumeric), "").normalize_str(ours))
+    masks = dict.fromkeys(map(ord, too_new), "\uffff")
+
+    def split(text: str) -> list[str]:
+        if text.isascii() or too_new.isdisjoint(text):
+            return pieces.findall(text, concurrent=False)
+        return [text[slice(*match.span())] for match in pieces.finditer(text.translate(masks))]
+
+    return split
+
+
 class PrefixEncoder:
     """Fills and reads the tables of last tokens."""
 
@@ -61,7 +81,7 @@ class PrefixEncoder:
         ranks = {text: token for token, text in enumerate(tokens) if text}
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for every byte.")
-        self._split = regex.compile(pattern).findall
+        self._split = _splitter(pattern)
         self._lengths = [len(text or b"") for text in tokens]
         self._longest = max(self._lengths)
         self._halves: dict[int, tuple[int, int]] = {}
@@ -80,7 +100,7 @@ class PrefixEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
-        pieces = map(self._piece_ids.__getitem__, self._split(text, concurrent=False))
+        pieces = map(self._piece_ids.__getitem__, self._split(text))
         return np.frombuffer(b"".join(pieces), np.int32)
 
     def extend(self, table: list[int], piece: bytes) -> list[int]:
