@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
 from wattshed.llm.documents import read_documents, whole_text
-from wattshed.llm.workers import WordMemo, WorkerCopy, column_function, tokenizer_file
+from wattshed.llm.workers import WordMemo, WorkerCopy, column_function, in_slices, tokenizer_file
 from wattshed.operators.frames import evaluate_once
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -195,13 +195,17 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the bytes ``decoded`` from ``token_ids``; null if they are null or any id is unknown."""
     tokens = WorkerCopy(encoded.sparkSession, pa.array, list(vocabulary.tokens), pa.binary())
 
-    @F.arrow_udf("binary")
-    def token_bytes(lists: pa.Array) -> pa.Array:
-        ids, texts = lists.values, tokens.get()
+    def joined(lists: pa.Array) -> pa.Array:
+        ids, texts = lists.flatten(), tokens.get()
         known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(texts))), ids, None)
-        parts = pa.ListArray.from_arrays(lists.offsets, texts.take(known), mask=lists.is_null())
+        offsets = np.append(0, lists.value_lengths().fill_null(0)).cumsum()
+        parts = pa.ListArray.from_arrays(offsets, texts.take(known), mask=lists.is_null())
         return pc.binary_join(parts, b"")
 
+    @F.arrow_udf("binary")
+    def token_bytes(lists: pa.Array) -> pa.Array:
+        return pa.chunked_array(map(joined, in_slices(lists)), pa.binary()).combine_chunks()
+
     return encoded.withColumn("decoded", token_bytes("token_ids"))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from wattshed.llm.workers import in_slices
 from wattshed.operators.frames import literal_value
 
 # Named arrays, such as the columns of some rows or the index that was built from them.
@@ -73,9 +74,8 @@ def array_function(function: Callable[..., Sequence], returns: str) -> Callable[
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for start in range(0, len(batch), _ROWS_AT_A_TIME):
-                columns = batch.slice(start, _ROWS_AT_A_TIME).flatten()
-                yield pa.array(list(function(*map(_as_array, columns))), arrow_type)
+            for rows in in_slices(batch, _ROWS_AT_A_TIME):
+                yield pa.array(list(function(*map(_as_array, rows.flatten()))), arrow_type)
 
     return lambda *columns: F.arrow_udf(apply, spark_type)(F.struct(*columns))
 

@@ -12,8 +12,10 @@ from pyspark.sql.types import DataType
 
 T = TypeVar("T")
 
-# Only so many values of an Arrow batch exist as Python objects at a time.
-_ROWS_AT_A_TIME = 128
+
+def in_slices(batch: pa.Array, rows: int = 128) -> Iterator[pa.Array]:
+    """An Arrow batch a few rows at a time, so that working copies stay small."""
+    return (batch.slice(start, rows) for start in range(0, len(batch), rows))
 
 
 def column_function(function: Callable[[Any], Any], returns: str) -> Callable[[Column], Column]:
@@ -23,9 +25,8 @@ def column_function(function: Callable[[Any], Any], returns: str) -> Callable[[C
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for start in range(0, len(batch), _ROWS_AT_A_TIME):
-                values = batch.slice(start, _ROWS_AT_A_TIME).to_pylist()
-                yield pa.array([function(value) for value in values], arrow_type)
+            for values in in_slices(batch):
+                yield pa.array([function(value) for value in values.to_pylist()], arrow_type)
 
     return F.arrow_udf(apply, spark_type)
 
