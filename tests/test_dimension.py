@@ -105,6 +105,7 @@ def test_merging_a_seed_again_changes_nothing(spark, warehouse):
         ),
         ("<tr><td rowspan=0>a<td colspan=x>b<tr><td rowspan=9>c", [["a", "b"], ["a", "c"]]),
         ("<caption><table><td>x</table></caption><tr><td>a</td><table><tr><td>next", [["a"]]),
+        ("<tr><td/>x<td/><td>y", [["x", None, "y"]]),
         ("", []),
     ],
 )
@@ -118,6 +119,14 @@ def test_table_grid(rows, expected):
     assert table_grid(decoys, "wikitable") is None
 
 
+def test_a_span_fills_every_position_however_many():
+    table = "<table class=wikitable>"
+    wide = f"{table}<tr><th colspan=1200>A<th>B<tr><td colspan={'9' * 5000}>x"
+    assert table_grid(wide, "wikitable") == [["A"] * 1200 + ["B"], ["x"] * 1201]
+    long = f"{table}<tr><td rowspan=66000>North<td>1" + "<tr><td>1" * 66_000
+    assert table_grid(long, "wikitable") == [["North", "1"]] * 66_000 + [["1", None]]
+
+
 def test_tables_can_be_read_from_sql_by_any_class(spark):
     register_html_function(spark)
     rows = spark.sql(

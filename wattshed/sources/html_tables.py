@@ -7,6 +7,7 @@ in Arrow batches. Everything after the grid of cell texts is DataFrame work.
 import re
 import sys
 from dataclasses import dataclass, field
+from decimal import Decimal
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -25,10 +26,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LIST_CLASS = "wikitable"
 SQL_FUNCTION = "html_table_rows"
 
-# HTML's own limits on how far one cell may reach.
-_MAX_COLSPAN = 1000
-_MAX_ROWSPAN = 65534
-
 
 @dataclass
 class _Cell:
@@ -62,13 +59,16 @@ class _TableParser(HTMLParser):
                 self.rows.append(self._row)
             if tag in ("td", "th"):
                 # A rowspan of 0 reaches the last row; a colspan of 0 counts as 1.
-                columns = min(_span(attrs, "colspan"), _MAX_COLSPAN) or 1
-                rows = min(_span(attrs, "rowspan"), _MAX_ROWSPAN) or sys.maxsize
+                columns, rows = _span(attrs, "colspan") or 1, _span(attrs, "rowspan") or sys.maxsize
                 self._cell = _Cell(columns, rows)
                 self._row.append(self._cell)
             elif tag == "caption":
                 self._cell = _Cell(columns=0, rows=0)
 
+    def handle_startendtag(self, tag, attrs):
+        # HTML ignores the slash of ``<td/>``.
+        self.handle_starttag(tag, attrs)
+
     def handle_endtag(self, tag):
         if self._depth == 1:
             self._close(tag)
@@ -92,8 +92,9 @@ def _attribute(attrs: list[tuple[str, str | None]], name: str) -> str:
 
 
 def _span(attrs: list[tuple[str, str | None]], name: str) -> int:
-    digits = re.match(r"\s*\+?0*([0-9]{1,9})", _attribute(attrs, name)) if attrs else None
-    return int(digits[1]) if digits else 1
+    digits = re.match(r"\s*\+?([0-9]+)", _attribute(attrs, name)) if attrs else None
+    # ``int`` itself refuses a text of several thousand digits.
+    return int(Decimal(digits[1])) if digits else 1
 
 
 def table_grid(html: str | None, css_class: str) -> list[list[str | None]] | None:
