@@ -1,21 +1,20 @@
 """Twelve-month forecasts per municipality, learned across all municipalities.
 
-Both models describe each code as it stood at the origin, and as it stood whole years earlier.
-What followed those earlier points is known by the origin and is what they learn from. Later
-rows serve only to report what actually happened.
+Both models describe each code as it stood at the origin, and as it stood in the same month of
+every earlier year in the data. What followed those earlier points is known by the origin and is
+what they learn from. Later rows serve only to report what actually happened.
 """
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.capacity import renewable_mw, thermal_mw
 from wattshed.functions.dates import month_number
 from wattshed.learning.evaluation import DEFAULT_ORIGIN, error_report, ranking_report, store_report
-from wattshed.operators.frames import literal_rows, named
+from wattshed.operators.frames import named
 from wattshed.operators.staging import staged
 from wattshed.plans.observations import code_history, read_observations
 from wattshed.schemas import CODE
@@ -26,13 +25,14 @@ HORIZON_MONTHS = 12
 # A class of momentum starts out as so many examples in which the pace simply held.
 _PRIOR_EXAMPLES = 5
 
-# Training examples are counted on a grid of this step, which bounds their number.
-_FEATURE_STEP = 0.25
 _RETIREMENT_FEATURES = ("log_fall_rate", "log_rise_rate", "log_size")
+# A standard normal prior on each weight keeps the fit defined on the shortest history.
+_PRIOR_PRECISION = 1.0
+_MAX_NEWTON_STEPS = 25
 
 
-def _views(observations: DataFrame, value: Column, origin: date, years: int) -> DataFrame:
-    """Each observation as seen from the origin and from each of the ``years`` before it.
+def _views(observations: DataFrame, value: Column, origin: date) -> DataFrame:
+    """Each observation as seen from the origin and from each whole year before it.
 
     ``mw`` is ``value`` and ``change`` its change per month since the code's previous
     observation. ``age`` counts the months back from the viewpoint ``years_back``; the month to
@@ -40,12 +40,14 @@ def _views(observations: DataFrame, value: Column, origin: date, years: int) ->
     """
     history = code_history()
     change, months = (F.col(name) - F.lag(name).over(history) for name in ("mw", "month_no"))
-    age = month_number(F.lit(origin)) - F.col("years_back") * 12 - F.col("month_no")
+    age_at_origin = month_number(F.lit(origin)) - F.col("month_no")
+    earliest_view = ((age_at_origin + HORIZON_MONTHS) / 12).cast("int")
     return (
         observations.withColumns({"mw": value, "month_no": month_number("month_start")})
         .select(CODE, "month_no", "mw", (change / months).alias("change"))
-        .withColumn("years_back", F.explode(F.lit(list(range(years + 1)))))
-        .withColumn("age", age)
+        .where(age_at_origin >= -HORIZON_MONTHS)
+        .withColumn("years_back", F.explode(F.sequence(F.lit(0), earliest_view)))
+        .withColumn("age", age_at_origin - F.col("years_back") * 12)
         .where(f"age >= 0 OR age = -{HORIZON_MONTHS}")
     )
 
@@ -69,7 +71,7 @@ def renewable_histories(observations: DataFrame, origin: date) -> DataFrame:
     Paces are medians, which a single new wind farm or decimal slip does not move. Momentum
     compares the pace with that of a year before, in nine classes, and is 0 if unknown.
     """
-    recent = _views(observations, renewable_mw(), origin, years=1).where("age < 17")
+    recent = _views(observations, renewable_mw(), origin).where("age < 17")
     described = _describe(
         recent,
         pace=F.expr("coalesce(median(IF(age BETWEEN 0 AND 4, change, NULL)), 0)"),
@@ -116,7 +118,7 @@ def thermal_histories(observations: DataFrame, origin: date) -> DataFrame:
         return F.expr(f"ln(12 * ({events} + 0.5D) / ({months} + 24))")
 
     described = _describe(
-        _views(observations, F.round(thermal_mw(), 3), origin, years=3),
+        _views(observations, F.round(thermal_mw(), 3), origin),
         log_fall_rate=log_rate("change < 0"),
         log_rise_rate=log_rate("change > 0"),
     )
@@ -127,36 +129,43 @@ def thermal_histories(observations: DataFrame, origin: date) -> DataFrame:
 
 def retirement_probabilities(histories: DataFrame) -> DataFrame:
     """The chance of lower thermal capacity in a year, by logistic regression on the histories."""
-    on_grid = (
-        (F.rint(F.col(name) / _FEATURE_STEP) * _FEATURE_STEP).alias(name)
-        for name in _RETIREMENT_FEATURES
-    )
+    features = [F.lit(1.0), *map(F.col, _RETIREMENT_FEATURES)]
     known = histories.where("years_back > 0 AND retired IS NOT NULL")
-    examples = known.groupBy(*on_grid, "retired").count()
-    # One neutral example of each outcome keeps the fit defined on the shortest history.
-    neutral = [(*[0.0] * len(_RETIREMENT_FEATURES), retired, 1) for retired in (False, True)]
-    examples = examples.union(literal_rows(known.sparkSession, neutral, examples.schema.toDDL()))
-    # The grid fits one partition, whose fixed order makes the fit repeatable to the last bit.
-    training = (
-        examples.repartition(1)
-        .sortWithinPartitions(*examples.columns)
-        .select(
-            array_to_vector(F.array(*_RETIREMENT_FEATURES)).alias("features"),
-            F.col("retired").cast("double").alias("label"),
-            "count",
-        )
-    )
-    model = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4).fit(training)
-    weights = zip(_RETIREMENT_FEATURES, model.coefficients.toArray().tolist())
-    log_odds = sum((F.col(name) * weight for name, weight in weights), F.lit(model.intercept))
+    weights = _fit_logistic(known, features, F.col("retired").cast("double"))
     return histories.where("years_back = 0").select(
         CODE,
         F.col("base").alias("thermal_mw"),
-        (1 / (1 + F.exp(-log_odds))).alias("probability"),
+        _chance(features, weights).alias("probability"),
         "retired",
     )
 
 
+def _chance(features: list[Column], weights: np.ndarray) -> Column:
+    return 1 / (1 + F.exp(-sum(x * weight for x, weight in zip(features, weights.tolist()))))
+
+
+def _fit_logistic(examples: DataFrame, features: list[Column], outcome: Column) -> np.ndarray:
+    """Newton's method, with one aggregate over all examples per step.
+
+    Its sums are decimal, so unlike MLlib's fit it does not depend on the order of the rows.
+    """
+    count, chance = len(features), F.col("chance")
+    slopes = [(outcome - chance) * x for x in features]
+    bends = [chance * (1 - chance) * x * y for x in features for y in features]
+    sums = [F.sum(term.cast("decimal(18, 10)")) for term in slopes + bends]
+    weights = np.zeros(count)
+    for _ in range(_MAX_NEWTON_STEPS):
+        found = examples.withColumn("chance", _chance(features, weights)).agg(*sums).first()
+        totals = np.array([float(total or 0) for total in found])
+        gradient = totals[:count] - _PRIOR_PRECISION * weights
+        curvature = totals[count:].reshape(count, count) + _PRIOR_PRECISION * np.eye(count)
+        step = np.linalg.solve(curvature, gradient)
+        weights += step
+        if np.abs(step).max() < 1e-3:
+            break
+    return weights
+
+
 def forecast_renewables(warehouse: Warehouse, observations: DataFrame, origin: date) -> DataFrame:
     """Store and return the forecasts; store their error beside that of forecasting no change."""
     with staged(renewable_histories(observations, origin)) as histories:
