@@ -13,7 +13,13 @@ from wattshed.operators.components import connected_components
 from wattshed.operators.frames import literal_rows
 from wattshed.operators.joins import lookup_join, many_to_many_left_join
 from wattshed.operators.neighbours import nearest_neighbours
-from wattshed.operators.ordering import Running, slice_rows, with_descending_rank, with_running
+from wattshed.operators.ordering import (
+    Running,
+    in_sampled_blocks,
+    slice_rows,
+    with_descending_rank,
+    with_running,
+)
 from wattshed.operators.winners import last_per_key, least_row_per_key
 
 
@@ -93,7 +99,6 @@ def test_running_aggregates_cross_block_borders(spark, either_plan):
         literal_rows(spark, rows, "key string, place int, value int"),
         keys=["key"],
         order=["place"],
-        block=F.floor(F.col("place") / 10),
         total=Running("sum", F.col("value")),
         peak=Running("max", F.col("value")),
         low_ahead=Running("min", F.col("value"), ahead=True),
@@ -101,6 +106,19 @@ def test_running_aggregates_cross_block_borders(spark, either_plan):
     assert bag(found) == expected
 
 
+def test_a_burst_at_one_instant_is_cut_into_blocks_and_other_keys_are_not(spark, large_plans):
+    rows = spark.range(6000).selectExpr("IF(id < 3000, -1, id) AS key", "0 AS instant", "id")
+    blocks = bag(in_sampled_blocks(rows, "key", ["instant", "id"]).selectExpr("key < 0", "_block"))
+    assert blocks.pop((False, None)) == 3000
+    assert len(blocks) >= 4 and max(blocks.values()) < 1100
+
+
+def test_ordinary_keys_take_one_plain_window(spark, large_plans, capsys):
+    rows = spark.range(6000).selectExpr("id % 1000 AS key", "id")
+    plan = plan_of(with_running(rows, ["key"], ["id"], n=Running("sum", F.lit(1))), capsys)
+    assert plan.count("hashpartitioning") == 1 and "Join" not in plan
+
+
 def test_rank_counts_greater_values(spark, either_plan):
     values = [100.0] * 5 + [0.0, -0.0, 0.01, -0.01, 99.99, -250.0, 1e300, None, None]
     known = [value for value in values if value is not None]
@@ -169,3 +187,11 @@ def test_neighbours_are_within_the_tolerance_of_the_nearest(spark, either_plan,
         assert row.id != row.neighbour_id
         assert row.distance == pytest.approx(distances[row.id, row.neighbour_id])
         assert row.distance <= nearest[row.id, row.place] + 0.02
+
+
+def test_neighbours_are_the_same_with_and_without_broadcasts(spark):
+    points = enumerate(_simplex_points(200).tolist())
+    table = literal_rows(spark, points, "id int, vector array<double>")
+    broadcast = bag(nearest_neighbours(table, dimensions=5, count=5, tolerance=0.02))
+    with nothing_is_small(spark):
+        assert bag(nearest_neighbours(table, dimensions=5, count=5, tolerance=0.02)) == broadcast

@@ -35,13 +35,8 @@ def ranking_report(rows: DataFrame, outcome: str, probability: str) -> DataFrame
         .groupBy(F.col(probability).alias("p"))
         .agg(F.count_if(outcome).alias("hits"), F.count_if(~F.col(outcome)).alias("misses"))
     )
-    ranked = with_running(
-        per_value,
-        keys=[],
-        order=["p"],
-        block=F.floor(F.col("p") * 10_000),
-        misses_below=Running("sum", F.col("misses")),
-    )
+    misses_below = Running("sum", F.col("misses"))
+    ranked = with_running(per_value, keys=[], order=["p"], misses_below=misses_below)
     return ranked.selectExpr(
         "coalesce(sum(hits), 0) AS true_rows",
         "coalesce(sum(misses), 0) AS false_rows",

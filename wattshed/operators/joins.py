@@ -11,7 +11,10 @@ from wattshed.operators.staging import materialize
 
 # A key is split into one piece for every so many of its rows.
 ROWS_PER_SALT = 100_000
-_SAMPLED_ROWS_PER_SALT = 100
+SAMPLED_ROWS_PER_SALT = 100
+
+# So many 64-bit ids take about 200 MB on each executor.
+BROADCAST_IDS = 5_000_000
 
 
 def lookup_join(
@@ -52,6 +55,14 @@ def many_to_many_left_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]
     return joined.where("_matched OR _piece = 0").drop("_matched", "_piece")
 
 
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """A stored column of ids, marked for broadcast if there are at most ``BROADCAST_IDS``.
+
+    This pays far above Spark's own threshold where each id stands for a large payload.
+    """
+    return F.broadcast(ids) if is_small(ids) or ids.count() <= BROADCAST_IDS else ids
+
+
 def equi_join(
     left: DataFrame,
     right: DataFrame,
@@ -97,7 +108,7 @@ def _find_hot_keys(rows: DataFrame, on: Sequence[str]) -> _HotKeys | None:
     fixed here because both sides of the join must see the same one.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
+    fraction = min(1.0, SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
     salts = F.least(F.ceil(F.count("*") / (fraction * ROWS_PER_SALT)), F.lit(4 * partitions))
     hottest = materialize(
         rows.select(*on)

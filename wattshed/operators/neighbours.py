@@ -3,7 +3,8 @@
 Space is cut into cells whose diagonal is within the tolerance. Any point of a cell may then stand
 in for any other, so each cell offers only ``count + 1`` candidates, however crowded it is, and
 the points of a crowded cell are served by it alone. The other points search ever wider boxes
-through equi-joins on a coarser grid.
+through equi-joins on a coarser grid. The few whose box comes to span the whole cube are sent to the
+candidates instead, which stay dealt out in slices.
 
 A point is settled once it has ``count`` candidates within the searched radius plus the tolerance.
 A true neighbour inside that radius has a stand-in among the candidates; one outside it is at most
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshed.operators.joins import lookup_join
-from wattshed.operators.sizing import is_tiny, spread
+from wattshed.operators.sizing import is_small, spread
 from wattshed.operators.staging import materialize
 
 _REACH_GROWTH = 4
@@ -47,26 +48,28 @@ def nearest_neighbours(
     )
 
     settled = []
-    for reach in _reaches(cells_per_axis, few_points=is_tiny(pending)):
+    for reach in _reaches(cells_per_axis):
         sees_everything = reach >= cells_per_axis
-        pairs = _pairs_within_reach(pending, candidates, axes, reach)
-        if not sees_everything:
+        if sees_everything:
+            pairs = _pairs_with_all(pending, candidates, axes)
+        else:
+            pairs = _pairs_within_reach(pending, candidates, axes, reach)
             pairs = pairs.where(F.col("distance") <= reach / cells_per_axis + tolerance)
         best = materialize(_best_pairs(pending, pairs, count))
         is_settled = F.lit(sees_everything) | (F.col("found") == count)
         settled.append(best.where(is_settled & (F.col("place") > 0)))
-        pending = best.where(~is_settled & (F.col("place") == 0)).select(*pending.columns)
+        unsettled = best.where(~is_settled & (F.col("place") == 0))
+        pending = materialize(unsettled.select(*pending.columns))
         if pending.isEmpty():
             break
     return reduce(DataFrame.union, settled).select("id", "place", "neighbour_id", "distance")
 
 
-def _reaches(cells_per_axis: int, few_points: bool) -> Iterator[int]:
-    """How many cells to look in each direction. The narrowest searches pay only in a crowd."""
-    if not few_points:
-        yield from (0, 1)
-    reach = _REACH_GROWTH
-    while reach < cells_per_axis:
+def _reaches(cells_per_axis: int) -> Iterator[int]:
+    """How many cells to look in each direction, pass by pass."""
+    yield 0
+    reach = 1
+    while 2 * reach < cells_per_axis:
         yield reach
         reach *= _REACH_GROWTH
     yield cells_per_axis
@@ -83,17 +86,31 @@ def _pairs_within_reach(
         first = f"greatest(cell{axis} - {reach}, 0) DIV {width}"
         last = f"(cell{axis} + {reach}) DIV {width}"
         probes = probes.withColumn(block, F.expr(f"explode(sequence({first}, {last}))"))
-    offers = candidates.selectExpr(
-        "id AS neighbour_id",
-        *(f"x{axis} AS y{axis}" for axis in axes),
-        *(f"cell{axis} DIV {width} AS {block}" for axis, block in zip(axes, blocks)),
-    )
+    offers = _offers(candidates, axes, *(f"cell{axis} DIV {width} AS block{axis}" for axis in axes))
+    return _distances(lookup_join(probes, offers, blocks, "inner"), axes)
+
+
+def _pairs_with_all(outliers: DataFrame, candidates: DataFrame, axes: range) -> DataFrame:
+    """Pair points with every slice of the candidates.
+
+    Such points lie far from nearly all others, so the cube has room for only a bounded number.
+    """
+    slices = int(outliers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probes = outliers.withColumn("slice", F.expr(f"explode(sequence(0, {slices - 1}))"))
+    probes = probes.hint("broadcast" if is_small(outliers, copies=slices) else "shuffle_hash")
+    offers = _offers(spread(candidates), axes, f"int(pmod(xxhash64(id), {slices})) AS slice")
+    return _distances(offers.join(probes, "slice"), axes)
+
+
+def _offers(candidates: DataFrame, axes: range, *join_keys: str) -> DataFrame:
+    coordinates = (f"x{axis} AS y{axis}" for axis in axes)
+    return candidates.selectExpr("id AS neighbour_id", *coordinates, *join_keys)
+
+
+def _distances(pairs: DataFrame, axes: range) -> DataFrame:
     squares = " + ".join(f"(x{axis} - y{axis}) * (x{axis} - y{axis})" for axis in axes)
-    return (
-        lookup_join(probes, offers, blocks, "inner")
-        .where("id != neighbour_id")
-        .selectExpr("id", "neighbour_id", f"sqrt({squares}) AS distance")
-    )
+    others = pairs.where("id != neighbour_id")
+    return others.selectExpr("id", "neighbour_id", f"sqrt({squares}) AS distance")
 
 
 def _best_pairs(points: DataFrame, pairs: DataFrame, count: int) -> DataFrame:

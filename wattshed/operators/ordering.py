@@ -7,8 +7,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattshed.operators import joins
 from wattshed.operators.frames import named
-from wattshed.operators.joins import lookup_join
 from wattshed.operators.sizing import is_small, is_tiny
 from wattshed.operators.staging import materialize
 
@@ -45,45 +45,81 @@ class Running:
     def combine(self, one: Column, other: Column) -> Column:
         """The aggregate over two sets of rows, from the aggregate over each."""
         if self.function == "sum":
-            return one + other
+            return one + F.coalesce(other, F.lit(0))
         return F.least(one, other) if self.function == "min" else F.greatest(one, other)
 
 
 def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    block: Column,
-    **aggregates: Running,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Running
 ) -> DataFrame:
-    """Add running aggregates per group without sorting any group in one task.
+    """Add running aggregates per group without sorting a hot group in one task.
 
-    ``block`` cuts each group's order into consecutive pieces, for instance the minute of a
-    timestamp. Rows are aggregated within their block, and what the other blocks contribute is
-    worked out from one total per block. Keys and blocks must not be null.
+    An ordinary group is one window. A hot one is cut into blocks at sampled points of its order,
+    and what its other blocks contribute is worked out from one total per block.
     """
+
+    def within(groups: Sequence[str]) -> dict[str, Column]:
+        return {name: each.over(each.value, groups, order) for name, each in aggregates.items()}
+
     if is_tiny(rows):
-        return rows.withColumns(
-            {name: each.over(each.value, keys, order) for name, each in aggregates.items()}
-        )
+        return rows.withColumns(within(keys))
+    stored = materialize(rows.withColumn("_group", F.struct(*keys) if keys else F.lit(0)))
+    blocked = in_sampled_blocks(stored, "_group", order)
+    if blocked is None:
+        return stored.withColumns(within(["_group"])).drop("_group")
 
-    block_keys = [*keys, "_block"]
-    blocked = rows.withColumn("_block", block)
+    block = ["_group", "_block"]
     carried = {f"_carried_{name}": each for name, each in aggregates.items()}
-    totals = blocked.groupBy(*block_keys).agg(
-        *named({name: each.total() for name, each in carried.items()})
+    totals = (
+        blocked.where("_block IS NOT NULL")
+        .groupBy(*block)
+        .agg(*named({name: each.total() for name, each in carried.items()}))
     )
     from_other_blocks = totals.withColumns(
-        {name: each.over(F.col(name), keys, ["_block"]) for name, each in carried.items()}
-    )
-    within_block = blocked.withColumns(
-        {name: each.over(each.value, block_keys, order) for name, each in aggregates.items()}
+        {name: each.over(F.col(name), ["_group"], ["_block"]) for name, each in carried.items()}
     )
     combined = {
         name: each.combine(F.col(name), F.col(f"_carried_{name}"))
         for name, each in aggregates.items()
     }
-    return within_block.join(from_other_blocks, block_keys).select(*rows.columns, *named(combined))
+    return (
+        blocked.withColumns(within(block))
+        .join(F.broadcast(from_other_blocks), block, "left")
+        .select(*rows.columns, *named(combined))
+    )
+
+
+def in_sampled_blocks(stored: DataFrame, group: str, order: Sequence[str]) -> DataFrame | None:
+    """Number the consecutive ``_block`` of each row of a hot group; None if no group is hot.
+
+    A block holds about a shuffle partition's share of all rows, so the sample, the cuts and the
+    blocks are bounded by the number of partitions. The sample only steers where rows are sorted.
+    """
+    total = stored.count()
+    partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_rows = max(joins.ROWS_PER_SALT, total // partitions)
+    if total <= block_rows:
+        return None
+    every = min(block_rows, joins.SAMPLED_ROWS_PER_SALT)
+    place = F.struct(*order)
+    cuts = materialize(
+        stored.select(group, place.alias("_place"))
+        .sample(every / block_rows, seed=0)
+        .withColumn("_turn", F.row_number().over(Window.partitionBy(group).orderBy("_place")))
+        .where(F.col("_turn") % every == 0)
+        .groupBy(group)
+        .agg(F.sort_array(F.collect_set("_place")).alias("_cuts"))
+    )
+    if cuts.isEmpty():
+        return None
+    # A binary search for the number of cuts before the row.
+    cuts_before = F.aggregate(
+        F.lit([1 << bit for bit in reversed(range((4 * partitions).bit_length()))]),
+        F.lit(0),
+        lambda low, step: F.when(F.get("_cuts", low + step - 1) < place, low + step).otherwise(low),
+    )
+    located = stored.join(F.broadcast(cuts), group, "left")
+    return located.withColumn("_block", F.when(F.isnotnull("_cuts"), cuts_before)).drop("_cuts")
 
 
 def with_descending_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
@@ -93,17 +129,15 @@ def with_descending_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
     ``rows`` are read twice, so pass a stored table.
     """
     rows = rows.withColumn("_place", F.coalesce(-F.col(value), F.lit(float("inf"))))
-    place = F.col("_place")
     ranks = with_running(
         rows.groupBy("_place").count(),
         keys=[],
         order=["_place"],
-        block=F.rint(F.signum(place) * F.log1p(F.abs(place)) * 64),
         ahead_of=Running("sum", F.col("count")),
     ).select("_place", (F.col("ahead_of") + 1).alias(name))
     if not is_small(ranks):
         ranks = materialize(ranks)
-    return lookup_join(rows, ranks, ["_place"]).drop("_place")
+    return joins.lookup_join(rows, ranks, ["_place"]).drop("_place")
 
 
 def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:

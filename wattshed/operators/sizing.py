@@ -14,9 +14,9 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` may be broadcast, by ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= _broadcast_limit(rows)
+def is_small(rows: DataFrame, copies: int = 1) -> bool:
+    """Whether so many copies of ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) * copies <= _broadcast_limit(rows)
 
 
 def is_tiny(rows: DataFrame) -> bool:

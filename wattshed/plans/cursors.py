@@ -10,7 +10,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.functions.dates import lookback_date, minute_number, month_number, utc_date
+from wattshed.functions.dates import lookback_date, month_number, utc_date
 from wattshed.operators.frames import literal_rows
 from wattshed.operators.ordering import Running, with_running
 from wattshed.schemas import RUN_LOG
@@ -78,13 +78,8 @@ def cursors_at(run_log: DataFrame, starts: DataFrame, job: str = CAPACITY_JOB) -
         .groupBy("started_at")
         .agg(F.max("entry").alias("entry"), F.bool_or(F.isnull("entry")).alias("is_start"))
     )
-    known = with_running(
-        time_line,
-        keys=[],
-        order=["started_at"],
-        block=minute_number("started_at"),
-        newest=Running("max", F.col("entry")),
-    )
+    newest = Running("max", F.col("entry"))
+    known = with_running(time_line, keys=[], order=["started_at"], newest=newest)
     cursor = F.coalesce("newest.last_processed_date", lookback_date(utc_date("started_at")))
     return known.where("is_start").select("started_at", cursor.alias("cursor_date"))
 
@@ -126,7 +121,6 @@ def _cursor_rewinds(run_log: DataFrame) -> DataFrame:
         run_log.where("last_processed_date IS NOT NULL").select("pipeline_name", *order).distinct(),
         keys=["pipeline_name"],
         order=order,
-        block=minute_number("updated_at"),
         previous=Running("max", _entry()),
     )
     rewinds = moves.where("last_processed_date < previous.last_processed_date")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattshed.functions.capacity import percentage, renewable_mw, thermal_mw, total_mw
-from wattshed.functions.dates import minute_number
 from wattshed.operators.components import connected_components
 from wattshed.operators.joins import lookup_join
 from wattshed.operators.keys import keyed, with_month_date
@@ -40,7 +39,6 @@ def revision_versions(revisions: DataFrame) -> DataFrame:
         published,
         keys=FACT_KEY,
         order=["valid_from"],
-        block=minute_number("valid_from"),
         earlier=Running("sum", F.lit(1)),
         previous=Running("max", F.struct("valid_from", "total_mw")),
         valid_to=Running("min", F.col("valid_from"), ahead=True),

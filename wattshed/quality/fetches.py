@@ -14,8 +14,6 @@ from wattshed.schemas import CAPACITY_FIELDS, CODE, COUNT_FIELDS, KEY_FIELDS, RE
 from wattshed.sources.inputs import read_input, read_input_or_empty
 from wattshed.sources.responses import is_usable, parse_responses, text_records, typed_records
 
-_POSITIONS_PER_BLOCK = 1_000_000
-
 
 def fetch_profiles(responses: DataFrame, run_log: DataFrame) -> DataFrame:
     """Per fetch: size, month range, codes, and what was new under the cursor of its time."""
@@ -84,13 +82,8 @@ def uncovered_ranges(pages: DataFrame) -> DataFrame:
         .drop("total")
         .union(totals.select("fetch_id", "total", "total"))
     )
-    in_order = with_running(
-        spans,
-        keys=["fetch_id"],
-        order=["start"],
-        block=F.floor(F.col("start") / _POSITIONS_PER_BLOCK),
-        covered_to=Running("max", F.col("end")),
-    )
+    covered_to = Running("max", F.col("end"))
+    in_order = with_running(spans, keys=["fetch_id"], order=["start"], covered_to=covered_to)
     return (
         in_order.withColumn("first_position", F.expr("greatest(covered_to, 0)"))
         .selectExpr("fetch_id", "first_position", "start - first_position AS missing_records")

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.functions.dates import date_literal, minute_number
+from wattshed.functions.dates import date_literal
 from wattshed.operators.keys import keyed_by_month
 from wattshed.operators.ordering import Running, with_running
 from wattshed.operators.staging import staged
@@ -74,7 +74,6 @@ def readiness(first_reports: DataFrame, codes_needed: int) -> DataFrame:
         first_reports.groupBy("month_start", "reported_at").count(),
         keys=["month_start"],
         order=["reported_at"],
-        block=minute_number("reported_at"),
         earlier=Running("sum", F.col("count")),
     )
     is_enough = F.col("earlier") + F.col("count") >= codes_needed
