@@ -88,3 +88,12 @@ def test_reports_built_together_equal_those_built_alone(spark, warehouse, awkwar
     facts, mapping = (read_input(spark, awkward_dir, name) for name in (FACTS, MAPPING))
     for name in rebuild_reports(warehouse, facts, mapping):
         assert_same_rows(warehouse.read(name), run_sql(statement(name), awkward_dir))
+
+
+def test_the_drilldown_never_shuffles_observations_by_region(
+    spark, large_plans, sample_dir, capsys
+):
+    plan = plan_of(dashboard.report_municipality_drilldown(spark, sample_dir), capsys)
+    # The one shuffle by region carries the partial sums of the regions' totals.
+    assert len(re.findall(r"hashpartitioning\(.*region_name", plan)) == 1
+    assert "BroadcastHashJoin Inner" in plan

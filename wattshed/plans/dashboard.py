@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattshed.functions.capacity import percentage, renewable_mw, thermal_mw, total_mw
 from wattshed.functions.dates import month_number
 from wattshed.operators.frames import stacked
-from wattshed.operators.joins import equi_join
+from wattshed.operators.joins import equi_join, lookup_join
 from wattshed.operators.ordering import with_descending_rank
 from wattshed.operators.staging import materialize
 from wattshed.plans.observations import (
@@ -23,6 +23,8 @@ from wattshed.sources.inputs import read_input
 
 _SOURCE_COLUMNS = dict(zip(("offshore_mw", "onshore_mw", "solar_mw"), RENEWABLE))
 _REGION_MONTH = ("month_start", "region_name")
+# The calendar bounds the monthly totals of so many regions to a size that may be broadcast.
+_FEW_REGIONS = 1_000
 
 
 def _own_share() -> Column:
@@ -83,7 +85,11 @@ def municipality_drilldown(
         rows = rows.where(F.col(CODE) == municipalityno)
     if municipality_name is not None:
         rows = rows.where(F.col("municipality_name") == municipality_name)
-    return equi_join(rows, regions, _REGION_MONTH, nulls_match=True).select(
+    if mapping.select("region_name").distinct().count() <= _FEW_REGIONS:
+        compared = equi_join(rows, F.broadcast(regions), _REGION_MONTH, nulls_match=True)
+    else:
+        compared = lookup_join(materialize(rows), regions, _REGION_MONTH, nulls_match=True)
+    return compared.select(
         CODE,
         "month_start",
         "municipality_name",

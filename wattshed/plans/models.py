@@ -1,6 +1,6 @@
 """The two stored models: enriched fact rows, and all-history totals per municipality."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,10 +43,24 @@ def with_totals(facts: DataFrame) -> DataFrame:
     )
 
 
-def enrich(facts: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Every fact row with its names, totals and renewable share."""
-    rows = with_names(facts, mapping).select("month", CODE, *NAME_COLUMNS, *CAPACITIES, *COUNTS)
-    return with_totals(rows).withColumn("renewable_percentage", renewable_percentage_or_zero())
+def with_share(facts: DataFrame) -> DataFrame:
+    """Add each row's totals and its renewable share."""
+    return with_totals(facts).withColumn("renewable_percentage", renewable_percentage_or_zero())
+
+
+def enrich(facts: DataFrame, mapping: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Every fact row with its names, totals and share, and last its ``carried`` columns."""
+    return with_share(with_names(facts, mapping)).select(
+        "month",
+        CODE,
+        *NAME_COLUMNS,
+        *CAPACITIES,
+        *COUNTS,
+        "total_thermal_capacity_mw",
+        "total_renewable_capacity_mw",
+        "renewable_percentage",
+        *carried,
+    )
 
 
 def municipality_totals(facts: DataFrame) -> DataFrame:

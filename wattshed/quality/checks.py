@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.dates import has_date_shape, month_date
 from wattshed.operators.frames import stacked
+from wattshed.operators.joins import many_to_many_left_join
 from wattshed.operators.staging import materialize
-from wattshed.plans.models import read_enriched, with_names
+from wattshed.plans.models import NAME_COLUMNS, read_enriched, with_names, with_share
 from wattshed.quality.gate import ENRICHED_KEY, REQUIRED_COLUMNS, SHARE_RANGE, read_list_rules
 from wattshed.quality.rules import AcceptedRange, AcceptedValues, NotNull
 from wattshed.schemas import CODE, FACTS, MAPPING
@@ -45,20 +46,23 @@ def unlisted_values(
 def repeated_keys(facts: DataFrame, mapping: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys that the enriched model would repeat, and how much of that each table causes.
 
-    ``key`` lists fact columns and must include the code. The two sides are counted and the
-    counts multiplied, so the repeated rows are never produced.
+    ``key`` lists any columns of that model. ``fact_rows`` and ``mapping_rows`` count the rows of
+    either table that contribute to a key. The two sides are counted per code and the counts
+    multiplied, so the repeated rows are never produced.
     """
-    if CODE not in key:
-        raise ValueError(f"The key must include {CODE}.")
-    fact_rows = facts.groupBy(*key).agg(F.count("*").alias("fact_rows"))
-    mapping_rows = mapping.groupBy(F.col("municipality_code").alias(CODE)).count()
+    names = [column for column in key if column in NAME_COLUMNS]
+    figures = [column for column in key if column not in (CODE, *names)]
+    fact_rows = materialize(
+        with_share(facts).groupBy(CODE, *figures).agg(F.count("*").alias("facts"))
+    )
+    mapping_rows = mapping.groupBy(F.col("municipality_code").alias(CODE), *names).count()
     return (
-        fact_rows.join(mapping_rows, CODE, "left")
-        .selectExpr(
-            *key,
-            "fact_rows * coalesce(count, 1) AS row_count",
-            "fact_rows",
-            "coalesce(count, 0) AS mapping_rows",
+        many_to_many_left_join(fact_rows, mapping_rows, [CODE])
+        .groupBy(*key)
+        .agg(
+            F.expr("sum(facts * coalesce(count, 1)) AS row_count"),
+            F.expr("sum(facts) AS fact_rows"),
+            F.expr("sum(coalesce(count, 0)) AS mapping_rows"),
         )
         .where("row_count > 1")
     )
