@@ -59,9 +59,13 @@ def test_a_merge_rewrites_only_touched_months_and_survives_a_stop(spark, warehou
     assert not RunLog(warehouse).table.exists()
 
 
-def test_an_older_revision_in_a_later_merge_does_not_win(spark, warehouse):
-    for delivery in FEED[:2]:
-        revisions.merge_revisions(warehouse, frame(spark, REVISIONS, [delivery]))
+@pytest.mark.parametrize(
+    "rewrite", [lambda *_: None, maintenance.repair_facts, maintenance.store_by_month]
+)
+def test_an_older_revision_in_a_later_merge_does_not_win(spark, warehouse, rewrite):
+    revisions.merge_revisions(warehouse, frame(spark, REVISIONS, FEED[:1]))
+    rewrite(warehouse, fact_table(warehouse).read())
+    revisions.merge_revisions(warehouse, frame(spark, REVISIONS, FEED[1:2]))
     assert stored_rows(warehouse) == {CORRECTED: 1}
 
 

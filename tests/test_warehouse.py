@@ -1,6 +1,7 @@
 """Tables are never seen half written, by jobs or through the catalog."""
 
 from datetime import date
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 from unittest import mock
@@ -8,6 +9,7 @@ from unittest import mock
 import pytest
 
 from tests.builders import bag
+from wattshed.files import Folder
 from wattshed.operators.frames import literal_rows
 from wattshed.operators.staging import shared_folder, staged
 from wattshed.sinks import catalog
@@ -56,6 +58,40 @@ def test_a_table_can_be_rewritten_from_its_own_rows(spark, warehouse):
     assert values(spark.read.parquet(obsolete)) == [0, 1]
 
 
+def test_no_stop_between_two_catalog_statements_doubles_or_hides_rows(spark, warehouse):
+    table, run = warehouse.table("numbers", SCHEMA, partition_by="day"), spark.sql
+    table.append(literal_rows(spark, [(-1, JANUARY), (-2, FEBRUARY)], SCHEMA))
+    for allowed in count():
+        turns = iter(range(allowed))
+        with mock.patch.object(spark, "sql", lambda text: (next(turns), run(text))[1]):
+            try:
+                table.replace_partitions(literal_rows(spark, [(allowed, JANUARY)], SCHEMA))
+                break
+            except StopIteration:
+                pass
+        assert values(warehouse.read("numbers")) in ([-2, allowed - 1], [-2, allowed])
+        table.register()
+    assert allowed > 3 and values(warehouse.read("numbers")) == [-2, allowed]
+
+
+def test_failed_drafts_and_replaced_partitions_are_obsolete(spark, warehouse):
+    table = warehouse.table("numbers", SCHEMA, partition_by="day")
+    table.replace(literal_rows(spark, [(1, JANUARY), (2, FEBRUARY)], SCHEMA))
+    table.replace_partitions(literal_rows(spark, [(3, FEBRUARY)], SCHEMA))
+    table.draft(literal_rows(spark, [(4, JANUARY)], SCHEMA))
+    assert [values(spark.read.parquet(folder)) for folder in table.obsolete_folders()] == [[2], [4]]
+
+
+def test_an_append_looks_only_at_its_own_load_and_an_empty_one_is_skipped(spark, warehouse):
+    table, rows = warehouse.table("numbers"), spark.range(1).toDF("value")
+    for _ in range(3):
+        with mock.patch.object(Folder, "has", autospec=True, side_effect=Folder.has) as looks:
+            table.append_if_any(rows)
+            table.append_if_any(rows.limit(0), "empty")
+        assert looks.call_count == 1
+    assert values(warehouse.read("numbers")) == [0, 0, 0] and not table.labels()
+
+
 def test_a_labelled_append_happens_once(spark, warehouse):
     table = warehouse.table("numbers", "value bigint")
     for label in ("batch-1", "batch-1", "batch-10"):
@@ -78,6 +114,7 @@ def test_replacing_may_change_the_columns(spark, warehouse):
     warehouse.store("things", spark.range(1))
     warehouse.store("things", literal_rows(spark, [("x",)], "`odd name.1` string"))
     assert bag(warehouse.read("things")) == {("x",): 1}
+    assert spark.sql(f"SHOW TABLES IN {warehouse.namespace} LIKE 'things*'").count() == 2
 
 
 def test_tables_outlive_the_catalog(spark, warehouse):

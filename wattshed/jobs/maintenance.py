@@ -15,7 +15,7 @@ from wattshed.operators.keys import (
 )
 from wattshed.operators.staging import materialize, staged
 from wattshed.schemas import CAPACITIES, CODE, COUNTS, FACT_COLUMNS, FACT_KEY, FACTS
-from wattshed.sinks.facts import as_stored_facts, fact_table
+from wattshed.sinks.facts import as_stored_facts, fact_table, mark_columns
 from wattshed.sinks.warehouse import Warehouse
 from wattshed.sources.inputs import read_input
 
@@ -61,7 +61,7 @@ def repair_facts(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     # Named after the files read, so that a repair which is run again adds its rows only once.
     label = hashlib.sha256("\n".join(sorted(facts.inputFiles())).encode()).hexdigest()[:16]
 
-    rows = with_month_date(facts.select(*FACT_COLUMNS))
+    rows = with_month_date(facts.select(*FACT_COLUMNS, *mark_columns(facts)))
     counts = rows.where(has_key()).groupBy(*FACT_KEY).count()
     with staged(counts.where("count > 1")) as repeated:
         counted = lookup_join(rows, repeated, FACT_KEY)
@@ -88,15 +88,21 @@ def repair_facts(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
 
 
 def _best_rows(rows: DataFrame) -> DataFrame:
-    """Per key the row with the fewest nulls, then the greatest values, then the greatest text."""
-    variants = rows.groupBy("month_date", *FACT_COLUMNS).agg(
-        F.count("*").alias("copies"), F.min("row_id").alias("row_id")
+    """Per key the newest revision; without one, the row with the fewest nulls.
+
+    Ties go to the greatest values, and then to the greatest text.
+    """
+    mark = mark_columns(rows)
+    variants = (
+        rows.groupBy("month_date", *FACT_COLUMNS)
+        .agg(F.count("*").alias("copies"), F.max(F.struct(*mark, "row_id")).alias("newest"))
+        .select("*", "newest.*")
     )
     filled = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in _NUMBERS)).alias("filled")
     return (
         variants.groupBy(*FACT_KEY)
         .agg(
-            F.max(F.struct(filled, *_NUMBERS, "month", "row_id")).alias("best"),
+            F.max(F.struct(*mark, filled, *_NUMBERS, "month", "row_id")).alias("best"),
             F.sum("copies").alias("copies"),
             F.count("*").alias("variants"),
         )

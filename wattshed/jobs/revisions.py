@@ -12,18 +12,15 @@ from wattshed.operators.keys import has_key, keyed, with_month_date
 from wattshed.operators.staging import staged
 from wattshed.operators.winners import last_per_key
 from wattshed.plans.models import municipality_totals
-from wattshed.schemas import CAPACITIES, CODE, FACT_COLUMNS, FACT_KEY, FACT_SCHEMA, FACTS, REVISIONS
-from wattshed.sinks.facts import adopt_facts, monthly_table
+from wattshed.schemas import CAPACITIES, CODE, FACT_COLUMNS, FACT_KEY, FACTS, REVISIONS
+from wattshed.sinks.facts import REVISION_ORDER, adopt_facts, fact_table
 from wattshed.sinks.upsert import touched_partitions
-from wattshed.sinks.warehouse import Table, Warehouse
+from wattshed.sinks.warehouse import Warehouse
 from wattshed.sources.inputs import read_input
 
 QUARANTINED_REVISIONS = "quarantined_revisions"
 REVISED_TOTALS = "revised_renewable_by_municipality"
 
-REVISION_ORDER = ("published_at", "revision_id")
-REVISION_MARK_SCHEMA = "revision_id bigint, published_at timestamp"
-
 
 def newest_per_key(revisions: DataFrame) -> DataFrame:
     """The winning row of each key."""
@@ -35,18 +32,13 @@ def keyless(rows: DataFrame) -> DataFrame:
     return with_month_date(rows).where(~has_key()).drop("month_date")
 
 
-def revised_fact_table(warehouse: Warehouse) -> Table:
-    """The fact table with the revision behind each row, null for rows that a load wrote."""
-    return monthly_table(warehouse, FACTS, f"{FACT_SCHEMA}, {REVISION_MARK_SCHEMA}")
-
-
 def merge_revisions(warehouse: Warehouse, revisions: DataFrame) -> None:
     """Replace all stored rows of each revised key with its winning revision, or insert that.
 
     Only the months that revisions touch are rewritten, all in one step. A revision that was
     merged earlier gives way only to a newer one. The cursor is left alone.
     """
-    table = revised_fact_table(warehouse)
+    table = fact_table(warehouse)
     warehouse.store(QUARANTINED_REVISIONS, keyless(revisions))
     arrived = keyed(revisions).drop("received_at").withColumn("month_start", month_start())
     with staged(newest_per_key(arrived)) as winners:
@@ -88,7 +80,7 @@ def merge_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     adopt_facts(warehouse, read_input(spark, data_dir, FACTS))
     merge_revisions(warehouse, read_input(spark, data_dir, REVISIONS))
-    return revised_fact_table(warehouse).read().select(*FACT_COLUMNS, "revision_id")
+    return fact_table(warehouse).read().select(*FACT_COLUMNS, "revision_id")
 
 
 def refresh_totals_after_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,3 +51,8 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 def literal_value(value: object, data_type: str) -> Column:
     """Nested lists and dictionaries as one constant, however many elements they have."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def sql_text(text: str) -> str:
+    """Any text as an SQL literal. A dollar sign is escaped, lest Spark take it for a variable."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

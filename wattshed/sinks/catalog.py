@@ -1,24 +1,33 @@
 """Entries in Spark's catalog that make stored Parquet folders readable by name.
 
-All entries are external tables, so changing or dropping one never touches a file.
+A name is a view of an external table, ``<name>_files_<hash>``. New folders are entered there first,
+unseen, and one statement then turns the view to them. Readers by name thus see the rows from before
+a write or those after it, wherever the job stops. No statement here touches a file.
 """
 
+import hashlib
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from wattshed.operators.frames import sql_text
+
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+_HASH_DIGITS = 16
+
 
 def create_namespace(spark: SparkSession, namespace: str, location: str) -> None:
     """Create a namespace unless it exists."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {_quoted(location)}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {sql_text(location)}")
 
 
 def register_folder(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
-    """Point a table name at a folder, in one step if its columns stay the same."""
-    if not _create_unless_current(spark, name, schema, location, partition_columns=()):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
-        spark.catalog.refreshTable(name)
+    """Point a name at a folder."""
+    files = _external_table(spark, name, schema, location)
+    _turn_view(spark, name, files, f"SELECT * FROM {files}")
 
 
 def register_partitions(
@@ -26,48 +35,60 @@ def register_partitions(
     name: str,
     schema: StructType,
     location: str,
-    partition_columns: Sequence[str],
+    levels: Sequence[str],
     partitions: Sequence[str],
 ) -> None:
-    """Make a table name cover exactly the given ``column=value/...`` folders of a location."""
-    known: set[str] = set()
-    if not _create_unless_current(spark, name, schema, location, partition_columns):
-        known = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    """Make a name cover exactly the given ``column=value/...`` folders of a location.
+
+    ``levels`` are those columns. The first only tells the writes apart, and is not shown.
+    """
+    files = _external_table(spark, name, schema, location, f"PARTITIONED BY ({', '.join(levels)})")
+    known = {row.partition for row in spark.sql(f"SHOW PARTITIONS {files}").collect()}
     if added := set(partitions) - known:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(_partition_clause, added))}")
+        spark.sql(f"ALTER TABLE {files} ADD {' '.join(map(_partition_clause, added))}")
+    path = f"concat_ws('/', {', '.join(f'string({level})' for level in levels)})"
+    paths = ", ".join(map(_partition_path, partitions)) or "NULL"
+    current = f"SELECT * EXCEPT ({levels[0]}) FROM {files} WHERE {path} IN ({paths})"
+    _turn_view(spark, name, files, current)
     if superseded := known - set(partitions):
-        spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(_partition_clause, superseded))}")
+        spark.sql(f"ALTER TABLE {files} DROP {', '.join(map(_partition_clause, superseded))}")
 
 
-def _create_unless_current(
-    spark: SparkSession,
-    name: str,
-    schema: StructType,
-    location: str,
-    partition_columns: Sequence[str],
-) -> bool:
-    """Create the entry, replacing one of another layout; False if a fitting one exists."""
-    layout = f"Partitions of {location}" if partition_columns else "One folder of Parquet files"
-    if spark.catalog.tableExists(name):
-        entry = spark.catalog.getTable(name)
-        if entry.tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table; replacing it would delete data.")
-        has_same_columns = spark.table(name).schema.simpleString() == schema.simpleString()
-        if has_same_columns and entry.description == layout:
-            return False
+def _external_table(
+    spark: SparkSession, name: str, schema: StructType, location: str, partitioning: str = ""
+) -> str:
+    """Create the table behind a name unless it exists. Another layout gets another table."""
+    columns = schema.toNullable().toDDL()
+    layout = f"({columns}) USING parquet {partitioning} LOCATION {sql_text(location)}"
+    files = f"{name}_files_{hashlib.sha256(layout.encode()).hexdigest()[:_HASH_DIGITS]}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {files} {layout}")
+    return files
+
+
+def _turn_view(spark: SparkSession, name: str, files: str, query: str) -> None:
+    """Make ``name`` show ``query``, then forget the tables that stood behind it before."""
+    kind = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+    if kind == "EXTERNAL":
         spark.sql(f"DROP TABLE {name}")
-    partitioning = f"PARTITIONED BY ({', '.join(partition_columns)})" if partition_columns else ""
-    spark.sql(
-        f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
-        f"{partitioning} COMMENT {_quoted(layout)} LOCATION {_quoted(location)}"
-    )
-    return True
+    elif kind not in (None, "VIEW"):
+        raise ValueError(f"{name} is not an external table; replacing it would delete data.")
+    spark.sql(f"{'ALTER' if kind == 'VIEW' else 'CREATE'} VIEW {name} AS {query}")
+    if kind == "VIEW":
+        namespace, _, table = name.lower().rpartition(".")
+        for row in spark.sql(f"SHOW TABLES IN {namespace} LIKE '{table}_files_*'").collect():
+            is_ours = re.fullmatch(f"{table}_files_[0-9a-f]{{{_HASH_DIGITS}}}", row.tableName)
+            if is_ours and not files.lower().endswith(row.tableName):
+                spark.sql(f"DROP TABLE {namespace}.{row.tableName}")
+
+
+def _levels(folder: str) -> list[list[str]]:
+    return [level.split("=", 1) for level in folder.split("/")]
 
 
 def _partition_clause(folder: str) -> str:
-    pairs = (level.split("=", 1) for level in folder.split("/"))
-    return f"PARTITION ({', '.join(f'{column} = {_quoted(value)}' for column, value in pairs)})"
+    values = (f"{column} = {sql_text(value)}" for column, value in _levels(folder))
+    return f"PARTITION ({', '.join(values)})"
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _partition_path(folder: str) -> str:
+    return sql_text("/".join(value for _, value in _levels(folder) if value != NULL_PARTITION))

@@ -1,4 +1,8 @@
-"""The stored fact table: twelve columns, in one partition per calendar month."""
+"""The stored fact table: twelve columns, in one partition per calendar month.
+
+A row that came from a revision also bears that revision's mark, so that no older one can replace
+it. Files that only loads have written lack the mark's columns, which then read as null.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -6,6 +10,10 @@ from wattshed.functions.dates import month_date, month_start
 from wattshed.schemas import FACT_COLUMNS, FACT_SCHEMA, FACTS
 from wattshed.sinks.warehouse import Table, Warehouse
 
+# The columns of a mark, in the order in which they decide between revisions.
+REVISION_ORDER = ("published_at", "revision_id")
+REVISION_MARK_SCHEMA = "revision_id bigint, published_at timestamp"
+
 
 def monthly_table(warehouse: Warehouse, name: str, schema: str) -> Table:
     """A table with the columns of ``schema``, partitioned by a further column ``month_start``."""
@@ -14,13 +22,18 @@ def monthly_table(warehouse: Warehouse, name: str, schema: str) -> Table:
 
 def fact_table(warehouse: Warehouse) -> Table:
     """A warehouse's fact table."""
-    return monthly_table(warehouse, FACTS, FACT_SCHEMA)
+    return monthly_table(warehouse, FACTS, f"{FACT_SCHEMA}, {REVISION_MARK_SCHEMA}")
+
+
+def mark_columns(rows: DataFrame) -> tuple[str, ...]:
+    """The columns of the revision mark, or none if ``rows`` do not have it."""
+    return REVISION_ORDER if set(REVISION_ORDER) <= set(rows.columns) else ()
 
 
 def as_stored_facts(rows: DataFrame) -> DataFrame:
-    """The twelve columns, unchanged, and their partition. Rows without a date share a null one."""
+    """The twelve columns and any mark, unchanged, and their partition; null without a date."""
     day = "month_date" if "month_date" in rows.columns else month_date()
-    return rows.select(*FACT_COLUMNS, month_start(day).alias("month_start"))
+    return rows.select(*FACT_COLUMNS, *mark_columns(rows), month_start(day).alias("month_start"))
 
 
 def adopt_facts(warehouse: Warehouse, facts: DataFrame) -> Table:

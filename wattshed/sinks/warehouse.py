@@ -8,6 +8,7 @@ writer at a time.
 
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -26,7 +27,6 @@ DEFAULT_NAMESPACE = "energy"
 
 _LOAD_COLUMN = "load_id"
 _PUBLISHED = "_PUBLISHED"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Mode = Literal["replace", "append", "partitions"]
 
@@ -77,6 +77,8 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, location)
         self.namespace = namespace
+        # A published load never changes, so each table's are looked into only once.
+        self.published: dict[str, dict[Load, list[str]]] = defaultdict(dict)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -125,6 +127,7 @@ class Table:
         self._spark = warehouse.spark
         self._folder = warehouse.folder / name
         self._schema = schema
+        self._partitions_of_published = warehouse.published[name]
 
     def exists(self) -> bool:
         """Whether anything was ever published."""
@@ -163,10 +166,17 @@ class Table:
         return sum((self._folder / load.folder).size_bytes() for load in self._current_loads())
 
     def obsolete_folders(self) -> list[str]:
-        """The loads from before the last full replacement, for a retention policy to expire."""
-        first_needed = min((load.number for load in self._current_loads()), default=0)
-        earlier = (load for load in self._all_loads() if load.number < first_needed)
-        return [f"{self._folder.location}/{load.folder}" for load in earlier]
+        """What a retention policy may expire while no job writes to the table.
+
+        That is every draft that was never published, every load from before the last full
+        replacement, and every partition that a later load has replaced.
+        """
+        current, in_use = self._current_loads(), set(self._current_folders())
+        folders = [load.folder for load in self._all_loads() if load not in current]
+        for load in current if self.partition_by else ():
+            stored = (f"{load.folder}/{name}" for name in (self._folder / load.folder).partitions())
+            folders += [folder for folder in stored if folder not in in_use]
+        return [f"{self._folder.location}/{folder}" for folder in sorted(folders)]
 
     def replace(self, rows: DataFrame) -> Written:
         """Replace all rows, whatever columns they had."""
@@ -185,6 +195,11 @@ class Table:
                 return self._written(load, rows.schema)
         return self.publish(self.draft(rows, "append", label))
 
+    def append_if_any(self, rows: DataFrame, label: str = "") -> None:
+        """Like :meth:`append`, but a table that exists is spared a load without rows."""
+        if not (self.exists() and rows.isEmpty()):
+            self.append(rows, label)
+
     def draft(self, rows: DataFrame, mode: Mode = "replace", label: str = "") -> Written:
         """Write rows without changing what readers see."""
         load = Load(max((load.number for load in self._all_loads()), default=0) + 1, mode, label)
@@ -215,18 +230,24 @@ class Table:
         """The published loads from the last full replacement on, oldest first."""
         loads = []
         for load in reversed(self._all_loads()):
-            if self._folder.has(f"{load.folder}/{_PUBLISHED}"):
+            if self._is_published(load):
                 loads.append(load)
                 if load.mode == "replace":
                     break
         return loads[::-1]
 
+    def _is_published(self, load: Load) -> bool:
+        known = self._partitions_of_published
+        if load not in known and self._folder.has(f"{load.folder}/{_PUBLISHED}"):
+            known[load] = (self._folder / load.folder).partitions()
+        return load in known
+
     def _folders_by_partition(self) -> dict[date | None, list[str]]:
         folders: dict[date | None, list[str]] = {}
         for load in self._current_loads():
-            for name in (self._folder / load.folder).partitions():
+            for name in self._partitions_of_published[load]:
                 value = name.partition("=")[2]
-                day = None if value == _NULL_PARTITION else date.fromisoformat(value)
+                day = None if value == catalog.NULL_PARTITION else date.fromisoformat(value)
                 earlier = folders.get(day, []) if load.mode == "append" else []
                 folders[day] = [*earlier, f"{load.folder}/{name}"]
         return folders
@@ -248,7 +269,7 @@ class Table:
         return reader.parquet(*locations).drop(_LOAD_COLUMN)
 
     def _register(self, schema: StructType) -> None:
-        """Update the catalog. There, a table of several folders also has a ``load_id`` column."""
+        """Bring the catalog up to date."""
         self._warehouse.create_namespace()
         name, location = self.qualified_name, self._folder.location
         folders = self._current_folders()
