@@ -1,11 +1,21 @@
 """Each stream, cut into several batches and stopped inside one, ends as its SQL says."""
 
+import os
 from datetime import date
 
 import pytest
 
-from tests.awkward_tables import DELIVERIES
-from tests.builders import bag, fact, revision, stopping_before, write_inputs
+from tests.builders import (
+    bag,
+    body,
+    fact,
+    record,
+    response,
+    revision,
+    stopping_before,
+    write_inputs,
+    write_table,
+)
 from tests.comparison import assert_same_rows, run_sql
 from wattshed import schemas
 from wattshed.jobs.extract import judge_responses, unusable_responses
@@ -54,10 +64,10 @@ def test_loading(warehouse, awkward_dir, table, responses, resumed):
         return loading.load_stream(warehouse, responses, DEFAULT_RUN_DATE)
 
     adopt_load_state(warehouse, awkward_dir)
-    appended = resumed(load, schemas.FACTS, "stream_incremental_load").collect()
+    appended = resumed(load, loading.PENDING_RECORDS, "stream_incremental_load").collect()
     assert load().isEmpty()
 
-    assert len(fact_table(warehouse).labels()) == DELIVERIES
+    assert len(fact_table(warehouse).labels()) == 1
     assert fact_table(warehouse).read().count() == table(schemas.FACTS).count() + len(appended)
     (entry,) = RunLog(warehouse).table.read().exceptAll(table(schemas.RUN_LOG)).collect()
     assert entry.rows_loaded == len(appended)
@@ -134,3 +144,45 @@ def test_a_placeholder_date_is_a_month_like_any_other(spark, warehouse, table, t
         stream_input(spark, data_dir, schemas.REVISIONS),
     )
     assert bag(totals) == {(None, date.min, 1, 1, 30, 10): 1}
+
+
+def last_first(spark, folder, name: str, rows):
+    """A stream of one row per batch, from files that landed in reverse order."""
+    for age, row in enumerate(rows):
+        write_table(file := folder / f"{name}.parquet" / f"{age}.parquet", name, [row])
+        landed = file.stat().st_mtime - 60 * age
+        os.utime(file, (landed, landed))
+    return stream_input(spark, str(folder), name, files_per_batch=1)
+
+
+@pytest.mark.parametrize(
+    "stop", [(loading.PENDING_RECORDS, 2), (schemas.FACTS, 1), (schemas.RUN_LOG, 1)]
+)
+def test_the_first_response_wins_even_if_its_file_lands_last(spark, warehouse, tmp_path, stop):
+    sent = [response(n, body(record("2026-09-01", "1", [11.0 * n] * 5))) for n in (1, 2)]
+    stream = last_first(spark, tmp_path, schemas.RESPONSES, sent)
+    with stopping_before(*stop):
+        loading.load_stream(warehouse, stream, DEFAULT_RUN_DATE)
+    appended = loading.load_stream(warehouse, stream, DEFAULT_RUN_DATE)
+    for rows in (appended, warehouse.read(schemas.FACTS)):
+        assert bag(rows.select("municipalityno", "solarpowercapacity")) == {("1", 11.0): 1}
+    assert bag(RunLog(warehouse).table.read().select("rows_loaded")) == {(1,): 1}
+
+
+def test_alerts_follow_the_order_of_receipt_and_not_that_of_the_files(spark, warehouse, tmp_path):
+    # Revision 3 restates 2 until 1 turns up: received first and published later, it makes 2 stale.
+    feed = [
+        revision(
+            number, published, fact("2024-01-01", "1", (total, 0, 0, 0, 0)), f"2024-09-0{number}"
+        )
+        for number, published, total in [
+            (1, "2024-03-01", 100),
+            (2, "2024-02-01", 50),
+            (3, "2024-04-01", 200),
+        ]
+    ]
+    stream = last_first(spark, tmp_path, schemas.REVISIONS, feed)
+    with stopping_before(revisions.RESTATEMENT_ALERTS, occurrence=3):
+        revisions.watch_restatements(warehouse, stream)
+    alerts = revisions.watch_restatements(warehouse, stream)
+    assert bag(alerts) == {(3, "1", date(2024, 1, 1), 1, 100, 200): 1}

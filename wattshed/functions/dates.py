@@ -55,11 +55,6 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
-def minute_number(instant: Column | str) -> Column:
-    """A running count of minutes, for cutting a time order into blocks."""
-    return F.floor(F.unix_seconds(instant) / 60)
-
-
 def lookback_date(run_date: Column | str) -> Column:
     """Where a job without a cursor starts."""
     return F.date_sub(run_date, LOOKBACK_DAYS)

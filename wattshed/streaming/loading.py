@@ -5,57 +5,73 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattshed.functions.dates import month_start
 from wattshed.jobs.extract import extracted, unusable_responses
 from wattshed.jobs.incremental import adopt_load_state, not_yet_stored
 from wattshed.operators.keys import has_key, is_dated_after, with_month_date
 from wattshed.operators.winners import first_per_key
 from wattshed.plans.cursors import Cursor
-from wattshed.schemas import FACT_COLUMNS, FACT_KEY, RESPONSES
+from wattshed.schemas import FACT_COLUMNS, FACT_KEY, FACT_SCHEMA, RESPONSES
 from wattshed.settings import DEFAULT_RUN_DATE
-from wattshed.sinks.facts import as_stored_facts, fact_table
+from wattshed.sinks.facts import as_stored_facts, fact_table, monthly_table
 from wattshed.sinks.run_log import RunLog
+from wattshed.sinks.upsert import upsert
 from wattshed.sinks.warehouse import Warehouse
 from wattshed.sources.inputs import stream_input
 from wattshed.streaming.runner import drain
 
 QUARANTINED_RESPONSES = "stream_quarantined_responses"
 QUARANTINED_RECORDS = "stream_quarantined_records"
+PENDING_RECORDS = "stream_pending_records"
+
+_PENDING_SCHEMA = f"response_id bigint, position int, month_date date, {FACT_SCHEMA}"
 
 
 def load_stream(warehouse: Warehouse, responses: DataFrame, run_date: date) -> DataFrame:
     """Append the first record of every new key, log the run once, and return the appended rows.
 
-    The cursor stays fixed while the stream runs. Advancing it after each batch would lose the
-    second half of a month that spans two batches.
+    Batches only keep each key's first record so far, by response and position, and the append
+    comes at the end. So neither the order of the files nor the ends of batches matter. The cursor
+    stays fixed meanwhile.
     """
     table, run_log = fact_table(warehouse), RunLog(warehouse)
+    pending = monthly_table(warehouse, PENDING_RECORDS, _PENDING_SCHEMA)
     cursor = run_log.cursor(run_date)
     run_label = _run_label(cursor)
 
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        label = f"{run_label}{batch_id}"
+    def keep_firsts(batch: DataFrame, batch_id: int) -> None:
+        label = f"batch-{batch_id}"
         with extracted(batch, after=cursor.date) as extract:
             unusable = unusable_responses(extract.responses)
-            warehouse.table(QUARANTINED_RESPONSES).append(unusable, label)
-            warehouse.table(QUARANTINED_RECORDS).append(extract.records.where(~has_key()), label)
+            keyless = extract.records.where(~has_key())
+            warehouse.table(QUARANTINED_RESPONSES).append_if_any(unusable, label)
+            warehouse.table(QUARANTINED_RECORDS).append_if_any(keyless, label)
             new = extract.records.where(has_key() & is_dated_after(cursor.date))
-            missing = not_yet_stored(new, table, cursor.date)
-            firsts = first_per_key(missing, FACT_KEY, ["response_id", "position"])
-            table.append(as_stored_facts(firsts), label)
+            upsert(pending, new.withColumn("month_start", month_start()), _first_records)
 
-    drain(responses, warehouse, "capacity_load", load_batch)
+    drain(responses, warehouse, "capacity_load", keep_firsts)
 
+    if pending.partitions():
+        firsts = pending.read().where(is_dated_after(cursor.date))
+        missing = as_stored_facts(not_yet_stored(firsts, table, cursor.date))
+        table.append(missing, f"{run_label}{len(table.labels())}")
     appended = with_month_date(table.read_labelled(run_label)).select("month_date", *FACT_COLUMNS)
     rows_loaded, newest_date = appended.agg(F.count("*"), F.max("month_date")).first()
     if rows_loaded:
         run_log.advance(cursor, newest_date, rows_loaded)
+    if pending.partitions():
+        pending.replace(pending.no_rows())
     return appended
 
 
+def _first_records(records: DataFrame) -> DataFrame:
+    return first_per_key(records, FACT_KEY, ["response_id", "position"])
+
+
 def _run_label(cursor: Cursor) -> str:
     """A name that a run shares with its restarts: nothing is logged until one of them ends."""
     since = f"{cursor.logged_at:%Y%m%d%H%M%S%f}" if cursor.logged_at else "start"
-    return f"since-{since}-batch-"
+    return f"since-{since}-part-"
 
 
 def stream_incremental_load(

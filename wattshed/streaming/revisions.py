@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.capacity import has_all_capacities, renewable_mw, thermal_mw, total_mw
-from wattshed.functions.dates import date_literal, minute_number, month_start
-from wattshed.jobs.revisions import REVISION_MARK_SCHEMA, REVISION_ORDER, keyless, newest_per_key
+from wattshed.functions.dates import date_literal, month_start
+from wattshed.jobs.revisions import keyless, newest_per_key
 from wattshed.operators.joins import lookup_join
 from wattshed.operators.keys import keyed
 from wattshed.operators.ordering import Running, with_running
-from wattshed.operators.staging import staged
+from wattshed.operators.staging import staging_area
 from wattshed.plans.observations import maxima, with_region
 from wattshed.schemas import CAPACITIES, CODE, FACT_KEY, FACT_SCHEMA, FACTS, MAPPING, REVISIONS
-from wattshed.sinks.facts import monthly_table
+from wattshed.sinks.facts import REVISION_MARK_SCHEMA, REVISION_ORDER, monthly_table
 from wattshed.sinks.upsert import touched_partitions, upsert
 from wattshed.sinks.warehouse import Warehouse
 from wattshed.sources.inputs import read_input, stream_input
@@ -33,6 +33,7 @@ _TOTALS_SCHEMA = (
     "region_name string, month_date date, municipalities bigint, revised bigint, "
     "renewable_mw double, thermal_mw double"
 )
+_ARRIVAL_SCHEMA = f"{_KEY_SCHEMA}, {REVISION_MARK_SCHEMA}, received_at timestamp, total_mw double"
 _ALERT_SCHEMA = (
     f"revision_id bigint, {_KEY_SCHEMA}, previous_revision_id bigint, previous_total_mw double, "
     "total_mw double"
@@ -49,7 +50,7 @@ def follow_figures(warehouse: Warehouse, revisions: DataFrame) -> DataFrame:
     figures = monthly_table(warehouse, CURRENT_FIGURES, schema)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        warehouse.table(QUARANTINED_REVISIONS).append(keyless(batch), f"batch-{batch_id}")
+        warehouse.table(QUARANTINED_REVISIONS).append_if_any(keyless(batch), f"batch-{batch_id}")
         upsert(figures, _by_month(keyed(batch)), newest_per_key)
 
     drain(revisions, warehouse, CURRENT_FIGURES, merge_batch)
@@ -109,23 +110,15 @@ def _sum_by_region(baseline: DataFrame, revised: DataFrame, mapping: DataFrame)
     )
 
 
-def restatements(arrivals: DataFrame, current: DataFrame, tolerance: float) -> DataFrame:
-    """The arrivals that replace a revision and change its total by more than ``tolerance``.
+def restatements(arrivals: DataFrame, tolerance: float) -> DataFrame:
+    """The distinct arrivals that replace a revision and change its total by over ``tolerance``.
 
-    What an arrival finds in force is the newest of its key's ``current`` revision and the
-    arrivals before it. That is a running maximum, so no key is replayed row by row in a task.
+    What an arrival finds in force is the newest of its key's arrivals before it. That is a running
+    maximum, so no key is replayed row by row in a task.
     """
     version = F.struct(*REVISION_ORDER, "total_mw")
-    with_stored = lookup_join(
-        arrivals, current.select(*FACT_KEY, version.alias("stored")), FACT_KEY
-    )
-    in_turn = with_running(
-        with_stored,
-        keys=FACT_KEY,
-        order=["received_at", "revision_id"],
-        block=minute_number("received_at"),
-        earlier=Running("max", version),
-    ).withColumn("replaced", F.greatest("stored", "earlier"))
+    order = ["received_at", "revision_id"]
+    in_turn = with_running(arrivals, FACT_KEY, order, replaced=Running("max", version))
     previous = F.col("replaced.total_mw")
     return (
         in_turn.where(version > F.col("replaced"))
@@ -143,23 +136,30 @@ def restatements(arrivals: DataFrame, current: DataFrame, tolerance: float) -> D
 def watch_restatements(
     warehouse: Warehouse, revisions: DataFrame, tolerance: float = 0.05
 ) -> DataFrame:
-    """Store, and return, an alert for each revision that restates an already revised total."""
+    """Store, and return, an alert for each revision that restates an already revised total.
+
+    All arrivals are kept, and a batch works out the alerts of its keys from their whole history,
+    so files may come in any order. New alerts are appended. The table is rewritten only if a file
+    that is out of turn shows an earlier alert to be wrong.
+    """
     alerts = warehouse.table(RESTATEMENT_ALERTS, _ALERT_SCHEMA)
-    current = monthly_table(
-        warehouse,
-        f"{RESTATEMENT_ALERTS}_state",
-        f"{_KEY_SCHEMA}, {REVISION_MARK_SCHEMA}, total_mw double",
-    )
+    history = monthly_table(warehouse, f"{RESTATEMENT_ALERTS}_state", _ARRIVAL_SCHEMA)
 
     def check_batch(batch: DataFrame, batch_id: int) -> None:
         totals = keyed(batch.where(has_all_capacities())).select(
             *FACT_KEY, *REVISION_ORDER, "received_at", total_mw().alias("total_mw")
         )
-        with staged(_by_month(totals.distinct())) as arrivals:
-            in_force = current.read_partitions(touched_partitions(current, arrivals))
-            # Alerts come first: once the state has moved on, the batch would raise none.
-            alerts.append(restatements(arrivals, in_force, tolerance), f"batch-{batch_id}")
-            upsert(current, arrivals, newest_per_key)
+        arrived = history.append(_by_month(totals), f"batch-{batch_id}").rows
+        with staging_area() as keep:
+            keys = keep(arrived.select(*FACT_KEY).distinct())
+            months = history.read_partitions(touched_partitions(history, arrived))
+            arrivals = lookup_join(months, keys, FACT_KEY, "left_semi").distinct()
+            due = keep(restatements(arrivals, tolerance))
+            raised = lookup_join(alerts.read(), keys, FACT_KEY, "left_semi")
+            if raised.subtract(due).isEmpty():
+                alerts.append_if_any(due.subtract(raised))
+            else:
+                alerts.replace(lookup_join(alerts.read(), keys, FACT_KEY, "left_anti").union(due))
 
     drain(revisions, warehouse, RESTATEMENT_ALERTS, check_batch)
     return alerts.read()

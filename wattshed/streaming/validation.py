@@ -85,7 +85,7 @@ def route_revisions(warehouse: Warehouse, revisions: DataFrame, lookups: Lookups
                 seen = routed_so_far().where(F.col("revision_id").between(*ids))
                 new = rows.join(seen, "revision_id", "left_anti")
                 for destination, table in tables.items():
-                    table.append(new.where(F.col("destination") == destination))
+                    table.append_if_any(new.where(F.col("destination") == destination))
 
         drain(revisions, warehouse, "revision_routing", route_batch)
     return routed_so_far()
