@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -17,9 +18,14 @@ from tests.builders import (
     stopping_before,
 )
 from tests.comparison import assert_same_rows, run_sql
-from wattshed.jobs import refresh
+from wattshed.jobs import extract, refresh
 from wattshed.jobs.extract import QUARANTINED_RESPONSES, EmptyExtractError, UnusableResponseError
-from wattshed.jobs.incremental import QUARANTINED_RECORDS, load_increment, load_stragglers
+from wattshed.jobs.incremental import (
+    QUARANTINED_RECORDS,
+    SEEN_RESPONSES,
+    load_increment,
+    load_stragglers,
+)
 from wattshed.jobs.replay import FINISHED_RUNS, replay_schedule
 from wattshed.plain_sql import statement
 from wattshed.plans.cursors import latest_scheduled_start, read_cursor, read_load_cursors
@@ -95,14 +101,44 @@ def test_a_first_load_creates_its_tables_and_a_second_changes_nothing(spark, war
         assert bag(warehouse.read(QUARANTINED_RECORDS).select("month")) == {("soon",): 1}
 
 
-@pytest.mark.parametrize("table", [FACTS, RUN_LOG])
+@pytest.fixture
+def parsed_ids():
+    """The ids of the responses that each parse of an extract was given."""
+    calls, parse = [], extract.parse_responses
+
+    def note_and_parse(responses, *arguments):
+        calls.append(sorted(row.response_id for row in responses.collect()))
+        return parse(responses, *arguments)
+
+    with mock.patch.object(extract, "parse_responses", note_and_parse):
+        yield calls
+
+
+def test_a_load_parses_only_what_is_unseen_or_after_the_cursor(spark, warehouse, parsed_ids):
+    old = response(3, body(record(month("2023-12"), "2")))
+    later = response(4, body(record(month("2024-03"), "2")))
+    for landed in ([GOOD, DAMAGED, old], [GOOD, DAMAGED, old, later], [GOOD, DAMAGED, old, later]):
+        load_increment(warehouse, frame(spark, RESPONSES, landed), RUN_DATE)
+    assert parsed_ids == [[1, 2, 3], [4], []]
+
+    run_log = RunLog(warehouse)
+    run_log.advance(run_log.cursor(RUN_DATE), date(2023, 11, 1), 0)
+    appended = load_increment(warehouse, frame(spark, RESPONSES, landed), RUN_DATE)
+    assert parsed_ids[-1] == [1, 3, 4]
+    assert bag(appended.select("month")) == {(month("2023-12"),): 1, (JANUARY,): 1}
+    assert warehouse.read(QUARANTINED_RECORDS).count() == 1
+
+
+@pytest.mark.parametrize("table", [QUARANTINED_RECORDS, SEEN_RESPONSES, FACTS, RUN_LOG])
 def test_a_stopped_load_is_finished_by_the_next(spark, warehouse, table):
-    responses = frame(spark, RESPONSES, [GOOD])
+    responses = frame(spark, RESPONSES, [GOOD, DAMAGED])
     with stopping_before(table):
         load_increment(warehouse, responses, RUN_DATE)
     load_increment(warehouse, responses, RUN_DATE)
     assert stored_keys(warehouse) == LOADED
     assert logged(warehouse) == [(date(2024, 2, 1), 3)]
+    for quarantine in (QUARANTINED_RESPONSES, QUARANTINED_RECORDS):
+        assert warehouse.read(quarantine).count() == 1
 
 
 def test_the_cursor_advances_past_an_entry_from_a_clock_that_is_ahead(spark, warehouse):
@@ -174,6 +210,14 @@ def test_the_raw_table_has_every_record_and_field(spark, awkward_dir):
     assert spark.table(summary.table_name).count() == summary.rows_loaded
 
 
+def test_the_raw_load_parses_once_and_profiles_exactly_spelled_fields(spark, warehouse, parsed_ids):
+    records = body({"Month": "b", "MunicipalityNo": 1}, {"month": "a", "MUNICIPALITYNO": "2"})
+    report = refresh.replace_raw_table(warehouse, frame(spark, RESPONSES, [response(1, records)]))
+    assert parsed_ids == [[1]]
+    assert (report.rows_loaded, report.first_month, report.municipalities) == (2, "b", 1)
+    assert bag(warehouse.read(refresh.RAW_TABLE)) == {("b", "1"): 1, ("a", "2"): 1}
+
+
 @pytest.mark.parametrize("table", [RUN_LOG, FINISHED_RUNS])
 def test_a_stopped_replay_resumes_without_doubling(spark, warehouse, sample_dir, table):
     responses = read_input(spark, sample_dir, RESPONSES)

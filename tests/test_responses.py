@@ -29,6 +29,7 @@ VERDICTS = {
     '{"records": [{}]}{"records": []}': ("malformed_json", None),
     '{"records": [{}]}, {"records": []}': ("malformed_json", None),
     '{"records": [{}]}]}': ("malformed_json", None),
+    '{"records": [{}]},{"end_of_body":true}]} junk': ("malformed_json", None),
     '{"records": [{},]}': ("malformed_json", None),
     '{"records": [{"a": NaN}]}': ("malformed_json", None),
     '{"records": [{"a": 01}]}': ("malformed_json", None),
@@ -67,10 +68,18 @@ def test_fields_match_by_exact_name_and_keep_their_text(spark):
         }
 
 
+def test_a_bare_number_gives_the_same_text_beside_elements_that_are_no_objects(spark):
+    codes = ["101.0", "1e2", "-0", "1.50"]
+    records = ", ".join(f'{{"MunicipalityNo": {code}}}' for code in codes)
+    bodies = (f'{{"records": [{records}{rest}]}}' for rest in ("", ', 5, "{}", null'))
+    found = bag(typed_records(landed(spark, *bodies)).select("position", "municipalityno"))
+    assert list(found.values()) == [2] * len(codes) and (0, "101.0") in found
+
+
 def test_each_body_is_parsed_once_even_under_a_filter(spark, sample_dir, capsys):
     records = typed_records(read_input(spark, sample_dir, RESPONSES)).where("month > '2026'")
     plan = plan_of(records, capsys)
-    assert plan.count("from_json(") == 1 and "Python" not in plan
+    assert plan.count('concat({"parts":[, body') == 1 and "Python" not in plan
 
 
 def test_a_type_must_hold_every_value(spark):
@@ -108,3 +117,8 @@ def test_the_inferred_table_merges_names_that_differ_in_case(spark):
 def test_records_without_any_field_make_no_table(spark):
     with pytest.raises(ValueError, match="field names"):
         inferred_table(open_records(landed(spark, body({}))))
+
+
+def test_there_is_a_column_for_every_field_name_however_many(spark):
+    wide = {f"field{number}": None for number in range(10_001)}
+    assert len(inferred_table(open_records(landed(spark, body(wide)))).columns) == len(wide)

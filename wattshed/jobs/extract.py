@@ -14,6 +14,7 @@ from wattshed.operators.keys import is_dated_after
 from wattshed.operators.staging import materialize, staged
 from wattshed.schemas import FACT_COLUMNS, RECORD_FIELDS, RESPONSES
 from wattshed.sinks.warehouse import Warehouse
+from wattshed.sources.fields import record_maps
 from wattshed.sources.inputs import read_input
 from wattshed.sources.responses import coerce_numbers, is_usable, parse_responses, text_fields
 
@@ -33,7 +34,7 @@ class EmptyExtractError(ValueError):
 
 @dataclass(frozen=True)
 class Extract:
-    """Typed ``records`` with their origin and ``month_date``, and all ``responses`` as judged."""
+    """The ``records`` with their origin, and all ``responses`` as judged."""
 
     records: DataFrame
     responses: DataFrame
@@ -44,12 +45,14 @@ def extracted(responses: DataFrame, after: date | None = None) -> Iterator[Extra
     """Stage the extract for the length of a ``with`` block.
 
     Every later step then reads the same typed columns, instead of parsing the JSON again.
-    Records dated on or before ``after`` are left out, unless they lack a code and so may have
-    to be quarantined.
+    Records have a ``month_date``, and responses the ``newest_date`` of all theirs. Records dated
+    on or before ``after`` are left out, unless they lack a code and so may have to be quarantined.
     """
     judged = _without_usable_bodies(parse_responses(responses, text_fields(RECORD_FIELDS)))
-    rows = judged.select(
-        *_JUDGED_RESPONSE, F.posexplode_outer("records").alias("position", "record")
+    dates = F.transform(F.array_distinct("records.Month"), lambda month: month_date(month))
+    response = (*_JUDGED_RESPONSE, "newest_date")
+    rows = judged.withColumn("newest_date", F.array_max(dates)).select(
+        *response, F.posexplode_outer("records").alias("position", "record")
     )
     rows = evaluate_once(rows, "month_date", month_date("record.Month"))
     is_wanted = F.isnotnull("record")
@@ -58,15 +61,23 @@ def extracted(responses: DataFrame, after: date | None = None) -> Iterator[Extra
         is_wanted &= lacks_key | is_dated_after(after)
     is_first_row = F.expr("coalesce(position, 0) = 0")
     flat = rows.where(is_wanted | is_first_row).select(
-        *_JUDGED_RESPONSE, "position", is_wanted.alias("is_wanted"), "month_date", "record.*"
+        *response, "position", is_wanted.alias("is_wanted"), "month_date", "record.*"
     )
     with staged(coerce_numbers(flat)) as stored:
         yield Extract(
             stored.where("is_wanted").select(*_ORIGIN, "position", "month_date", *FACT_COLUMNS),
-            stored.where(is_first_row).select(*_JUDGED_RESPONSE),
+            stored.where(is_first_row).select(*response),
         )
 
 
+@contextmanager
+def extracted_with_all_fields(responses: DataFrame) -> Iterator[Extract]:
+    """Like :func:`extracted`, but each ``record`` is a map of whatever fields it has."""
+    judged = _without_usable_bodies(parse_responses(responses, "variant"))
+    with staged(judged.select(*_JUDGED_RESPONSE, "records")) as stored:
+        yield Extract(record_maps(stored), stored.drop("records"))
+
+
 def judge_responses(responses: DataFrame) -> DataFrame:
     """Every response with its verdict and record count. Only unusable ones keep their body."""
     judged = _without_usable_bodies(parse_responses(responses))
@@ -82,12 +93,17 @@ def unusable_responses(judged: DataFrame) -> DataFrame:
     return judged.where(~is_usable()).select(*_JUDGED_RESPONSE)
 
 
+def require_usable(judged: DataFrame) -> None:
+    """Fail if any response is unusable."""
+    if found := unusable_responses(judged).select("response_id", "verdict").first():
+        raise UnusableResponseError(f"Response {found.response_id} is unusable: {found.verdict}")
+
+
 def set_aside_unusable(warehouse: Warehouse, judged: DataFrame, strict: bool = False) -> None:
     """Quarantine the unusable responses or, if ``strict``, fail on them without writing."""
-    unusable = unusable_responses(judged)
-    if strict and (found := unusable.select("response_id", "verdict").first()):
-        raise UnusableResponseError(f"Response {found.response_id} is unusable: {found.verdict}")
-    warehouse.store(QUARANTINED_RESPONSES, unusable)
+    if strict:
+        require_usable(judged)
+    warehouse.table(QUARANTINED_RESPONSES).replace(unusable_responses(judged))
 
 
 def require_records(records: DataFrame) -> DataFrame:

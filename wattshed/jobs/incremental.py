@@ -1,4 +1,8 @@
-"""The incremental load: append what is newer than the cursor, then advance the cursor."""
+"""The incremental load: append what is newer than the cursor, then advance the cursor.
+
+The load notes each response's verdict and newest date. Later runs open only the responses that
+they have not seen or that reach past the cursor, so a run costs as much as its increment.
+"""
 
 import logging
 from datetime import date
@@ -6,10 +10,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.jobs.extract import extracted, set_aside_unusable
-from wattshed.operators.joins import lookup_join
+from wattshed.functions.dates import date_literal
+from wattshed.jobs.extract import (
+    QUARANTINED_RESPONSES,
+    extracted,
+    require_usable,
+    unusable_responses,
+)
+from wattshed.operators.joins import broadcast_if_few, lookup_join
 from wattshed.operators.keys import is_dated_after, keyed, with_month_date
-from wattshed.operators.staging import staged
+from wattshed.operators.staging import materialize, staged
 from wattshed.operators.winners import last_per_key
 from wattshed.plans.cursors import read_cursor
 from wattshed.schemas import FACT_COLUMNS, FACT_KEY, FACTS, RESPONSES, RUN_LOG
@@ -19,9 +29,10 @@ from wattshed.sinks.run_log import RunLog
 from wattshed.sinks.upsert import touched_partitions
 from wattshed.sinks.warehouse import Table, Warehouse
 from wattshed.sources.inputs import read_input, read_input_or_empty
-from wattshed.sources.responses import typed_records
+from wattshed.sources.responses import is_usable, typed_records
 
 QUARANTINED_RECORDS = "quarantined_records"
+SEEN_RESPONSES = "seen_responses"
 
 logger = logging.getLogger(__name__)
 
@@ -37,6 +48,32 @@ def not_yet_stored(records: DataFrame, table: Table, cursor_date: date) -> DataF
     return lookup_join(records, held.distinct(), FACT_KEY, "left_anti", nulls_match=True)
 
 
+def responses_to_open(
+    warehouse: Warehouse, responses: DataFrame, cursor_date: date, strict: bool = False
+) -> DataFrame:
+    """The responses that are unseen or dated after the cursor; if ``strict``, unusable ones too.
+
+    They are chosen by id, and their range of ids lets Parquet skip the bodies of the others.
+    """
+    seen = warehouse.table(SEEN_RESPONSES)
+    if not seen.exists():
+        return responses
+    is_due = F.isnull("verdict") | (F.col("newest_date") > date_literal(cursor_date))
+    landed = responses.select("response_id").join(seen.read(), "response_id", "left")
+    due = materialize(landed.where(is_due | (F.lit(strict) & ~is_usable())).select("response_id"))
+    id_range = due.agg(F.min("response_id"), F.max("response_id")).first()
+    return responses.where(F.col("response_id").between(*id_range)).join(
+        broadcast_if_few(due), "response_id", "left_semi"
+    )
+
+
+def _note_once_per_response(table: Table, rows: DataFrame) -> None:
+    """Append the rows of those responses of which the table has none yet."""
+    if table.exists():
+        rows = rows.join(table.read().select("response_id").distinct(), "response_id", "left_anti")
+    table.append_if_any(rows.hint("rebalance"))
+
+
 def load_increment(
     warehouse: Warehouse, responses: DataFrame, run_date: date, *, strict: bool = False
 ) -> DataFrame:
@@ -47,9 +84,18 @@ def load_increment(
     """
     table, run_log = fact_table(warehouse), RunLog(warehouse)
     cursor = run_log.cursor(run_date)
-    with extracted(responses, after=cursor.date) as extract:
-        set_aside_unusable(warehouse, extract.responses, strict)
-        warehouse.store(QUARANTINED_RECORDS, extract.records.where("month_date IS NULL"))
+    opened = responses_to_open(warehouse, responses, cursor.date, strict)
+    with extracted(opened, after=cursor.date) as extract:
+        if strict:
+            require_usable(extract.responses)
+        # A response counts as seen only once all that it adds to the quarantines is there.
+        notes = {
+            QUARANTINED_RESPONSES: unusable_responses(extract.responses),
+            QUARANTINED_RECORDS: extract.records.where("month_date IS NULL"),
+            SEEN_RESPONSES: extract.responses.select("response_id", "verdict", "newest_date"),
+        }
+        for name, rows in notes.items():
+            _note_once_per_response(warehouse.table(name), rows)
         new = extract.records.where(is_dated_after(cursor.date))
         new_records, newest_date = new.agg(F.count("*"), F.max("month_date")).first()
         logger.info("%d records are newer than the cursor %s", new_records, cursor.date)
@@ -118,7 +164,7 @@ def increment_size(
     records = with_month_date(typed_records(read_input(spark, data_dir, RESPONSES), ["Month"]))
     new_date = F.when(is_dated_after(cursor.date), F.col("month_date"))
     return records.agg(
-        F.lit(cursor.date).alias("cursor_date"),
+        date_literal(cursor.date).alias("cursor_date"),
         F.count("*").alias("record_count"),
         F.count(new_date).alias("new_records"),
         F.max(new_date).alias("next_cursor"),

@@ -13,11 +13,11 @@ from wattshed.jobs.incremental import adopt_load_state, load_increment
 from wattshed.operators.frames import literal_rows
 from wattshed.plans.models import ENRICHED, enrich
 from wattshed.quality.gate import publish_if_clean, read_enriched_rules
-from wattshed.schemas import MAPPING
+from wattshed.schemas import MAPPING, RESPONSES
 from wattshed.settings import DEFAULT_RUN_DATE
 from wattshed.sinks.facts import fact_table
 from wattshed.sinks.warehouse import Warehouse
-from wattshed.sources.inputs import read_responses, read_stored_or_input
+from wattshed.sources.inputs import read_input, read_stored_or_input
 
 NOTICES = "run_notices"
 
@@ -53,12 +53,7 @@ class DataTestsFailedError(RuntimeError):
 
 
 def run_monthly(
-    data_dir: str,
-    warehouse: Warehouse,
-    run_date: date,
-    *,
-    strict: bool = False,
-    fetched_since: date | None = None,
+    data_dir: str, warehouse: Warehouse, run_date: date, *, strict: bool = False
 ) -> RunSummary:
     """Make the run of ``run_date`` from the inputs in ``data_dir`` into ``warehouse``.
 
@@ -69,7 +64,7 @@ def run_monthly(
     _leave_notice(warehouse, run_date, "started", f"Reading {data_dir}")
     try:
         adopt_load_state(warehouse, data_dir)
-        responses = read_responses(warehouse.spark, data_dir, fetched_since)
+        responses = read_input(warehouse.spark, data_dir, RESPONSES)
         appended = load_increment(warehouse, responses, run_date, strict=strict)
         summary = _test_and_summarise(data_dir, warehouse, appended)
     except Exception as error:

@@ -12,7 +12,13 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.jobs.extract import extracted, judge_responses, require_records, set_aside_unusable
+from wattshed.functions.dates import month_date
+from wattshed.jobs.extract import (
+    extracted,
+    extracted_with_all_fields,
+    require_records,
+    set_aside_unusable,
+)
 from wattshed.operators.frames import literal_rows
 from wattshed.operators.keys import by_month_text_and_by_code, per_month_text
 from wattshed.plans.models import TOTALS, rebuild_models
@@ -20,7 +26,7 @@ from wattshed.schemas import CODE, FACT_COLUMNS, FACTS, KEY_FIELDS, MAPPING, RES
 from wattshed.sinks.facts import adopt_facts, as_stored_facts, fact_table
 from wattshed.sinks.run_log import RunLog
 from wattshed.sinks.warehouse import Table, Warehouse
-from wattshed.sources.fields import inferred_table, open_records
+from wattshed.sources.fields import field_sql, inferred_table
 from wattshed.sources.inputs import attach_inputs, read_input
 from wattshed.sources.responses import typed_records
 
@@ -41,6 +47,7 @@ class LoadReport:
     first_month: str | None
     last_month: str | None
     municipalities: int
+    newest_date: date | None
     column_names: list[str]
     preview: list[Row]
     size_mb: float
@@ -48,13 +55,14 @@ class LoadReport:
 
 
 def profile(rows: DataFrame) -> DataFrame:
-    """One row with the row count, the least and greatest month text, and the number of codes."""
+    """One row: the row count, the range of month texts, the codes and the greatest date."""
     tallies = by_month_text_and_by_code(rows).agg(per_month_text(F.count("*")).alias("rows"))
     return tallies.agg(
         F.expr("coalesce(sum(rows), 0) AS rows_loaded"),
         F.min("month").alias("first_month"),
         F.max("month").alias("last_month"),
         F.count(CODE).alias("municipalities"),
+        F.max(month_date()).alias("newest_date"),
     )
 
 
@@ -71,33 +79,35 @@ def replace_facts(
     with extracted(responses) as extract:
         records = require_records(extract.records)
         set_aside_unusable(warehouse, extract.responses, strict)
-        stored = table.replace(as_stored_facts(records)).rows
-        newest_date: date | None = records.agg(F.max("month_date")).first()[0]
-    report = _report(table, stored.select(*FACT_COLUMNS), started)
-    if newest_date is not None:
+        table.replace(as_stored_facts(records))
+        report = _report(table, records.select(*FACT_COLUMNS), records, started)
+    if report.newest_date is not None:
         today = datetime.now(timezone.utc).date()
-        run_log.advance(run_log.cursor(today), newest_date, report.rows_loaded)
+        run_log.advance(run_log.cursor(today), report.newest_date, report.rows_loaded)
     return report
 
 
 def replace_raw_table(
     warehouse: Warehouse, responses: DataFrame, *, strict: bool = False
 ) -> LoadReport:
-    """Replace the raw table by all landed records, with every field that any of them has."""
+    """Replace the raw table by all landed records, with every field that any of them has.
+
+    The report's months and codes come from the fields that are spelled as the source spells them.
+    """
     started = time.monotonic()
-    records = require_records(open_records(responses))
-    rows = inferred_table(records, text_columns=("month", CODE))
-    set_aside_unusable(warehouse, judge_responses(responses), strict)
     table = warehouse.table(RAW_TABLE)
-    return _report(table, table.replace(rows).rows, started)
+    with extracted_with_all_fields(responses) as extract:
+        rows = inferred_table(require_records(extract.records), text_columns=("month", CODE))
+        set_aside_unusable(warehouse, extract.responses, strict)
+        keys = extract.records.selectExpr(*map(field_sql, KEY_FIELDS)).toDF("month", CODE)
+        return _report(table, table.replace(rows).rows, keys, started)
 
 
-def _report(table: Table, stored: DataFrame, started: float) -> LoadReport:
+def _report(table: Table, stored: DataFrame, keys: DataFrame, started: float) -> LoadReport:
     seconds = time.monotonic() - started
-    absent = {name: F.lit(None).cast("string") for name in {"month", CODE} - set(stored.columns)}
     report = LoadReport(
         table_name=table.qualified_name,
-        **profile(stored.withColumns(absent)).first().asDict(),
+        **profile(keys).first().asDict(),
         column_names=sorted(stored.columns),
         preview=stored.take(PREVIEW_ROWS),
         size_mb=round(table.size_bytes() / _BYTES_PER_MB, 2),
@@ -121,7 +131,8 @@ def months_before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def landed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run in one row: the size, month range and codes that a full load would store."""
-    return profile(typed_records(read_input(spark, data_dir, RESPONSES), KEY_FIELDS))
+    records = typed_records(read_input(spark, data_dir, RESPONSES), KEY_FIELDS)
+    return profile(records).drop("newest_date")
 
 
 def recreate_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:

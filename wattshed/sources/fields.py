@@ -6,15 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattshed.functions.dates import utc_date
-from wattshed.operators.frames import evaluate_once
+from wattshed.operators.frames import evaluate_once, sql_text
 from wattshed.operators.staging import materialize
 from wattshed.schemas import RESPONSES
 from wattshed.sources.inputs import read_input
 from wattshed.sources.responses import explode_records, parse_responses
 
-# More field names than this mean that the source puts data in its keys; no table can take that.
-MAX_COLUMNS = 10_000
-
 # The type of a JSON value, null for JSON's null. Only whole numbers within 64 bits that are
 # written without point or exponent are read as BIGINT.
 _VALUE_TYPE = """
@@ -39,11 +36,21 @@ _JSON_KINDS = {"bigint": "number", "double": "number", "struct": "object"}
 
 def open_records(responses: DataFrame) -> DataFrame:
     """Every record as a map from field name to JSON value, with its fetch and time."""
-    elements = explode_records(parse_responses(responses, "variant"), "fetch_id", "fetched_at")
+    return record_maps(parse_responses(responses, "variant"))
+
+
+def record_maps(parsed: DataFrame) -> DataFrame:
+    """:func:`open_records` of responses whose records are already parsed as variants."""
+    elements = explode_records(parsed, "fetch_id", "fetched_at")
     as_object = F.col("record").try_cast("map<string, variant>")
     return evaluate_once(elements, "record", as_object).where("record IS NOT NULL")
 
 
+def field_sql(name: str, data_type: str = "string") -> str:
+    """SQL for the field of an open record that is spelled exactly so; null if it is missing."""
+    return f"try_cast(try_element_at(record, {sql_text(name)}) AS {data_type})"
+
+
 def count_value_types(records: DataFrame, *groups: str) -> DataFrame:
     """How many values each ``field_name`` has of each ``value_type``, per group.
 
@@ -74,17 +81,17 @@ def inferred_table(records: DataFrame, text_columns: Collection[str] = ()) -> Da
     and ``text_columns`` stay text whatever they hold.
     """
     inferred = infer_types(count_value_types(records), F.lower("field_name").alias("name"))
-    columns = inferred.orderBy("name").take(MAX_COLUMNS + 1)
-    if not 0 < len(columns) <= MAX_COLUMNS:
-        raise ValueError(f"The records must have between 1 and {MAX_COLUMNS} field names.")
+    columns = sorted(inferred.collect(), key=lambda column: column.name)
+    if not columns:
+        raise ValueError("The records have no field names to make columns of.")
 
-    def values(column) -> Column:
+    def values(column) -> str:
         as_text = column.name in text_columns or column.inferred_type in ("struct", "array")
         column_type = "string" if as_text else column.inferred_type
-        found = (F.try_element_at("record", F.lit(name)) for name in column.spellings)
-        return F.coalesce(*(value.try_cast(column_type) for value in found)).alias(column.name)
+        found = ", ".join(field_sql(name, column_type) for name in column.spellings)
+        return f"coalesce({found})"
 
-    return records.select(*map(values, columns))
+    return records.selectExpr(*map(values, columns)).toDF(*(column.name for column in columns))
 
 
 def field_changes(responses: DataFrame) -> DataFrame:

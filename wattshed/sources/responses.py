@@ -3,6 +3,7 @@
 A good body is ``{"total": ..., "records": [{...}, ...]}``. All parsing stays in the JVM.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,9 @@ from wattshed.sources.inputs import read_input
 HTTP_OK = 200
 USABLE_VERDICTS = ("ok", "empty")
 
+# Drawn anew by every process, so that no body can imitate it.
+_END_MARK = uuid.uuid4().hex
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -37,7 +41,7 @@ def parse_responses(responses: DataFrame, record_type: str = text_fields(["Month
     one of the last two. An array element that does not fit ``record_type`` is null.
     """
     parsed = _with_json_parts(spread(responses), record_type)
-    is_whole = "size(_parts) = 2 AND get(_parts, 1).end_of_body"
+    is_whole = f"size(_parts) = 2 AND get(_parts, 1).end_of_body = '{_END_MARK}'"
     with_records = parsed.selectExpr(
         "*",
         f"coalesce({is_whole}, false) AS _is_json",
@@ -64,20 +68,35 @@ def _with_json_parts(responses: DataFrame, record_type: str) -> DataFrame:
     """
     # JSON allows a repeated key. Make variants keep its last value, as ``from_json`` does.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parts = f"array<struct<total: variant, records: array<{record_type}>, end_of_body: boolean>>"
+    parts = f"array<struct<total: variant, records: array<{record_type}>, end_of_body: string>>"
     framed = F.when(
         F.col("http_status") == HTTP_OK,
-        F.concat(F.lit('{"parts":['), "body", F.lit(',{"end_of_body":true}]}')),
+        F.concat(F.lit('{"parts":['), "body", F.lit(f',{{"end_of_body":"{_END_MARK}"}}]}}')),
     )
     declared = responses.withColumn(
         "_declared", F.from_json(framed, f"parts {parts}, misfit string", _STRICT_JSON)
     )
-    either_way = F.when(F.isnull("_declared.misfit"), F.col("_declared.parts")).otherwise(
-        F.try_variant_get(F.try_parse_json("_declared.misfit"), "$.parts", parts)
-    )
+    lenient = F.try_variant_get(F.try_parse_json("_declared.misfit"), "$.parts", parts)
+    if record_type != "variant":
+        lenient = _with_written_texts(lenient, F.col("_declared.misfit"), record_type)
+    either_way = F.when(F.isnull("_declared.misfit"), F.col("_declared.parts")).otherwise(lenient)
     return evaluate_once(declared, "_parts", either_way).drop("_declared")
 
 
+def _with_written_texts(parts: Column, framed: Column, record_type: str) -> Column:
+    """Read each record of ``parts`` again from its own text, as variants turn 101.0 into 101."""
+
+    def as_written(record: Column, text: Column) -> Column:
+        return F.when(record.isNotNull(), F.coalesce(F.from_json(text, record_type), record))
+
+    def reread(part: Column, texts: Column) -> Column:
+        records = F.zip_with(part.records, texts.records, as_written)
+        return part.withField("records", F.coalesce(records, part.records))
+
+    written = F.from_json(framed, "parts array<struct<records: array<string>>>").parts
+    return F.zip_with(parts, F.coalesce(written, F.array()), reread)
+
+
 def is_usable() -> Column:
     """Whether a parsed response is a real answer, be it an empty one."""
     return F.col("verdict").isin(*USABLE_VERDICTS)
