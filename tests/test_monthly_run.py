@@ -16,8 +16,11 @@ from tests.builders import (
     stopping_before,
     write_inputs,
 )
+from tests.comparison import assert_same_rows, run_sql
 from wattshed import cli, schemas
 from wattshed.jobs.monthly import NOTICES, DataTestsFailedError, run_monthly
+from wattshed.jobs.publication import HELD_BACK
+from wattshed.plain_sql import statement
 from wattshed.plans.models import ENRICHED, TOTALS, enrich
 from wattshed.quality.gate import publish_if_clean, read_enriched_rules
 from wattshed.sinks.facts import fact_table
@@ -110,16 +113,19 @@ def test_a_fetch_lands_what_the_next_load_reads(warehouse, tmp_path, command, mo
     # Made-up answers in place of the network; the second announces more than it brings.
     answers = {
         "whole": body(record(FEBRUARY, "1")),
+        "newest": body(record(MARCH, "2")),
         "short": body(record(MARCH, "1"), total=2),
     }
-    monkeypatch.setattr(cli, "HttpRequest", lambda url: lambda *_: (200, answers[url]))
+    nothing = body()
+    monkeypatch.setattr(
+        cli, "HttpRequest", lambda url, *_: lambda at, _: (200, nothing if at else answers[url])
+    )
     landing = str(tmp_path / "landing")
-    assert command(landing, "fetch", "--url", "whole", "--fetch-id", "1") == 0
+    assert command(landing, "fetch", "--url", "whole", "--fetch-id", "1", "--page-size", "5") == 0
     assert command(landing, "fetch", "--url", "short", "--fetch-id", "2") == 1
-    assert command(landing, "load", "--fetched-since", "2999-01-01") == 0
-    assert warehouse.read(schemas.FACTS).isEmpty()
-    assert command(landing, "load", "--fetched-since", "2000-01-01") == 0
-    assert bag(warehouse.read(schemas.FACTS).select("month")) == {(FEBRUARY,): 1, (MARCH,): 1}
+    assert command(landing, "fetch-new", "--url", "newest", "--fetch-id", "3") == 0
+    assert command(landing, "load") == 0
+    assert bag(warehouse.read(schemas.FACTS).select("month")) == {(FEBRUARY,): 1, (MARCH,): 2}
 
 
 def test_a_seed_file_on_disk_replaces_the_mapping_of_later_runs(
@@ -143,3 +149,18 @@ def test_commands_build_on_each_other_and_signal_failure(warehouse, awkward_dir,
 
     assert command(awkward_dir, "query", "quality.checks.check_month_format") == 0
     assert not warehouse.read("check_month_format").isEmpty()
+
+
+def test_a_stopped_publication_keeps_the_earlier_model(spark, warehouse, awkward_dir, command):
+    earlier = bag(warehouse.store(ENRICHED, spark.range(1)))
+    with stopping_before(ENRICHED):
+        command(awkward_dir, "publish")
+    assert bag(warehouse.read(ENRICHED)) == earlier
+
+    assert command(awkward_dir, "publish") == 0
+    assert_same_rows(
+        warehouse.read(ENRICHED), run_sql(statement("repair_and_publish"), awkward_dir)
+    )
+    assert set(bag(warehouse.read(f"{ENRICHED}_test_report").select("passed"))) == {(True,)}
+    reasons = {reason for row in warehouse.read(HELD_BACK).collect() for reason in row.reasons}
+    assert {"not_null(region_name)", "accepted_values(municipalityno)"} <= reasons

@@ -2,14 +2,17 @@
 
 import io
 import json
+from datetime import date
 from unittest import mock
 from urllib.error import HTTPError
 
 import pytest
 
-from tests.builders import bag, body, frame, record, response
+from tests.builders import bag, body, frame, plan_of, record, response
+from wattshed.jobs.fetching import fetch_increment
 from wattshed.schemas import RESPONSES
 from wattshed.sources import paged
+from wattshed.sources.inputs import read_input
 from wattshed.sources.paged import (
     HttpRequest,
     LiveTransport,
@@ -17,6 +20,7 @@ from wattshed.sources.paged import (
     Retries,
     scan_pages,
 )
+from wattshed.sources.responses import typed_records
 
 QUICK_RETRIES = Retries(attempts=3, first_pause_seconds=0)
 
@@ -38,6 +42,41 @@ def test_a_live_scan_retries_and_reports_pages_that_never_succeed(spark):
     read = scan.records.select("fetch_id", "record_no", "municipalityno")
     assert bag(read) == {(7, number, str(number)): 1 for number in [*range(8), 12, 13]}
     assert bag(scan.failed_pages) == {(7, 8, 3, "no_response"): 1}
+    assert bag(scan.missing_ranges) == {(7, 8, 4): 1}
+
+
+@pytest.mark.parametrize(("served", "missing"), [(10, {}), (7, {(1, 7, 3): 1})])
+def test_short_pages_are_followed_up_until_nothing_more_comes(spark, served, missing):
+    def service(offset: int, limit: int):
+        records = [{"MunicipalityNo": code} for code in range(served)][offset:][: min(limit, 3)]
+        return 200, json.dumps({"total": 10, "records": records})
+
+    scan = scan_pages(LiveTransport(spark, service, 1, page_size=5, retries=QUICK_RETRIES))
+    read = scan.records.select("record_no", "municipalityno")
+    assert bag(read) == {(number, str(number)): 1 for number in range(served)}
+    assert bag(scan.missing_ranges) == missing
+
+
+def test_the_records_of_a_scan_are_not_shuffled(spark, large_plans, sample_dir, capsys):
+    scan = scan_pages(RecordedTransport(read_input(spark, sample_dir, RESPONSES)))
+    assert "hashpartitioning" not in plan_of(scan.records, capsys)
+
+
+def test_a_fetch_of_new_records_asks_for_nothing_after_its_stop(spark, tmp_path):
+    months = [f"2024-{number:02d}-01" for number in range(12, 0, -1)]
+
+    def service(offset: int, limit: int):
+        if offset > 4:
+            raise RuntimeError("asked beyond the stop")
+        records = [{"Month": month} for month in months[offset : offset + limit]]
+        return 200, json.dumps({"total": len(months), "records": records})
+
+    transport = LiveTransport(spark, service, 1, page_size=2, connections=1)
+    pages = fetch_increment(transport, date(2024, 9, 15), str(tmp_path))
+    found = pages.select("page_offset", "new_records", "is_stop")
+    assert bag(found) == {(0, 2, False): 1, (2, 1, False): 1, (4, 0, True): 1}
+    landed = typed_records(read_input(spark, str(tmp_path), RESPONSES))
+    assert bag(landed.select("month")) == {(month,): 1 for month in months[:6]}
 
 
 def test_a_source_that_is_down_gives_one_failed_page(spark):

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from wattshed.jobs import dimension, incremental, maintenance, monthly, refresh, replay, revisions
 from wattshed.jobs.extract import EmptyExtractError, UnusableResponseError
+from wattshed.jobs.fetching import fetch_increment
+from wattshed.jobs.publication import NotPublishedError, publish_repaired
 from wattshed.jobs.reporting import rebuild_reports
 from wattshed.learning.forecasts import forecast_renewables, predict_retirements
 from wattshed.plans.models import ENRICHED, MODELS, enrich, rebuild_models
@@ -27,15 +29,16 @@ from wattshed.schemas import (
 )
 from wattshed.session import build_session
 from wattshed.sinks.facts import fact_table
+from wattshed.sinks.run_log import RunLog
 from wattshed.sinks.warehouse import DEFAULT_NAMESPACE, Warehouse
-from wattshed.sources.inputs import (
-    attach_inputs,
-    read_input,
-    read_responses,
-    read_stored_or_input,
-    stream_input,
+from wattshed.sources.inputs import attach_inputs, read_input, read_stored_or_input, stream_input
+from wattshed.sources.paged import (
+    DEFAULT_PAGE_SIZE,
+    NEWEST_FIRST,
+    HttpRequest,
+    LiveTransport,
+    land_responses,
 )
-from wattshed.sources.paged import HttpRequest, LiveTransport, land_responses
 from wattshed.sources.seed_csv import seed_files_at
 from wattshed.streaming.loading import load_stream
 from wattshed.streaming.monitors import watch_fetch_failures, watch_month_readiness
@@ -62,28 +65,30 @@ class Commands:
         """Load what is new, rebuild and test the enriched model, and leave notices."""
         options = self._options
         monthly.run_monthly(
-            self._data_dir,
-            self._warehouse,
-            options.run_date,
-            strict=options.strict,
-            fetched_since=options.fetched_since,
+            self._data_dir, self._warehouse, options.run_date, strict=options.strict
         )
 
     def fetch(self) -> None:
         """Request all pages of the source and add the responses to the input's landing zone."""
-        options = self._options
-        transport = LiveTransport(self._spark, HttpRequest(options.url), options.fetch_id)
-        responses = transport.attempts()
+        responses = self._transport(HttpRequest(self._options.url)).attempts()
         land_responses(responses, self._data_dir)
         audit = fetch_completeness(page_outcomes(responses)).first()
         if not audit.is_complete:
             raise CommandFailedError(f"The fetch has landed but is incomplete: {audit.asDict()}")
 
+    def fetch_new(self) -> None:
+        """Request pages, newest month first, only until they reach the cursor, and land them."""
+        cursor = RunLog(self._loaded_warehouse()).cursor(self._options.run_date)
+        transport = self._transport(HttpRequest(self._options.url, NEWEST_FIRST))
+        pages = fetch_increment(transport, cursor.date, self._data_dir)
+        if failed := pages.where("response_id IS NULL").count():
+            raise CommandFailedError(f"The fetch has landed, but {failed} pages never succeeded.")
+
     def load(self) -> None:
         """Append the records after the cursor, and advance it."""
         incremental.load_increment(
             self._loaded_warehouse(),
-            read_responses(self._spark, self._data_dir, self._options.fetched_since),
+            self._input(RESPONSES),
             self._options.run_date,
             strict=self._options.strict,
         )
@@ -129,8 +134,7 @@ class Commands:
 
     def merge_seed(self) -> None:
         """Merge the seed files into the mapping."""
-        if not self._warehouse.table(MAPPING).exists():
-            self._warehouse.store(MAPPING, self._input(MAPPING))
+        dimension.adopt_mapping(self._warehouse, self._data_dir)
         dimension.merge_seed(self._warehouse, self._seed_files())
 
     def models(self) -> None:
@@ -151,6 +155,10 @@ class Commands:
         if result.rules_failed:
             raise CommandFailedError(f"{result.rules_failed} of {len(rules)} data tests failed.")
 
+    def publish(self) -> None:
+        """Merge revisions and seeds, repair, hold back failing rows, and publish the rest."""
+        publish_repaired(self._loaded_warehouse(), self._data_dir)
+
     def reports(self) -> None:
         """Rebuild the dashboard, trend and transition tables from the fact table."""
         names = rebuild_reports(self._warehouse, self._facts(), self._mapping())
@@ -188,6 +196,9 @@ class Commands:
     def _input(self, name: str) -> DataFrame:
         return read_input(self._spark, self._data_dir, name)
 
+    def _transport(self, request: HttpRequest) -> LiveTransport:
+        return LiveTransport(self._spark, request, self._options.fetch_id, self._options.page_size)
+
     def _seed_files(self) -> DataFrame:
         location = self._options.csv
         return seed_files_at(self._spark, location) if location else self._input(SEED_FILES)
@@ -230,16 +241,14 @@ def _parser() -> argparse.ArgumentParser:
             )
             command.set_defaults(command=method)
             commands[name] = command
-    commands["fetch"].add_argument("--url", required=True, help="address of the paged source")
-    commands["fetch"].add_argument("--fetch-id", type=int, required=True, help="a new, greater id")
+    for fetch in (commands["fetch"], commands["fetch_new"]):
+        fetch.add_argument("--url", required=True, help="address of the paged source")
+        fetch.add_argument("--fetch-id", type=int, required=True, help="a new, greater id")
+        fetch.add_argument("--page-size", type=int, default=DEFAULT_PAGE_SIZE, help="in records")
     commands["forecast"].add_argument(
         "--origin", type=date.fromisoformat, required=True, help="a day in the last month to use"
     )
     commands["query"].add_argument("name", help="such as plans.transition.transition_ranking")
-    for name in ("monthly", "load"):
-        commands[name].add_argument(
-            "--fetched-since", type=date.fromisoformat, help="skip responses from before this day"
-        )
     for name in ("seed", "merge_seed"):
         commands[name].add_argument("--csv", help="a CSV file or folder to use instead")
     for name in ("models", "refresh"):
@@ -258,6 +267,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (
         CommandFailedError,
         EmptyExtractError,
+        NotPublishedError,
         UnusableResponseError,
         monthly.DataTestsFailedError,
     ) as error:

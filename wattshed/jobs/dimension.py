@@ -100,6 +100,12 @@ def load_seed(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return records.drop("record")
 
 
+def adopt_mapping(warehouse: Warehouse, data_dir: str) -> None:
+    """Start the mapping as a copy of the input's, unless the warehouse already has one."""
+    if not warehouse.table(MAPPING).exists():
+        warehouse.store(MAPPING, read_input(warehouse.spark, data_dir, MAPPING))
+
+
 def merge_seed(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Merge seed files into the stored mapping, leaving one row per code; return the changes."""
     table = warehouse.table(MAPPING, MAPPING_SCHEMA)
@@ -172,5 +178,5 @@ def seed_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_dimension_from_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the seed files into a copy of the mapping, and say what changed for each code."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.store(MAPPING, read_input(spark, data_dir, MAPPING))
+    adopt_mapping(warehouse, data_dir)
     return merge_seed(warehouse, read_input(spark, data_dir, SEED_FILES))

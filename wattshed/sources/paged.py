@@ -10,6 +10,7 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 from http.client import HTTPException
 from typing import Protocol
 from urllib.error import HTTPError
@@ -18,10 +19,12 @@ from urllib.request import urlopen
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattshed.operators.joins import broadcast_if_few
 from wattshed.operators.staging import materialize
+from wattshed.quality.fetches import uncovered_ranges
 from wattshed.schemas import RECORD_FIELDS, RESPONSES
 from wattshed.sinks.warehouse import Warehouse
 from wattshed.sources.inputs import read_input
@@ -38,12 +41,23 @@ from wattshed.sources.responses import (
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAGE = ("fetch_id", "page_offset")
+# The order of the attempts at a page.
+TURN = ("fetched_at", "response_id")
+
+DEFAULT_PAGE_SIZE = 10_000
+OLDEST_FIRST = "Month,MunicipalityNo"
+NEWEST_FIRST = "Month DESC,MunicipalityNo"
 
 # Takes an offset and a limit; returns the status and the body, both None if nothing came back.
 PageRequest = Callable[[int, int], tuple[int | None, str | None]]
 
-_ATTEMPT_SCHEMA = "page bigint, attempt int, fetched_at timestamp, http_status int, body string"
-_RESPONSE_IDS_PER_FETCH = 10**10
+# Gives the ``fetch_id`` of every fetch of which no further page is wanted.
+Finished = Callable[[], DataFrame]
+
+_ATTEMPT_SCHEMA = "offset bigint, attempt int, fetched_at timestamp, http_status int, body string"
+_RESPONSE_IDS_PER_FETCH = 10**11
+# Each wave of recorded pages reaches so many times as far as the one before it.
+_WAVE_GROWTH = 32
 _SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 1024 * 1024, "parquet.page.size.row.check.min": 1}
 
 
@@ -53,6 +67,9 @@ class Transport(Protocol):
     def attempts(self) -> DataFrame:
         """One row per attempt at any page, in the layout of the landed responses."""
 
+    def waves(self, finished: Finished) -> Iterator[DataFrame]:
+        """The attempts by rising offset; every wave but the first leaves out finished fetches."""
+
 
 @dataclass(frozen=True)
 class RecordedTransport:
@@ -64,6 +81,19 @@ class RecordedTransport:
         """The recorded attempts."""
         return self.responses
 
+    def waves(self, finished: Finished) -> Iterator[DataFrame]:
+        """The recorded attempts, in ever longer ranges of offsets."""
+        end, offset = 1, F.col("page_offset")
+        yield self.responses.where(offset < end)
+        while True:
+            later = self.responses.where(offset >= end)
+            remaining = later.join(finished(), "fetch_id", "left_anti")
+            (start,) = remaining.agg(F.min(offset)).first()
+            if start is None:
+                return
+            end = start * _WAVE_GROWTH
+            yield remaining.where(offset < end).select(*self.responses.columns)
+
 
 @dataclass(frozen=True)
 class Retries:
@@ -80,20 +110,35 @@ class LiveTransport:
     spark: SparkSession
     request: PageRequest
     fetch_id: int
-    page_size: int = 10_000
+    page_size: int = DEFAULT_PAGE_SIZE
     connections: int = 8
     retries: Retries = Retries()
 
     def attempts(self) -> DataFrame:
         """Request the first page, then all others that its announced total calls for."""
+        first, pages = self._first_page()
+        rest = [self._request_pages(1, pages)] if pages > 1 else []
+        return reduce(DataFrame.unionByName, rest, first)
+
+    def waves(self, finished: Finished) -> Iterator[DataFrame]:
+        """Request the first page, then ``connections`` pages at a time until finished."""
+        first, pages = self._first_page()
+        yield first
+        for start in range(1, pages, self.connections):
+            if not finished().isEmpty():
+                return
+            yield self._request_pages(start, min(start + self.connections, pages))
+
+    def _first_page(self) -> tuple[DataFrame, int]:
+        """The attempts at the first page, and the number of pages that it announces."""
         first = self._request_pages(0, 1)
-        answer = parse_responses(first).where(is_usable()).select("announced_total").first()
+        answer = parse_responses(first).where(is_usable()).orderBy("page_offset")
+        answer = answer.select("announced_total").first()
         if answer is None:
-            return first
+            return first, 1
         if answer.announced_total is None:
             raise ValueError("The source announces no total, so its pages cannot be planned.")
-        pages = -(-answer.announced_total // self.page_size)
-        return first.unionByName(self._request_pages(1, pages)) if pages > 1 else first
+        return first, -(-answer.announced_total // self.page_size)
 
     def _request_pages(self, start: int, end: int) -> DataFrame:
         """Land the answers at once, so that later stages never ask the source again."""
@@ -101,42 +146,51 @@ class LiveTransport:
 
         def request_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                for page in batch["id"].tolist():
-                    yield pd.DataFrame(_try_page(request, page, page_size, retries))
+                for offset in (batch["id"] * page_size).tolist():
+                    yield pd.DataFrame(_read_range(request, offset, offset + page_size, retries))
 
         pages = self.spark.range(start, end, numPartitions=min(self.connections, end - start))
         first_id = self.fetch_id * _RESPONSE_IDS_PER_FETCH
         return materialize(
             pages.mapInPandas(request_all, _ATTEMPT_SCHEMA).selectExpr(
-                f"{first_id}L + page * {retries.attempts} + attempt AS response_id",
+                f"{first_id}L + offset * {retries.attempts} + attempt AS response_id",
                 f"{self.fetch_id}L AS fetch_id",
                 "fetched_at",
-                f"page * {page_size} AS page_offset",
+                "offset AS page_offset",
                 "http_status",
                 "body",
             )
         )
 
 
-def _try_page(request: PageRequest, page: int, page_size: int, retries: Retries) -> Iterator[tuple]:
-    """The attempts at one page, up to the first that brings records."""
-    for attempt in range(retries.attempts):
-        if attempt:
-            time.sleep(retries.first_pause_seconds * 2 ** (attempt - 1))
-        started = datetime.now(timezone.utc)
-        status, body = request(page * page_size, page_size)
-        yield page, attempt, started, status, body
-        if status == HTTP_OK and _holds_records(body):
+def _read_range(request: PageRequest, offset: int, end: int, retries: Retries) -> Iterator[tuple]:
+    """The attempts at a range of records.
+
+    A source may serve fewer than it is asked for. The rest is then requested as a page of its own,
+    until the range or the announced total is reached or a page brings nothing.
+    """
+    while offset < end:
+        for attempt in range(retries.attempts):
+            if attempt:
+                time.sleep(retries.first_pause_seconds * 2 ** (attempt - 1))
+            started = datetime.now(timezone.utc)
+            status, body = request(offset, end - offset)
+            yield offset, attempt, started, status, body
+            if answer := status == HTTP_OK and _usable_answer(body):
+                break
+        if not (answer and answer["records"]):
             return
+        offset += len(answer["records"])
+        end = min(end, answer["total"]) if isinstance(answer.get("total"), int) else offset
 
 
-def _holds_records(body: str | None) -> bool:
+def _usable_answer(body: str | None) -> dict | None:
     try:
         # ``int`` raises on NaN and Infinity, which Python accepts but JSON does not.
         answer = json.loads(body or "", parse_constant=int)
     except ValueError:
-        return False
-    return isinstance(answer, dict) and isinstance(answer.get("records"), list)
+        return None
+    return answer if isinstance(answer, dict) and isinstance(answer.get("records"), list) else None
 
 
 @dataclass(frozen=True)
@@ -144,7 +198,7 @@ class HttpRequest:
     """A page request over HTTP. The sort order must be total, or pages may overlap."""
 
     url: str
-    sort: str = "Month,MunicipalityNo"
+    sort: str = OLDEST_FIRST
     timeout_seconds: float = 30.0
 
     def __call__(self, offset: int, limit: int) -> tuple[int | None, str | None]:
@@ -161,27 +215,48 @@ class HttpRequest:
 
 @dataclass(frozen=True)
 class PagedScan:
-    """The typed ``records`` of a scan, and the ``failed_pages`` that never gave any."""
+    """The typed ``records`` of a scan, and one row about each of its ``pages``."""
 
     records: DataFrame
-    failed_pages: DataFrame
+    pages: DataFrame
+
+    @property
+    def failed_pages(self) -> DataFrame:
+        """The pages that never had a usable answer."""
+        return self.pages.where("response_id IS NULL").select(*PAGE, "attempts", "last_verdict")
+
+    @property
+    def missing_ranges(self) -> DataFrame:
+        """The announced records that no page has brought."""
+        return uncovered_ranges(self.pages)
+
+
+def first_usable(value: Column | str) -> Column:
+    """An aggregate over the parsed attempts at a page: the value of the one that answers it."""
+    return F.min_by(value, F.when(is_usable(), F.struct(*TURN)))
 
 
 def scan_pages(transport: Transport) -> PagedScan:
-    """Read every page exactly once, passing on to its next attempt after a failed one."""
+    """Read every page exactly once, passing on to its next attempt after a failed one.
+
+    Each page's answer is chosen from narrow columns. The records themselves are not shuffled:
+    those of later deliveries are filtered out where they lie.
+    """
     parsed = parse_responses(transport.attempts(), text_fields(RECORD_FIELDS))
-    in_turn = F.struct("fetched_at", "response_id")
-    pages = materialize(
-        parsed.groupBy(*PAGE).agg(
-            F.min_by("records", F.when(is_usable(), in_turn)).alias("records"),
-            F.count("*").alias("attempts"),
-            F.max_by("verdict", in_turn).alias("last_verdict"),
-        )
+    attempts = materialize(parsed.drop("body"))
+    of_the_answer = ("response_id", "record_count", "announced_total")
+    pages = attempts.groupBy(*PAGE).agg(
+        *(first_usable(name).alias(name) for name in of_the_answer),
+        F.count("*").alias("attempts"),
+        F.max_by("verdict", F.struct(*TURN)).alias("last_verdict"),
     )
-    records = explode_records(pages, *PAGE).selectExpr(
+    usable = attempts.where(is_usable())
+    repeats = materialize(usable.select("response_id").subtract(pages.select("response_id")))
+    answers = usable.join(broadcast_if_few(repeats), "response_id", "left_anti")
+    records = explode_records(answers, *PAGE).selectExpr(
         *PAGE, "page_offset + position AS record_no", "record.*"
     )
-    return PagedScan(coerce_numbers(records), pages.where("records IS NULL").drop("records"))
+    return PagedScan(coerce_numbers(records), pages)
 
 
 def land_responses(responses: DataFrame, data_dir: str) -> None:
