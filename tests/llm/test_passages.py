@@ -31,9 +31,13 @@ def test_similar_paragraphs_against_all_pairs(spark):
     paragraphs = []
     for seed in range(60):
         words = edited(prose(seed % 4, 117), seed, seed % 3)
-        paragraphs.append([f"own{seed}" if at % 39 == 38 else word for at, word in enumerate(words)])
+        paragraphs.append(
+            [f"own{seed}" if at % 39 == 38 else word for at, word in enumerate(words)]
+        )
     sets = list(map(shingles, paragraphs))
-    roots = least_connected(np.array([[len(a & b) / len(a | b) >= 0.8 for a in sets] for b in sets]))
+    roots = least_connected(
+        np.array([[len(a & b) / len(a | b) >= 0.8 for a in sets] for b in sets])
+    )
     texts = [f"head{n}\n{' '.join(words)}\n\ntail{n}" for n, words in enumerate(paragraphs)]
     wanted = [text if roots[n] == n else f"head{n}\n\ntail{n}" for n, text in enumerate(texts)]
     assert by_id(remove_repeated_passages(documents(spark, texts)), "text") == wanted
@@ -49,7 +53,9 @@ def test_a_passage_is_found_wherever_it_is_pasted(spark, large_plans):
         words = host[:start] + passage + host[start:]
         # Lines are either too short to be paragraphs, or too much the host's own to be similar.
         width = chance.choice([30, len(words)])
-        texts.append("\n".join(" ".join(words[at : at + width]) for at in range(0, len(words), width)))
+        texts.append(
+            "\n".join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
+        )
         pasted.append((start, start + len(passage)))
     for row in remove_repeated_passages(documents(spark, texts)).collect():
         start, end = pasted[row.doc_id]
@@ -57,10 +63,9 @@ def test_a_passage_is_found_wherever_it_is_pasted(spark, large_plans):
         if row.doc_id < 4 or end - start < 40:
             assert (row.text, row.removed_spans) == (texts[row.doc_id], [])
         else:
-            ((first, last),) = row.removed_spans
-            assert start <= first <= start + 10 and end - 10 <= last <= end
             words = texts[row.doc_id].split()
-            assert row.text.split() == words[:first] + words[last:]
+            assert row.removed_spans == [(start, end)]
+            assert row.text.split() == words[:start] + words[end:]
 
 
 @pytest.fixture(scope="module")

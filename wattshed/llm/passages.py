@@ -5,14 +5,17 @@ Jaccard similarity, and of each connected group only the first occurrence stays.
 
 A passage may also be pasted into the middle of a paragraph, or across several. So the least
 shingle of every stretch of words also anchors one excerpt within that stretch. Equal stretches
-anchor equal excerpts wherever they stand, and those are matched exactly.
+anchor equal excerpts wherever they stand. Those are matched exactly, and the outermost ones are
+extended word by word against their first occurrence.
 """
 
 import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from os.path import commonprefix
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -61,9 +64,9 @@ def remove_repeated_passages(
     """Cut from ``text`` the passages of at least ``min_words`` words that occur earlier.
 
     A paragraph goes whole if links of at least ``similarity`` connect it to an earlier one. Any
-    other word-for-word repeat of ``min_words`` + 10 words or more goes too, but for at most ten
-    words at either end. Case and spacing do not count. Earlier means in an earlier document or
-    further up in the same one.
+    other word-for-word repeat is sure to be found if it has ten words more than ``min_words``, and
+    goes as far as it agrees with its first occurrence. Case and spacing do not count. Earlier
+    means in an earlier document or further up in the same one.
 
     ``removed_spans`` are the ranges of words that went, from 0 and without their end.
     ``has_repeat`` is also true for a document that holds the occurrence which stays.
@@ -83,15 +86,17 @@ def remove_repeated_passages(
             paragraphs, lambda nodes: _shingles_of(nodes, places, texts), similarity
         )
         grouped = lookup_join(places, groups, ["node"]).selectExpr(
-            *KEY, "start", "end", "coalesce(root, node) AS content"
+            *KEY, "start", "end", "coalesce(root, node) AS content", "false AS is_excerpt"
         )
         excerpts = units.select(
             *KEY, F.inline(F.arrays_zip("excerpt_starts", "excerpts")).alias("start", "content")
         )
         repeated = sharing(excerpts, "content").selectExpr(
-            *KEY, "start", f"start + {min_words} AS end", "content"
+            *KEY, "start", f"start + {min_words} AS end", "content", "true AS is_excerpt"
         )
-        cuts = materialize(_cuts(with_first_occurrence(keep(grouped.unionByName(repeated)))))
+        found = keep(_cuts(with_first_occurrence(keep(grouped.unionByName(repeated)))))
+        margins = _margins(found.select(*KEY, F.inline("outermost")), texts, keep)
+        cuts = materialize(found.drop("outermost").join(margins, list(KEY), "left"))
     return _without_cuts(join_findings(packed(docs), cuts))
 
 
@@ -102,7 +107,7 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
         "doc_id",
         "has_repeat",
         "bigint(size(removed_spans)) AS n_removed_passages",
-        "aggregate(removed_spans, 0L, (words, cut) -> words + cut.end - cut.start) AS n_removed_words",
+        "aggregate(removed_spans, 0L, (n, cut) -> n + cut.end - cut.start) AS n_removed_words",
         "text",
     )
 
@@ -137,8 +142,8 @@ class _Signer:
         permutations = odd_factors(self.banding.size)[:, None]
         step = max(1, _HASHES_AT_A_TIME // len(shingles))
         minima = [
-            np.minimum.reduceat(permutations[first : first + step] * shingles, edges, axis=1)[:, ::2]
-            for first in range(0, len(permutations), step)
+            np.minimum.reduceat(permutations[at : at + step] * shingles, edges, axis=1)[:, ::2]
+            for at in range(0, len(permutations), step)
         ]
         return self.banding.buckets(np.vstack(minima).T.copy())
 
@@ -187,16 +192,54 @@ def _shingles_of(nodes: DataFrame, places: DataFrame, texts: DataFrame) -> DataF
     return found.select("node", shingles(F.col("paragraph")).alias("shingles"))
 
 
+def _protected_words() -> Column:
+    """How many leading words a cut must spare, so that the first occurrence stays whole."""
+    return F.expr("IF(first.place = place AND first.digest = digest, first.end, 0)")
+
+
 def _cuts(repeats: DataFrame) -> DataFrame:
-    """The ``cuts`` of each document with a repeat. None reaches into the occurrence that stays."""
-    same_document = F.expr("first.place = place AND first.digest = digest")
-    start = F.when(same_document, F.greatest("start", "first.end")).otherwise(F.col("start"))
-    cut = F.when(F.col("is_later"), F.struct(start.alias("start"), "end"))
-    return repeats.groupBy(*KEY).agg(F.sort_array(F.collect_set(cut)).alias("cuts"))
+    """Per document with a repeat: its ``cuts``, and the ``outermost`` of overlapping excerpts."""
+    cut = F.struct(F.greatest("start", _protected_words()).alias("start"), "end")
+    excerpt = F.when(F.col("is_excerpt"), F.struct("start", "end", "first"))
+    gathered = repeats.groupBy(*KEY).agg(
+        F.collect_set(F.when(F.col("is_later"), cut)).alias("cuts"),
+        F.sort_array(F.collect_set(F.when(F.col("is_later"), excerpt))).alias("later"),
+    )
+    is_inner = "get(later, at - 1).end >= one.start AND get(later, at + 1).start <= one.end"
+    outermost = f"filter(later, (one, at) -> ({is_inner}) IS NOT TRUE) AS outermost"
+    return gathered.selectExpr(*KEY, "cuts", outermost)
+
+
+def _margins(
+    excerpts: DataFrame, texts: DataFrame, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Per document, its excerpts with the words around their first occurrence, nearest first."""
+
+    def words_from(start: Column, step: int) -> Column:
+        places = F.sequence(start, start + step * (ANCHOR_PLAY - 1))
+        return F.array_join(F.transform(places, lambda at: F.get("words", at)), " ")
+
+    def around(span: Column) -> Column:
+        return F.struct(
+            F.struct(*KEY, span.start.alias("start"), span.end.alias("end")).alias("first"),
+            words_from(span.start - 1, -1).alias("before"),
+            words_from(span.end, 1).alias("after"),
+        )
+
+    wanted = F.collect_set(F.struct("start", "end")).alias("wanted")
+    holders = join_findings(texts, excerpts.select("first.*").groupBy(*KEY).agg(wanted), "inner")
+    holders = evaluate_once(holders, "words", F.regexp_extract_all("text", F.lit(WORD), 0))
+    surroundings = keep(holders.select(F.inline(F.transform("wanted", around))).distinct())
+    margin = F.struct("start", "end", _protected_words().alias("protected"), "before", "after")
+    return (
+        lookup_join(excerpts, surroundings, ["first"], "inner")
+        .groupBy(*KEY)
+        .agg(F.collect_list(margin).alias("margins"))
+    )
 
 
 def _without_cuts(rows: DataFrame) -> DataFrame:
-    job = F.struct(whole_text("row.text").alias("text"), "cuts")
+    job = F.struct(whole_text("row.text").alias("text"), "cuts", "margins")
     shorten = column_function(lambda job: job and _cut_words(**job), f"text string, spans {_SPANS}")
     rows = evaluate_once(rows, "shortened", shorten(F.when(F.size("cuts") > 0, job)))
     return unpacked(
@@ -207,10 +250,19 @@ def _without_cuts(rows: DataFrame) -> DataFrame:
     )
 
 
-def _cut_words(text: str, cuts: list[dict[str, int]]) -> tuple[str, list[tuple[int, int]]]:
-    """The text without the sorted ranges of words, and those ranges with their overlaps joined."""
+def _extended(words: list[bytes], margins: list[dict]) -> Iterator[tuple[int, int]]:
+    """Each excerpt, widened by the words that also surround its first occurrence."""
+    for start, end, protected, before, after in map(dict.values, margins):
+        leading = commonprefix([words[max(0, start - ANCHOR_PLAY) : start][::-1], words_of(before)])
+        trailing = commonprefix([words[end : end + ANCHOR_PLAY], words_of(after)])
+        yield max(protected, start - len(leading)), end + len(trailing)
+
+
+def _cut_words(text: str, cuts: list[dict], margins: list[dict] | None) -> tuple[str, list[tuple]]:
+    """The text without the ranges of words, and those ranges with their overlaps joined."""
+    ranges = [(cut["start"], cut["end"]) for cut in cuts]
     spans: list[tuple[int, int]] = []
-    for start, end in map(dict.values, cuts):
+    for start, end in sorted([*ranges, *_extended(words_of(text), margins or [])]):
         if spans and start <= spans[-1][1]:
             spans[-1] = spans[-1][0], max(end, spans[-1][1])
         else:
