@@ -37,7 +37,9 @@ def prose(seed: int, count: int) -> list[str]:
 
 def edited(words: list[str], seed: int, edits: int) -> list[str]:
     """The words with a few of them replaced."""
-    changes = dict(zip(random.Random(seed).sample(range(len(words)), edits), prose(-seed - 10**6, edits)))
+    changes = dict(
+        zip(random.Random(seed).sample(range(len(words)), edits), prose(-seed - 10**6, edits))
+    )
     return [changes.get(at, word) for at, word in enumerate(words)]
 
 

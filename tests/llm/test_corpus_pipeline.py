@@ -5,7 +5,14 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import CLASHING_NAMES, DOCUMENTS, documents, edited, prose, with_clashing_columns
+from tests.llm.corpora import (
+    CLASHING_NAMES,
+    DOCUMENTS,
+    documents,
+    edited,
+    prose,
+    with_clashing_columns,
+)
 from wattshed.operators.frames import literal_rows
 from wattshed.operators.staging import materialize
 

@@ -26,7 +26,9 @@ def recall(found, vectors, query_ids, k):
     np.fill_diagonal(scores, -np.inf)
     wanted = {(query, other) for query in query_ids for other in np.argsort(-scores[query])[:k]}
     assert len(found) == len(wanted)
-    assert all(row.score == pytest.approx(scores[row.query_id, row.vec_id], abs=1e-12) for row in found)
+    assert all(
+        row.score == pytest.approx(scores[row.query_id, row.vec_id], abs=1e-12) for row in found
+    )
     assert sorted(found) == sorted(found, key=lambda row: (row.query_id, -row.score, row.vec_id))
     return len(wanted & {(row.query_id, row.vec_id) for row in found}) / len(wanted)
 
@@ -37,7 +39,9 @@ def test_chi_square_quantiles_match_the_tables():
 
 
 def test_recall_on_the_sample_embeddings(spark, larger_sample_dir):
-    vectors = np.array([row.embedding for row in sorted(read_embeddings(spark, larger_sample_dir).collect())])
+    vectors = np.array(
+        [row.embedding for row in sorted(read_embeddings(spark, larger_sample_dir).collect())]
+    )
     found = embedding_neighbours(spark, larger_sample_dir).collect()
     assert recall(found, vectors, range(0, len(vectors), 20), 20) >= 0.95
 
@@ -104,7 +108,9 @@ def test_links_against_all_pairs(spark, cosine, block_rows):
     vectors = np.vstack([vectors, vectors[:200] + clustered(4, [(200, 9.0)]) / 20])
     points = cover_trees.directions(vectors)
     links = points @ points.T >= cosine
-    found = sorted(embedding_groups(embeddings(spark, vectors), cosine, block_rows=block_rows).collect())
+    found = sorted(
+        embedding_groups(embeddings(spark, vectors), cosine, block_rows=block_rows).collect()
+    )
     assert [row.n_links for row in found] == (links.sum(axis=1) - 1).tolist()
     assert [row.component_id for row in found] == least_connected(links)
     assert all(row.kept == (row.vec_id == row.component_id) for row in found)

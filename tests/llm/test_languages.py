@@ -13,7 +13,12 @@ from tests.llm.corpora import (
     with_ids,
 )
 from wattshed.llm.documents import read_documents
-from wattshed.llm.languages import best_labels, document_languages, fit_languages, identify_languages
+from wattshed.llm.languages import (
+    best_labels,
+    document_languages,
+    fit_languages,
+    identify_languages,
+)
 from wattshed.operators.frames import literal_rows
 
 ENGLISH = "the weather was fine and they walked through the town with their friends"
@@ -42,7 +47,9 @@ def path_score(scores, path, penalty):
 def test_viterbi_finds_the_best_of_all_paths(seed):
     chance = np.random.default_rng(seed)
     scores, penalty = chance.integers(-4, 1, (3, 7)).astype(float), float(chance.integers(0, 5))
-    best = max(path_score(scores, np.array(p), penalty) for p in itertools.product(range(3), repeat=7))
+    best = max(
+        path_score(scores, np.array(p), penalty) for p in itertools.product(range(3), repeat=7)
+    )
     assert path_score(scores, best_labels(scores, penalty), penalty) == best
 
 

@@ -14,7 +14,10 @@ from wattshed.operators.frames import literal_rows
 
 def corpus(spark, sizes_by_source):
     pairs = [(source, size) for source, sizes in sizes_by_source.items() for size in sizes]
-    rows = [(n, size and "w\t" * size or None, None, source, None) for n, (source, size) in enumerate(pairs)]
+    rows = [
+        (n, size and "w\t" * size or None, None, source, None)
+        for n, (source, size) in enumerate(pairs)
+    ]
     return literal_rows(spark, rows, DOCUMENTS)
 
 
@@ -27,8 +30,12 @@ def reshared_targets(sizes):
     weights = {source: (3, 1, 2)[number % 3] for number, source in enumerate(order)}
     targets, left = {}, 1.5 * sum(sizes.values())
     while True:
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
-        full = {source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]}
+        shares = {
+            source: left * weight / sum(weights.values()) for source, weight in weights.items()
+        }
+        full = {
+            source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]
+        }
         if not full:
             return targets | shares
         targets, left = targets | full, left - sum(full.values())
@@ -42,8 +49,12 @@ def assert_meets_targets(rows):
     sizes = {source: sum(row.size for row in own) for source, own in by_source.items()}
     for source, target in reshared_targets(sizes).items():
         own = by_source[source]
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
-        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2 + 1e-6
+        assert all(
+            (row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own
+        )
+        assert abs(
+            sum(row.taken for row in own) - target
+        ) <= max(row.size for row in own) / 2 + 1e-6
         whole = target // sizes[source] if sizes[source] else 0
         assert all(row.taken in (whole * row.size, min(2, whole + 1) * row.size) for row in own)
 
@@ -56,10 +67,16 @@ def test_the_sample_documents(spark, larger_sample_dir):
 def test_hot_tiny_empty_and_null_sources_at_any_partitioning(spark, large_plans):
     chance = random.Random(0)
     counts = {"hot": 3000, "Z": 700, "a": 300, "é": 900, "\U0001f600": 40, "～": 1, None: 800}
-    sizes = {source: [chance.randrange(40) for _ in range(count)] for source, count in counts.items()}
+    sizes = {
+        source: [chance.randrange(40) for _ in range(count)] for source, count in counts.items()
+    }
     docs = corpus(spark, sizes | {"": [0, 0], "long": [30_000]})
     first, second = (
-        sorted(mix_sources(rows, cyclic_weights(rows)).withColumn("taken", F.expr("size * copies")).collect())
+        sorted(
+            mix_sources(rows, cyclic_weights(rows)).withColumn(
+                "taken", F.expr("size * copies")
+            ).collect()
+        )
         for rows in (docs, docs.repartition(5))
     )
     assert first == second and len(first) == docs.count()
@@ -76,7 +93,9 @@ def test_hand_worked_targets(spark):
 
 def test_inclusion_follows_the_preference(spark):
     docs = corpus(spark, {"a": [1] * 8000})
-    mixed = mix_sources(docs, weight_table(spark, a=1.0), 1.5, preference=lambda row, _: row.doc_id % 2)
+    mixed = mix_sources(
+        docs, weight_table(spark, a=1.0), 1.5, preference=lambda row, _: row.doc_id % 2
+    )
     twice = Counter(row.doc_id % 2 for row in mixed.where("copies = 2").collect())
     assert twice.total() == 4000
     assert twice[1] / 4000 == pytest.approx(0.5 + 0.25 * 0.5, abs=0.02)

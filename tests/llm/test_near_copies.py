@@ -17,7 +17,12 @@ from tests.llm.corpora import (
     with_ids,
 )
 from wattshed.llm.banding import similar_groups
-from wattshed.llm.near_copies import dart_signature, drop_near_copies, near_copy_groups, weight_regions
+from wattshed.llm.near_copies import (
+    dart_signature,
+    drop_near_copies,
+    near_copy_groups,
+    weight_regions,
+)
 from wattshed.llm.shingles import Banding
 from wattshed.operators.frames import literal_rows
 
@@ -63,7 +68,9 @@ def test_groups_against_all_pairs(spark):
     texts = [" ".join(words) for words in corpus + corpus[:3]] + [None, None, "", " "]
     random.Random(0).shuffle(texts)
     counted = list(map(weights, texts))
-    wanted = least_connected(np.array([[weighted_jaccard(a, b) >= 0.8 for a in counted] for b in counted]))
+    wanted = least_connected(
+        np.array([[weighted_jaccard(a, b) >= 0.8 for a in counted] for b in counted])
+    )
     groups = near_copy_groups(documents(spark, texts))
     assert by_id(groups, "group_id") == wanted
     assert by_id(groups, "kept") == [number == root for number, root in enumerate(wanted)]
@@ -78,14 +85,24 @@ def test_one_crowded_bucket_loses_no_link(spark, large_plans, similarity):
     rows = [(node, [0], sorted(members)) for node, members in enumerate(sets)]
     signed = literal_rows(spark, rows, "node bigint, buckets array<bigint>, shingles array<bigint>")
     roots = dict(similar_groups(signed, lambda _: signed.drop("buckets"), similarity).collect())
-    wanted = least_connected(np.array([[len(a & b) / len(a | b) >= similarity for a in sets] for b in sets]))
+    wanted = least_connected(
+        np.array([[len(a & b) / len(a | b) >= similarity for a in sets] for b in sets])
+    )
     assert [roots.get(node, node) for node in range(len(sets))] == wanted
     assert 10 < len(roots) < 240
 
 
 def test_one_row_of_each_group_stays(spark):
     text, other = " ".join(prose(1, 30)), " ".join(prose(2, 30))
-    rows = [(None, text), (5, text), (5, text), (9, text.upper()), (5, other), (None, None), (3, "")]
+    rows = [
+        (None, text),
+        (5, text),
+        (5, text),
+        (9, text.upper()),
+        (5, other),
+        (None, None),
+        (3, ""),
+    ]
     kept = drop_near_copies(with_clashing_columns(with_ids(spark, rows)))
     found = Counter((row.doc_id, row.text) for row in kept.collect())
     assert found == Counter([(5, text), (5, other), (None, None), (3, "")])

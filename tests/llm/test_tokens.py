@@ -30,7 +30,9 @@ REPETITIVE = st.text(alphabet="ab '=l\n0é", max_size=40)
 
 def library_encoding(vocabulary: bpe.Vocabulary) -> tiktoken.Encoding:
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens)}
-    return tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @pytest.fixture(scope="module")
@@ -92,7 +94,9 @@ def test_appends_and_edits_of_stored_rows(spark, vocabulary, expected_ids):
     rows = bpe.reencode(rows, vocabulary, F.concat_ws("", "text", F.lit("l go")))
     rows = bpe.reencode(rows, vocabulary, F.regexp_replace("text", "two", "twenty"))
     wanted = ["we'll go", "l go", "one twenty  l go"]
-    assert {row.text: row.token_ids for row in rows.collect()} == {t: expected_ids(t) for t in wanted}
+    assert {row.text: row.token_ids for row in rows.collect()} == {
+        t: expected_ids(t) for t in wanted
+    }
 
 
 def test_unknown_ids_decode_to_null(spark, vocabulary):
@@ -132,7 +136,9 @@ def test_the_counts_of_the_sample_documents(spark, sample_dir):
 def test_repeated_rows_null_ids_broken_bytes_and_clashing_columns(spark, vocabulary, expected_ids):
     rows = with_ids(spark, [(1, "same"), (1, "same"), (None, "same")])
     # A byte that is no UTF-8 is appended on purpose.
-    rows = rows.withColumn("text", F.expr("text || string(X'FF')")).withColumn("n_tokens", F.lit("x"))
+    rows = rows.withColumn(
+        "text", F.expr("text || string(X'FF')")
+    ).withColumn("n_tokens", F.lit("x"))
     rows = with_clashing_columns(rows)
     counted = token_counts.count_tokens(rows, tokenizer_file("byte_bpe_50k.json"))
     for result in (bpe.round_trip(rows, vocabulary), counted):
@@ -143,7 +149,9 @@ def test_repeated_rows_null_ids_broken_bytes_and_clashing_columns(spark, vocabul
 def test_an_empty_table_stays_empty(spark, vocabulary):
     empty = documents(spark, [])
     assert bpe.round_trip(empty, vocabulary).collect() == []
-    assert token_counts.count_tokens(empty, tokenizer_file(token_counts.TOKENIZER_FILE)).collect() == []
+    assert token_counts.count_tokens(
+        empty, tokenizer_file(token_counts.TOKENIZER_FILE)
+    ).collect() == []
 
 
 def test_a_memo_stays_within_its_bounds():

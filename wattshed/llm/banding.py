@@ -120,7 +120,9 @@ def _pairs_across_groups(prefixes: DataFrame, similarity: float) -> DataFrame:
     # What a node's remaining shingles exceed its own part of the necessary overlap by.
     probes = prefixes.withColumn("spare", F.col("remaining") - overlap * F.col("size"))
     indexed = probes.where(F.col("spare") >= overlap * F.col("size")).selectExpr(
-        "shingle", "node AS other", "root AS other_root", "size AS other_size", "spare AS other_spare"
+        "shingle",
+        "node AS other",
+        *(f"{name} AS other_{name}" for name in ("root", "size", "spare")),
     )
     summaries = indexed.groupBy("shingle", "other_root").agg(
         F.min("other_size").alias("other_size"), F.max("other_spare").alias("other_spare")

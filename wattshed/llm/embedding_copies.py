@@ -50,9 +50,8 @@ def embedding_groups(
     """
     with staging_area() as keep:
         vectors = keep(usable_vectors(rows).drop("norm"))
-        distinct = keep(
-            vectors.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-        )
+        first_id, copies = F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")
+        distinct = keep(vectors.groupBy("vector").agg(first_id, copies))
         findings = keep(_findings(distinct, cosine, sample_rows, block_rows, keep))
         roots = linked_groups(keep(findings.where("vec_id != other").select("vec_id", "other")))
         linked = keep(
@@ -99,7 +98,8 @@ class _Cells:
                 continue
             is_clique = 2 * tree["radius"][node] < reach - 4 * SLACK
             if node or is_clique:
-                balls.append((max(tree["radius"][node], reach / 2 - 2 * SLACK), tree["start"][node]))
+                radius = max(tree["radius"][node], reach / 2 - 2 * SLACK)
+                balls.append((radius, tree["start"][node]))
             if not is_clique:
                 pending.extend(tree["first_child"][node] + np.arange(tree["children"][node]))
         radii, rows = map(np.array, zip(*sorted(balls, reverse=True)))

@@ -74,9 +74,13 @@ TEMPLATES = (
 )
 
 _ENTRIES = """array<struct<
-    label string, base boolean, n_words int,
-    key_words array<struct<word string, offset int>>, rarest array<struct<word string, offset int>>,
-    other_phrases array<string>, weights array<struct<word string, idf double>>, total_idf double>>"""
+    label string,
+    base boolean,
+    n_words int,
+    key_words array<struct<word string, offset int>>,
+    other_phrases array<string>,
+    weights array<struct<word string, idf double>>,
+    total_idf double>>"""
 
 
 def corpus_idf(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> dict[str, float]:
@@ -172,8 +176,8 @@ def _verified(words: Column, entries: Sequence[dict], place: Column) -> Column:
     """The match at a proposed place, or null if a key phrase is missing."""
     entry = literal_value(entries, _ENTRIES)[F.pmod(place, F.lit(len(entries)))]
     start = F.floor(place / len(entries)).cast("int")
-    reach = entry.n_words - 1 + DRIFT_WORDS
-    nearby = F.transform(F.sequence(start - DRIFT_WORDS, start + reach), lambda at: F.get(words, at))
+    reach = F.sequence(start - DRIFT_WORDS, start + entry.n_words - 1 + DRIFT_WORDS)
+    nearby = F.transform(reach, lambda at: F.get(words, at))
     nearby_text = F.concat_ws(" ", F.lit(""), nearby, F.lit(""))
 
     in_place = F.forall(

@@ -91,7 +91,8 @@ def _fingerprints(lines: DataFrame, min_run: int, window: int) -> DataFrame:
     def least(start: Column) -> Column:
         return F.array_min(F.transform(F.sequence(start, start + window - 1), candidate)).at
 
-    selected = F.array_distinct(F.transform(F.sequence(F.lit(0), F.size("hashes") - min_run), least))
+    window_starts = F.sequence(F.lit(0), F.size("hashes") - min_run)
+    selected = F.array_distinct(F.transform(window_starts, least))
     return lines.select(*KEY, F.inline(F.transform(selected, candidate)))
 
 

@@ -168,13 +168,13 @@ def _rank_limits(pending: DataFrame, keep: Callable[[DataFrame], DataFrame]) ->
     the sample ends.
     """
     limits = []
-    earlier = Window.partitionBy("source").orderBy("bin")
+    words_before = F.sum("words").over(Window.partitionBy("source").orderBy("bin")) - F.col("words")
     for shift in range(_RANK_BITS - _HISTOGRAM_BITS, -1, -_HISTOGRAM_BITS):
         binned = pending.withColumn("bin", F.shiftright("rank", shift))
         last_bins = keep(
             binned.groupBy("source", "missing", "bin")
             .agg(*map(F.expr, ("sum(size) AS words", "min(rank) AS low", "max(rank) AS high")))
-            .withColumn("missing", F.col("missing") - (F.sum("words").over(earlier) - F.col("words")))
+            .withColumn("missing", F.col("missing") - words_before)
             .where("missing > 0 AND missing <= words")
         )
         limit = "IF(2 * missing >= words, low + 1, low) AS rank_limit"
@@ -183,5 +183,7 @@ def _rank_limits(pending: DataFrame, keep: Callable[[DataFrame], DataFrame]) ->
         if undecided.isEmpty():
             break
         on = ["source", "bin"]
-        pending = keep(lookup_join(binned.drop("missing"), undecided, on, "inner", nulls_match=True))
+        pending = keep(
+            lookup_join(binned.drop("missing"), undecided, on, "inner", nulls_match=True)
+        )
     return reduce(DataFrame.union, limits)

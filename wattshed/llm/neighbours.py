@@ -84,7 +84,7 @@ def nearest_neighbours(
             return guests.meet(index, partial(_search, space=space, k=k), _FOUND)
 
         at_home = keep(_best(search(asking.withColumn("floor", F.lit(-math.inf))), k))
-        floors = at_home.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+        floors = at_home.where(f"rank = {k}").selectExpr("query_id AS vec_id", "score AS floor")
         bounded = asking.join(floors, "vec_id", "left").fillna(-math.inf, ["floor"])
         abroad = search(keep(_further_visits(bounded, indexed, space)))
         return materialize(_best(at_home.drop("rank").unionByName(abroad), k))
@@ -100,8 +100,8 @@ def chi_square_quantile(probability: float, freedom: int) -> float:
     """The value that a chi-square variable stays below with the given probability."""
 
     def below(value: float) -> float:
-        powers = (freedom / 2 + term for term in range(int(value) + 60))
-        return sum(math.exp(p * math.log(value / 2) - value / 2 - math.lgamma(p + 1)) for p in powers)
+        half, powers = value / 2, (freedom / 2 + term for term in range(int(value) + 60))
+        return sum(math.exp(p * math.log(half) - half - math.lgamma(p + 1)) for p in powers)
 
     low, high = 0.0, 10.0 * freedom + 100
     while high - low > 1e-9:
@@ -145,7 +145,9 @@ class _KdTree:
         levels, nodes = [], [points]
         while len(nodes) < leaves:
             axes = [node.var(axis=0).argmax() if len(node) else 0 for node in nodes]
-            cuts = [np.median(node[:, axis]) if len(node) else 0.0 for node, axis in zip(nodes, axes)]
+            cuts = [
+                np.median(node[:, axis]) if len(node) else 0.0 for node, axis in zip(nodes, axes)
+            ]
             levels.append((np.array(axes), np.array(cuts)))
             nodes = [
                 node[(node[:, axis] > cut) == side]
@@ -223,7 +225,8 @@ def _search(queries: Arrays, index: Arrays, space: _Projection, k: int) -> Array
             asking = due[goes_on]
             start, end = index["edges"][leaf : leaf + 2]
             least = floor[goes_on] - _SLACK * space.longest * queries["norm"][asking]
-            i, j = np.nonzero(queries["vector"][asking] @ index["vector"][start:end].T >= least[:, None])
+            products = queries["vector"][asking] @ index["vector"][start:end].T
+            i, j = np.nonzero(products >= least[:, None])
             i, j = asking[i], start + j
             is_other = queries["vec_id"][i] != index["vec_id"][j]
             if is_other.any():
@@ -236,7 +239,11 @@ def _search(queries: Arrays, index: Arrays, space: _Projection, k: int) -> Array
 
 
 def _offer(
-    scores: np.ndarray, ids: np.ndarray, rows: np.ndarray, new_scores: np.ndarray, new_ids: np.ndarray
+    scores: np.ndarray,
+    ids: np.ndarray,
+    rows: np.ndarray,
+    new_scores: np.ndarray,
+    new_ids: np.ndarray,
 ) -> None:
     """Merge new candidates into the sorted best ``scores`` and ``ids`` of their rows."""
     k, touched = scores.shape[1], np.unique(rows)

@@ -41,9 +41,8 @@ class MergeCounter:
         self._word_end = model.get("end_of_word_suffix") or ""
         specials = sorted((token["content"] for token in settings["added_tokens"]), key=len)
         self._special = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)")
-        rules = Tokenizer.from_str(
-            json.dumps(settings | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []})
-        )
+        without_tokens = {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
+        rules = Tokenizer.from_str(json.dumps(settings | without_tokens))
         self._normalize = rules.normalizer.normalize_str if rules.normalizer else str
         self._split = rules.pre_tokenizer.pre_tokenize_str
         self._drops_spaces = self._words("a b\t\n\v\f\r c") == ["a", "b", "c"]

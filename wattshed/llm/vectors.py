@@ -91,20 +91,20 @@ class Blocks:
     def of(
         cls, rows: DataFrame, block_rows: int, build: Callable[[Arrays], Arrays] = dict
     ) -> "Blocks":
-        """Deal the stored rows of each ``cell`` out by ``vec_id``, and ``build`` each block once."""
+        """Deal the stored rows of each ``cell`` out by ``vec_id``, and ``build`` each block."""
         sizes = dict(rows.groupBy("cell").count().collect())
         cells = range(max(sizes, default=0) + 1)
         per_cell = [math.ceil(sizes.get(cell, 0) / block_rows) for cell in cells]
 
         def pack(table: pa.Table) -> pa.Table:
             content = table.drop_columns(["cell", "part"]).sort_by("vec_id")
-            arrays = {name: _as_array(content[name].combine_chunks()) for name in content.schema.names}
-            np.savez(buffer := io.BytesIO(), **build(arrays))
+            arrays = (_as_array(column.combine_chunks()) for column in content.columns)
+            np.savez(buffer := io.BytesIO(), **build(dict(zip(content.column_names, arrays))))
             return table.select(["cell", "part"])[:1].append_column("block", [[buffer.getvalue()]])
 
         dealt = rows.withColumn("part", F.pmod(F.hash("vec_id", "cell"), _count_in_cell(per_cell)))
-        packed = dealt.groupBy("cell", "part").applyInArrow(pack, "cell int, part int, block binary")
-        return cls(packed, per_cell)
+        blocks = dealt.groupBy("cell", "part")
+        return cls(blocks.applyInArrow(pack, "cell int, part int, block binary"), per_cell)
 
     def meet(
         self, hosts: "Blocks", work: Callable[[Arrays, Arrays], Arrays], returns: str
