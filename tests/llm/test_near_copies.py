@@ -1,6 +1,7 @@
 """Near-duplicate groups equal those that comparing all pairs of texts gives."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -28,7 +29,7 @@ from wattshed.operators.frames import literal_rows
 
 
 def weights(text):
-    words = (text or "").lower().split()
+    words = re.findall("[a-z0-9]+", (text or "").lower()) or (text or "").split()
     return Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words))))
 
 
@@ -66,6 +67,7 @@ def test_groups_against_all_pairs(spark):
         *[["Short", "text"], ["short", " TEXT"], ["short"], ["spam"] * 100, ["spam"] * 10],
     ]
     texts = [" ".join(words) for words in corpus + corpus[:3]] + [None, None, "", " "]
+    texts += ["!! ".join(base).upper(), "* * *", "*  *\n*", "# #"]
     random.Random(0).shuffle(texts)
     counted = list(map(weights, texts))
     wanted = least_connected(

@@ -8,6 +8,7 @@ their weighted Jaccard similarity, at a cost of words + k log k instead of words
 """
 
 import math
+import string
 from itertools import count
 
 import numpy as np
@@ -44,11 +45,13 @@ _DARTS_IN_CELL = np.searchsorted(
     (np.arange(1 << 16) + 0.5) / (1 << 16),
 ).astype(np.int8)
 _NO_DART = np.iinfo(np.uint64).max
+_PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
 def weight_regions(text: str) -> np.ndarray:
     """One hash per unit of weight: a shingle that occurs three times owns three regions."""
-    shingles, weights = np.unique(shingle_hashes(words_of(text)), return_counts=True)
+    words = text.lower().encode().translate(_PUNCTUATION_TO_SPACE).split() or words_of(text)
+    shingles, weights = np.unique(shingle_hashes(words), return_counts=True)
     return scramble(np.repeat(shingles, weights) + numbers_within(weights).astype(np.uint64))
 
 
@@ -73,11 +76,12 @@ def near_copy_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     """One row per document: its key, ``doc_id``, ``group_id``, ``group_size`` and ``kept``.
 
     Texts are linked if their signatures collide and the exact weighted Jaccard similarity of the
-    whole texts is at least ``similarity``; case and spacing do not count. A group is all that links
-    connect. Its first document is kept and gives it its id. Equal texts are compared only once.
+    whole texts is at least ``similarity``. A group is all that links connect. Its first document
+    is kept and gives it its id. Equal texts are compared only once.
 
-    A text of one to four words is a single shingle. A null text, or one without words, resembles
-    nothing. Repeated rows are one document, and ``n_rows`` counts them.
+    Case and spacing do not count, nor does ASCII punctuation unless a text has nothing else. A
+    text of one to four words is a single shingle. A null, empty or blank text resembles nothing.
+    Repeated rows are one document, and ``n_rows`` counts them. An empty table gives no rows.
     """
     banding = Banding.tuned(similarity, RECALL)
 
