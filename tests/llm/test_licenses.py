@@ -1,4 +1,7 @@
-"""The indexed licence scan finds what trying every phrase at every word finds."""
+"""The indexed licence scan finds what trying every phrase at every word finds.
+
+The notices in these texts are made up for the tests.
+"""
 
 import random
 import re

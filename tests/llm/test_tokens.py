@@ -1,7 +1,9 @@
 """Encoding and counting agree with the libraries that the vocabularies were published for."""
 
 import hashlib
+import random
 import struct
+from pathlib import Path
 
 import pytest
 import tiktoken
@@ -124,6 +126,17 @@ def test_odd_texts_are_counted_like_the_library(spark, file):
     assert by_id(counted, "n_tokens") == wanted
 
 
+def test_random_characters_are_counted_like_the_library():
+    definition = Path(tokenizer_file(token_counts.TOKENIZER_FILE)).read_text(encoding="utf-8")
+    counter, library = token_counts.MergeCounter(definition), Tokenizer.from_str(definition)
+    chance = random.Random(0)
+    common = [*"  \n\v\x1c\x85'sSΣİe1.<\u0301\u0338\u2003", "'ll", "<|endoftext|>", "aaaa"]
+    for _ in range(3000):
+        rare = [chr(chance.randrange(0xD800)), chr(chance.randrange(0xE000, 0x20000))]
+        text = "".join(chance.choices(common + 3 * rare, k=12))
+        assert counter.count(text.encode()) == len(library.encode(text, add_special_tokens=False))
+
+
 def test_the_counts_of_the_sample_documents(spark, sample_dir):
     library = Tokenizer.from_file(tokenizer_file(token_counts.TOKENIZER_FILE))
     wanted = set()

@@ -1,7 +1,7 @@
 """What the text operators agree on about a table of documents.
 
-They read ``doc_id`` and ``text``, and carry all other columns along untouched. A column that has
-the name of one of their results is replaced by it.
+They read ``doc_id`` and the whole ``text``, however long, and carry all other columns along
+untouched, null or not. A column that has the name of one of their results is replaced by it.
 
 A document is an id together with a text. Rows that repeat both are the same document and get the
 same result. Documents are ordered by id, null last, and those that share an id by a hash of their

@@ -108,6 +108,7 @@ def identify_languages(
     in ``lang_pred``, the learned language for which that share is greatest. Ties go to the more
     frequent language. A null text, a text without a letter and any text under a model without
     languages are ``und`` with score 0. Every row is judged on its own, without a shuffle.
+    An empty table stays empty, and other columns stay unless a result has their name.
     """
     labeller = WorkerCopy(
         docs.sparkSession, _Labeller, list(model.languages), model.counts, switch_penalty

@@ -104,6 +104,7 @@ def scan_licenses(
     and ``base``, and a ``score``: the share by IDF of the template's words that stand there.
     Matches may overlap. A null or empty text has no words and no matches. Every row is scanned on
     its own, repeated or not. Passing the ``idf`` of an earlier :func:`corpus_idf` saves a pass.
+    An empty table stays empty, and other columns stay unless a result has their name.
     """
     idf = idf or corpus_idf(docs, templates)
     entries = [_index_entry(template, idf) for template in templates]

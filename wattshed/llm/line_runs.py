@@ -35,6 +35,8 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
     Lines are compared without the white space around them. Blank lines neither count nor break a
     run, and go only from inside one. All rows stay, even if no line of theirs does. A null or
     empty text is unchanged. Repeated rows are one document and do not delete each other's lines.
+    Null ids come last, and a very long text is read whole.
+    An empty table stays empty, and other columns stay unless a result has their name.
     """
     if min_run < 1:
         raise ValueError("min_run must be at least 1")

@@ -63,7 +63,9 @@ def mix_sources(
     0. The greater it is, the likelier the document is sampled. The same seed gives the same mix.
 
     Null is a source like any other, and one without a positive weight has target 0. A null or
-    empty text has size 0 and no copy. Repeated rows each count, and are sampled together.
+    empty text has size 0 and no copy. Repeated rows each count, and are sampled together, as
+    are any that tie in rank. A null id is an id like any other, and no text is ever cut.
+    An empty table stays empty, and other columns stay unless a result has their name.
     """
     if budget < 0 or max_copies < 1:
         raise ValueError("budget must not be negative, and max_copies must be at least 1")

@@ -122,7 +122,8 @@ def near_copy_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
 def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row of ``docs`` for each of the :func:`near_copy_groups`: that of its first document.
 
-    If that document has several rows, a hash of all their columns chooses one.
+    That is the least id, null last. If the document has several rows, a hash of all their columns
+    chooses one. All columns stay as they are, whatever their names.
     """
     kept = near_copy_groups(docs, similarity).where("kept")
     once, repeated = (kept.where(test).select(*KEY) for test in ("n_rows = 1", "n_rows > 1"))

@@ -95,6 +95,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     A null or empty text has 0. The string of a special token counts as one token. Every row is
     counted on its own, repeated or not; equal ranks merge from the left.
+    An empty table stays empty, and other columns stay unless a result has their name.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     counter = WorkerCopy(docs.sparkSession, MergeCounter, definition)
