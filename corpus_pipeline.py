@@ -1,8 +1,9 @@
 """From raw documents to training tokens.
 
 Each stage takes what the one before it kept, and is written as Parquet to the cluster's shared
-folder before the next one starts. All but the last return the columns that they were given. An
-empty table stays empty; the operators say what becomes of nulls, ties and repeated rows.
+folder before the next one starts. All but the last return the columns that they were given,
+whatever their names. Texts are read whole however long, and an empty table stays empty. Where one
+of several equals must stay, it is the one with the least id; null ids come last.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the texts that are null, have no letter, or have too little of any labelled language.
 
     The languages are learned from the documents' own labels. Without any label there is nothing
-    to judge by, and every text with a letter stays.
+    to judge by, and every text with a letter stays. Repeated rows stay or go together.
     """
     model = fit_languages(docs)
     if not model.languages:
@@ -37,7 +38,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later runs of repeated lines, and drop the documents that this leaves without a word.
 
-    ``n_chars`` is measured anew where the text changed.
+    ``n_chars`` is measured anew where the text changed. Texts that came null or empty stay so, and
+    repeated rows do not delete each other's lines.
     """
     others = F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != "text"))
     cleaned = remove_repeated_lines(docs.select("doc_id", "text", others.alias("given")))
@@ -50,18 +52,27 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    Repeated rows become one. Null and empty texts are copies of nothing, and stay.
+    """
     return drop_near_copies(docs)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mix of sources takes it: never, once or twice."""
+    """Give each document as often as the mix of sources takes it: never, once or twice.
+
+    Null is a source of its own. Null and empty texts are not taken; repeated rows each count.
+    """
     mixed = mix_sources(_shielded(docs, "doc_id", "text", "source"), cyclic_weights(docs))
     return repeat_copies(mixed).select("given.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, and note whether decoding them gives the text back."""
+    """Replace each text by its token ids, and note whether decoding them gives the text back.
+
+    Every copy is encoded. A null or empty text has no ids. A result replaces a column of its name.
+    """
     encoded = bpe.round_trip(docs, bpe.Vocabulary.read(tokenizer_file(bpe.RANK_FILE)))
     intact = F.col("decoded_sha256") == F.sha2(F.coalesce("text", F.lit("")), 256)
     return encoded.withColumn("decodes_to_text", intact).drop("text")
