@@ -24,6 +24,10 @@ HORIZON_MONTHS = 12
 
 # A class of momentum starts out as so many examples in which the pace simply held.
 _PRIOR_EXAMPLES = 5
+# Markets mature, so an example weighs so many times less than one from the year after it.
+_YEARLY_DECAY = 4
+# The weight of the newest examples. Weights are whole numbers, and none is less than 1.
+_FULL_WEIGHT = 4096
 
 _RETIREMENT_FEATURES = ("log_fall_rate", "log_rise_rate", "log_size")
 # A standard normal prior on each weight keeps the fit defined on the shortest history.
@@ -86,16 +90,15 @@ def renewable_histories(observations: DataFrame, origin: date) -> DataFrame:
 def renewable_forecasts(histories: DataFrame) -> DataFrame:
     """Extend each code's pace by the factor that codes of the same momentum went on to reach."""
     reached = f"greatest(0, least((outcome - base) / (pace * {HORIZON_MONTHS}), 4))"
+    weight = f"greatest(1, bigint({_FULL_WEIGHT} / pow({_YEARLY_DECAY}, years_back - 1)))"
+    examples = f"sum({weight}) / {_FULL_WEIGHT}"
     # In hundredths, a class has at most 401 distinct values, so its exact median stays small.
+    median = f"percentile(rint({reached} * 100), 0.5, {weight}) / 100"
+    factor = f"({median} * {examples} + {_PRIOR_EXAMPLES}) / ({examples} + {_PRIOR_EXAMPLES})"
     factors = (
         histories.where("years_back > 0 AND outcome IS NOT NULL AND pace > 0")
         .groupBy("momentum")
-        .agg(
-            F.expr(
-                f"(median(rint({reached} * 100)) / 100 * count(*) + {_PRIOR_EXAMPLES})"
-                f" / (count(*) + {_PRIOR_EXAMPLES}) AS factor"
-            )
-        )
+        .agg(F.expr(factor).alias("factor"))
     )
     return (
         histories.where("years_back = 0")
