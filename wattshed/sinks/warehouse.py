@@ -269,7 +269,8 @@ class Table:
         return reader.parquet(*locations).drop(_LOAD_COLUMN)
 
     def _register(self, schema: StructType) -> None:
-        """Bring the catalog up to date."""
+        """Bring the catalog up to date, under the declared schema if there is one."""
+        schema = StructType.fromDDL(self._schema) if self._schema else schema
         self._warehouse.create_namespace()
         name, location = self.qualified_name, self._folder.location
         folders = self._current_folders()
