@@ -1,5 +1,6 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,10 @@ _SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A task that writes a few month partitions need not sort its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # One job has more code-generated stages than the 100 that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Loads have a marker of their own.
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -24,6 +29,15 @@ _LOCAL_DISK_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
+_LOCAL_JVM_SETTINGS = {
+    # Batch jobs want throughput rather than short pauses. And without its native library, Hadoop
+    # starts a process for every local file that it creates.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC"
+    + (" -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""),
+    # Otherwise every stream gets a class loader of its own and compiles all its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and parallelism are left to ``spark-submit``."""
@@ -34,4 +48,6 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a single-machine session with one shuffle partition per core."""
     sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
-    return build_session({**sizing, **_LOCAL_DISK_SETTINGS, **(settings or {})})
+    return build_session(
+        {**sizing, **_LOCAL_DISK_SETTINGS, **_LOCAL_JVM_SETTINGS, **(settings or {})}
+    )
