@@ -9,12 +9,12 @@ Each operator is one pass over the rows, without a shuffle. Only the vocabulary
 """
 
 import base64
-import hashlib
 import math
 from array import array
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from hashlib import sha256
 from os.path import commonprefix
 from pathlib import Path
 
@@ -27,8 +27,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
-from wattshed.llm.documents import read_documents, whole_text
-from wattshed.llm.workers import WordMemo, WorkerCopy, column_function, in_slices, tokenizer_file
+from wattshed.llm.documents import packed, read_documents, unpacked, whole_text
+from wattshed.llm.workers import (
+    WordMemo,
+    WorkerCopy,
+    column_function,
+    slice_function,
+    tokenizer_file,
+)
 from wattshed.operators.frames import evaluate_once
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -193,40 +199,37 @@ def reencode(encoded: DataFrame, vocabulary: Vocabulary, new_text: Column) -> Da
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the bytes ``decoded`` from ``token_ids``; null if they are null or any id is unknown."""
-    tokens = WorkerCopy(encoded.sparkSession, pa.array, list(vocabulary.tokens), pa.binary())
-
-    def joined(lists: pa.Array) -> pa.Array:
-        ids, texts = lists.flatten(), tokens.get()
-        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(texts))), ids, None)
-        offsets = np.append(0, lists.value_lengths().fill_null(0)).cumsum()
-        parts = pa.ListArray.from_arrays(offsets, texts.take(known), mask=lists.is_null())
-        return pc.binary_join(parts, b"")
-
-    @F.arrow_udf("binary")
-    def token_bytes(lists: pa.Array) -> pa.Array:
-        return pa.chunked_array(map(joined, in_slices(lists)), pa.binary()).combine_chunks()
-
-    return encoded.withColumn("decoded", token_bytes("token_ids"))
+    return encoded.withColumn(
+        "decoded", slice_function(_decoder(encoded, vocabulary), "binary")(F.col("token_ids"))
+    )
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Encode and decode: add ``token_ids``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``.
 
     The ids are hashed as little-endian 32-bit integers. The digests let a reader of stored tokens
-    prove that they are complete and spell the text.
+    prove that they are complete and spell the text. This does the work of :func:`encode` and
+    :func:`decode` in one Python worker per task instead of two.
     """
-
-    @F.arrow_udf("string")
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        rows = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in rows], pa.string())
-
-    digests = {
-        "n_tokens": F.size("token_ids").cast("bigint"),
-        "ids_sha256": ids_digest("token_ids"),
-        "decoded_sha256": F.sha2("decoded", 256),
-    }
-    return decode(encode(docs, vocabulary), vocabulary).withColumns(digests).drop("decoded")
+    encoder, decoder = _encoder(docs, vocabulary), _decoder(docs, vocabulary)
+
+    def there_and_back(texts: pa.Array) -> list[tuple]:
+        lists = list(map(encoder.get().encode, texts.to_pylist()))
+        decoded = decoder(pa.array(lists, pa.list_(pa.int32()))).to_pylist()
+        return [
+            (ids, sha256(ids.astype("<u4")).hexdigest(), sha256(text).hexdigest())
+            for ids, text in zip(lists, decoded)
+        ]
+
+    travel = slice_function(there_and_back, "ids array<int>, of_ids string, of_bytes string")
+    trip = F.col("trip")
+    return unpacked(
+        evaluate_once(packed(docs), "trip", travel(whole_text("row.text"))),
+        token_ids=trip.ids,
+        n_tokens=F.size(trip.ids).cast("bigint"),
+        ids_sha256=trip.of_ids,
+        decoded_sha256=trip.of_bytes,
+    )
 
 
 def document_token_digests(
@@ -242,6 +245,20 @@ def _encoder(rows: DataFrame, vocabulary: Vocabulary) -> WorkerCopy[PrefixEncode
     return WorkerCopy(rows.sparkSession, PrefixEncoder, list(vocabulary.tokens), vocabulary.pattern)
 
 
+def _decoder(rows: DataFrame, vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    """A function from lists of ids to their bytes."""
+    tokens = WorkerCopy(rows.sparkSession, pa.array, list(vocabulary.tokens), pa.binary())
+
+    def spell(lists: pa.Array) -> pa.Array:
+        ids, texts = lists.flatten(), tokens.get()
+        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(texts))), ids, None)
+        offsets = np.append(0, lists.value_lengths().fill_null(0)).cumsum()
+        parts = pa.ListArray.from_arrays(offsets, texts.take(known), mask=lists.is_null())
+        return pc.binary_join(parts, b"")
+
+    return spell
+
+
 def _with_table(
     rows: DataFrame, vocabulary: Vocabulary, old: Column, table: Column, new: Column
 ) -> DataFrame:

@@ -7,17 +7,15 @@ component, and those of another length than most have.
 
 import io
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
-from wattshed.llm.workers import in_slices
+from wattshed.llm.workers import slice_function
 from wattshed.operators.frames import literal_value
 
 # Named arrays, such as the columns of some rows or the index that was built from them.
@@ -69,15 +67,10 @@ def paired_dots(one: np.ndarray, i: np.ndarray, other: np.ndarray, j: np.ndarray
 
 def array_function(function: Callable[..., Sequence], returns: str) -> Callable[..., Column]:
     """Turn a function of NumPy arrays, with one result per row, into a function of columns."""
-    spark_type = DataType.fromDDL(returns)
-    arrow_type = to_arrow_type(spark_type)
-
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for rows in in_slices(batch, _ROWS_AT_A_TIME):
-                yield pa.array(list(function(*map(_as_array, rows.flatten()))), arrow_type)
-
-    return lambda *columns: F.arrow_udf(apply, spark_type)(F.struct(*columns))
+    apply = slice_function(
+        lambda rows: function(*map(_as_array, rows.flatten())), returns, _ROWS_AT_A_TIME
+    )
+    return lambda *columns: apply(F.struct(*columns))
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """Running small Python helpers inside Spark tasks, with bounded memory."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any, Generic, TypeVar
 
 import pyarrow as pa
@@ -13,24 +13,29 @@ from pyspark.sql.types import DataType
 T = TypeVar("T")
 
 
-def in_slices(batch: pa.Array, rows: int = 128) -> Iterator[pa.Array]:
-    """An Arrow batch a few rows at a time, so that working copies stay small."""
-    return (batch.slice(start, rows) for start in range(0, len(batch), rows))
+def slice_function(
+    function: Callable[[pa.Array], Sequence | pa.Array], returns: str, rows: int = 128
+) -> Callable[[Column], Column]:
+    """Turn a function of an Arrow array into a function of a column.
 
-
-def column_function(function: Callable[[Any], Any], returns: str) -> Callable[[Column], Column]:
-    """Turn a function of one value into a function of a column, fed in Arrow batches."""
+    It is given a few ``rows`` of each batch at a time, so that its working copies stay small.
+    """
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for values in in_slices(batch):
-                yield pa.array([function(value) for value in values.to_pylist()], arrow_type)
+            for start in range(0, len(batch), rows):
+                yield pa.array(function(batch.slice(start, rows)), arrow_type)
 
     return F.arrow_udf(apply, spark_type)
 
 
+def column_function(function: Callable[[Any], Any], returns: str) -> Callable[[Column], Column]:
+    """Turn a function of one value into a function of a column, fed in Arrow batches."""
+    return slice_function(lambda values: list(map(function, values.to_pylist())), returns)
+
+
 class WorkerCopy(Generic[T]):
     """An object that each Python worker builds from broadcast data and keeps between tasks."""
 
