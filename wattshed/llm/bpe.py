@@ -10,10 +10,11 @@ Each operator is one pass over the rows, without a shuffle. Only the vocabulary
 
 import base64
 import math
+import re
 from array import array
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from hashlib import sha256
 from os.path import commonprefix
 from pathlib import Path
@@ -43,7 +44,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _REMEMBERED_PIECES = 340_000
-_REMEMBERED_PAIRS = 170_000
+_REMEMBERED_PAIRS = 600_000
 
 
 @dataclass(frozen=True)
@@ -70,10 +71,11 @@ def _splitter(pattern: str) -> Callable[[str], list[str]]:
     everything = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
     ours = "".join(regex.findall(alphanumeric, everything))
     too_new = frozenset(normalizers.Replace(Regex(alphanumeric), "").normalize_str(ours))
+    late_character = re.compile(f"[{min(too_new, default=chr(0x10FFFF))}-\U0010ffff]")
     masks = dict.fromkeys(map(ord, too_new), "\uffff")
 
     def split(text: str) -> list[str]:
-        if text.isascii() or too_new.isdisjoint(text):
+        if text.isascii() or not late_character.search(text) or too_new.isdisjoint(text):
             return pieces.findall(text, concurrent=False)
         return [text[slice(*match.span())] for match in pieces.finditer(text.translate(masks))]
 
@@ -99,10 +101,10 @@ class PrefixEncoder:
                 self._halves[token] = self._last_merge(text, ranks)
                 self._merged[self._halves[token]] = token
         self._matcher.make_automaton()
-        self._fits = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
-        self._piece_ids = WordMemo(
-            lambda piece: self.ids(self.extend([], piece.encode())).tobytes(), _REMEMBERED_PIECES
-        )
+        # By token: whether it stays apart from each token that has been seen before it.
+        self._fits: dict[int, dict[int, bool]] = defaultdict(dict)
+        self._known_pairs = 0
+        self._piece_ids = WordMemo(self._encode_piece, _REMEMBERED_PIECES)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
@@ -116,7 +118,11 @@ class PrefixEncoder:
         for end, token in matches:
             if end == filled:
                 before = end - lengths[token]
-                if before < 0 or fits(table[before], token):
+                try:
+                    is_valid = before < 0 or fits[token][table[before]]
+                except KeyError:
+                    is_valid = self._learn_pair(table[before], token)
+                if is_valid:
                     table.append(token)
                     filled += 1
         return table
@@ -144,6 +150,15 @@ class PrefixEncoder:
         found.reverse()
         return found
 
+    def _encode_piece(self, piece: str) -> bytes:
+        return self.ids(self.extend([], piece.encode())).tobytes()
+
+    def _learn_pair(self, left: int, right: int) -> bool:
+        self._known_pairs += 1
+        if self._known_pairs % _REMEMBERED_PAIRS == 0:
+            self._fits.clear()
+        return self._fits[right].setdefault(left, self._stay_apart(left, right))
+
     def _last_merge(self, text: bytes, ranks: dict[bytes, int]) -> tuple[int, int]:
         """The two earlier tokens that merging turns ``text`` into just before it joins them."""
         for cut in range(1, len(text)):

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 from typing import Any, Generic, TypeVar
 
 import pyarrow as pa
@@ -52,23 +53,36 @@ class WorkerCopy(Generic[T]):
 
 
 class WordMemo(dict):
-    """Remembers a function's results for short words, and starts afresh when it is full."""
+    """Remembers a function's results for at most ``capacity`` short words.
+
+    Frequent words tend to come first, so a full memo forgets only its newest eighth. Now and then
+    it starts afresh, in case the corpus has moved on to other words.
+    """
 
     LONGEST_WORD = 64
+    _TRIMS_PER_FRESH_START = 64
 
     def __init__(self, compute: Callable[[Any], Any], capacity: int):
         super().__init__()
         self._compute = compute
         self._capacity = capacity
+        self._trims = 0
 
     def __missing__(self, word):
         result = self._compute(word)
         if len(word) <= self.LONGEST_WORD:
             if len(self) >= self._capacity:
-                self.clear()
+                self._trim()
             self[word] = result
         return result
 
+    def _trim(self) -> None:
+        self._trims += 1
+        count = len(self) * 7 // 8 if self._trims % self._TRIMS_PER_FRESH_START else 0
+        words, results = list(islice(self, count)), list(islice(self.values(), count))
+        self.clear()
+        self.update(zip(words, results))
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one in ``TOKENIZER_DIR``."""
