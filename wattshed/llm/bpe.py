@@ -189,7 +189,9 @@ class PrefixEncoder:
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, however long. There are no special tokens.
 
-    A null or empty text has no ids. Every row is encoded on its own, repeated or not.
+    A null or empty text has no ids, and equal ranks merge from the left. Every row is encoded on
+    its own, repeated or not. An empty table stays empty, and other columns stay unless a result
+    has their name.
     """
     encoder = _encoder(docs, vocabulary)
     ids = column_function(lambda text: encoder.get().encode(text), "array<int>")
