@@ -2,13 +2,13 @@
 
 Each member of a bucket is first verified against one hub, the member that collides most often.
 That settles a group of near copies in linear work, however large it is. A bucket whose members
-then still lie in several groups is finished exactly, by prefix filtering (Xiao et al., 2008)
-between those groups. So no similar pair that shares a bucket stays unconnected.
+then still lie in several groups is finished exactly, by prefix and bitmap filters (Xiao et al.,
+2008; Sandes et al., 2020) between those groups. No similar pair in a bucket stays unconnected.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshed.llm.groups import linked_groups
@@ -16,8 +16,12 @@ from wattshed.llm.occurrences import sharing
 from wattshed.operators.joins import lookup_join
 from wattshed.operators.staging import staging_area
 
+Keep = Callable[[DataFrame], DataFrame]
+
 # Keeps floating-point error from pruning a pair that is exactly at the threshold.
 _LENIENCE = 1 - 1e-9
+# A bitmap has so many words of 64 bits.
+_BITMAP_WORDS = 8
 
 
 def similar_groups(
@@ -33,41 +37,37 @@ def similar_groups(
         with staging_area() as keep_briefly:
             nodes = keep_briefly(signed.select("node", "buckets").distinct())
             entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-            members = keep(sharing(entries, "bucket"))
-        colliding = keep(members.groupBy("node").agg(F.sum(F.col("count") - 1).alias("collisions")))
-        sets = keep(shingles_of(colliding.select("node")))
-
-        hubs = (
-            members.join(colliding, "node")
-            .groupBy("bucket")
-            .agg(F.max(F.struct("collisions", "node")).node.alias("other"))
-        )
+            # A node has one row per band at most, which bounds this window.
+            collisions = F.sum(F.col("count") - 1).over(Window.partitionBy("node"))
+            members = keep(sharing(entries, "bucket").withColumn("collisions", collisions))
+        sets = keep(shingles_of(members.select("node").distinct()))
+
+        hub = F.max(F.struct("collisions", "node")).node
+        hubs = members.groupBy("bucket").agg(hub.alias("other"))
         spokes = keep(lookup_join(members, hubs, ["bucket"], "inner").where("node != other"))
-        groups = linked_groups(keep(_verified(spokes, sets, similarity)))
+        groups = linked_groups(_verified(spokes, sets, similarity, keep))
 
         unsettled = keep(_in_divided_buckets(spokes, groups, keep))
         if unsettled.isEmpty():
             return groups
         prefixes = keep(_prefixes(keep(sets.join(unsettled, "node")), similarity))
-        bridges = keep(_verified(_pairs_across_groups(prefixes, similarity), sets, similarity))
+        bridges = _verified(_pairs_across_groups(prefixes, similarity), sets, similarity, keep)
         return groups if bridges.isEmpty() else linked_groups(groups.union(bridges))
 
 
-def _verified(candidates: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def _verified(candidates: DataFrame, sets: DataFrame, similarity: float, keep: Keep) -> DataFrame:
     """The distinct pairs of ``node`` and ``other`` that are similar enough."""
-    pairs = candidates.select("node", "other").distinct().join(sets, "node")
+    pairs = keep(candidates.select("node", "other").distinct())
     others = sets.selectExpr("node AS other", "shingles AS other_shingles")
     common = F.size(F.array_intersect("shingles", "other_shingles"))
     sizes = F.size("shingles"), F.size("other_shingles")
     may_be_similar = F.least(*sizes) / F.greatest(*sizes) >= similarity
     is_similar = F.exists(F.array(common), lambda both: both / (sum(sizes) - both) >= similarity)
-    compared = lookup_join(pairs, others, ["other"], "inner")
-    return compared.where(may_be_similar & is_similar).select("node", "other")
+    compared = lookup_join(pairs, others, ["other"], "inner").join(sets, "node")
+    return keep(compared.where(may_be_similar & is_similar).select("node", "other"))
 
 
-def _in_divided_buckets(
-    spokes: DataFrame, groups: DataFrame, keep: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _in_divided_buckets(spokes: DataFrame, groups: DataFrame, keep: Keep) -> DataFrame:
     """The ``node`` and ``root`` of spokes that share a bucket with a spoke of another group."""
     placed = keep(
         spokes.where("count > 2")
@@ -92,20 +92,29 @@ def _prefixes(sets: DataFrame, similarity: float) -> DataFrame:
     """Each shingle that can be the rarest one which a node shares with a match in another group.
 
     ``remaining`` is the most that the two can then have in common. A node that has too much
-    content of its own has no such shingle, however common the rest of it is.
+    content of its own has no such shingle, however common the rest of it is. Each shingle that
+    other groups have too flips one bit of the node's ``bitmap``.
     """
     shingles = sets.select(
         "node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
     )
+    flips = (
+        f"bit_xor(IF(pmod(shingle >> 6, {_BITMAP_WORDS}) = {word}, 1L << int(shingle & 63), 0))"
+        for word in range(_BITMAP_WORDS)
+    )
     rarest_first = (
         lookup_join(shingles, _across_groups(shingles, "shingle"), ["shingle"], "inner")
         .groupBy("node", "root", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).shingle.alias("shared"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "shingle"))).shingle.alias("shared"),
+            F.count("*").alias("n_shared"),
+            F.array(*map(F.expr, flips)).alias("bitmap"),
+        )
     )
     return (
-        rarest_first.withColumn("n_shared", F.size("shared"))
-        .select("node", "root", "size", "n_shared", F.posexplode("shared").alias("at", "shingle"))
-        .selectExpr("node", "root", "size", "shingle", "n_shared - at AS remaining")
+        rarest_first.select("*", F.posexplode("shared").alias("at", "shingle"))
+        .withColumn("remaining", F.col("n_shared") - F.col("at"))
+        .drop("shared", "at")
         .where(F.col("remaining") >= F.col("size") * similarity * _LENIENCE)
     )
 
@@ -117,25 +126,37 @@ def _pairs_across_groups(prefixes: DataFrame, similarity: float) -> DataFrame:
     the members of its own group, nor to those of a group in which none can reach the overlap.
     """
     overlap = similarity / (1 + similarity) * _LENIENCE
-    # What a node's remaining shingles exceed its own part of the necessary overlap by.
-    probes = prefixes.withColumn("spare", F.col("remaining") - overlap * F.col("size"))
-    indexed = probes.where(F.col("spare") >= overlap * F.col("size")).selectExpr(
-        "shingle",
-        "node AS other",
-        *(f"{name} AS other_{name}" for name in ("root", "size", "spare")),
+    # A node's part of what a pair must have in common is ``overlap`` times its size. ``spare`` is
+    # by how much it can exceed that, and ``leeway`` in how many shared shingles it may yet differ.
+    size = F.col("size")
+    probes = prefixes.withColumns(
+        {
+            "spare": F.col("remaining") - overlap * size,
+            "leeway": F.col("n_shared") - 2 * overlap * size,
+        }
+    )
+    bounds = ("size", "spare", "leeway", "bitmap")
+    indexed = probes.where(F.col("spare") >= overlap * size).selectExpr(
+        "shingle", "node AS other", *(f"{name} AS other_{name}" for name in ("root", *bounds))
     )
+    only_bitmap = F.array(*(F.max(F.col("other_bitmap")[word]) for word in range(_BITMAP_WORDS)))
     summaries = indexed.groupBy("shingle", "other_root").agg(
-        F.min("other_size").alias("other_size"), F.max("other_spare").alias("other_spare")
+        F.min("other_size").alias("other_size"),
+        F.max("other_spare").alias("other_spare"),
+        F.max("other_leeway").alias("other_leeway"),
+        F.when(F.count("*") == 1, only_bitmap).alias("other_bitmap"),
     )
+    differences = (f"bit_count(bitmap[{n}] ^ other_bitmap[{n}])" for n in range(_BITMAP_WORDS))
     possible = (
-        (F.col("other_size") <= F.col("size"))
+        (F.col("other_size") <= size)
         & (F.col("spare") >= overlap * F.col("other_size"))
-        & (F.col("other_spare") >= overlap * F.col("size"))
+        & (F.col("other_spare") >= overlap * size)
+        & F.expr(f"coalesce({' + '.join(differences)}, 0) <= leeway + other_leeway")
     )
     visits = (
         lookup_join(probes, summaries, ["shingle"], "inner")
         .where((F.col("root") != F.col("other_root")) & possible)
-        .drop("other_size", "other_spare")
+        .drop(*(f"other_{name}" for name in bounds))
     )
     # Both sides may have a hot key here, which adaptive execution splits on either side.
     return visits.join(indexed, ["shingle", "other_root"]).where(possible)
