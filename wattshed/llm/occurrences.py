@@ -10,7 +10,7 @@ from wattshed.operators.joins import lookup_join
 def sharing(rows: DataFrame, column: str) -> DataFrame:
     """The stored ``rows`` whose value in ``column`` other rows have too, with its ``count``."""
     repeated = rows.groupBy(column).count().where("count > 1")
-    return lookup_join(rows, repeated, [column], "inner")
+    return lookup_join(rows, repeated.hint("shuffle_hash"), [column], "inner")
 
 
 def with_first_occurrence(spans: DataFrame) -> DataFrame:
@@ -25,5 +25,5 @@ def with_first_occurrence(spans: DataFrame) -> DataFrame:
         .where(F.col("first") != F.col("last"))
         .drop("last")
     )
-    found = lookup_join(spans, firsts, ["content"], "inner")
+    found = lookup_join(spans, firsts.hint("shuffle_hash"), ["content"], "inner")
     return found.withColumn("is_later", here != F.col("first"))

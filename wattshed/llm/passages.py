@@ -11,7 +11,6 @@ extended word by word against their first occurrence.
 
 import re
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 from os.path import commonprefix
 
 import numpy as np
@@ -112,53 +111,55 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     )
 
 
-@dataclass(frozen=True)
 class _Signer:
     """Hashes the paragraphs and excerpts of one text at a time."""
 
-    min_words: int
-    banding: Banding
+    def __init__(self, min_words: int, banding: Banding):
+        self._min_words = min_words
+        self._banding = banding
+        self._permutations = odd_factors(banding.size).astype(np.uint32)[:, None]
+        last_shingle = min_words - SHINGLE_WORDS
+        self._covering = np.array([*range(0, last_shingle, SHINGLE_WORDS), last_shingle])
+        self._covering_factors = odd_factors(len(self._covering))
 
     def units(self, text: str) -> tuple | None:
         """The signed paragraphs, and the starts and hashes of the excerpts."""
-        lines = [words_of(line) for line in text.split("\n")]
-        sizes = np.array([len(words) for words in lines])
-        if sizes.sum() < self.min_words:
+        words, paragraphs = [], []
+        for number, line in enumerate(map(words_of, text.split("\n"))):
+            if len(line) >= self._min_words:
+                node = xxh3_64_intdigest(b" ".join(line)) - 2**63
+                paragraphs.append((number, len(words), len(words) + len(line), node))
+            words += line
+        if len(words) < self._min_words:
             return None
-        shingles = shingle_hashes([word for words in lines for word in words])
-        numbers = np.flatnonzero(sizes >= self.min_words)
-        ends = sizes.cumsum()[numbers]
-        starts = ends - sizes[numbers]
-        nodes = [xxh3_64_intdigest(b" ".join(lines[number])) - 2**63 for number in numbers]
-        buckets = self._buckets(shingles, starts, ends) if nodes else []
-        paragraphs = list(zip(numbers.tolist(), starts.tolist(), ends.tolist(), nodes, buckets))
-        return paragraphs, *self._excerpts(shingles)
-
-    def _buckets(self, shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The band buckets of the MinHash signature of each range of words."""
-        # Every second range lies between two paragraphs; the appended element closes the last.
-        edges = np.column_stack([starts, ends - SHINGLE_WORDS + 1]).ravel()
-        shingles = np.append(shingles, shingles[:1])
-        permutations = odd_factors(self.banding.size)[:, None]
-        step = max(1, _HASHES_AT_A_TIME // len(shingles))
+        shingles = shingle_hashes(words)
+        edges = [at for _, start, end, _ in paragraphs for at in (start, end - SHINGLE_WORDS + 1)]
+        buckets = self._buckets(shingles, edges) if edges else []
+        signed = [(*paragraph, own) for paragraph, own in zip(paragraphs, buckets)]
+        return signed, *self._excerpts(shingles)
+
+    def _buckets(self, shingles: np.ndarray, edges: list[int]) -> np.ndarray:
+        """The buckets of the MinHash signature of every second range between the ``edges``."""
+        hashes = shingles[: edges[-1]].astype(np.uint32)
+        step = max(1, _HASHES_AT_A_TIME // len(hashes))
         minima = [
-            np.minimum.reduceat(permutations[at : at + step] * shingles, edges, axis=1)[:, ::2]
-            for at in range(0, len(permutations), step)
+            np.minimum.reduceat(self._permutations[at : at + step] * hashes, edges[:-1], axis=1)
+            for at in range(0, len(self._permutations), step)
         ]
-        return self.banding.buckets(np.vstack(minima).T.copy())
+        return self._banding.buckets(np.concatenate(minima)[:, ::2].T.copy())
 
     def _excerpts(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Mod-sampling (Groot Koerkamp and Pibiri, 2024): about one excerpt in nine words.
 
-        The offset of a stretch's least shingle, modulo the number of its excerpts, chooses one.
-        Neighbouring stretches with the same least shingle thereby mostly choose the same excerpt.
+        The offset of the least of a stretch's leading shingles, modulo the number of its excerpts,
+        chooses one. Neighbouring stretches thereby mostly choose the same excerpt.
         """
-        last_shingle = self.min_words - SHINGLE_WORDS
-        least = _sliding_argmin(shingles, last_shingle + 1 + ANCHOR_PLAY)
-        stretches = np.arange(len(least))
-        starts = np.unique(stretches + (least - stretches) % (ANCHOR_PLAY + 1))
-        covering = [*range(0, last_shingle, SHINGLE_WORDS), last_shingle]
-        hashes = shingles[starts[:, None] + covering] @ odd_factors(len(covering))
+        choices = ANCHOR_PLAY + 1
+        in_stretch = self._covering[-1] + choices
+        stretches = np.arange(len(shingles) - in_stretch + 1)
+        least = _sliding_argmin(shingles, in_stretch // choices * choices)[: len(stretches)]
+        starts = np.flatnonzero(np.bincount(stretches + (least - stretches) % choices))
+        hashes = shingles[starts[:, None] + self._covering] @ self._covering_factors
         return starts.astype(np.int32), hashes.view(np.int64)
 
 
@@ -239,7 +240,8 @@ def _margins(
 
 
 def _without_cuts(rows: DataFrame) -> DataFrame:
-    job = F.struct(whole_text("row.text").alias("text"), "cuts", "margins")
+    starts, ends = F.col("cuts.start").alias("starts"), F.col("cuts.end").alias("ends")
+    job = F.struct(whole_text("row.text").alias("text"), starts, ends, "margins")
     shorten = column_function(lambda job: job and _cut_words(**job), f"text string, spans {_SPANS}")
     rows = evaluate_once(rows, "shortened", shorten(F.when(F.size("cuts") > 0, job)))
     return unpacked(
@@ -258,11 +260,12 @@ def _extended(words: list[bytes], margins: list[dict]) -> Iterator[tuple[int, in
         yield max(protected, start - len(leading)), end + len(trailing)
 
 
-def _cut_words(text: str, cuts: list[dict], margins: list[dict] | None) -> tuple[str, list[tuple]]:
+def _cut_words(
+    text: str, starts: list[int], ends: list[int], margins: list[dict] | None
+) -> tuple[str, list[tuple[int, int]]]:
     """The text without the ranges of words, and those ranges with their overlaps joined."""
-    ranges = [(cut["start"], cut["end"]) for cut in cuts]
     spans: list[tuple[int, int]] = []
-    for start, end in sorted([*ranges, *_extended(words_of(text), margins or [])]):
+    for start, end in sorted([*zip(starts, ends), *_extended(words_of(text), margins or [])]):
         if spans and start <= spans[-1][1]:
             spans[-1] = spans[-1][0], max(end, spans[-1][1])
         else:

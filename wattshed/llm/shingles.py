@@ -1,7 +1,6 @@
 """Hashed word shingles, and the bands into which their signatures are cut."""
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
@@ -43,12 +42,12 @@ def shingle_hashes(words: list[bytes]) -> np.ndarray:
     return scramble(np.correlate(hashes, _SHINGLE_FACTORS[: len(words)]))
 
 
-@dataclass(frozen=True)
 class Banding:
-    """Two signatures collide if they agree in all ``rows`` of one of their ``bands``."""
+    """Two signatures of ``size`` hashes collide if they agree in all ``rows`` of any one band."""
 
-    bands: int
-    rows: int
+    def __init__(self, bands: int, rows: int):
+        self.bands, self.rows, self.size = bands, rows, bands * rows
+        self._factors = odd_factors(self.size)
 
     @classmethod
     def tuned(cls, similarity: float, recall: float, most_hashes: int = 128) -> "Banding":
@@ -62,13 +61,8 @@ class Banding:
                 return cls(math.ceil(bands), rows)
         raise ValueError(f"{most_hashes} hashes cannot reach that recall at that similarity")
 
-    @property
-    def size(self) -> int:
-        """The number of hashes in a signature."""
-        return self.bands * self.rows
-
     def buckets(self, signatures: np.ndarray) -> np.ndarray:
         """One signed 64-bit bucket per band, for each signature along the last axis."""
-        weighted = signatures * odd_factors(self.size)
+        weighted = signatures * self._factors
         by_band = weighted.reshape(*signatures.shape[:-1], self.bands, self.rows)
         return by_band.sum(axis=-1).view(np.int64)
