@@ -74,7 +74,7 @@ def _in_divided_buckets(spokes: DataFrame, groups: DataFrame, keep: Keep) -> Dat
         .join(groups, "node", "left")
         .select("bucket", "node", F.coalesce("root", "node").alias("root"))
     )
-    divided = _across_groups(placed, "bucket")
+    divided = keep(_across_groups(placed, "bucket"))
     return lookup_join(placed, divided, ["bucket"], "left_semi").drop("bucket").distinct()
 
 
