@@ -71,7 +71,9 @@ def remove_repeated_passages(
     ``has_repeat`` is also true for a document that holds the occurrence which stays.
 
     All rows stay, even if no word of theirs does. A null, empty or short text is unchanged.
-    Repeated rows are one document and do not cut each other.
+    Repeated rows are one document and do not cut each other. Null ids come last, and a very long
+    text is read whole. An empty table stays empty, and other columns stay unless a result has
+    their name.
     """
     if min_words < SHINGLE_WORDS:
         raise ValueError(f"min_words must be at least {SHINGLE_WORDS}")
