@@ -67,11 +67,12 @@ def linked_nodes(one: Arrays, other: Arrays, cosine: float) -> Iterator[tuple[np
     while pending:
         a, b, is_open = pending.pop()
         centres, other_centres = one["start"][a], other["start"][b]
-        excess = chord(points[centres] @ other_points[other_centres].T) - reach
-        spread = (one["radius"][a] + SLACK)[:, None] + other["radius"][b]
-        is_open = is_open & (excess <= spread)
-        if not is_open.any():
+        radii, other_radii = one["radius"][a] + SLACK, other["radius"][b]
+        cosines = points[centres] @ other_points[other_centres].T
+        if chord(cosines.max()) - reach > radii.max() + other_radii.max():
             continue
+        excess, spread = chord(cosines) - reach, radii[:, None] + other_radii
+        is_open = is_open & (excess <= spread)
         whole = is_open & (excess < -spread)
         width, other_width = _widths(one, a)[:, None], _widths(other, b)
         single = (width < 0) & (other_width < 0)
@@ -112,13 +113,17 @@ def _cosines(one: Arrays, i: np.ndarray, other: Arrays, j: np.ndarray) -> np.nda
 def _opened(
     tree: Arrays, nodes: np.ndarray, partners: np.ndarray, is_open: np.ndarray
 ) -> Iterator[tuple[np.ndarray, ...]]:
-    """The open pairs with each node replaced by its children, in matrices of bounded size."""
+    """The open pairs with each node replaced by its children, in matrices of bounded size.
+
+    Children of like radius share a matrix, so that one bound can mostly drop all of it.
+    """
     rows = np.flatnonzero(is_open.any(axis=1))
     counts = tree["children"][nodes[rows]]
     parents = np.repeat(rows, counts)
     children = tree["first_child"][nodes[parents]] + numbers_within(counts)
+    widest_first = np.argsort(-tree["radius"][children], kind="stable")
     for start in range(0, len(children), _NODES_AT_A_TIME):
-        part = slice(start, start + _NODES_AT_A_TIME)
+        part = widest_first[start : start + _NODES_AT_A_TIME]
         mask = is_open[parents[part]]
         used = mask.any(axis=0)
         yield children[part], partners[used], mask if used.all() else mask[:, used]
