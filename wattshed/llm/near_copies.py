@@ -108,7 +108,7 @@ def near_copy_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
             F.min(document).alias("leader"), F.count("*").alias("group_size")
         )
         return materialize(
-            lookup_join(members, leaders, ["root"], "inner").select(
+            lookup_join(members, keep(leaders), ["root"], "inner").select(
                 *KEY,
                 "doc_id",
                 F.col("leader.doc_id").alias("group_id"),
