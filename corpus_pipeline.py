@@ -36,13 +36,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later runs of repeated lines, and drop the documents that this leaves without a word.
+    """Delete every later copy of a line, and drop the documents that this leaves without a word.
 
     ``n_chars`` is measured anew where the text changed. Texts that came null or empty stay so, and
     repeated rows do not delete each other's lines.
     """
     others = F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != "text"))
-    cleaned = remove_repeated_lines(docs.select("doc_id", "text", others.alias("given")))
+    cleaned = remove_repeated_lines(docs.select("doc_id", "text", others.alias("given")), min_run=1)
     unchanged = F.size("removed_lines") == 0
     n_chars = F.when(unchanged, F.col("given.n_chars")).otherwise(F.length("text"))
     revised = {"text": F.col("text"), "n_chars": n_chars}

@@ -8,6 +8,7 @@ import corpus_pipeline
 from tests.llm.corpora import (
     CLASHING_NAMES,
     DOCUMENTS,
+    by_id,
     documents,
     edited,
     prose,
@@ -67,6 +68,15 @@ def test_later_footers_go_and_so_does_a_document_that_had_nothing_else(outputs):
     assert all(row.n_chars == len(row.text) for row in rows.values())
 
 
+def test_repeats_of_one_or_two_lines_go(spark):
+    docs = documents(spark, ["a\nb", "x\na\nb\ny", "z\nb", "a"])
+    assert by_id(corpus_pipeline.delete_repeated_lines(spark, docs, ""), "text") == [
+        "a\nb",
+        "x\ny",
+        "z",
+    ]
+
+
 def test_near_copies_and_repeated_rows_go(outputs):
     assert ids(outputs["line_dedup"]) - ids(outputs["near_dedup"]) == {3: 1, 10: 1}
 

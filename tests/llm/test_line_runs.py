@@ -42,7 +42,19 @@ def test_random_lines_against_brute_force(spark, large_plans, min_run, kinds):
 def test_the_sample_documents_against_brute_force(spark, larger_sample_dir):
     texts = by_id(read_documents(spark, larger_sample_dir), "text")
     cleaned = documents_without_repeated_lines(spark, larger_sample_dir)
-    assert by_id(cleaned, "text") == brute_force(texts, 3)
+    assert by_id(cleaned, "text") == brute_force(texts, 1)
+
+
+def test_the_query_deletes_short_repeats_also_from_short_documents(spark, tmp_path):
+    cases = [
+        ("a\nb", "a\nb"),
+        ("x\na\nb\ny", "x\ny"),
+        ("p\n b\n\nq\np", "p\n\nq"),
+        ("a", ""),
+    ]
+    texts, wanted = zip(*cases)
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assert by_id(documents_without_repeated_lines(spark, str(tmp_path)), "text") == list(wanted)
 
 
 def test_hand_worked_runs(spark):

@@ -60,8 +60,9 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of three or more lines that occur earlier."""
-    cleaned = remove_repeated_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+    """Each document's text without the lines that occur earlier, alone or in runs of any length."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    cleaned = remove_repeated_lines(docs, min_run=1)
     return cleaned.selectExpr("doc_id", "bigint(size(removed_lines)) AS n_removed_lines", "text")
 
 
