@@ -21,17 +21,23 @@ from wattshed.operators.staging import materialize
 # Low enough for a text that is divided among three known languages.
 MIN_LANGUAGE_SCORE = 0.3
 
+# In nats per letter. Texts in a known language seldom reach 0.5, and others mostly exceed 2.
+MAX_LANGUAGE_MISFIT = 1.5
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or have too little of any labelled language.
 
     The languages are learned from the documents' own labels. Without any label there is nothing
     to judge by, and every text with a letter stays. Repeated rows stay or go together.
+    Gibberish and other languages count as unknown even in the script of a labelled one.
     """
     model = fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = identify_languages(_shielded(docs, "doc_id", "text"), model)
+    judged = identify_languages(
+        _shielded(docs, "doc_id", "text"), model, max_misfit=MAX_LANGUAGE_MISFIT
+    )
     return judged.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("given.*")
 
 

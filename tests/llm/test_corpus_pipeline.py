@@ -13,7 +13,9 @@ from tests.llm.corpora import (
     edited,
     prose,
     with_clashing_columns,
+    with_ids,
 )
+from wattshed.llm.documents import read_documents
 from wattshed.operators.frames import literal_rows
 from wattshed.operators.staging import materialize
 
@@ -61,6 +63,19 @@ def test_texts_without_a_known_language_go(outputs):
     assert set(ids(outputs["given"]) - ids(outputs["language_id"])) == {4, 5, 6}
 
 
+def test_gibberish_and_unlearned_languages_go_in_a_known_script_too(spark, sample_dir):
+    # The gibberish and the Finnish and Polish sentences are made up for the test.
+    unknown = [
+        (-1, " ".join(prose(0, 200))),
+        (-2, "asdf jkl qwer zxcv"),
+        (-3, "sää oli kaunis ja he kävelivät ystäviensä kanssa kaupungin läpi"),
+        (-4, "pogoda była piękna i spacerowali po mieście ze swoimi przyjaciółmi"),
+    ]
+    known = read_documents(spark, sample_dir)
+    docs = known.unionByName(with_ids(spark, unknown))
+    assert ids(corpus_pipeline.keep_known_languages(spark, docs, "")) == ids(known)
+
+
 def test_later_footers_go_and_so_does_a_document_that_had_nothing_else(outputs):
     assert set(ids(outputs["language_id"]) - ids(outputs["line_dedup"])) == {2}
     rows = {row.doc_id: row for row in outputs["line_dedup"].collect()}

@@ -9,6 +9,7 @@ from tests.llm.corpora import (
     DOCUMENTS,
     assert_clashing_columns_survive,
     documents,
+    prose,
     with_clashing_columns,
     with_ids,
 )
@@ -88,6 +89,16 @@ def test_spans_of_a_mixed_text(spark, model):
     assert row.lang_pred == "en" and 0.7 < row.score < 0.8
 
 
+def test_a_span_that_fits_no_language_is_undetermined(spark, sample_dir):
+    docs = read_documents(spark, sample_dir)
+    known = docs.where("n_chars > 500").orderBy("doc_id").first()
+    # The gibberish is made up for the test.
+    text = f"{known.text} {' '.join(prose(0, 30))}"
+    (row,) = identify_languages(documents(spark, [text]), fit_languages(docs), 10.0, 1.5).collect()
+    assert row.lang_pred == known.lang
+    assert row.spans[-1] == (len(known.text) + 1, len(text), "und")
+
+
 def test_one_foreign_word_is_not_worth_two_switches(spark, model):
     (row,) = judged(spark, model, [f"{ENGLISH} schön {ENGLISH}"])
     assert [span.lang for span in row.spans] == ["en"]

@@ -99,7 +99,10 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 20_000) -> Langu
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, switch_penalty: float = 10.0
+    docs: DataFrame,
+    model: LanguageModel,
+    switch_penalty: float = 10.0,
+    max_misfit: float | None = None,
 ) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``spans``, from each whole ``text`` and nothing else.
 
@@ -109,9 +112,13 @@ def identify_languages(
     frequent language. A null text, a text without a letter and any text under a model without
     languages are ``und`` with score 0. Every row is judged on its own, without a shuffle.
     An empty table stays empty, and other columns stay unless a result has their name.
+
+    By default the learned languages compete only with each other, so one of them gets every text
+    in its script. With ``max_misfit``, spans are also ``und`` if their log-likelihood is more than
+    so many nats per letter below what is usual in the language that fits them best.
     """
     labeller = WorkerCopy(
-        docs.sparkSession, _Labeller, list(model.languages), model.counts, switch_penalty
+        docs.sparkSession, _Labeller, list(model.languages), model.counts, switch_penalty, max_misfit
     )
     judge = column_function(lambda text: labeller.get().judge(text), _VERDICT)
     judged = evaluate_once(packed(docs), "verdict", judge(whole_text("row.text")))
@@ -217,9 +224,11 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 class _Labeller:
-    """Labels one text at a time. Its last label stands for scripts that no language uses."""
+    """Labels one text at a time. Its last label stands for words that fit no language."""
 
-    def __init__(self, languages: list[str], counts: np.ndarray, penalty: float):
+    def __init__(
+        self, languages: list[str], counts: np.ndarray, penalty: float, max_misfit: float | None
+    ):
         self._labels = [*languages, UNDETERMINED]
         self._penalty = penalty
         self._script_table = _script_table()
@@ -231,6 +240,10 @@ class _Labeller:
         self._weights = np.log((1 - _SMOOTHING) * grams + _SMOOTHING * shared) / 3
         written_in = scripts >= _MIN_SCRIPT_SHARE
         self._candidates = np.vstack([written_in, ~written_in.any(axis=0)])
+        self._least_fit = None
+        if max_misfit is not None and languages:
+            usual = [self._usual_fit(own, shared) for own in counts[:, :_GRAMS]]
+            self._least_fit = np.array(usual) - max_misfit
 
     def judge(self, text: str) -> tuple[str, float, list[tuple[int, int, str]]]:
         """A text's language, score and spans."""
@@ -240,7 +253,8 @@ class _Labeller:
         edges = _run_edges(scripts)
         words = np.flatnonzero(scripts[edges[:-1]])
         starts, ends = edges[words], edges[words + 1]
-        scores = self._narrowed(self._run_scores(grams, edges).take(words, axis=1), scripts[starts])
+        scores = self._run_scores(grams, edges).take(words, axis=1)
+        scores = self._narrowed(scores, scripts[starts], ends - starts)
         labels = best_labels(scores, self._penalty)
 
         cuts = _run_edges(labels)
@@ -254,6 +268,14 @@ class _Labeller:
         spans = list(zip(starts[firsts].tolist(), ends[lasts].tolist(), names))
         return self._labels[shares.argmax()], min(1.0, shares.max()), spans
 
+    def _usual_fit(self, counts: np.ndarray, shared: np.ndarray) -> float:
+        """A language's log-likelihood per letter of new text, by leaving each n-gram out once."""
+        seen = np.flatnonzero(counts)
+        found = counts[seen].astype(float)
+        one = 1 / found.sum()
+        others = shared[seen] - one / len(self._labels)
+        return found @ np.log((1 - _SMOOTHING) * (found - 1) * one + _SMOOTHING * others) * one
+
     def _run_scores(self, grams: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """The log-likelihood of each run of characters under each language."""
         scores = np.zeros((len(self._labels), len(edges) - 1))
@@ -263,9 +285,12 @@ class _Labeller:
             scores[first : first + len(by_letter)] = np.add.reduceat(by_letter, edges[:-1], axis=1)
         return scores
 
-    def _narrowed(self, scores: np.ndarray, scripts: np.ndarray) -> np.ndarray:
+    def _narrowed(self, scores: np.ndarray, scripts: np.ndarray, letters: np.ndarray) -> np.ndarray:
         """Scores below each word's best candidate. Any other label costs more than two switches."""
         possible = self._candidates.take(scripts, axis=1)
+        if self._least_fit is not None:
+            best = np.where(possible[:-1], scores[:-1], -np.inf).argmax(axis=0)
+            scores[-1], possible[-1] = letters * self._least_fit[best], True
         behind = scores - np.where(possible, scores, -np.inf).max(axis=0)
         ruled_out = -2 * (self._penalty + _MAX_WORD_EVIDENCE)
         return np.where(possible, np.maximum(behind, -_MAX_WORD_EVIDENCE), ruled_out)
