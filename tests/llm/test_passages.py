@@ -68,6 +68,27 @@ def test_a_passage_is_found_wherever_it_is_pasted(spark, large_plans):
             assert row.text.split() == words[:start] + words[end:]
 
 
+def test_passages_made_of_short_lines(spark):
+    def wrapped(words, width):
+        return "\n".join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
+
+    run = f"{line(1, 19)}\n{line(2, 2)}\n\n{line(3, 19)}"
+    stanzas = [line(seed, 24) for seed in range(4, 8)]
+    # These edits leave no 40 words unchanged, and the similarity at 0.84.
+    revised = ["own" if at in (39, 79) else word for at, word in enumerate(prose(8, 119))]
+    firsts = [run, "\n\n".join(stanzas), wrapped(prose(8, 119), 12)]
+    copies = [run, "\n\n".join(f"{stanza} own" for stanza in stanzas), wrapped(revised, 9)]
+    hosts = [f"head{n}\n\n{copy}\n\ntail{n}" for n, copy in enumerate(copies)]
+    untouched = [
+        f"{line(1, 19)}\n{line(3, 19)}",
+        f"{stanzas[0]}\nbetween\n{stanzas[2]}",
+        f"{line(9, 39)}\n{line(10, 2)}",
+    ]
+    cleaned = remove_repeated_passages(documents(spark, firsts + hosts + untouched))
+    assert by_id(cleaned, "text") == firsts + [f"head{n}\n\ntail{n}" for n in range(3)] + untouched
+    assert by_id(cleaned, "has_repeat") == [True] * 6 + [False] * 3
+
+
 @pytest.fixture(scope="module")
 def odd_results(spark):
     rows = [

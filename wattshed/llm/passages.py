@@ -1,7 +1,9 @@
 """Cutting repeated passages out of documents, by MinHash banding of their paragraphs.
 
 A paragraph is a line. Paragraphs whose signatures collide in a band are verified by their exact
-Jaccard similarity, and of each connected group only the first occurrence stays.
+Jaccard similarity, and of each connected group only the first occurrence stays. Short paragraphs go
+only where adjacent repeated ones add up to a passage. One edit makes a short line dissimilar, so a
+block of short lines, as in hard-wrapped text, is also signed as one paragraph.
 
 A passage may also be pasted into the middle of a paragraph, or across several. So the least
 shingle of every stretch of words also anchors one excerpt within that stretch. Equal stretches
@@ -11,10 +13,11 @@ extended word by word against their first occurrence.
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import groupby
 from os.path import commonprefix
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -52,7 +55,8 @@ ANCHOR_PLAY = 10
 _HASHES_AT_A_TIME = 1 << 20
 
 _UNITS = """
-    paragraphs array<struct<line int, start int, end int, node bigint, buckets array<bigint>>>,
+    paragraphs array<struct<
+        line int, n_lines int, start int, end int, node bigint, buckets array<bigint>>>,
     excerpt_starts array<int>, excerpts array<bigint>"""
 _SPANS = "array<struct<start int, end int>>"
 
@@ -62,10 +66,12 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut from ``text`` the passages of at least ``min_words`` words that occur earlier.
 
-    A paragraph goes whole if links of at least ``similarity`` connect it to an earlier one. Any
-    other word-for-word repeat is sure to be found if it has ten words more than ``min_words``, and
-    goes as far as it agrees with its first occurrence. Case and spacing do not count. Earlier
-    means in an earlier document or further up in the same one.
+    A paragraph of any length is repeated if links of at least ``similarity`` connect it to an
+    earlier one. It goes if, with the repeated paragraphs next to it, it has ``min_words`` words.
+    Each line is a paragraph, and so is each block of shorter lines between blank or long ones that
+    has ``min_words`` words. Any word-for-word repeat is sure to be found if it has ten words more
+    than that, and goes as far as it agrees with its first occurrence. Case and spacing do not
+    count. Earlier means in an earlier document or further up in the same one.
 
     ``removed_spans`` are the ranges of words that went, from 0 and without their end.
     ``has_repeat`` is also true for a document that holds the occurrence which stays.
@@ -95,7 +101,9 @@ def remove_repeated_passages(
         repeated = sharing(excerpts, "content").selectExpr(
             *KEY, "start", f"start + {min_words} AS end", "content", "true AS is_excerpt"
         )
-        found = keep(_cuts(with_first_occurrence(keep(grouped.unionByName(repeated)))))
+        runs = _in_long_runs(with_first_occurrence(keep(grouped)), min_words)
+        repeats = with_first_occurrence(keep(repeated)).drop("content").unionByName(runs)
+        found = keep(_cuts(repeats, min_words))
         margins = _margins(found.select(*KEY, F.inline("outermost")), texts, keep)
         cuts = materialize(found.drop("outermost").join(margins, list(KEY), "left"))
     return _without_cuts(join_findings(packed(docs), cuts))
@@ -126,26 +134,41 @@ class _Signer:
 
     def units(self, text: str) -> tuple | None:
         """The signed paragraphs, and the starts and hashes of the excerpts."""
-        words, paragraphs = [], []
+        words, lines = [], []
         for number, line in enumerate(map(words_of, text.split("\n"))):
-            if len(line) >= self._min_words:
-                node = xxh3_64_intdigest(b" ".join(line)) - 2**63
-                paragraphs.append((number, len(words), len(words) + len(line), node))
+            lines.append((number, len(words), len(words) + len(line)))
             words += line
-        if len(words) < self._min_words:
+        if not words:
             return None
         shingles = shingle_hashes(words)
-        edges = [at for _, start, end, _ in paragraphs for at in (start, end - SHINGLE_WORDS + 1)]
-        buckets = self._buckets(shingles, edges) if edges else []
-        signed = [(*paragraph, own) for paragraph, own in zip(paragraphs, buckets)]
+        paragraphs = list(self._paragraphs(lines))
+        ranges = [(start, end - SHINGLE_WORDS + 1) for *_, start, end in paragraphs]
+        edges = [at for start, end in ranges if start < end for at in (start, end)]
+        buckets = iter(self._buckets(shingles, edges) if edges else [])
+        signed = []
+        for number, n_lines, start, end in paragraphs:
+            node = xxh3_64_intdigest(b" ".join(words[start:end])) - 2**63
+            # Fewer words than a shingle's are similar only to equal ones, which share their node.
+            own = next(buckets) if end - start >= SHINGLE_WORDS else []
+            signed.append((number, n_lines, start, end, node, own))
         return signed, *self._excerpts(shingles)
 
+    def _paragraphs(self, lines: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int]]:
+        """The first line, number of lines and range of words of each line and wrapped block."""
+        for is_short, group in groupby(lines, lambda line: 0 < line[2] - line[1] < self._min_words):
+            block = list(group)
+            yield from ((number, 1, start, end) for number, start, end in block if start < end)
+            (number, start, _), (*_, end) = block[0], block[-1]
+            if is_short and end - start >= self._min_words:
+                yield number, len(block), start, end
+
     def _buckets(self, shingles: np.ndarray, edges: list[int]) -> np.ndarray:
         """The buckets of the MinHash signature of every second range between the ``edges``."""
-        hashes = shingles[: edges[-1]].astype(np.uint32)
+        # The padding lets a range end at the last shingle.
+        hashes = np.append(shingles.astype(np.uint32), np.uint32(0))
         step = max(1, _HASHES_AT_A_TIME // len(hashes))
         minima = [
-            np.minimum.reduceat(self._permutations[at : at + step] * hashes, edges[:-1], axis=1)
+            np.minimum.reduceat(self._permutations[at : at + step] * hashes, edges, axis=1)
             for at in range(0, len(self._permutations), step)
         ]
         return self._banding.buckets(np.concatenate(minima)[:, ::2].T.copy())
@@ -180,14 +203,15 @@ def _shingles_of(nodes: DataFrame, places: DataFrame, texts: DataFrame) -> DataF
     wanted = (
         lookup_join(places, nodes, ["node"], "left_semi")
         .groupBy("node")
-        .agg(F.min(F.struct(*KEY, "line")).alias("first"))
+        .agg(F.min(F.struct(*KEY, "line", "n_lines")).alias("first"))
         .select("node", "first.*")
         .groupBy(*KEY)
-        .agg(F.collect_list(F.struct("node", "line")).alias("wanted"))
+        .agg(F.collect_list(F.struct("node", "line", "n_lines")).alias("wanted"))
     )
     holders = evaluate_once(join_findings(texts, wanted, "inner"), "lines", F.split("text", "\n"))
+    paragraph = "array_join(slice(lines, one.line + 1, one.n_lines), ' ')"
     found = holders.selectExpr(
-        "inline(transform(wanted, one -> struct(one.node, lines[one.line]))) AS (node, paragraph)"
+        f"inline(transform(wanted, one -> struct(one.node, {paragraph}))) AS (node, paragraph)"
     ).distinct()
     shingles = column_function(
         lambda text: np.unique(shingle_hashes(words_of(text))).view(np.int64), "array<bigint>"
@@ -200,9 +224,28 @@ def _protected_words() -> Column:
     return F.expr("IF(first.place = place AND first.digest = digest, first.end, 0)")
 
 
-def _cuts(repeats: DataFrame) -> DataFrame:
+def _in_long_runs(paragraphs: DataFrame, min_words: int) -> DataFrame:
+    """The later paragraphs in unbroken runs of ``min_words`` words, and their first occurrences."""
+    # A block may be similar to one of its own lines, which is no repeat.
+    later = paragraphs.where(F.col("is_later") & (F.col("start") >= _protected_words()))
+    forwards = Window.partitionBy(*KEY).orderBy("start", "end")
+    reached = F.max("end").over(forwards.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.col("start") > F.coalesce(reached, F.lit(-1)), F.col("start"))
+    both = F.posexplode(F.array("first", F.struct(*KEY, "start", "end"))).alias("side", "span")
+    return (
+        later.withColumn("opening", opening)
+        .withColumn("run_start", F.max("opening").over(forwards))
+        .withColumn("run_end", F.max("end").over(Window.partitionBy(*KEY, "run_start")))
+        .where(F.col("run_end") - F.col("run_start") >= min_words)
+        .select(both, "first", "is_excerpt")
+        .selectExpr("span.*", "first", "is_excerpt", "side = 1 AS is_later")
+    )
+
+
+def _cuts(repeats: DataFrame, min_words: int) -> DataFrame:
     """Per document with a repeat: its ``cuts``, and the ``outermost`` of overlapping excerpts."""
-    cut = F.struct(F.greatest("start", _protected_words()).alias("start"), "end")
+    is_short = F.expr(f"NOT is_excerpt AND end - start < {min_words}").alias("is_short")
+    cut = F.struct(F.greatest("start", _protected_words()).alias("start"), "end", is_short)
     excerpt = F.when(F.col("is_excerpt"), F.struct("start", "end", "first"))
     gathered = repeats.groupBy(*KEY).agg(
         F.collect_set(F.when(F.col("is_later"), cut)).alias("cuts"),
@@ -243,7 +286,8 @@ def _margins(
 
 def _without_cuts(rows: DataFrame) -> DataFrame:
     starts, ends = F.col("cuts.start").alias("starts"), F.col("cuts.end").alias("ends")
-    job = F.struct(whole_text("row.text").alias("text"), starts, ends, "margins")
+    are_short = F.col("cuts.is_short").alias("are_short")
+    job = F.struct(whole_text("row.text").alias("text"), starts, ends, are_short, "margins")
     shorten = column_function(lambda job: job and _cut_words(**job), f"text string, spans {_SPANS}")
     rows = evaluate_once(rows, "shortened", shorten(F.when(F.size("cuts") > 0, job)))
     return unpacked(
@@ -262,16 +306,40 @@ def _extended(words: list[bytes], margins: list[dict]) -> Iterator[tuple[int, in
         yield max(protected, start - len(leading)), end + len(trailing)
 
 
-def _cut_words(
-    text: str, starts: list[int], ends: list[int], margins: list[dict] | None
-) -> tuple[str, list[tuple[int, int]]]:
-    """The text without the ranges of words, and those ranges with their overlaps joined."""
+def _joined(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The ranges in order, with those that overlap or touch made one."""
     spans: list[tuple[int, int]] = []
-    for start, end in sorted([*zip(starts, ends), *_extended(words_of(text), margins or [])]):
+    for start, end in sorted(ranges):
         if spans and start <= spans[-1][1]:
             spans[-1] = spans[-1][0], max(end, spans[-1][1])
         else:
             spans.append((start, end))
+    return spans
+
+
+def _with_short_paragraphs(
+    passages: list[tuple[int, int]], short: list[tuple[int, int]]
+) -> list[tuple[int, int]]:
+    """Join both, but where a passage ends inside a run's outermost paragraph, that end holds."""
+    starts, ends = {start for start, _ in passages}, {end for _, end in passages}
+    outer_starts, outer_ends = map(set, zip(*_joined(passages + short)))
+    whole = [
+        (start, end)
+        for start, end in short
+        if (start not in outer_starts or starts.isdisjoint(range(start + 1, end)))
+        and (end not in outer_ends or ends.isdisjoint(range(start + 1, end)))
+    ]
+    return _joined(passages + whole)
+
+
+def _cut_words(
+    text: str, starts: list[int], ends: list[int], are_short: list[bool], margins: list[dict] | None
+) -> tuple[str, list[tuple[int, int]]]:
+    """The text without the ranges of words, and those ranges with their overlaps joined."""
+    passages, short = list(_extended(words_of(text), margins or [])), []
+    for start, end, is_short in zip(starts, ends, are_short):
+        (short if is_short else passages).append((start, end))
+    spans = _with_short_paragraphs(_joined(passages), short)
     # White space and words alternate, with white space, possibly empty, at both ends.
     parts = re.split(f"({WORD})", text)
     for start, end in reversed(spans):
