@@ -92,8 +92,15 @@ def remove_repeated_passages(
         groups = similar_groups(
             paragraphs, lambda nodes: _shingles_of(nodes, places, texts), similarity
         )
-        grouped = lookup_join(places, groups, ["node"]).selectExpr(
-            *KEY, "start", "end", "coalesce(root, node) AS content", "false AS is_excerpt"
+        here = F.struct(*KEY, "start", "end")
+        earliest = places.groupBy("node").agg(F.min(here).alias("earliest"))
+        grouped = lookup_join(places, earliest.join(groups, "node", "left"), ["node"]).select(
+            *KEY,
+            "start",
+            "end",
+            F.coalesce("root", "node").alias("content"),
+            F.lit(False).alias("is_excerpt"),
+            (here != F.col("earliest")).alias("is_exact"),
         )
         excerpts = units.select(
             *KEY, F.inline(F.arrays_zip("excerpt_starts", "excerpts")).alias("start", "content")
@@ -102,7 +109,8 @@ def remove_repeated_passages(
             *KEY, "start", f"start + {min_words} AS end", "content", "true AS is_excerpt"
         )
         runs = _in_long_runs(with_first_occurrence(keep(grouped)), min_words)
-        repeats = with_first_occurrence(keep(repeated)).drop("content").unionByName(runs)
+        exact = with_first_occurrence(keep(repeated)).withColumn("is_exact", F.lit(True))
+        repeats = exact.drop("content").unionByName(runs)
         found = keep(_cuts(repeats, min_words))
         margins = _margins(found.select(*KEY, F.inline("outermost")), texts, keep)
         cuts = materialize(found.drop("outermost").join(margins, list(KEY), "left"))
@@ -237,14 +245,15 @@ def _in_long_runs(paragraphs: DataFrame, min_words: int) -> DataFrame:
         .withColumn("run_start", F.max("opening").over(forwards))
         .withColumn("run_end", F.max("end").over(Window.partitionBy(*KEY, "run_start")))
         .where(F.col("run_end") - F.col("run_start") >= min_words)
-        .select(both, "first", "is_excerpt")
-        .selectExpr("span.*", "first", "is_excerpt", "side = 1 AS is_later")
+        .select(both, "first", "is_excerpt", "is_exact")
+        .selectExpr("span.*", "first", "is_excerpt", "is_exact", "side = 1 AS is_later")
     )
 
 
 def _cuts(repeats: DataFrame, min_words: int) -> DataFrame:
     """Per document with a repeat: its ``cuts``, and the ``outermost`` of overlapping excerpts."""
-    is_short = F.expr(f"NOT is_excerpt AND end - start < {min_words}").alias("is_short")
+    # Only a short paragraph that is no exact copy can reach past the end of a pasted passage.
+    is_short = F.expr(f"NOT is_exact AND end - start < {min_words}").alias("is_short")
     cut = F.struct(F.greatest("start", _protected_words()).alias("start"), "end", is_short)
     excerpt = F.when(F.col("is_excerpt"), F.struct("start", "end", "first"))
     gathered = repeats.groupBy(*KEY).agg(
