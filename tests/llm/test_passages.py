@@ -1,10 +1,12 @@
 """Repeated passages go, their first occurrence stays, and nothing else is touched."""
 
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from tests.builders import plan_of
 from tests.llm.corpora import (
     CLASHING_NAMES,
     by_id,
@@ -16,6 +18,7 @@ from tests.llm.corpora import (
     with_ids,
 )
 from wattshed.llm.passages import remove_repeated_passages
+from wattshed.operators import staging
 
 
 def line(seed, count=60):
@@ -89,6 +92,21 @@ def test_passages_made_of_short_lines(spark):
     assert by_id(cleaned, "has_repeat") == [True] * 6 + [False] * 3
 
 
+def test_no_step_holds_two_shuffles_of_all_buckets_or_excerpts(spark, capsys):
+    write, plans = staging._write_and_read, []
+
+    def write_and_note(rows, folder):
+        plans.append(plan_of(rows, capsys))
+        return write(rows, folder)
+
+    texts = [line(1), f" før \n{line(1)}\t\n\nså\N{NO-BREAK SPACE}vidt\r\n{line(1)} \n"]
+    with mock.patch.object(staging, "_write_and_read", write_and_note):
+        cleaned = remove_repeated_passages(documents(spark, texts))
+    assert by_id(cleaned, "text") == [line(1), " før\t\n\nså\N{NO-BREAK SPACE}vidt"]
+    for expansion in ("explode(buckets", "inline(arrays_zip(excerpt_starts"):
+        assert max(plan.count(expansion) for plan in plans) == 1
+
+
 @pytest.fixture(scope="module")
 def odd_results(spark):
     rows = [

@@ -39,7 +39,8 @@ def similar_groups(
             entries = nodes.select("node", F.explode("buckets").alias("bucket"))
             # A node has one row per band at most, which bounds this window.
             collisions = F.sum(F.col("count") - 1).over(Window.partitionBy("node"))
-            members = keep(sharing(entries, "bucket").withColumn("collisions", collisions))
+            colliding = sharing(entries, "bucket", keep_briefly)
+            members = keep(colliding.withColumn("collisions", collisions))
         sets = keep(shingles_of(members.select("node").distinct()))
 
         hub = F.max(F.struct("collisions", "node")).node

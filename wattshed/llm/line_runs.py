@@ -44,7 +44,7 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
     with staging_area() as keep:
         lines = keep(_line_hashes(docs).where(F.size("hashes") >= min_run))
         seeds = (
-            sharing(_fingerprints(lines, min_run, window), "fingerprint")
+            sharing(_fingerprints(lines, min_run, window), "fingerprint", keep)
             .groupBy(*KEY)
             .agg(F.collect_set("at").alias("seeds"))
         )

@@ -1,5 +1,7 @@
 """Where the same content occurs again, found by aggregates rather than by pairs of places."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,13 @@ from wattshed.llm.documents import KEY
 from wattshed.operators.joins import lookup_join
 
 
-def sharing(rows: DataFrame, column: str) -> DataFrame:
-    """The stored ``rows`` whose value in ``column`` other rows have too, with its ``count``."""
-    repeated = rows.groupBy(column).count().where("count > 1")
+def sharing(rows: DataFrame, column: str, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The stored ``rows`` whose value in ``column`` other rows have too, with its ``count``.
+
+    Counting and joining each shuffle all rows. ``keep`` stores the counts in between, so that the
+    first shuffle has left the disks before the second starts.
+    """
+    repeated = keep(rows.groupBy(column).count().where("count > 1"))
     return lookup_join(rows, repeated.hint("shuffle_hash"), [column], "inner")
 
 

@@ -11,7 +11,6 @@ anchor equal excerpts wherever they stand. Those are matched exactly, and the ou
 extended word by word against their first occurrence.
 """
 
-import re
 from collections.abc import Callable, Iterator
 from itertools import groupby
 from os.path import commonprefix
@@ -93,8 +92,9 @@ def remove_repeated_passages(
             paragraphs, lambda nodes: _shingles_of(nodes, places, texts), similarity
         )
         here = F.struct(*KEY, "start", "end")
-        earliest = places.groupBy("node").agg(F.min(here).alias("earliest"))
-        grouped = lookup_join(places, earliest.join(groups, "node", "left"), ["node"]).select(
+        matched = keep(_with_a_match(places, groups))
+        earliest = matched.groupBy("node").agg(F.min(here).alias("earliest"))
+        grouped = lookup_join(matched, earliest.join(groups, "node", "left"), ["node"]).select(
             *KEY,
             "start",
             "end",
@@ -105,7 +105,7 @@ def remove_repeated_passages(
         excerpts = units.select(
             *KEY, F.inline(F.arrays_zip("excerpt_starts", "excerpts")).alias("start", "content")
         )
-        repeated = sharing(excerpts, "content").selectExpr(
+        repeated = sharing(excerpts, "content", keep).selectExpr(
             *KEY, "start", f"start + {min_words} AS end", "content", "true AS is_excerpt"
         )
         runs = _in_long_runs(with_first_occurrence(keep(grouped)), min_words)
@@ -209,7 +209,7 @@ def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
 def _shingles_of(nodes: DataFrame, places: DataFrame, texts: DataFrame) -> DataFrame:
     """The distinct shingles of each node, read from one place where its paragraph stands."""
     wanted = (
-        lookup_join(places, nodes, ["node"], "left_semi")
+        lookup_join(places, nodes.hint("shuffle_hash"), ["node"], "left_semi")
         .groupBy("node")
         .agg(F.min(F.struct(*KEY, "line", "n_lines")).alias("first"))
         .select("node", "first.*")
@@ -227,9 +227,19 @@ def _shingles_of(nodes: DataFrame, places: DataFrame, texts: DataFrame) -> DataF
     return found.select("node", shingles(F.col("paragraph")).alias("shingles"))
 
 
-def _protected_words() -> Column:
+def _with_a_match(places: DataFrame, groups: DataFrame) -> DataFrame:
+    """The places of the paragraphs that occur again or are linked to another."""
+    linked = groups.select(F.explode(F.array("node", "root")))
+    # Every linked node has a place, so its link makes it count at least twice.
+    nodes = places.select("node").union(linked).groupBy("node").count().where("count > 1")
+    return lookup_join(places, nodes.drop("count").hint("shuffle_hash"), ["node"], "left_semi")
+
+
+def _protected_words(first: Column | None = None) -> Column:
     """How many leading words a cut must spare, so that the first occurrence stays whole."""
-    return F.expr("IF(first.place = place AND first.digest = digest, first.end, 0)")
+    first = F.col("first") if first is None else first
+    is_here = (first.place == F.col("place")) & (first.digest == F.col("digest"))
+    return F.when(is_here, first.end).otherwise(0)
 
 
 def _in_long_runs(paragraphs: DataFrame, min_words: int) -> DataFrame:
@@ -257,12 +267,18 @@ def _cuts(repeats: DataFrame, min_words: int) -> DataFrame:
     cut = F.struct(F.greatest("start", _protected_words()).alias("start"), "end", is_short)
     excerpt = F.when(F.col("is_excerpt"), F.struct("start", "end", "first"))
     gathered = repeats.groupBy(*KEY).agg(
-        F.collect_set(F.when(F.col("is_later"), cut)).alias("cuts"),
+        F.collect_set(F.when(F.col("is_later") & ~F.col("is_excerpt"), cut)).alias("cuts"),
         F.sort_array(F.collect_set(F.when(F.col("is_later"), excerpt))).alias("later"),
     )
+
+    def cut_of(one: Column) -> Column:
+        start = F.greatest(one.start, _protected_words(one.first)).alias("start")
+        return F.struct(start, one.end.alias("end"), F.lit(False).alias("is_short"))
+
+    cuts = F.concat("cuts", F.transform("later", cut_of)).alias("cuts")
     is_inner = "get(later, at - 1).end >= one.start AND get(later, at + 1).start <= one.end"
     outermost = f"filter(later, (one, at) -> ({is_inner}) IS NOT TRUE) AS outermost"
-    return gathered.selectExpr(*KEY, "cuts", outermost)
+    return gathered.select(*KEY, cuts, F.expr(outermost))
 
 
 def _margins(
@@ -349,11 +365,22 @@ def _cut_words(
     for start, end, is_short in zip(starts, ends, are_short):
         (short if is_short else passages).append((start, end))
     spans = _with_short_paragraphs(_joined(passages), short)
-    # White space and words alternate, with white space, possibly empty, at both ends.
-    parts = re.split(f"({WORD})", text)
-    for start, end in reversed(spans):
-        gaps = parts[2 * start : 2 * end + 1 : 2]
-        at_an_end = start == 0 or 2 * end + 1 == len(parts)
-        widest = max(gaps, key=lambda gap: gap.count("\n"))
-        parts[2 * start : 2 * end + 1] = ["" if at_an_end else widest]
-    return "".join(parts), spans
+    return _without_words(text.encode(), spans).decode(), spans
+
+
+def _without_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
+    """Each span leaves the white space with the most line breaks, or nothing at a text's ends."""
+    codes = np.frombuffer(b" " + text + b" ", np.uint8)
+    in_word = (codes != 0x20) & ((codes < 0x09) | (codes > 0x0D))
+    # The range of the white space, possibly empty, before each word and after the last.
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    gaps = np.concatenate([[0], edges, [len(text)]]).reshape(-1, 2)
+    line_breaks = np.flatnonzero(codes[1:] == 0x0A)
+    parts, at = [], 0
+    for start, end in spans:
+        parts.append(text[at : gaps[start, 0]])
+        if start > 0 and end < len(gaps) - 1:
+            before, after = line_breaks.searchsorted(gaps[start : end + 1]).T
+            parts.append(text[slice(*gaps[start + (after - before).argmax()])])
+        at = gaps[end, 1]
+    return b"".join([*parts, text[at:]])
