@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from tests.builders import at
+from wattshed.functions import capacity
 from wattshed.functions.dates import date_prefix, lookback_date, month_date, utc_date
 from wattshed.functions.numbers import lenient_count, lenient_double, median_of
 from wattshed.operators.frames import literal_rows, lowercase_names
+from wattshed.schemas import CAPACITIES
 
 
 def evaluate(spark, values, value_type, *expressions) -> list[tuple]:
@@ -15,6 +17,15 @@ def evaluate(spark, values, value_type, *expressions) -> list[tuple]:
     return [tuple(row) for row in rows.select(*expressions).collect()]
 
 
+def test_a_row_share_is_rounded_by_its_decimal_digits_even_at_halves(spark):
+    renewable = F.col("id") / 1000
+    figures = (100 - renewable, F.lit(0.0), renewable, F.lit(0.0), F.lit(0.0))
+    rows = spark.range(-20_000, 120_000).select(*figures).toDF(*CAPACITIES)
+    wanted = capacity.percentage(capacity.renewable_mw(), capacity.total_mw()).cast("string")
+    found = capacity.renewable_percentage_or_zero().cast("string")
+    assert rows.where(~found.eqNullSafe(wanted)).isEmpty()
+
+
 def test_numbers_are_typed_leniently(spark):
     expected = {
         "3.7": (3.7, 3),

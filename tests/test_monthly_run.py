@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import (
     bag,
@@ -151,6 +152,23 @@ def test_commands_build_on_each_other_and_signal_failure(warehouse, awkward_dir,
     assert not warehouse.read("check_month_format").isEmpty()
 
 
+def test_a_publication_writes_each_enriched_row_once(
+    spark, warehouse, awkward_dir, command, monkeypatch
+):
+    write, written = DataFrameWriter.parquet, []
+
+    def write_and_count(writer, location):
+        write(writer, location)
+        rows = spark.read.parquet(location)
+        if "renewable_percentage" in rows.columns:
+            written.append(rows.count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    assert command(awkward_dir, "publish") == 0
+    assert written == [warehouse.read(HELD_BACK).count(), warehouse.read(ENRICHED).count()]
+    assert sum(written) == warehouse.read(schemas.FACTS).count()
+
+
 def test_a_stopped_publication_keeps_the_earlier_model(spark, warehouse, awkward_dir, command):
     earlier = bag(warehouse.store(ENRICHED, spark.range(1)))
     with stopping_before(ENRICHED):

@@ -12,6 +12,7 @@ from wattshed.jobs import maintenance, revisions
 from wattshed.schemas import FACT_COLUMNS, FACTS, REVISIONS
 from wattshed.sinks.facts import adopt_facts, fact_table
 from wattshed.sinks.run_log import RunLog
+from wattshed.sinks.warehouse import Table
 from wattshed.sources.inputs import read_input
 
 JANUARY, FEBRUARY = month("2024-01"), month("2024-02")
@@ -93,6 +94,31 @@ def test_a_repair_accounts_for_every_row_once_even_after_a_stop(spark, warehouse
     assert set(bag(removed.select("reason"))) == {("no_key",), ("exact_copy",), ("other_values",)}
 
 
+def test_rewrites_of_stored_facts_move_only_the_rows_that_change(spark, warehouse):
+    table, gather, moved = adopt_facts(warehouse, frame(spark, FACTS, STANDING)), Table.gather, []
+
+    def gather_and_count(table, rows):
+        moved.append(rows.count())
+        return gather(table, rows)
+
+    with mock.patch.object(Table, "gather", gather_and_count):
+        revisions.merge_revisions(warehouse, frame(spark, REVISIONS, FEED))
+        maintenance.repair_facts(warehouse, table.read())
+    assert stored_rows(warehouse) == Counter([*STANDING[:2], CORRECTED, LATE])
+    assert moved == [2, 1]
+
+
+@pytest.mark.parametrize("few", [True, False])
+def test_a_repair_keeps_keys_with_equal_hashes_apart(spark, warehouse, large_plans, few):
+    table = adopt_facts(warehouse, frame(spark, FACTS, STANDING))
+    weak_hash = F.length("month")
+    with mock.patch.multiple(maintenance, key_hash=lambda: weak_hash, are_few=lambda _: few):
+        kept = maintenance.repair_facts(warehouse, table.read())
+    assert bag(kept.select("municipalityno", "copies")) == {("1", 1): 1, ("2", 2): 1}
+    reasons = bag(warehouse.read(maintenance.REMOVED_FACTS).select("reason"))
+    assert reasons == {("exact_copy",): 1, ("no_key",): 1}
+
+
 def test_a_repair_that_loses_rows_publishes_nothing(spark, warehouse):
     table = adopt_facts(warehouse, frame(spark, FACTS, STANDING))
     with mock.patch.object(maintenance, "_removed_rows", lambda rows, _: rows.limit(0)):

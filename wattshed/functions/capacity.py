@@ -52,4 +52,14 @@ def percentage(part: Column, whole: Column) -> Column:
 
 def renewable_percentage_or_zero() -> Column:
     """A row's renewable share to two decimals; 0 unless its total is positive."""
-    return F.when(total_mw() > 0, percentage(renewable_mw(), total_mw())).otherwise(0.0)
+    share = _two_decimals_quickly(exact_percentage(renewable_mw(), total_mw()))
+    return F.when(total_mw() > 0, share).otherwise(0.0)
+
+
+def _two_decimals_quickly(value: Column) -> Column:
+    """:func:`two_decimals` of a cheap double. Only values near a half need its decimal digits."""
+    hundredths = value * 100
+    nearest = F.rint(hundredths)
+    is_clear = (F.abs(hundredths - nearest) < 0.499) & (F.abs(hundredths) < 1e9)
+    # Adding zero turns -0.0 into 0.0.
+    return F.when(is_clear, nearest / 100 + 0.0).otherwise(two_decimals(value))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.capacity import renewable_mw
-from wattshed.operators.joins import lookup_join
+from wattshed.operators.joins import are_few, lookup_join
 from wattshed.operators.keys import (
     by_month_text_and_by_code,
     has_key,
+    key_hash,
     per_month_text,
     with_month_date,
 )
@@ -53,25 +54,36 @@ def describe_partitions(stored: DataFrame) -> DataFrame:
 def repair_facts(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     """Replace the fact table with one row of ``facts`` per key, and quarantine the others.
 
-    Keys are counted first, so that only the rows of repeated keys have to be compared. Nothing
-    is published unless both parts add up to the input. Returns the kept rows with their
-    numbers of ``copies`` and ``variants``.
+    Hashes of the keys are counted first, so that only the rows that share one have to be compared,
+    which is done by their exact keys. Nothing is published unless both parts add up to the input.
+    Returns the kept rows with their numbers of ``copies`` and ``variants``.
     """
     table, quarantine = fact_table(warehouse), warehouse.table(REMOVED_FACTS)
     # Named after the files read, so that a repair which is run again adds its rows only once.
     label = hashlib.sha256("\n".join(sorted(facts.inputFiles())).encode()).hexdigest()[:16]
 
-    rows = with_month_date(facts.select(*FACT_COLUMNS, *mark_columns(facts)))
-    counts = rows.where(has_key()).groupBy(*FACT_KEY).count()
-    with staged(counts.where("count > 1")) as repeated:
-        counted = lookup_join(rows, repeated, FACT_KEY)
-        is_sound = has_key() & F.isnull("count")
+    is_stored = table.partition_by in facts.columns
+    columns = [*FACT_COLUMNS, *mark_columns(facts), table.partition_by]
+    rows = (facts if is_stored else as_stored_facts(facts)).select(*columns)
+    rows = rows.withColumn("key_hash", key_hash())
+    is_keyed = F.isnotnull(CODE) & F.isnotnull(table.partition_by)
+    counts = rows.where(is_keyed).groupBy("key_hash").count()
+    with staged(counts.where("count > 1").drop("count")) as repeated:
+        few, flags = are_few(repeated), repeated.withColumn("repeats", F.lit(True))
+        if few:
+            flagged = rows.join(F.broadcast(flags), "key_hash", "left")
+        else:
+            flagged = lookup_join(rows, flags, ["key_hash"])
+        is_sound = is_keyed & F.isnull("repeats")
+        dated = with_month_date(flagged.where(~is_sound).select(*columns))
         # Staging fixes the ids, which tell identical rows apart.
-        numbered = counted.where(~is_sound).withColumn("row_id", F.monotonically_increasing_id())
-        with staged(numbered) as doubtful:
+        with staged(dated.withColumn("row_id", F.monotonically_increasing_id())) as doubtful:
             best = materialize(_best_rows(doubtful.where(has_key())))
-            sound = as_stored_facts(counted.where(is_sound))
-            kept = table.draft(sound.union(as_stored_facts(best)))
+            sound, chosen = flagged.where(is_sound).select(*columns), as_stored_facts(best)
+            # A broadcast leaves stored rows together by month, so only the chosen ones must move.
+            in_place = few and is_stored
+            repaired = sound.union(table.gather(chosen) if in_place else chosen)
+            kept = table.draft(repaired, gathered=in_place)
             removed = quarantine.draft(_removed_rows(doubtful, best), "append", label)
 
     read, accounted_for = facts.count(), kept.rows.count() + removed.rows.count()

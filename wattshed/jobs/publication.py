@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from wattshed.jobs.dimension import adopt_mapping, merge_seed
 from wattshed.jobs.maintenance import repair_facts
 from wattshed.jobs.revisions import merge_revisions
+from wattshed.operators.frames import evaluate_once
 from wattshed.operators.joins import lookup_join
 from wattshed.operators.staging import staged
-from wattshed.plans.models import ENRICHED, enrich
+from wattshed.plans.models import ENRICHED, NAME_COLUMNS, enrich, with_share
 from wattshed.quality.gate import publish_if_clean, read_enriched_rules
 from wattshed.quality.rules import AcceptedValues, RowRule, Rule
-from wattshed.schemas import FACTS, REVISIONS, SEED_FILES
+from wattshed.schemas import CODE, FACTS, REVISIONS, SEED_FILES
 from wattshed.sinks.facts import adopt_facts
 from wattshed.sinks.warehouse import Warehouse
 from wattshed.sources.inputs import read_input, read_input_or_empty
@@ -32,14 +33,15 @@ def with_failed_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         if isinstance(rule, AcceptedValues):
             listed = f"_listed_{number}"
             accepted = rule.accepted.toDF(rule.column).distinct().withColumn(listed, F.lit(True))
-            checked = lookup_join(checked, accepted, [rule.column])
+            checked = lookup_join(checked, accepted.hint("shuffle_hash"), [rule.column])
             fails = F.isnotnull(rule.column) & F.isnull(listed)
         elif isinstance(rule, RowRule):
             fails = rule.fails()
         else:
             continue
-        reasons.append(F.when(fails, f"{rule.name}({rule.column})"))
-    return checked.select(*rows.columns, F.array_compact(F.array(*reasons)).alias("reasons"))
+        reasons.append(F.when(fails, f"{rule.name}({rule.column})").otherwise(""))
+    # Spark compiles array_remove, whereas it would interpret array_compact row by row.
+    return checked.select(*rows.columns, F.array_remove(F.array(*reasons), "").alias("reasons"))
 
 
 def publish_repaired(warehouse: Warehouse, data_dir: str) -> DataFrame:
@@ -57,9 +59,13 @@ def publish_repaired(warehouse: Warehouse, data_dir: str) -> DataFrame:
     mapping = merge_seed(warehouse, read_input(spark, data_dir, SEED_FILES))
 
     rules = read_enriched_rules(spark, data_dir)
-    enriched = enrich(facts.read(), mapping, carried=["revision_id"])
-    with staged(with_failed_rules(enriched, rules)) as checked:
-        warehouse.store(HELD_BACK, checked.where("size(reasons) > 0"))
+    repaired = facts.read()
+    with staged(_sound_names(mapping, rules)) as sound:
+        with staged(_doubtful_facts(repaired, sound, rules)) as doubtful:
+            checked = _checked(doubtful, mapping, rules)
+            warehouse.store(HELD_BACK, checked.where("size(reasons) > 0"))
+        # A code without sound names gets no region here, which the row rules do not let pass.
+        checked = _checked(repaired, sound, [rule for rule in rules if isinstance(rule, RowRule)])
         passing = checked.where("size(reasons) = 0").drop("reasons")
         gate = publish_if_clean(warehouse, ENRICHED, passing, rules)
     if gate.rules_failed:
@@ -67,6 +73,29 @@ def publish_repaired(warehouse: Warehouse, data_dir: str) -> DataFrame:
     return gate.tested
 
 
+def _checked(facts: DataFrame, mapping: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    enriched = enrich(facts, mapping.hint("shuffle_hash"), carried=["revision_id"])
+    share = "renewable_percentage"
+    return with_failed_rules(evaluate_once(enriched, share, F.col(share)), rules)
+
+
+def _sound_names(mapping: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The mapping's rows that pass the rules on codes and names, tried once per code."""
+    names = mapping.select(F.col("municipality_code").alias(CODE), *NAME_COLUMNS)
+    checked = with_failed_rules(names, [rule for rule in rules if rule.column in names.columns])
+    passing = checked.where("size(reasons) = 0")
+    return passing.select(F.col(CODE).alias("municipality_code"), *NAME_COLUMNS)
+
+
+def _doubtful_facts(facts: DataFrame, sound: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The facts whose code has no ``sound`` names, or whose own values fail a rule."""
+    codes = sound.selectExpr(f"municipality_code AS {CODE}", "true AS is_sound")
+    marked = with_share(lookup_join(facts, codes.hint("shuffle_hash"), [CODE]))
+    on_values = [rule for rule in rules if rule.column not in (CODE, *NAME_COLUMNS)]
+    checked = with_failed_rules(marked, on_values)
+    return checked.where("is_sound IS NULL OR size(reasons) > 0").select(*facts.columns)
+
+
 def repair_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched model of mended copies of the tables, with the revision behind each row."""
     return publish_repaired(Warehouse.scratch(spark), data_dir)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wattshed.functions.dates import month_start
 from wattshed.operators.joins import lookup_join
 from wattshed.operators.keys import has_key, keyed, with_month_date
+from wattshed.operators.sizing import is_small
 from wattshed.operators.staging import staged
 from wattshed.operators.winners import last_per_key
 from wattshed.plans.models import municipality_totals
@@ -47,10 +48,13 @@ def merge_revisions(warehouse: Warehouse, revisions: DataFrame) -> None:
             return
         stored = table.read_partitions(months)
         dated = with_month_date(stored)
-        loaded = dated.where("revision_id IS NULL")
-        untouched = lookup_join(loaded, winners.select(*FACT_KEY), FACT_KEY, "left_anti")
+        keys = winners.select(*FACT_KEY)
+        untouched = lookup_join(dated.where("revision_id IS NULL"), keys, FACT_KEY, "left_anti")
         revised = newest_per_key(dated.where("revision_id IS NOT NULL").unionByName(winners))
-        table.replace_partitions(untouched.unionByName(revised).select(*stored.columns))
+        # A broadcast leaves the untouched rows together by month, so only the others must move.
+        in_place = is_small(keys)
+        merged = untouched.unionByName(table.gather(revised) if in_place else revised)
+        table.replace_partitions(merged.select(*stored.columns), gathered=in_place)
 
 
 def refresh_totals(warehouse: Warehouse, facts: DataFrame, revisions: DataFrame) -> DataFrame:

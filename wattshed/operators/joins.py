@@ -60,7 +60,12 @@ def broadcast_if_few(ids: DataFrame) -> DataFrame:
 
     This pays far above Spark's own threshold where each id stands for a large payload.
     """
-    return F.broadcast(ids) if is_small(ids) or ids.count() <= BROADCAST_IDS else ids
+    return F.broadcast(ids) if are_few(ids) else ids
+
+
+def are_few(ids: DataFrame) -> bool:
+    """Whether a stored column of ids may be broadcast."""
+    return is_small(ids) or ids.count() <= BROADCAST_IDS
 
 
 def equi_join(

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wattshed.functions.dates import date_literal, month_date, month_start
+from wattshed.functions.dates import date_literal, date_prefix, month_date, month_start
 from wattshed.operators.frames import evaluate_once
 from wattshed.schemas import CODE
 
@@ -20,6 +20,11 @@ def has_key() -> Column:
     return F.expr(f"{CODE} IS NOT NULL AND month_date IS NOT NULL")
 
 
+def key_hash() -> Column:
+    """A number that the rows of a key share, and rarely others. No date is parsed for it."""
+    return F.xxhash64(CODE, date_prefix("month"))
+
+
 def is_dated_after(day: date) -> Column:
     """Whether a row's ``month_date`` is strictly after ``day``; null if it has none."""
     return F.col("month_date") > date_literal(day)

@@ -5,6 +5,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# A task that writes a few month partitions need not sort its rows first.
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES = "32"
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -13,8 +17,7 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets a join skip sorting its large side once the other side's partitions prove this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # A task that writes a few month partitions need not sort its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    OPEN_FILES_SETTING: OPEN_FILES,
     # One job has more code-generated stages than the 100 that Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Loads have a marker of their own.

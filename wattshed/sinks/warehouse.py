@@ -9,7 +9,8 @@ writer at a time.
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial
@@ -21,6 +22,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from wattshed.files import Folder
 from wattshed.operators.frames import literal_rows
 from wattshed.operators.staging import shared_folder
+from wattshed.session import OPEN_FILES, OPEN_FILES_SETTING
 from wattshed.sinks import catalog
 
 DEFAULT_NAMESPACE = "energy"
@@ -182,9 +184,9 @@ class Table:
         """Replace all rows, whatever columns they had."""
         return self.publish(self.draft(rows))
 
-    def replace_partitions(self, rows: DataFrame) -> Written:
+    def replace_partitions(self, rows: DataFrame, *, gathered: bool = False) -> Written:
         """Replace the partitions that ``rows`` fall into and leave the others alone."""
-        return self.publish(self.draft(rows, "partitions"))
+        return self.publish(self.draft(rows, "partitions", gathered=gathered))
 
     def append(self, rows: DataFrame, label: str = "") -> Written:
         """Add rows. A label that is already stored adds nothing, which makes retries safe."""
@@ -200,14 +202,26 @@ class Table:
         if not (self.exists() and rows.isEmpty()):
             self.append(rows, label)
 
-    def draft(self, rows: DataFrame, mode: Mode = "replace", label: str = "") -> Written:
-        """Write rows without changing what readers see."""
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that a small partition lies in one task and a large one in several."""
+        return rows.hint("rebalance", self.partition_by)
+
+    def draft(
+        self, rows: DataFrame, mode: Mode = "replace", label: str = "", *, gathered: bool = False
+    ) -> Written:
+        """Write rows without changing what readers see.
+
+        Rows are ``gathered`` if they come from :meth:`gather`, or unshuffled from a table that is
+        partitioned alike. They are then written by the tasks that hold them.
+        """
         load = Load(max((load.number for load in self._all_loads()), default=0) + 1, mode, label)
-        writer = rows.write
+        location = f"{self._folder.location}/{load.folder}"
         if self.partition_by:
-            # Rebalancing gives a small partition one file and splits a large one among tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.parquet(f"{self._folder.location}/{load.folder}")
+            placed = rows if gathered else self.gather(rows)
+            with _several_open_files(rows.sparkSession):
+                placed.write.partitionBy(self.partition_by).parquet(location)
+        else:
+            rows.write.parquet(location)
         return self._written(load, rows.schema)
 
     def publish(self, draft: Written) -> Written:
@@ -284,3 +298,16 @@ class Table:
         catalog.register_partitions(
             self._spark, name, StructType(stored + levels), location, columns, folders
         )
+
+
+@contextmanager
+def _several_open_files(spark: SparkSession) -> Iterator[None]:
+    """Spare partitioned writes their sort, unless the session has made its own choice."""
+    if spark.conf.get(OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(OPEN_FILES_SETTING)
