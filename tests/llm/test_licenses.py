@@ -3,6 +3,7 @@
 The notices in these texts are made up for the tests.
 """
 
+import math
 import random
 import re
 
@@ -16,13 +17,17 @@ from tests.llm.corpora import (
     with_clashing_columns,
     with_ids,
 )
-from wattshed.llm.licenses import Template, document_licenses, scan_licenses
+from wattshed.llm.licenses import Template, corpus_idf, document_licenses, scan_licenses
 
 MENTIONS = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
 
+def words_of(text):
+    return re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower())
+
+
 def brute_force(text):
-    words = re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower())
+    words = words_of(text)
     found = [
         (at, label)
         for phrase, label in MENTIONS.items()
@@ -72,6 +77,37 @@ def test_the_score_weighs_missing_words_by_their_rarity(spark):
     assert not any(found[3:])
 
 
+def test_word_bounds_and_case_are_the_same_for_idf_counts_and_matches(spark):
+    vocabulary = ["k", "kiss", "kit", "él", "Él", "2", "😀a"]
+    templates = [Template(word, f"{{{word}}}") for word in vocabulary]
+    texts = [*ODD_TEXTS, None, "", "k K k,KIT;Kit", "kis skit kits 22", "éL", "ÉL", "😀A 😀"]
+    texts += ["\N{KELVIN SIGN} kİt kıt kiſs", *(f"k{chr(code)}2" for code in range(256))]
+    docs = with_ids(spark, [(1, text) for text in texts])
+    words = {text: [word.decode() for word in words_of(text)] for text in texts}
+
+    idf = corpus_idf(docs, templates)
+    for word in vocabulary:
+        holding = sum(word in words[text] for text in texts)
+        assert idf[word] == math.log(1 + (len(texts) + 1) / (holding + 1))
+    rows = scan_licenses(docs, templates, idf).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        expected = [(at, word) for at, word in enumerate(words[row.text]) if word in vocabulary]
+        assert [(match.start, match.label) for match in row.licenses] == expected
+        assert row.n_words == len(words[row.text])
+
+
+def test_words_are_counted_without_any_template(spark):
+    (row,) = scan_licenses(documents(spark, ["cc, by"]), []).collect()
+    assert (row.n_words, row.licenses) == (2, [])
+
+
+def test_only_texts_with_an_indexed_word_are_lowered(spark, capsys):
+    scan_licenses(documents(spark, ["cc by"]).repartition(2)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("translate(") == plan.count("translate(CASE WHEN RLIKE(") == 1
+
+
 def test_a_template_needs_a_key_phrase():
     with pytest.raises(ValueError, match="key phrase"):
         Template("own", "no braces").parse()

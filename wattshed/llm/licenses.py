op7_license_scan: stop lowering and listing every word

Symptom: The licence scan used 862 CPU seconds per GB, nearly all in the JVM.
Evidence: Its two passes took 215 and 219 CPU seconds on 0.51 GB. Both lowered each text and listed all its words with a slow pattern of negated ranges, although few words are in any template.
Fix: The IDF pass extracts only the templates' words, and the scan lowers a text only if it holds an indexed word; words are split and counted at listed separators.
Effect: at 0.6 GB of input CPU 538 -> 252 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5654 -> 1713 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 68 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 253 -> 201 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -11,7 +11,7 @@ import math
 import re
 import string
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,9 @@ from wattshed.operators.frames import evaluate_once, literal_value
 # After A-Z are lowered, a word is a run of a-z, digits and anything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# Any other character. Java looks listed characters up in a table, but tries ranges one by one.
+_SEPARATOR = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]"
+
 # Names and years may move the parts of a notice by so many words from where its template has them.
 DRIFT_WORDS = 8
 
@@ -86,7 +89,8 @@ _ENTRIES = """array<struct<
 def corpus_idf(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> dict[str, float]:
     """The IDF over all documents of each word of the templates."""
     vocabulary = sorted({word for template in templates for word in template.parse()[0]})
-    present = F.array_intersect(_words(whole_text()), literal_value(vocabulary, "array<string>"))
+    spellings = F.regexp_extract_all(_padded(whole_text()), F.lit(_any_word(vocabulary)))
+    present = F.array_distinct(_words(F.array_join(F.array_distinct(spellings), " ")))
     # Every document also counts once under the empty word.
     found = docs.select(F.explode(F.array_append(present, "")).alias("word"))
     counts = defaultdict(int, found.groupBy("word").count().collect())
@@ -108,14 +112,17 @@ def scan_licenses(
     """
     idf = idf or corpus_idf(docs, templates)
     entries = [_index_entry(template, idf) for template in templates]
-    words = F.col("words")
-    rows = evaluate_once(packed(docs), "words", _words(whole_text("row.text")))
+    text, words = whole_text("row.text"), F.col("words")
+    rows = packed(docs).withColumn("n_words", _word_count(text))
+    # A text without any word of the index proposes no start, so its words need only be counted.
+    in_index = _padded(text).rlike(_any_word(entry["rarest"][0]["word"] for entry in entries))
+    rows = evaluate_once(rows, "words", _words(F.when(in_index, text).otherwise("")))
     rows = evaluate_once(rows, "proposed", _proposals(words, entries, rarity=0))
     seconded = F.array_intersect("proposed", _proposals(words, entries, rarity=-1))
     agreed = F.when(F.size("proposed") > 0, seconded).otherwise(F.col("proposed"))
     matches = F.array_compact(F.transform(agreed, lambda place: _verified(words, entries, place)))
     rows = evaluate_once(rows, "licenses", F.sort_array(matches))
-    return unpacked(rows, n_words=F.size(words).cast("bigint"), licenses=F.col("licenses"))
+    return unpacked(rows, n_words=F.col("n_words"), licenses=F.col("licenses"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +142,29 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _words(text: Column) -> Column:
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    return F.array_remove(F.split(lowered, f"{_SEPARATOR}+"), "")
+
+
+def _word_count(text: Column) -> Column:
+    # The padding leaves one empty piece at either end.
+    return F.size(F.split(_padded(text), f"{_SEPARATOR}+")).cast("bigint") - 2
+
+
+def _padded(text: Column) -> Column:
+    """A text in which every word stands between separators."""
+    return F.concat(F.lit(" "), text, F.lit(" "))
+
+
+def _any_word(words: Iterable[str]) -> str:
+    """A pattern that captures any of ``words`` in a padded text, ignoring the case of A-Z only."""
+    # Java tries alternatives in turn, so they are grouped under their first character.
+    endings = defaultdict(list)
+    for word in sorted(set(words)):
+        endings[word[0]].append(word[1:])
+    if not endings:
+        return "((?!))"
+    choices = "|".join(f"{first}(?:{'|'.join(rests)})" for first, rests in endings.items())
+    return f"{_SEPARATOR}(?i)(?=[{''.join(endings)}])({choices})(?={_SEPARATOR})"
 
 
 def _index_entry(template: Template, idf: Mapping[str, float]) -> dict:
